@@ -72,7 +72,7 @@ _KIND_OF_TYPE = {
 
 def json_kind(value: Column) -> Column:
     """The kind of a variant. ``integer`` means no point, no exponent and at most 64 bits."""
-    kinds = F.create_map(*(F.lit(text) for pair in _KIND_OF_TYPE.items() for text in pair))
+    kinds = F.str_to_map(F.lit(",".join(f"{prefix}:{kind}" for prefix, kind in _KIND_OF_TYPE.items())))
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
 
 

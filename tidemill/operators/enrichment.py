@@ -1,8 +1,8 @@
 """Joining transactions to the stored history of their customers.
 
 The join is on the customer, so a transaction pairs with each of its customer's history rows, and its
-amount counts once per pair. Only ``pairs`` and the lists of rejects build those pairs. Totals multiply
-by a customer's number of history rows, and indexes join just the customer's latest transaction.
+amount counts once per pair. Only ``pairs`` builds those pairs. Totals multiply by a customer's number of
+history rows, and indexes join just the customer's latest transaction.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from tidemill.operators.transactions import CORE_FIELDS
 PAIR_COLUMNS = ["txnno", "custid", "city", "firstname", "amount", "transactamt"]
 PAIRS = "txnno bigint, custid bigint, city string, firstname string, amount double, transactamt double"
 DOCUMENTS = f"{PAIRS}, {LOG_POSITION}"
-REJECTED_PAIRS = f"{DOCUMENTS}, reason string"
 CITY_TOTALS = "batch_start timestamp, city string, transactsum double"
 
 # The last write in log order wins. Where history repeats a txnno, the greatest amount does.
@@ -35,8 +34,9 @@ def history_rows(history: DataFrame) -> DataFrame:
 
 
 def customer_weights(rows: DataFrame) -> LookupTable:
-    """The number of ``history_rows`` of each customer, as ``weight``."""
-    return LookupTable(rows.groupBy("custid").agg(F.count("*").alias("weight")), "custid")
+    """How many ``history_rows`` each customer has (``weight``), and how many lack a txnno (``keyless``)."""
+    counts = (F.count("*").alias("weight"), F.count_if(F.col("txnno").isNull()).alias("keyless"))
+    return LookupTable(rows.groupBy("custid").agg(*counts), "custid")
 
 
 class HistorySnapshot:
@@ -53,10 +53,6 @@ class HistorySnapshot:
     def weights(self) -> LookupTable:
         return customer_weights(self.by_customer.rows)
 
-    @cached_property
-    def without_key(self) -> LookupTable:
-        return LookupTable(self.by_customer.rows.where(F.col("txnno").isNull()), "custid")
-
 
 def pairs(transactions: DataFrame, history: HistorySnapshot, batch_seconds: int) -> DataFrame:
     """Every transaction beside every history row of its customer."""
@@ -106,13 +102,9 @@ def roll_up(totals: DataFrame) -> DataFrame:
     return levels.select(grain.alias("grain"), "hour_start", "city", "transactsum", "batches")
 
 
-def _positioned(transactions: DataFrame) -> DataFrame:
-    return transactions.dropna(subset="custid").select(*CORE_FIELDS, log_position())
-
-
 def index_documents(transactions: DataFrame, history: HistorySnapshot) -> DataFrame:
     """The pair that an index keyed by ``txnno`` ends up with, for each key that the transactions touch."""
-    latest = latest_by_key(_positioned(transactions), ["custid"], ["log_position"])
+    latest = latest_by_key(transactions.select(*CORE_FIELDS, log_position()), ["custid"], ["log_position"])
     keyed = history.by_customer.join(latest).dropna(subset="txnno")
     return merge_documents(keyed.select(*PAIR_COLUMNS, "log_position"))
 
@@ -121,25 +113,11 @@ def merge_documents(documents: DataFrame) -> DataFrame:
     return latest_by_key(documents, ["txnno"], DOCUMENT_ORDER)
 
 
-def keyless_pairs(transactions: DataFrame, history: HistorySnapshot) -> DataFrame:
-    """The pairs that no index can take, because their history row has no ``txnno``."""
-    keyless = history.without_key.join(_positioned(transactions))
-    return keyless.select(*PAIR_COLUMNS, "log_position", F.lit("no_txnno").alias("reason"))
-
-
 def overlong_reason(max_length: int) -> Column:
     """Which text of a transaction has more than ``max_length`` characters; null if none has."""
     return F.coalesce(*(F.when(F.length(name) > max_length, f"{name}_too_long") for name in ("city", "firstname")))
 
 
-def rejected_pairs(transactions: DataFrame, history: HistorySnapshot, max_length: int) -> DataFrame:
-    """The pairs that do not fit a table with a primary key and limited text, each with a reason."""
-    reason = overlong_reason(max_length)
-    overlong = history.by_customer.join(_positioned(transactions.where(reason.isNotNull())))
-    keyed = overlong.dropna(subset="txnno").select(*PAIR_COLUMNS, "log_position", reason.alias("reason"))
-    return keyless_pairs(transactions, history).unionByName(keyed)
-
-
 def _visible_from(batch_seconds: int) -> Column:
     """The start of the first batch that sees a history row; null if the row was always there."""
     start = floor_time("loaded_at", batch_seconds)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import LookupTable
+from tidemill.operators.joins import LookupTable, fits_broadcast
+from tidemill.operators.merging import sum_by_key
 from tidemill.session import rows_per_task
-from tidemill.storage import cached, cut_lineage
+from tidemill.storage import cut_lineage, store_table
+
+_STEPS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,38 +59,33 @@ def _follow(rows: DataFrame, column: str, merges: LookupTable) -> DataFrame:
 def page_rank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` at either end of the moves ``source, target``.
 
-    Repeated moves count each time. A node without outgoing moves shares its score among all nodes, so
-    the scores add up to 1.
+    Repeated moves count each time. In each iteration, whatever does not travel along a link, through
+    damping or at a dead end, is dealt out equally to all nodes, so the scores add up to 1.
+
+    A final score is thus the sum, over the iterations, of an equal deal and where the links have taken it
+    since. One unit per node is followed along the links, and the size of each deal is applied at the end.
+    The result is that of the usual loop, but no iteration has to wait for a sum over all nodes.
     """
     counted = cut_lineage(moves.groupBy("source", "target").agg(F.count("*").alias("moves")))
-    nodes = cut_lineage(_nodes_with_exits(counted))
-    node_count = max(nodes.count(), 1)
-    exits = LookupTable(nodes.select(F.col("node").alias("source"), "exits", "slices"), "source")
-
-    # The links of a hub are dealt into slices, and its score is copied once for each slice.
-    links = exits.join(counted).select(
-        F.col("source").alias("node"),
-        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
-        "target",
-        (damping * F.col("moves") / F.col("exits")).alias("share"),
-    )
-    idle = nodes.select("node", "slices", F.lit(0.0).alias("received"))
-
-    def scored(state: DataFrame) -> DataFrame:
-        # Whatever did not travel along a link is shared equally: the damped part and that of dead ends.
-        spread = (1 - state.agg(F.sum("received")).scalar()) / node_count
-        return state.select("node", "slices", (F.col("received") + spread).alias("score"))
-
-    state = idle
-    with cached(links.repartition("node", "slice")) as links:
-        for _ in range(iterations):
-            copies = scored(state).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-            passed = links.join(copies, ["node", "slice"]).select(
-                "target", F.lit(None), F.col("share") * F.col("score")
-            )
-            gathered = idle.union(passed).groupBy("node")
-            state = cut_lineage(gathered.agg(F.max("slices").alias("slices"), F.sum("received").alias("received")))
-    return scored(state).select("node", "score")
+    nodes = LookupTable(_nodes_with_exits(counted), "node")
+    links = store_table(_sliced_links(counted, nodes, damping), "links")
+    if fits_broadcast(links):
+        links = F.broadcast(links)
+
+    walk = nodes.rows.selectExpr("node", "slices", "1D AS mass", "0 AS step")
+    stored, pending = [], [walk]
+    for step in range(1, iterations + 1):
+        copies = walk.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", "mass")
+        arrived = copies.join(links, ["node", "slice"]).selectExpr("target AS node", "slices", "mass * share AS mass")
+        walk = sum_by_key(arrived, ["node", "slices"]).withColumn("step", F.lit(step))
+        pending.append(walk)
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            stored.append(cut_lineage(reduce(DataFrame.union, pending)))
+            walk, pending = stored[-1].where(F.col("step") == step), []
+
+    walks = reduce(DataFrame.union, stored + pending)
+    deals = _equal_deals(dict(walks.groupBy("step").sum("mass").collect()), iterations)
+    return walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(deals[::-1]), "step")).alias("score"))
 
 
 def _nodes_with_exits(counted: DataFrame) -> DataFrame:
@@ -94,3 +93,23 @@ def _nodes_with_exits(counted: DataFrame) -> DataFrame:
     ends = leaving.union(counted.select("target", F.lit(None)))
     slices = F.floor(F.count("moves") / rows_per_task(counted.sparkSession)) + 1
     return ends.groupBy("node").agg(F.sum("moves").alias("exits"), slices.alias("slices"))
+
+
+def _sliced_links(counted: DataFrame, nodes: LookupTable, damping: float) -> DataFrame:
+    """Each link's ``share`` of its source. A hub's links are dealt into slices that go to different tasks."""
+    links = nodes.join(counted.withColumnRenamed("source", "node")).select(
+        F.col("node").alias("source"),
+        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
+        F.col("target").alias("node"),
+        (damping * F.col("moves") / F.col("exits")).alias("share"),
+    )
+    return nodes.join(links).selectExpr("source AS node", "slice", "node AS target", "slices", "share")
+
+
+def _equal_deals(left_after: dict[int, float], iterations: int) -> list[float]:
+    """What each node is dealt at the start and in each iteration, given the mass left after each step."""
+    deals: list[float] = []
+    for _ in range(iterations + 1):
+        travelling = sum(deal * left_after.get(age, 0.0) for age, deal in enumerate(reversed(deals), start=1))
+        deals.append((1 - travelling) / left_after.get(0, 1.0))
+    return deals

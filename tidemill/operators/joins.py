@@ -47,6 +47,8 @@ class LookupTable:
         wanted = facts.select(*self.keys)
         if fits_broadcast(wanted):
             stored = cut_lineage(stored.join(F.broadcast(wanted.distinct()), self.keys, "left_semi"))
+        if how in ("left_semi", "left_anti"):
+            stored = stored.select(*self.keys, _ROW_ID).dropDuplicates(self.keys)
         return _salted_join(facts, stored, self.keys, how)
 
     def prune(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ CURATED = (
 CURATED_COLUMNS = [column.split()[0] for column in CURATED.split(",")]
 
 
-def message_profiles(layout: str = ANSWER) -> Column:
+@cache
+def message_profiles() -> Column:
     """A message's profiles in written order, each as ``page, res``; null if the message is malformed."""
 
     def with_page(document: Column) -> Column:
@@ -82,7 +84,7 @@ def message_profiles(layout: str = ANSWER) -> Column:
         paged = F.transform(document["results"], lambda profile: F.struct(page, profile.alias("res")))
         return F.coalesce(paged, F.array())
 
-    return F.flatten(F.transform(json_documents(F.col("msg_value"), layout), with_page))
+    return F.flatten(F.transform(json_documents(F.col("msg_value"), ANSWER), with_page))
 
 
 def decode_profiles(messages: DataFrame) -> DataFrame:

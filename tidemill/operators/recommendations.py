@@ -7,10 +7,9 @@ pairs that occur: bidders are never compared with each other, nor scored against
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import LookupTable
@@ -21,35 +20,43 @@ from tidemill.storage import cut_lineage
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``interests`` has ``bidder, item, weight``; ``items`` has each item's ``chances`` under each taste."""
+    """``interests`` has ``bidder, item, weight``. In ``items``, ``mass`` splits an item's weight by taste."""
 
     interests: DataFrame
     items: LookupTable
-    shares: list[float]
+    totals: list[float]
+    smoothing: float
 
     def affinities(self) -> DataFrame:
-        """For each bidder, the log likelihood of their bids under each taste, as the array ``fit``."""
+        """Each bidder's number of items, and in ``fit`` the log likelihood of their bids under each taste."""
         fits = ", ".join(
-            f"{math.log(share)!r}D + sum(weight * ln(chances[{taste}]))" for taste, share in enumerate(self.shares)
+            f"ln({total + 1}D) + sum(weight * ln({chance}))"
+            for total, chance in zip(self.totals, self._chances(), strict=True)
         )
-        return self.items.join(self.interests).groupBy("bidder").agg(F.expr(f"array({fits}) AS fit"))
+        bidders = self.items.join(self.interests).groupBy("bidder")
+        return bidders.agg(F.count("*").alias("items"), F.expr(f"array({fits})").alias("fit"))
 
     def recommend(self, count: int = 5) -> DataFrame:
         """For each bidder, the likeliest items of their taste that they have not bid on."""
-        chances = self.items.rows.select("item", F.posexplode("chances").alias("taste", "score"))
-        ordered = OrderedRows.in_ranges(chances.withColumn("cost", -F.col("score")), ["taste"], ["cost", "item"])
-        rankings = LookupTable(ordered.scan(running={"rank": F.lit(1)}).rows.drop("cost"), "taste", "rank")
+        scores = self.items.rows.selectExpr("item", f"posexplode(array({', '.join(self._chances())}))")
+        costs = scores.selectExpr("pos AS taste", "item", "col AS score", "-col AS cost")
+        ranked = OrderedRows.in_ranges(costs, ["taste"], ["cost", "item"]).scan(running={"rank": F.lit(1)})
+        rankings = LookupTable(ranked.rows.drop("cost"), "taste", "rank")
 
         # Each item already bid on can push the answer down the ranking by one place at most.
-        depths = self.interests.groupBy("bidder").agg((F.count("*") + count).alias("depth"))
-        wanted = self.affinities().join(depths, "bidder").select(
+        wanted = self.affinities().select(
             "bidder",
             (F.array_position("fit", F.array_max("fit")) - 1).cast("int").alias("taste"),
-            F.explode(F.sequence(F.lit(1), "depth")).alias("rank"),
+            F.explode(F.sequence(F.lit(1), F.col("items") + count)).alias("rank"),
         )
         unseen = rankings.join(wanted).join(self.interests, ["bidder", "item"], "left_anti")
         return top_by_key(unseen, ["bidder"], ["rank"], count).select("bidder", "place", "item", "score")
 
+    def _chances(self) -> list[str]:
+        """For each taste, the SQL for the chance that it gives an item."""
+        prior = f"overall * {self.smoothing / (sum(self.totals) or 1)}D"
+        return [f"(mass[{taste}] + {prior}) / {total + self.smoothing}D" for taste, total in enumerate(self.totals)]
+
 
 def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothing: float = 20.0) -> TasteModel:
     """Fit a model to ``bidder, item`` rows. Further bids on the same item count less and less.
@@ -60,28 +67,24 @@ def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothi
     pairs = bids.where((F.col("bidder") != "") & (F.col("item") != "")).groupBy("bidder", "item")
     interests = cut_lineage(pairs.agg(F.log1p(F.count("*")).alias("weight")))
 
+    def sums(term: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term}[{taste}])' for taste in range(tastes))})")
+
+    def fit_items(members: DataFrame) -> TasteModel:
+        masses = members.groupBy("item").agg(sums("weight * share").alias("mass"), F.sum("weight").alias("overall"))
+        items = LookupTable(masses, "item")
+        totals = items.rows.agg(sums("mass")).first()[0]
+        return TasteModel(interests, items, [total or 0.0 for total in totals], smoothing)
+
     dealt = f"transform(sequence(0, {tastes - 1}), taste -> double(taste = pmod(xxhash64(bidder), {tastes})))"
-    model = _fit_items(interests, interests.withColumn("membership", F.expr(dealt)), tastes, smoothing)
+    model = fit_items(interests.withColumn("share", F.expr(dealt)))
     for _ in range(iterations):
-        odds = model.affinities().selectExpr("bidder", "transform(fit, x -> exp(x - array_max(fit))) AS odds")
-        summed = odds.selectExpr("*", "aggregate(odds, 0D, (total, x) -> total + x) AS total")
-        members = LookupTable(summed.selectExpr("bidder", "transform(odds, x -> x / total) AS membership"), "bidder")
-        model = _fit_items(interests, members.join(interests), tastes, smoothing)
+        model = fit_items(_taste_shares(model.affinities()).join(interests))
     return model
 
 
-def _fit_items(interests: DataFrame, assigned: DataFrame, tastes: int, smoothing: float) -> TasteModel:
-    """The model that best explains the interests, given each bidder's ``membership`` of the tastes."""
-
-    def sums(term: str) -> str:
-        return f"array({', '.join(f'sum({term}[{taste}])' for taste in range(tastes))})"
-
-    by_item = assigned.groupBy("item").agg(F.expr(sums("weight * membership")).alias("mass"), F.sum("weight").alias("overall"))
-    masses = cut_lineage(by_item)
-    totals = [total or 0.0 for total in masses.selectExpr(sums("mass")).first()[0]]
-    grand_total = sum(totals) or 1.0
-
-    prior = smoothing * F.col("overall") / grand_total
-    chances = F.zip_with("mass", F.lit(totals), lambda mass, total: (mass + prior) / (total + smoothing))
-    items = LookupTable(masses.select("item", chances.alias("chances")), "item")
-    return TasteModel(interests, items, [(total + 1) / (grand_total + tastes) for total in totals])
+def _taste_shares(affinities: DataFrame) -> LookupTable:
+    """How likely each bidder is to have each taste, as the array ``share``."""
+    odds = affinities.selectExpr("bidder", "transform(fit, x -> exp(x - array_max(fit))) AS odds")
+    share = "aggregate(odds, 0D, (total, x) -> total + x, total -> transform(odds, x -> x / total)) AS share"
+    return LookupTable(odds.selectExpr("bidder", share), "bidder")

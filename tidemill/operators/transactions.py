@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def decode_transactions(
     A missing field, or a number of the wrong JSON type, is null while the other fields stay. A malformed
     message gives no row or, with ``keep_malformed``, one row of nulls that is flagged ``malformed``.
     """
-    documents = _documents(F.col("msg_value"), fields)
+    documents = _documents(tuple(fields))
     flag = []
     if keep_malformed:
         documents = F.coalesce(documents, F.array(F.lit(None)))
@@ -45,13 +46,14 @@ def decode_transactions(
     return exploded.select(*RECORD_ID, "arrived_at", "document.*", *flag)
 
 
-def _documents(message: Column, fields: Sequence[str]) -> Column:
+@cache
+def _documents(fields: tuple[str, ...]) -> Column:
     """Parse with the declared types, which is fast, and only where that fails look at each number."""
     types = {name: FIELD_TYPES[name] for name in fields}
     readers = {name: _FROM_VARIANT[types[name]] for name in fields if types[name] in _FROM_VARIANT}
 
     def parse(field_types: dict[str, str]) -> Column:
-        return json_documents(message, f"struct<{', '.join(map(' '.join, field_types.items()))}>")
+        return json_documents(F.col("msg_value"), f"struct<{', '.join(map(' '.join, field_types.items()))}>")
 
     def repair(document: Column) -> Column:
         values = {name: readers[name](document[name]) if name in readers else document[name] for name in fields}

@@ -39,7 +39,7 @@ def clickstream_resume_from_commits(spark: SparkSession, data_dir: str, group_id
         F.sum(F.array_size(tokens(F.col("msg_value")))).alias("tokens"),
     )
     starts = resumed.start_positions.rows.select(*PARTITION, "committed_offset")
-    partitions = resumed.own_commits().select(*PARTITION).distinct()
+    partitions = resumed.commits.read().select(*PARTITION)
     return partitions.join(starts, PARTITION, "left").join(read, PARTITION, "left").fillna(0, ["messages", "tokens"])
 
 

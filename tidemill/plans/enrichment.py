@@ -38,12 +38,16 @@ from tidemill.streaming.scoring import AMOUNT_FIELDS, AmountPredictions, Anomaly
 from tidemill.streaming.stream_joins import LateHistoryMatch
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "txn_messages", to_parse=True)
+
+
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "txn_messages")
+    return stream_table(spark, data_dir, "txn_messages", to_parse=True)
 
 
 def _transactions(spark: SparkSession, data_dir: str, fields: Sequence[str] = SPEND_FIELDS) -> DataFrame:
-    return decode_transactions(read_table(spark, data_dir, "txn_messages"), fields)
+    return decode_transactions(_messages(spark, data_dir), fields)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def txn_enrichment_crash_recovery(spark: SparkSession, data_dir: str) -> DataFra
     crash_and_recover(
         lambda sink: TransactionEnrichment(spark, folder, history, totals=totals, index=sink),
         index,
-        Replay.in_halves(read_table(spark, data_dir, "txn_messages")),
+        Replay.in_halves(_messages(spark, data_dir)),
         after_write=False,
     )
     stored = totals.read().unionByName(index.read().select("city", "txnno"), allowMissingColumns=True)
@@ -121,7 +125,7 @@ def txn_enrichment_crash_recovery(spark: SparkSession, data_dir: str) -> DataFra
 
 def txn_totals_refreshed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """City totals against a history table that gains the appended rows while the job is running."""
-    messages = read_table(spark, data_dir, "txn_messages")
+    messages = _messages(spark, data_dir)
     cuts = [halfway(messages)]
     feed = Replay(messages, cuts)
     loads = Replay(read_table(spark, data_dir, "history_appends"), cuts, time_column="loaded_at")

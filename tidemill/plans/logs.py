@@ -18,8 +18,8 @@ MESSAGE_LOGS = ("click_messages", "txn_messages", "profile_messages")
 JSON_LAYOUTS = {"txn_messages": ANY_DOCUMENT, "profile_messages": ANSWER}
 
 
-def _all_messages(spark: SparkSession, data_dir: str, feeds=MESSAGE_LOGS) -> DataFrame:
-    return union_feeds({feed: read_table(spark, data_dir, feed) for feed in feeds})
+def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_feeds({feed: read_table(spark, data_dir, feed) for feed in MESSAGE_LOGS})
 
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def batch_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of each batch of the JSON logs, inferred from its messages alone."""
-    messages = _all_messages(spark, data_dir, JSON_LAYOUTS).select("feed", batch_start(SECOND), "msg_value")
-    return payloads.infer_schemas(messages, by=["feed", "batch_start"])
+    messages = union_feeds({feed: read_table(spark, data_dir, feed, to_parse=True) for feed in JSON_LAYOUTS})
+    return payloads.infer_schemas(messages.select("*", batch_start(SECOND)), by=["feed", "batch_start"])
 
 
 def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     schema = "feed string, topic string, partition_no bigint, msg_offset bigint, reason string, msg_value string"
     quarantine = FolderTable(spark, new_work_folder(spark, "quarantine"), schema)
     dropped = {
-        feed: payloads.malformed_messages(read_table(spark, data_dir, feed), layout)
+        feed: payloads.malformed_messages(read_table(spark, data_dir, feed, to_parse=True), layout)
         for feed, layout in JSON_LAYOUTS.items()
     }
     quarantine.write(union_feeds(dropped))

@@ -22,7 +22,7 @@ from tidemill.streaming.profiles import ProfileIngestion, profile_index_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profile_messages")
+    return read_table(spark, data_dir, "profile_messages", to_parse=True)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:

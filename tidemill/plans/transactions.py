@@ -29,11 +29,11 @@ GROUP BY city
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_messages")
+    return read_table(spark, data_dir, "txn_messages", to_parse=True)
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "txn_messages")
+    return stream_table(spark, data_dir, "txn_messages", to_parse=True)
 
 
 def txn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def txn_event_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message once however often it was sent, with the job stopped and restarted halfway."""
-    replay = Replay.in_halves(_messages(spark, data_dir))
+    replay = Replay.in_halves(read_table(spark, data_dir, "txn_messages"))
     folder = new_work_folder(spark, "retry-dedup")
     while replay.deliver():
         job = RetryDedup(spark, folder)

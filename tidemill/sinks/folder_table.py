@@ -107,6 +107,8 @@ class FolderTable(Sink):
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         rows = self._spark.read.schema(self.schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
+        if not parts:
+            return rows.limit(0)
         return self._merged(rows) if len(parts) > 1 else rows
 
     def _parts(self, before: int | None = None) -> list[_Part]:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import enrichment
-from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS, REJECTED_PAIRS, HistorySnapshot
+from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS, HistorySnapshot
 from tidemill.sinks.base import Sink
 from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.rejected_pairs import RejectedPairs
 from tidemill.storage import cached
 
 
@@ -23,13 +24,13 @@ class JoinedTable(Sink):
         self._history = history
         self._max_length = max_length
         self.rows = FolderTable(spark, f"{folder}/rows", f"{DOCUMENTS}, first_load bigint, last_load bigint", _merge)
-        self.quarantine = FolderTable(spark, f"{folder}/quarantine", REJECTED_PAIRS)
+        self.quarantine = RejectedPairs(spark, f"{folder}/quarantine", history, max_length)
 
     def write(self, rows: DataFrame, load: int) -> None:
         with cached(rows) as transactions:
             fitting = transactions.where(enrichment.overlong_reason(self._max_length).isNull())
             accepted = enrichment.index_documents(fitting, self._history)
-            self.quarantine.write(enrichment.rejected_pairs(transactions, self._history, self._max_length), load)
+            self.quarantine.write(transactions, load)
             self.rows.write(accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), load)
 
     def has_loads(self) -> bool:

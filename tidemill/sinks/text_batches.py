@@ -9,6 +9,13 @@ from tidemill.session import session_settings, task_count
 from tidemill.sinks.base import Sink
 from tidemill.storage import Location
 
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    # On a local or mounted disk, Hadoop would put a hidden checksum file beside each of the many files.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class TextBatches(Sink):
     """Stores ``batch_start, out_line`` rows as text files under ``batch=<seconds since the epoch>``.
@@ -25,8 +32,7 @@ class TextBatches(Sink):
         lines = rows.select(F.unix_seconds("batch_start").alias("batch"), "out_line")
         # Ranges give a small batch one file and spread a large one over many tasks.
         ranged = lines.repartitionByRange(task_count(self._spark), "batch", "out_line")
-        writer = ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch").text(self.path)
+        ranged.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy("batch").text(self.path)
 
     def read(self) -> DataFrame:
         paths = [self.path] if Location(self._spark, self.path).exists() else []

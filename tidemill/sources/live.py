@@ -75,7 +75,9 @@ def open_messages(
     """A stream of messages from Kafka or a stored log. ``options`` go to the Kafka reader."""
     scheme, _, rest = address.partition(":")
     if scheme == "kafka":
-        settings = kafka_options(rest.removeprefix("//"), topics, start, options)
+        # Spark cuts a busy partition's offsets into several tasks only if asked to.
+        spread = {"minPartitions": str(spark.sparkContext.defaultParallelism), **(options or {})}
+        settings = kafka_options(rest.removeprefix("//"), topics, start, spread)
         records = spark.readStream.format("kafka").options(**settings).load()
         return kafka_messages(records, broker_time=broker_time)
     if scheme in ("socket", "text", "stamped"):

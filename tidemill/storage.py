@@ -77,6 +77,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def file_size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

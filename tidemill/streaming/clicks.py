@@ -33,6 +33,9 @@ class ClickCounts(StreamJob):
         self._cut = cut
         self.counts = self.summed_table("counts", "batch_start timestamp, token string, n bigint", ["batch_start", "token"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("arrived_at", "msg_value")
+
     def count(self, messages: DataFrame) -> DataFrame:
         return count_tokens(messages, self._cut(F.col("msg_value")), [batch_start(self.batch_seconds)])
 
@@ -58,6 +61,9 @@ class ClickstreamWordCount(ClickCounts):
         self.messages = self.table("messages", MESSAGES)
         self.offsets = self.offsets_table()
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(rows) as messages:
             ranges, counts = offset_ranges(messages, self.batch_seconds), self.count(messages)
@@ -78,6 +84,9 @@ class ClickSessions(StreamJob):
         self.gap_seconds = gap_seconds
         self.bursts = self.table("bursts", sessions.BURSTS, sessions.merge_bursts)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("arrived_at", "msg_key")
+
     def process(self, rows: DataFrame, trigger: int) -> None:
         self.bursts.write(sessions.click_bursts(rows, self.gap_seconds), trigger)
 
@@ -112,6 +121,9 @@ class HeavyTokens(StreamJob):
         self.one_in = one_in
         self.summary = self.table("summary", f"trigger bigint, {sketches.FREQUENT_TOKENS}")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("msg_value")
+
     def process(self, rows: DataFrame, trigger: int) -> None:
         before = self.summary.read_newest(before=trigger).drop("trigger")
         counts = count_tokens(rows, words(F.col("msg_value")))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators import enrichment
-from tidemill.operators.enrichment import CITY_TOTALS, DOCUMENTS, REJECTED_PAIRS, HistorySnapshot
+from tidemill.operators.enrichment import CITY_TOTALS, DOCUMENTS, HistorySnapshot
 from tidemill.operators.joins import LookupTable
 from tidemill.operators.logs import offset_ranges
 from tidemill.operators.merging import sum_by_key
@@ -16,6 +16,7 @@ from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
 from tidemill.sinks.base import Sink
 from tidemill.sinks.console import Console
 from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.rejected_pairs import RejectedPairs
 from tidemill.storage import cached
 from tidemill.streaming.job import StreamJob
 
@@ -62,11 +63,11 @@ class TransactionIndexer(TransactionJob):
         super().__init__(spark, folder, trigger_seconds)
         self.history = history
         self.index = index or transaction_index(spark, f"{folder}/index")
-        self.rejects = self.table("rejects", REJECTED_PAIRS)
+        self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
 
     def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
         self.index.write(enrichment.index_documents(transactions, self.history), trigger)
-        self.rejects.write(enrichment.keyless_pairs(transactions, self.history), trigger)
+        self.rejects.write(transactions, trigger)
 
 
 class TransactionEnrichment(TransactionIndexer):

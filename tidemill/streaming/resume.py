@@ -11,69 +11,47 @@ from tidemill.operators.joins import LookupTable
 from tidemill.operators.logs import PARTITION, is_unread, latest_commits
 from tidemill.sinks.base import Sink
 from tidemill.sources.tables import COMMITS
-from tidemill.storage import Location, cached
 from tidemill.streaming.job import StreamJob
 
 
 class ResumedFromCommits(StreamJob):
     """Gives a stateless job only the messages that its reader group has not read yet.
 
-    This is how a job takes over from a consumer that kept its place in commits and not in a Spark
+    This is how a job takes over from a reader that kept its place in commits and not in this job's
     checkpoint. A partition without a commit is read from its earliest message or, given ``since``, from
     the messages that arrived from then on.
 
-    After each trigger's outputs are written, the new positions are appended to ``commit_log``, a Parquet
-    folder in the layout of ``commits``. Those count too, so a later job with the same log reads nothing
-    twice, even in a new folder.
+    Once a trigger's outputs are written, the group's new positions are stored in ``commits``, in the
+    layout of the commits that were given. A job that starts from those reads nothing a second time.
     """
 
-    def __init__(
-        self,
-        job: StreamJob,
-        group_id: str,
-        commits: DataFrame,
-        *,
-        since: datetime | None = None,
-        commit_log: str | None = None,
-    ):
+    def __init__(self, job: StreamJob, group_id: str, commits: DataFrame, *, since: datetime | None = None):
         super().__init__(job.spark, job.folder, job.trigger_seconds)
         self.job = job
         self.group_id = group_id
         self.since = since
-        self.commit_log = commit_log or f"{job.folder}/commits"
-
-        # Fixed at the first start: a trigger that is replayed must see the same messages again.
-        fixed = self.table("start_positions", COMMITS.replace("next_offset", "committed_offset"))
-        if not fixed.has_loads():
-            known = commits.unionByName(self.own_commits())
-            fixed.write(latest_commits(known.where(F.col("group_id") == group_id)))
-        self.start_positions = LookupTable(fixed.read().drop("group_id"), *PARTITION)
-
-    def own_commits(self) -> DataFrame:
-        paths = [self.commit_log] if Location(self.spark, self.commit_log).exists() else []
-        return self.spark.read.schema(COMMITS).parquet(*paths)
+        latest = latest_commits(commits.where(F.col("group_id") == group_id))
+        self.start_positions = LookupTable(latest.drop("group_id"), *PARTITION)
+        self.commits = self.table("commits", COMMITS, _furthest)
 
     def outputs(self) -> list[Sink]:
-        return self.job.outputs()
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.job.prepare(stream)
+        return [*self.job.outputs(), self.commits]
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        with cached(self.start_positions.join(rows, "left")) as placed:
-            unread = placed.where(is_unread(self.since)).select(*rows.columns)
-            if not unread.isEmpty():
-                self.job.process(unread, trigger)
-            self._commit(placed)
-
-    def _commit(self, placed: DataFrame) -> None:
-        """Move past every message of the trigger, read or skipped. A position never moves back."""
+        placed = self.start_positions.join(rows, "left")
+        unread = placed.where(is_unread(self.since)).select(*rows.columns)
+        if not unread.isEmpty():
+            self.job.process(self.job.prepare(unread), trigger)
+        # Past every message of the trigger, read or skipped, and never behind the commit it started from.
         passed = placed.select(
+            F.lit(self.group_id).alias("group_id"),
             *PARTITION,
             F.greatest(F.col("msg_offset") + 1, "committed_offset").alias("next_offset"),
             F.greatest(F.current_timestamp(), "committed_at").alias("committed_at"),
         )
-        recorded = self.own_commits().where(F.col("group_id") == self.group_id).drop("group_id")
-        positions = passed.unionByName(recorded).groupBy(F.lit(self.group_id).alias("group_id"), *PARTITION)
-        newest = positions.agg(*(F.max(name).alias(name) for name in ("next_offset", "committed_at")))
-        newest.write.mode("append").parquet(self.commit_log)
+        self.commits.write(passed, trigger)
+
+
+def _furthest(commits: DataFrame) -> DataFrame:
+    partitions = commits.groupBy("group_id", *PARTITION)
+    return partitions.agg(F.max("next_offset").alias("next_offset"), F.max("committed_at").alias("committed_at"))
