@@ -97,6 +97,18 @@ def partition_load(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return partitions.select(*by, *PARTITION, "messages", load_ratio.alias("load_ratio"), "top_key", "top_key_messages")
 
 
+def scattered_keys(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The keys found on several partitions of a topic, with the ``strays`` outside their busiest one."""
+    placed = messages.dropna(subset="msg_key").groupBy(*by, *PARTITION, "msg_key").agg(F.count("*").alias("n"))
+    keys = placed.groupBy(*by, "topic", "msg_key").agg(
+        F.count("*").alias("partitions"),
+        F.min_by("partition_no", F.struct(-F.col("n"), "partition_no")).alias("main_partition"),
+        F.sum("n").alias("messages"),
+        (F.sum("n") - F.max("n")).alias("strays"),
+    )
+    return keys.where("partitions > 1")
+
+
 def batch_sizes(rows: DataFrame, batch_seconds: int) -> DataFrame:
     """The number of rows in each batch that has any."""
     counted = rows.groupBy(batch_start(batch_seconds)).agg(F.count("*").alias("records"))
@@ -118,6 +130,15 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("next_offset", "committed_offset")
 
 
+def commit_rewinds(commits: DataFrame) -> DataFrame:
+    """Each commit that lies below the one before it, with how many offsets it ``rewound``."""
+    reader = ["group_id", *PARTITION]
+    moments = commits.groupBy(*reader, "committed_at").agg(F.max("next_offset").alias("next_offset"))
+    ordered = OrderedRows.in_ranges(moments, reader, ["committed_at"])
+    steps = ordered.scan(previous={"previous_offset": F.col("next_offset")}).rows
+    return steps.withColumn("rewound", F.col("previous_offset") - F.col("next_offset")).where("rewound > 0")
+
+
 def is_unread(since: datetime | None = None) -> Column:
     """Whether a message lies at or past its partition's ``committed_offset``.
 

@@ -81,3 +81,22 @@ def event_time_totals(transactions: DataFrame, allowed_seconds: int) -> DataFram
         F.count_if(late).alias("late_n"),
         F.sum(F.when(late, amount)).alias("late_sum"),
     )
+
+
+def arrival_delays(transactions: DataFrame, allowances: Sequence[int]) -> DataFrame:
+    """For each allowance in seconds, the transactions that it would count as late, and their share.
+
+    This is the evidence for choosing the allowance of ``event_time_totals``.
+    """
+    timed = transactions.dropna(subset="updated_at")
+
+    def outcome(seconds: int) -> Column:
+        late = is_late(seconds)
+        return F.struct(
+            F.lit(seconds).alias("allowed_seconds"),
+            F.count_if(late).alias("late_n"),
+            F.sum(F.when(late, F.col("transactamt"))).alias("late_sum"),
+            F.avg(late.cast("int")).alias("late_share"),
+        )
+
+    return timed.agg(F.array(*map(outcome, allowances)).alias("outcomes")).select(F.inline("outcomes"))

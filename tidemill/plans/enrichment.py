@@ -18,10 +18,11 @@ from tidemill.operators.joins import LookupTable
 from tidemill.operators.scoring import AmountModel, customer_means
 from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
 from tidemill.plans.schedule import JOBS_RESTARTED, JOBS_STOPPED
-from tidemill.sinks.joined_table import JoinedTable
+from tidemill.sinks.joined_table import MAX_TEXT_LENGTH, JoinedTable
+from tidemill.sinks.rejected_pairs import RejectedPairs
 from tidemill.sources.replay import Replay, halfway
 from tidemill.sources.tables import read_table, stream_table
-from tidemill.storage import new_work_folder
+from tidemill.storage import cached, new_work_folder
 from tidemill.streaming.drills import crash_and_recover
 from tidemill.streaming.enrichment import (
     SPEND_FIELDS,
@@ -158,6 +159,18 @@ def txn_joined_table_merge(spark: SparkSession, data_dir: str, first_load_until:
     return table.outcomes(load=1)
 
 
+def txn_rejected_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By reason, how many pairs a keyed table with 100-character texts refuses, and whom they belong to."""
+    rejects = RejectedPairs(spark, new_work_folder(spark, "rejects"), _snapshot(spark, data_dir), MAX_TEXT_LENGTH)
+    with cached(_transactions(spark, data_dir, CORE_FIELDS)) as transactions:
+        rejects.write(transactions, load=0)
+    return rejects.transactions().groupBy("reason").agg(
+        F.sum("pairs").alias("pairs"),
+        F.count("*").alias("transactions"),
+        F.count_distinct("custid").alias("customers"),
+    )
+
+
 def txn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and raise an alert for each amount far from its customer's usual one."""
     job = AnomalyAlerts(spark, new_work_folder(spark, "anomalies"), _history(spark, data_dir))

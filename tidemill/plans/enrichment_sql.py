@@ -61,6 +61,15 @@ WHERE txnno IS NOT NULL AND coalesce(length(city), 0) <= 100 AND coalesce(length
 QUALIFY {_LAST_WRITE}
 """
 
+REJECTS_BY_REASON = f"""
+WITH {PAIRS}
+SELECT CASE WHEN txnno IS NULL THEN 'no_txnno' WHEN length(city) > 100 THEN 'city_too_long'
+            WHEN length(firstname) > 100 THEN 'firstname_too_long' END AS reason,
+       count(*) AS pairs, count(DISTINCT (topic, partition_no, msg_offset, pos)) AS transactions,
+       count(DISTINCT custid) AS customers
+FROM pairs WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 ANOMALY_ALERTS = f"""
 WITH {TRANSACTIONS},
 baselines AS (

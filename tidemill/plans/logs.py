@@ -44,9 +44,19 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.consumer_lag(_all_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that moved a reader group backward, so that it would read messages a second time."""
+    return logs.commit_rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that were sent to more than one partition, whose messages therefore have no sure order."""
+    return logs.scattered_keys(_all_messages(spark, data_dir), by=["feed"])
+
+
 def batch_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every batch of every feed, and the empty batches before it: bursts and outages."""
-    sizes = {feed: logs.batch_sizes(read_table(spark, data_dir, feed), seconds) for feed, seconds in BATCH_SECONDS.items()}
+    sizes = {feed: logs.batch_sizes(read_table(spark, data_dir, feed), BATCH_SECONDS[feed]) for feed in BATCH_SECONDS}
     return logs.with_idle_batches(union_feeds(sizes), by=["feed"])
 
 

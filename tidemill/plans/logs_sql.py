@@ -51,6 +51,23 @@ SELECT group_id, topic, partition_no, committed_offset, max(msg_offset) + 1 AS e
 FROM positions LEFT JOIN messages USING (topic, partition_no) GROUP BY ALL
 """
 
+COMMIT_REWINDS = f"""
+SELECT group_id, topic, partition_no, {utc("committed_at")} AS committed_at, next_offset,
+       lag(next_offset) OVER (PARTITION BY group_id, topic, partition_no ORDER BY committed_at) AS previous_offset,
+       previous_offset - next_offset AS rewound
+FROM (SELECT * EXCLUDE (next_offset), max(next_offset) AS next_offset FROM offset_commits GROUP BY ALL)
+QUALIFY rewound > 0
+"""
+
+SCATTERED_KEYS = f"""
+WITH {_MESSAGES}
+SELECT feed, topic, msg_key, count(DISTINCT partition_no) AS partitions,
+       first(partition_no ORDER BY here DESC, partition_no) AS main_partition,
+       count(*) AS messages, count(*) - max(here) AS strays
+FROM (SELECT *, count(*) OVER (PARTITION BY feed, topic, msg_key, partition_no) AS here FROM messages)
+WHERE msg_key IS NOT NULL GROUP BY ALL HAVING partitions > 1
+"""
+
 BATCH_ACTIVITY = f"""
 SELECT feed, batch_start, count(*) AS records,
        date_diff('second', lag(batch_start) OVER (PARTITION BY feed ORDER BY batch_start), batch_start)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.functions.times import HOUR
+from tidemill.functions.times import DAY, HOUR, MINUTE, SECOND
 from tidemill.operators.customers import city_history
 from tidemill.operators.payloads import schema_drift
 from tidemill.operators.sketches import quantiles_by_key
-from tidemill.operators.transactions import FIELD_KINDS, decode_transactions, with_event_time
+from tidemill.operators.transactions import FIELD_KINDS, arrival_delays, decode_transactions, with_event_time
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import read_table, stream_table
 from tidemill.storage import new_work_folder
@@ -72,6 +72,12 @@ def txn_event_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals.read()
 
 
+def txn_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions, and how much money, would be late under allowances from a second to a day."""
+    transactions = with_event_time(decode_transactions(_messages(spark, data_dir), ["transactamt", "updts"]))
+    return arrival_delays(transactions, [SECOND, 10 * SECOND, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY])
+
+
 def txn_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message once however often it was sent, with the job stopped and restarted halfway."""
     replay = Replay.in_halves(read_table(spark, data_dir, "txn_messages"))

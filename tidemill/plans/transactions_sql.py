@@ -57,6 +57,15 @@ FROM (SELECT *, arrived_at > updated_at + INTERVAL 10 MINUTE AS is_late FROM tra
 WHERE updated_at IS NOT NULL GROUP BY ALL
 """
 
+LATENESS_BY_ALLOWANCE = f"""
+WITH {TRANSACTIONS},
+tried AS (SELECT *, unnest([1, 10, 60, 600, 3600, 21600, 86400]) AS allowed_seconds FROM transactions)
+SELECT allowed_seconds, count(*) FILTER (is_late) AS late_n, sum(transactamt) FILTER (is_late) AS late_sum,
+       late_n / count(updated_at) AS late_share
+FROM (SELECT *, arrived_at > updated_at + to_seconds(allowed_seconds) AS is_late FROM tried)
+GROUP BY allowed_seconds
+"""
+
 MESSAGES_WITHOUT_RETRIES = f"""
 SELECT topic, partition_no, msg_offset, {utc("arrived_at")} AS arrived_at, msg_key, msg_value,
        count(*) OVER (PARTITION BY topic, msg_key, msg_value) AS copies

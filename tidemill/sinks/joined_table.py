@@ -12,6 +12,8 @@ from tidemill.sinks.folder_table import FolderTable
 from tidemill.sinks.rejected_pairs import RejectedPairs
 from tidemill.storage import cached
 
+MAX_TEXT_LENGTH = 100
+
 
 class JoinedTable(Sink):
     """Merges loads of transactions, joined to history, into ``rows`` by ``txnno``.
@@ -20,7 +22,7 @@ class JoinedTable(Sink):
     before the merge, so they never displace a pair that fits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: HistorySnapshot, max_length: int = 100):
+    def __init__(self, spark: SparkSession, folder: str, history: HistorySnapshot, max_length: int = MAX_TEXT_LENGTH):
         self._history = history
         self._max_length = max_length
         self.rows = FolderTable(spark, f"{folder}/rows", f"{DOCUMENTS}, first_load bigint, last_load bigint", _merge)

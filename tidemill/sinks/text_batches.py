@@ -35,9 +35,10 @@ class TextBatches(Sink):
         ranged.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy("batch").text(self.path)
 
     def read(self) -> DataFrame:
-        paths = [self.path] if Location(self._spark, self.path).exists() else []
+        if not any(name.startswith("batch=") for name in Location(self._spark, self.path).names()):
+            return self._spark.range(0).selectExpr("timestamp(NULL) AS batch_start", "'' AS out_line")
         # Left alone, Spark starts a task for every batch folder only to list it.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self._spark)}
         with session_settings(self._spark, listing):
-            files = self._spark.read.schema("value string, batch bigint").text(paths)
+            files = self._spark.read.schema("value string, batch bigint").text(self.path)
         return files.select(F.timestamp_seconds("batch").alias("batch_start"), F.col("value").alias("out_line"))

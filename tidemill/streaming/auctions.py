@@ -31,8 +31,8 @@ class AuctionActivity(StreamJob):
         super().__init__(spark, folder, batch_seconds)
         self.batch_seconds = batch_seconds
         self.preview = preview
-        self.counts = self.summed_table("counts", "batch_start timestamp, item string, n bigint", ["batch_start", "item"])
-        self.totals = self.summed_table("totals", "batch_start timestamp, totalitems bigint", ["batch_start"])
+        self.counts = self.summed_table("counts", "batch_start timestamp, item string", "n bigint")
+        self.totals = self.summed_table("totals", "batch_start timestamp", "totalitems bigint")
         self.text = TextBatches(spark, text_folder or f"{folder}/text")
 
     def process(self, rows: DataFrame, trigger: int) -> None:

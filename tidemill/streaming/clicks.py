@@ -31,7 +31,7 @@ class ClickCounts(StreamJob):
         super().__init__(spark, folder, batch_seconds)
         self.batch_seconds = batch_seconds
         self._cut = cut
-        self.counts = self.summed_table("counts", "batch_start timestamp, token string, n bigint", ["batch_start", "token"])
+        self.counts = self.summed_table("counts", "batch_start timestamp, token string", "n bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrived_at", "msg_value")

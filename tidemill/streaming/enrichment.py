@@ -104,7 +104,8 @@ class TransactionEnrichment(TransactionIndexer):
         if self.preview:
             Console("Transactions").write(transactions.select(*CORE_FIELDS), trigger)
             Console("With history").write(enrichment.pairs(transactions, self.history, self.batch_seconds), trigger)
-        totals = enrichment.city_totals(transactions, self.history.weights, self.batch_seconds, count_once=self.count_once)
+        weights = self.history.weights
+        totals = enrichment.city_totals(transactions, weights, self.batch_seconds, count_once=self.count_once)
         self.totals.write(totals, trigger)
         super().process_transactions(transactions, trigger)
 
@@ -126,7 +127,13 @@ class CityTotals(StreamJob):
     """Appends city totals alone, for which each customer's number of history rows is enough."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, weights: LookupTable, batch_seconds: int = 1, *, totals: Sink | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        weights: LookupTable,
+        batch_seconds: int = 1,
+        *,
+        totals: Sink | None = None,
     ):
         super().__init__(spark, folder, batch_seconds)
         self.weights = weights
@@ -148,7 +155,13 @@ class RefreshedCityTotals(TransactionJob):
     fields = SPEND_FIELDS
 
     def __init__(
-        self, spark: SparkSession, folder: str, history_table: str, batch_seconds: int = 1, *, totals: Sink | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        history_table: str,
+        batch_seconds: int = 1,
+        *,
+        totals: Sink | None = None,
     ):
         super().__init__(spark, folder, batch_seconds)
         self.history_table = history_table
@@ -156,6 +169,8 @@ class RefreshedCityTotals(TransactionJob):
         self.totals = totals or totals_table(spark, f"{folder}/totals")
 
     def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
-        self.spark.catalog.refreshTable(self.history_table)
+        # A table that is named by its path has no entry to refresh, and is listed anew anyway.
+        if self.spark.catalog.tableExists(self.history_table):
+            self.spark.catalog.refreshTable(self.history_table)
         history = self.spark.table(self.history_table)
         self.totals.write(enrichment.city_totals_as_loaded(transactions, history, self.batch_seconds), trigger)

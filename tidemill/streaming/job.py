@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemill.operators.logs import OFFSET_RANGES, merge_offset_ranges
 from tidemill.operators.merging import sum_by_key
@@ -79,9 +79,9 @@ class StreamJob(ABC):
         """A table inside the job's folder."""
         return FolderTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
-    def summed_table(self, name: str, schema: str, keys: Sequence[str]) -> FolderTable:
-        """A table inside the job's folder whose other columns add up over the triggers."""
-        return self.table(name, schema, partial(sum_by_key, keys=keys))
+    def summed_table(self, name: str, keys: str, sums: str) -> FolderTable:
+        """A table inside the job's folder in which the columns ``sums`` add up over the triggers."""
+        return self.table(name, f"{keys}, {sums}", partial(sum_by_key, keys=StructType.fromDDL(keys).names))
 
     def offsets_table(self) -> FolderTable:
         return self.table("offsets", OFFSET_RANGES, merge_offset_ranges)

@@ -22,7 +22,9 @@ class LastClickAttribution(StreamJob):
     This job stores both on one ``timeline`` and sweeps only the part that a trigger can have changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, trigger_seconds: int = MINUTE, within_seconds: int = 30 * MINUTE):
+    def __init__(
+        self, spark: SparkSession, folder: str, trigger_seconds: int = MINUTE, within_seconds: int = 30 * MINUTE
+    ):
         super().__init__(spark, folder, trigger_seconds)
         self.within_seconds = within_seconds
         self.timeline = self.table("timeline", TOUCHES)

@@ -61,8 +61,8 @@ class EventTimeTotals(StreamJob):
         self.allowed_seconds = allowed_seconds
         self.totals = self.summed_table(
             "totals",
-            "minute_start timestamp, city string, on_time_n bigint, on_time_sum double, late_n bigint, late_sum double",
-            ["minute_start", "city"],
+            "minute_start timestamp, city string",
+            "on_time_n bigint, on_time_sum double, late_n bigint, late_sum double",
         )
         self.late = self.table(
             "late",

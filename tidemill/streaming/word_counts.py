@@ -21,13 +21,12 @@ PREVIEW_ROWS = 50
 class FileWordCount(StreamJob):
     """Counts the names in each batch of lines into ``counts``, and can print the most frequent."""
 
-    counts_schema = "batch_start timestamp, coursename string, n bigint"
+    count_keys = "batch_start timestamp, coursename string"
 
     def __init__(self, spark: SparkSession, folder: str, batch_seconds: int = 10, *, preview: bool = False):
         super().__init__(spark, folder, batch_seconds)
         self.batch_seconds = batch_seconds
-        keys = [column.split()[0] for column in self.counts_schema.split(",")[:-1]]
-        self.counts = self.summed_table("counts", self.counts_schema, keys)
+        self.counts = self.summed_table("counts", self.count_keys, "n bigint")
         order = [F.desc("batch_start"), F.desc("n"), "coursename"]
         self.console = Console("Course names", PREVIEW_ROWS, order) if preview else None
 
@@ -50,7 +49,7 @@ class NewFileWordCount(FileWordCount):
     the files that landed while the job was down.
     """
 
-    counts_schema = f"run_no int, {FileWordCount.counts_schema}"
+    count_keys = f"run_no int, {FileWordCount.count_keys}"
 
     def __init__(
         self,
@@ -64,7 +63,7 @@ class NewFileWordCount(FileWordCount):
         super().__init__(spark, folder, batch_seconds, preview=preview)
         self.runs = self.table("runs", "run_no int, started_at timestamp")
         this_start = F.lit(started_at or datetime.now(UTC))
-        earlier, first_start = self.runs.read().agg(F.count("*"), F.unix_micros(F.min_by("started_at", "run_no"))).first()
+        earlier, first_start = self.runs.read().selectExpr("count(*)", "unix_micros(min_by(started_at, run_no))").head()
         self.run_no = earlier + 1
         self._cutoff = F.timestamp_micros(F.lit(first_start)) if earlier else this_start
         this_run = spark.range(0, 1, 1, 1).select(F.lit(self.run_no).alias("run_no"), this_start.alias("started_at"))
