@@ -24,8 +24,8 @@ HOT_CUSTOMER = 7
 CUSTOMERS = [-3, 0, *range(1, 25), 2**63 - 1]
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-WORDS = ["sql", "SQL", "spark", "ml,", "café", "café", "a\tb", "a b", "～", "\U0001f600"]
-ODD_TEXTS = ["", " ", "   ", " sql", "sql  spark", "sql spark  ", "﻿sql", "sql  ", "12\tsql", "x" * 5000]
+WORDS = ["sql", "SQL", "spark", "ml,", "caf\u00e9", "cafe\u0301", "a\tb", "a\u00a0b", "\uff5e", "\U0001f600"]
+ODD_TEXTS = ["", " ", "   ", " sql", "sql  spark", "sql spark  ", "\ufeffsql", "sql \u2028", "12\tsql", "x" * 5000]
 CITIES = ["Ashby", "Ashby", "ashby", "Ashby ", "", None, "c" * 100, "c" * 101, "\U0001f600" * 100, 12, True, [1]]
 
 NOT_DOCUMENTS = [None, "", " \t\r\n", "null", "42", '"ping"', "true", "timed out", "[1]", "[null]", "[{},2]", "[[]]"]
@@ -83,7 +83,8 @@ def _click(rng):
 
 def _bid(rng):
     auction = _usually(rng, str(rng.randint(1, 6)), "", "01")
-    amount = _usually(rng, rng.choice(["9", "10", "10.0", "010"]), "", "-50", "1e9", "50.", ".5", "٩٩", "50 ")
+    odd_amounts = ["", "-50", "1e9", "50.", ".5", "\u0669\u0669", "50\u2028"]
+    amount = _usually(rng, rng.choice(["9", "10", "10.0", "010"]), *odd_amounts)
     item = _usually(rng, "lamp", "Lamp", "", "a,b", "(x)", 'say "hi"', *WORDS, chance=1 / 3)
     line = "~".join([auction, amount, "1", rng.choice(WORDS), "", "1", "2", item, rng.choice(["7", ""])])
     return _usually(rng, line, "", "~", "~" * 9, "1~2~3", "~~~~~~~lamp", line + "~~x", chance=0.85)
@@ -91,8 +92,9 @@ def _bid(rng):
 
 def _request(rng):
     pages = ["/", "/", "/a", "/b", "/c", "/A"]
-    page, referrer = _usually(rng, rng.choice(pages), "/end", "", "a"), _usually(rng, rng.choice(pages), "/in", "", "x")
-    status = rng.choice(["200", "404", "500", "-", "", "4040", "50", "404 "])
+    page = _usually(rng, rng.choice(pages), "/end", "", "a")
+    referrer = _usually(rng, rng.choice(pages), "/in", "", "x")
+    status = rng.choice(["200", "404", "500", "-", "", "4040", "50", "404\u2028"])
     user, address = _usually(rng, _username(rng) or "", "", "nobody"), _usually(rng, "10.0.0.1", "", " ")
     line = ",".join([user, address, *"abcdefghi", "GET", page, "", '"x"', referrer, "", status])
     return _usually(rng, line, "", line + ",", line.partition(",")[2], chance=0.9)
@@ -113,7 +115,8 @@ def _json_value(rng, make_document):
     body = _usually(rng, make_document(rng), [make_document(rng) for _ in range(rng.randint(1, 3))])
     text = json.dumps(body, ensure_ascii=rng.random() < 0.5, indent=_usually(rng, None, 1))
     cut_off = text[: rng.randrange(1, len(text))]
-    return _usually(rng, _usually(rng, text, f"\n {text} ", cut_off, text[:-1]), *NOT_DOCUMENTS, *BARE_DOCUMENTS, DEEP_DOCUMENT)
+    sent = _usually(rng, text, f"\n {text} ", cut_off, text[:-1])
+    return _usually(rng, sent, *NOT_DOCUMENTS, *BARE_DOCUMENTS, DEEP_DOCUMENT)
 
 
 def _without_some(rng, document):
@@ -125,7 +128,7 @@ def _transaction(rng):
     unreal = ["2024-02-30 10:00:00.0", "2024-01-31 25:00:00.0", "2024-01-31 18:00:61.0", "0000-01-01 00:00:00.0"]
     document = {
         "custid": _usually(rng, _customer(rng), None, "7", 7.0, 2**63, True, {"id": 7}, [7], "", chance=0.9),
-        "firstname": _usually(rng, "Noor", "Zoë", None, "n" * 101, {"given": "Noor"}),
+        "firstname": _usually(rng, "Noor", "Zo\u00eb", None, "n" * 101, {"given": "Noor"}),
         "city": rng.choice(CITIES),
         "transactamt": _usually(rng, rng.randint(-40, 900) / 4, 0, 12, 1e7, None, "12", "NaN", False, [1]),
         "createdt": _usually(rng, "2021-03-04", None, 20210304),
@@ -150,12 +153,16 @@ def _profile(rng):
         [("1990-06-15", 33), ("1984-02-05", 39), ("1984-02-01", 40), ("1988-02-29", 35), ("1970-01-01", 60)]
         + [("1990-02-30", 33), ("1990-6-15", 33), ("2030-01-01", 26), ("1998-06-15", 25), ("1990-06-15", None)]
     )
-    place = [_usually(rng, f"{rng.uniform(-30, 30):.1f}", "-10", "90", "-0.0", "180.1", "1e1", "", 5.5, None) for _ in "ab"]
+    odd_degrees = ["-10", "90", "-0.0", "180.1", "1e1", "", 5.5, None]
+    place = [_usually(rng, f"{rng.uniform(-30, 30):.1f}", *odd_degrees) for _ in range(2)]
     email = _usually(rng, f"m{rng.randint(1, 400)}@mail.example", " M1@MAIL.example ", "", " ", None, "5550100")
-    cell = _usually(rng, f"(555) {rng.randint(1, 400):04d}", "555-0100", "(000) 0-0", "()", "+1 (20) 3-4.5", None, 5550100)
-    entry = profile(_username(rng), age, born + _usually(rng, "T08:30:00.000Z", ""), place=place, email=email, cell=cell)
+    odd_cells = ["555-0100", "(000) 0-0", "()", "+1 (20) 3-4.5", None, 5550100]
+    cell = _usually(rng, f"(555) {rng.randint(1, 400):04d}", *odd_cells)
+    born += _usually(rng, "T08:30:00.000Z", "")
+    entry = profile(_username(rng), age, born, place=place, email=email, cell=cell)
     entry["location"] |= {"country": rng.choice(["Norland", "norland", None]), "state": rng.choice(["Vale", None])}
-    mistyped = [{"dob": {"age": "33"}}, {"dob": {"age": 33.0}}, {"login": "ada"}, {"name": []}, {"location": {"coordinates": ""}}]
+    mistyped = [{"dob": {"age": "33"}}, {"dob": {"age": 33.0}}, {"login": "ada"}, {"name": []}]
+    mistyped.append({"location": {"coordinates": ""}})
     return _usually(rng, _without_some(rng, entry), None, {}, 5, *(entry | part for part in mistyped), chance=0.93)
 
 

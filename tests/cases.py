@@ -41,12 +41,15 @@ PLAN_SQL = {
     logs.offset_gaps: logs_sql.OFFSET_GAPS,
     logs.partition_skew: logs_sql.PARTITION_LOAD,
     logs.consumer_lag: logs_sql.CONSUMER_LAG,
+    logs.commit_rewinds: logs_sql.COMMIT_REWINDS,
+    logs.keys_across_partitions: logs_sql.SCATTERED_KEYS,
     logs.batch_activity: logs_sql.BATCH_ACTIVITY,
     logs.payload_schema_report: logs_sql.SCHEMAS_BY_BATCH,
     logs.malformed_message_quarantine: logs_sql.MALFORMED_MESSAGES,
     transactions.txn_decode: transactions_sql.DECODED_TRANSACTIONS,
     transactions.txn_schema_drift: transactions_sql.SCHEMA_DRIFT,
     transactions.txn_event_time_totals: transactions_sql.EVENT_TIME_TOTALS,
+    transactions.txn_arrival_delays: transactions_sql.LATENESS_BY_ALLOWANCE,
     transactions.txn_retry_dedup: transactions_sql.MESSAGES_WITHOUT_RETRIES,
     transactions.txn_last_click: transactions_sql.LAST_CLICKS,
     transactions.customer_city_history: transactions_sql.CITY_STAYS,
@@ -60,6 +63,7 @@ PLAN_SQL = {
     enrichment.txn_totals_refreshed_history: enrichment_sql.CITY_TOTALS_AS_LOADED,
     enrichment.txn_late_history_match: enrichment_sql.LATE_HISTORY_MATCHES,
     enrichment.txn_joined_table_merge: enrichment_sql.MERGED_JOINED_TABLE,
+    enrichment.txn_rejected_by_reason: enrichment_sql.REJECTS_BY_REASON,
     enrichment.txn_anomaly_scores: enrichment_sql.ANOMALY_ALERTS,
     enrichment.txn_amount_model: enrichment_sql.PREDICTED_AMOUNTS,
     enrichment.txn_city_totals_once: enrichment_sql.CITY_TOTALS_COUNTED_ONCE,

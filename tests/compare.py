@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of a DuckDB statement over the same stored tables."""
+"""Comparing a result with that of a DuckDB statement over the same stored tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tidemill.sources.tables import SCHEMAS
 
@@ -21,9 +20,9 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> int:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir) -> int:
     """Check names, types and rows, in any order, and return the number of rows."""
-    actual = _without_zones(result.toArrow())
+    actual = _without_zones(result)
     with connect(data_dir) as connection:
         expected = _without_zones(pa.table(connection.sql(statement)))
     assert _layout(actual) == _layout(expected)

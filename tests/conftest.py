@@ -9,6 +9,14 @@ from tidemill.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, sess
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Small tables then take the paths of large ones: nothing is broadcast and hot keys are split.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: 0,
+    ROWS_PER_TASK: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +32,7 @@ def spark(tmp_path_factory):
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
         ),
     }
-    session = build_session("tidemill-tests", "local[4]", settings)
+    session = build_session("tidemill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -38,12 +46,5 @@ def stored_tables() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast and hot keys are split."""
-    settings = {
-        BROADCAST_BYTES: 0,
-        ROWS_PER_TASK: 20,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -80,9 +80,10 @@ def add_file(folder: Path, rows, schema: str) -> None:
     """Add a Parquet file that a stream will read after those already in the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.glob("*.parquet")))
-    path = folder / f"{number:04d}.parquet"
-    pq.write_table(arrow_table(rows, schema), path)
-    os.utime(path, (at(number).timestamp(),) * 2)
+    hidden = folder / ".incoming"
+    pq.write_table(arrow_table(rows, schema), hidden)
+    os.utime(hidden, (at(number).timestamp(),) * 2)
+    hidden.rename(folder / f"{number:04d}.parquet")
 
 
 class Feed:

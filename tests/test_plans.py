@@ -1,29 +1,79 @@
 """Every plan with an exact result against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.cases import PLAN_SQL
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
+from tidemill.cli import all_plans
 from tidemill.session import BYTES_PER_TRIGGER, session_settings
 
-each_plan = pytest.mark.parametrize("plan", PLAN_SQL, ids=lambda plan: plan.__name__)
 
+def each_of(plans):
+    return pytest.mark.parametrize("plan", plans, ids=lambda plan: plan.__name__)
+
+
+@contextmanager
+def running_ahead(request, spark, data_dir):
+    """Start the selected plans of a test class side by side, since small jobs leave most cores idle."""
+    plans = [item.callspec.params["plan"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {plan: pool.submit(lambda plan: plan(spark, str(data_dir)).toArrow(), plan) for plan in plans}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnRecordedFeeds:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, stored_tables):
+        with running_ahead(request, spark, stored_tables / "sf0.01") as results:
+            yield results
+
+    @each_of(PLAN_SQL)
+    def test_matches_sql(self, results, stored_tables, plan):
+        assert assert_matches_sql(results[plan].result(), PLAN_SQL[plan], stored_tables / "sf0.01") > 0
+
+
+class TestOnAwkwardRows:
+    """Each file is a trigger of its own, out of time order, and every join splits its hot keys."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("awkward")
+        write_awkward_tables(folder)
+        return folder
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        with session_settings(spark, {**AS_IF_LARGE, BYTES_PER_TRIGGER: 1}):
+            with running_ahead(request, spark, data_dir) as results:
+                yield results
 
-@pytest.fixture(scope="module")
-def awkward_tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+    @each_of(PLAN_SQL)
+    def test_matches_sql(self, results, data_dir, plan):
+        assert assert_matches_sql(results[plan].result(), PLAN_SQL[plan], data_dir) > 0
 
 
-@each_plan
-def test_on_recorded_feeds(spark, stored_tables, plan):
-    data_dir = str(stored_tables / "sf0.001")
-    assert assert_matches_sql(plan(spark, data_dir), PLAN_SQL[plan], data_dir) > 0
+class TestOnEmptyTables:
+    # These report on the whole input, or on fixed choices, even when there is no input.
+    ROWS_WITHOUT_INPUT = {"click_distinct_approx": 1, "txn_arrival_delays": 7}
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        write_empty_tables(folder)
+        with running_ahead(request, spark, folder) as results:
+            yield results
 
-@each_plan
-def test_on_awkward_rows_out_of_order_with_hot_keys_split(spark, awkward_tables, as_if_large, plan):
-    with session_settings(spark, {BYTES_PER_TRIGGER: 1}):
-        assert assert_matches_sql(plan(spark, awkward_tables), PLAN_SQL[plan], awkward_tables) > 0
+    @each_of(all_plans().values())
+    def test_gives_no_rows(self, results, plan):
+        assert results[plan].result().num_rows == self.ROWS_WITHOUT_INPUT.get(plan.__name__, 0)
