@@ -18,7 +18,7 @@ def skewed(spark, size, column, seed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", [0, 1500, 10**6], ids=["both large", "few facts", "small table"])
 def test_every_strategy_gives_the_rows_of_a_plain_join(spark, as_if_large, how, limit):
-    facts, stored = skewed(spark, 90, "fact", 0), skewed(spark, 120, "stored", 2)
+    facts, stored = skewed(spark, 30, "fact", 0), skewed(spark, 360, "stored", 2)
     with session_settings(spark, {BROADCAST_BYTES: limit}):
         joined, plain = LookupTable(stored, "key").join(facts, how), facts.join(stored, "key", how)
         assert joined.columns == plain.columns

@@ -20,23 +20,46 @@ _STRICT_JSON = {
 }
 
 
-def json_documents(message: Column, layout: str) -> Column:
-    """The documents of a message as an array of ``layout``; null if it is malformed or does not fit.
+def parse_object(message: Column, fields: str) -> Column:
+    """The fast way for a message that is a bare object: a struct of ``fields``; null for other messages.
 
     Missing fields are null and unknown ones are skipped. A ``string`` field takes the JSON text of any
-    other value, and a ``variant`` field takes anything; other fields must have the declared type.
+    other value, and a ``variant`` field takes anything. If the JSON is broken or another field has the
+    wrong type, the extra field ``rejected`` is set.
     """
-    is_list = message.rlike(r"^[ \t\r\n]*\[")
-    listed = F.when(is_list, message).otherwise(F.concat(F.lit("["), message, F.lit("]")))
-    wrapped = F.when(~is_blank(message), F.concat(F.lit('{"documents":'), listed, F.lit("}")))
-    parsed = F.from_json(wrapped, f"documents array<{layout}>, rejected string", _STRICT_JSON)
+    is_bare_object = message.startswith("{") & message.endswith("}")
+    return F.when(is_bare_object, F.from_json(message, f"{fields}, rejected string", _STRICT_JSON))
+
+
+def parse_listed(message: Column, layout: str) -> Column:
+    """Like ``parse_object`` for any message: a struct of its ``documents``, each a ``layout``, and ``rejected``."""
+    opens_object = message.startswith("{") | message.rlike(r"^[ \t\r\n]*\{")
+    wrapped = F.when(opens_object, F.concat(F.lit('{"documents":['), message, F.lit("]}"))).when(
+        message.rlike(r"^[ \t\r\n]*\["), F.concat(F.lit('{"documents":'), message, F.lit("}"))
+    )
+    return F.from_json(wrapped, f"documents array<{layout}>, rejected string", _STRICT_JSON)
+
+
+def is_accepted(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed["rejected"].isNull()
+
+
+def accepted_documents(listed: Column) -> Column:
+    """The documents that ``parse_listed`` found; null if it refused the message or one is JSON null."""
+    documents = listed["documents"]
+    # Nulls sort first. The test takes no lambda function, so its stage stays in generated code.
+    least = F.get(F.sort_array(documents.cast("array<string>")), 0)
+    return F.when(is_accepted(listed) & (least.isNotNull() | (F.array_size(documents) == 0)), documents)
+
+
+def json_documents(message: Column, layout: str) -> Column:
+    """The documents of a message as an array of ``layout``; null if it is malformed or does not fit."""
 
-    def accepted(result: Column) -> Column:
-        documents = result["documents"]
-        return F.when(result["rejected"].isNull() & F.forall(documents, F.isnotnull), documents)
+    def accepted(listed: Column) -> Column:
+        return F.when(is_accepted(listed) & F.forall(listed["documents"], F.isnotnull), listed["documents"])
 
     # Passing the result through a lambda keeps the optimizer from parsing once for each use of it.
-    return F.transform(F.array(parsed), accepted)[0]
+    return F.transform(F.array(parse_listed(message, layout)), accepted)[0]
 
 
 def is_blank(message: Column) -> Column:

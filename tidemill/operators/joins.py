@@ -16,6 +16,9 @@ _CELL = "_cell"
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# Facts are few if their keys are this many times smaller than the table that they are joined to.
+_FEW_FACTS = 16
+
 # Bounds the broadcast list of split keys. Any other key gives less than one in this many joined rows.
 _MOST_SPLIT_KEYS = 50_000
 
@@ -31,7 +34,9 @@ class LookupTable:
         self.keys = list(keys)
         self._numbered = store_table(_number(rows), "lookup")
         self.rows = self._numbered.drop(_ROW_ID)
-        self._is_small = fits_broadcast(self.rows)
+        self._bytes = measure_bytes(self.rows)
+        self._limit = broadcast_bytes(rows.sparkSession)
+        self._is_small = self._bytes <= self._limit
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """The rows of ``facts.join(self.rows, self.keys, how)``.
@@ -45,7 +50,7 @@ class LookupTable:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         facts, stored = cut_lineage(_number(facts)), self._numbered
         wanted = facts.select(*self.keys)
-        if fits_broadcast(wanted):
+        if measure_bytes(wanted) <= min(self._limit, self._bytes // _FEW_FACTS):
             stored = cut_lineage(stored.join(F.broadcast(wanted.distinct()), self.keys, "left_semi"))
         if how in ("left_semi", "left_anti"):
             stored = stored.select(*self.keys, _ROW_ID).dropDuplicates(self.keys)
@@ -57,12 +62,16 @@ class LookupTable:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured in full, are within the session's broadcast limit."""
+    return measure_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, from a full pass and not from the optimizer's estimate."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _number(rows: DataFrame) -> DataFrame:

@@ -68,31 +68,27 @@ def schema_drift(messages: DataFrame, declared: Mapping[str, Sequence[str]]) ->
 
     ``declared`` maps each field to the kinds, as ``json_kind`` names them, that it may hold.
     """
-
-    def finding(name, problem):
-        return F.struct(name.alias("field_name"), problem.alias("problem"))
-
-    def check(name: str, allowed: Sequence[str]):
-        kind = json_kind(F.try_element_at("fields", F.lit(name)))
-        problem = (
-            F.when(kind.isin(*allowed), F.lit(None))
-            .when(~F.map_contains_key("fields", name), "missing")
-            .when(kind != "null", "wrong_type")
-            .otherwise("null")
-        )
-        return finding(F.lit(name), problem)
-
-    extra_names = F.array_except(F.map_keys("fields"), F.lit(list(declared)))
-    findings = F.concat(
-        F.array(*(check(name, allowed) for name, allowed in declared.items())),
-        F.transform(extra_names, lambda name: finding(name, F.lit("undeclared"))),
-    )
     documents = messages.select("arrived_at", _fields_of_documents().alias("fields"))
-    problems = documents.select("arrived_at", F.inline(findings)).dropna(subset="problem")
-    return problems.groupBy(hour_start(), "field_name", "problem").agg(
+    present = F.map_keys("fields")
+    # The absent names come after the present ones, and so have no value to be zipped with.
+    names = F.concat(present, F.array_except(F.lit(list(declared)), present))
+    entries = F.posexplode(F.arrays_zip(names.alias("name"), F.map_values("fields").alias("value")))
+    exploded = documents.withColumn("present", F.size("fields")).select("arrived_at", "present", entries)
+    kind = F.when(F.col("pos") < F.col("present"), F.coalesce(json_kind(F.col("col.value")), F.lit("null")))
+    kinds = exploded.select("arrived_at", F.col("col.name").alias("field_name"), kind.alias("kind"))
+    counted = kinds.groupBy(hour_start(), "field_name", "kind").agg(
         F.count("*").alias("n"), F.min("arrived_at").alias("first_seen")
     )
 
+    name, kind = F.col("field_name"), F.col("kind")
+    problem = F.when(~name.isin(*declared), "undeclared").when(kind.isNull(), "missing").when(kind == "null", "null")
+    for field, allowed in declared.items():
+        problem = problem.when((name == field) & ~kind.isin(*allowed), "wrong_type")
+    problems = counted.withColumn("problem", problem).dropna(subset="problem")
+    return problems.groupBy("hour_start", "field_name", "problem").agg(
+        F.sum("n").alias("n"), F.min("first_seen").alias("first_seen")
+    )
+
 
 def _fields_of_documents():
     return F.explode(json_documents(F.col("msg_value"), "map<string, variant>"))

@@ -8,7 +8,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.documents import json_documents, json_integer, json_number
+from tidemill.functions.documents import (
+    accepted_documents,
+    is_accepted,
+    json_integer,
+    json_number,
+    parse_listed,
+    parse_object,
+)
 from tidemill.functions.times import MINUTE, add_seconds, event_time, floor_time
 from tidemill.operators.logs import MESSAGE_ID, RECORD_ID
 
@@ -37,29 +44,39 @@ def decode_transactions(
     A missing field, or a number of the wrong JSON type, is null while the other fields stay. A malformed
     message gives no row or, with ``keep_malformed``, one row of nulls that is flagged ``malformed``.
     """
-    documents = _documents(tuple(fields))
-    flag = []
+    usual, unusual, documents, values = _decoding(tuple(fields))
     if keep_malformed:
         documents = F.coalesce(documents, F.array(F.lit(None)))
-        flag = [F.col("document").isNull().alias("malformed")]
-    exploded = messages.select(*MESSAGE_ID, "arrived_at", F.posexplode(documents).alias("pos", "document"))
-    return exploded.select(*RECORD_ID, "arrived_at", "document.*", *flag)
+        values += ((~is_accepted(F.col("usual")) & F.col("document").isNull()).alias("malformed"),)
+    parsed = messages.withColumn("usual", usual).withColumn("unusual", unusual)
+    exploded = parsed.select(*MESSAGE_ID, "arrived_at", "usual", F.posexplode(documents).alias("pos", "document"))
+    return exploded.select(*RECORD_ID, "arrived_at", *values)
 
 
 @cache
-def _documents(fields: tuple[str, ...]) -> Column:
-    """Parse with the declared types, which is fast, and only where that fails look at each number."""
-    types = {name: FIELD_TYPES[name] for name in fields}
-    readers = {name: _FROM_VARIANT[types[name]] for name in fields if types[name] in _FROM_VARIANT}
+def _decoding(fields: tuple[str, ...]) -> tuple[Column, Column, Column, tuple[Column, ...]]:
+    """The expressions of ``decode_transactions``, built once since a stream needs them in every trigger.
 
-    def parse(field_types: dict[str, str]) -> Column:
-        return json_documents(F.col("msg_value"), f"struct<{', '.join(map(' '.join, field_types.items()))}>")
-
-    def repair(document: Column) -> Column:
-        values = {name: readers[name](document[name]) if name in readers else document[name] for name in fields}
-        return F.struct(*(value.alias(name) for name, value in values.items()))
-
-    return F.coalesce(parse(types), F.transform(parse(types | dict.fromkeys(readers, "variant")), repair))
+    The *usual* message, one object with the declared types, takes a single fast parse. Only an *unusual*
+    one is parsed as a list whose numbers are checked one by one. No step uses a lambda function, which
+    would take the unnesting out of generated code.
+    """
+    message, usual, document = F.col("msg_value"), F.col("usual"), F.col("document")
+    is_usual = is_accepted(usual)
+    readers = {name: _FROM_VARIANT[FIELD_TYPES[name]] for name in fields if FIELD_TYPES[name] in _FROM_VARIANT}
+    strict = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields)
+    lenient = ", ".join(f"{name} {'variant' if name in readers else FIELD_TYPES[name]}" for name in fields)
+
+    def value(name: str) -> Column:
+        checked = readers[name](document[name]) if name in readers else document[name]
+        return F.when(is_usual, usual[name]).otherwise(checked).alias(name)
+
+    return (
+        parse_object(message, strict),
+        F.when(~is_usual, parse_listed(message, f"struct<{lenient}>")),
+        F.when(is_usual, F.array(F.lit(None))).otherwise(accepted_documents(F.col("unusual"))),
+        tuple(map(value, fields)),
+    )
 
 
 def with_event_time(transactions: DataFrame) -> DataFrame:

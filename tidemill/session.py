@@ -53,7 +53,7 @@ def task_count(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size at which a join side is sent whole to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * MIB)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * MIB)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,11 +57,13 @@ def store_table(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block that reads them several times. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Compressing a cache that lives this briefly costs more than the reads it serves.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 class Location:
