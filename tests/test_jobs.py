@@ -6,8 +6,11 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.compare import connect
 from tests.rows import Feed, answer, at, bag, frame, message, profile, transaction, tuples
 from tidemill.operators.enrichment import HistorySnapshot
+from tidemill.plans.auctions import auction_live_socket
+from tidemill.plans.auctions_sql import ITEM_SUMMARY
 from tidemill.sources.live import wall_clock_lines
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import COMMITS, HISTORY_APPENDS, LINES, MESSAGES
@@ -90,6 +93,16 @@ def test_a_live_run_uses_the_wall_clock_and_stops_at_its_time_limit(spark, folde
     assert row.batch_start.timestamp() == pytest.approx(time.time(), abs=60)
 
 
+def test_rehearsing_the_live_bid_count_finds_every_stored_bid_in_a_current_batch(spark, stored_tables):
+    data_dir, started = str(stored_tables / "sf0.001"), time.time()
+    rows = auction_live_socket(spark, data_dir).collect()
+    expected = connect(data_dir).sql(f"SELECT item, bids FROM ({ITEM_SUMMARY})").fetchall()
+    assert sorted((row.item, row.n) for row in rows) == sorted(expected)
+    (second,) = {row.batch_start.timestamp() for row in rows}
+    assert second % 10 == 0
+    assert started - 10 < second <= time.time()
+
+
 def test_a_batch_split_over_triggers_has_one_text_line_per_item(spark, folder, lines):
     lines.add(bid(0), bid(1, "vase"), bid(10)).add((at(2), "too~short")).add(bid(9), bid(20))
     job = AuctionActivity(spark, folder)
@@ -206,8 +219,8 @@ def test_a_replayed_profile_trigger_changes_no_document_clock_or_version(spark,
 def test_a_drill_really_crashes_and_recovers(spark, folder):
     log = frame(spark, [message(n, answer(profile("ada", 30 + n)), 10 * n) for n in range(3)], MESSAGES)
     index = profile_index_table(spark, f"{folder}/index")
-    replay = Replay.in_halves(log)
-    assert crash_and_recover(lambda sink: ProfileIngestion(spark, folder, index=sink), index, replay, after_write=True)
+    with Replay.in_halves(log) as replay:
+        assert crash_and_recover(lambda to: ProfileIngestion(spark, folder, index=to), index, replay, after_write=True)
     assert tuples(index.read(), "age", "version") == [(32, 3)]
 
 

@@ -10,7 +10,7 @@ from tidemill.sources import live
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import LINES, MESSAGES
 from tidemill.sources.text_files import read_text_folder, write_text_folder
-from tidemill.storage import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from tidemill.storage import CHECKPOINT_SETTING, Location, new_work_folder, shared_folder
 
 KAFKA_RECORDS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 STAMP = int(at(3).timestamp()) * 1_000_000
@@ -76,11 +76,12 @@ def test_plain_text_files_give_back_every_line_unchanged(spark, tmp_path):
 
 
 def test_a_replay_delivers_each_row_once_in_its_stretch(spark):
-    replay = Replay(frame(spark, [(at(second), "x") for second in (25, 0, 9.9, 20)], LINES), [at(10), at(20)])
-    seen = []
-    while replay.deliver():
-        seen.append(sorted(second for second, _ in tuples(replay.delivered())))
+    lines, seen = frame(spark, [(at(second), "x") for second in (25, 0, 9.9, 20)], LINES), []
+    with Replay(lines, [at(10), at(20)]) as replay:
+        while replay.deliver():
+            seen.append(sorted(second for second, _ in tuples(replay.delivered())))
     assert seen == [[0, 9.9], [0, 9.9], [0, 9.9, 20, 25]]
+    assert not Location(spark, replay.inbox).exists()
 
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path):

@@ -7,8 +7,6 @@ history rows, and indexes join just the customer's latest transaction.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,25 +37,26 @@ def customer_weights(rows: DataFrame) -> LookupTable:
     return LookupTable(rows.groupBy("custid").agg(*counts), "custid")
 
 
+def history_by_customer(history: DataFrame) -> LookupTable:
+    return LookupTable(history_rows(history), "custid", columnar=True)
+
+
 class HistorySnapshot:
     """The history as it stood when the snapshot was taken. Later changes to the table are not seen."""
 
     def __init__(self, history: DataFrame):
-        self.by_customer = LookupTable(history_rows(history), "custid")
+        self.by_customer = history_by_customer(history)
+        self.weights = customer_weights(self.by_customer.rows)
 
     @classmethod
     def of_table(cls, spark: SparkSession, name: str) -> HistorySnapshot:
         return cls(spark.table(name))
 
-    @cached_property
-    def weights(self) -> LookupTable:
-        return customer_weights(self.by_customer.rows)
-
 
-def pairs(transactions: DataFrame, history: HistorySnapshot, batch_seconds: int) -> DataFrame:
+def pairs(transactions: DataFrame, by_customer: LookupTable, batch_seconds: int) -> DataFrame:
     """Every transaction beside every history row of its customer."""
     batched = transactions.select(batch_start(batch_seconds), *CORE_FIELDS)
-    return history.by_customer.join(batched).select("batch_start", *PAIR_COLUMNS)
+    return by_customer.join(batched).select("batch_start", *PAIR_COLUMNS)
 
 
 def unmatched(transactions: DataFrame, weights: LookupTable) -> DataFrame:

@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merges = LookupTable(_choose_merges(edges, seed), "_from")
         members = _follow(members, "root", merges)
-        edges = cut_lineage(_simple(_follow(_follow(edges, "a", merges), "b", merges)))
+        # A table and not a checkpoint, which would keep the joins' size estimate and cube it in every pass.
+        edges = store_table(_simple(_follow(_follow(edges, "a", merges), "b", merges)), "edges")
 
     members = cut_lineage(members)
     components = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))

@@ -27,12 +27,12 @@ class LookupTable:
     """A frozen copy of some rows, measured once, that any number of other tables can be joined to.
 
     The copy lies in the shared folder: unlike a cache, it does not change when an executor is lost and
-    the source has moved on.
+    the source has moved on. ``columnar`` stores it as Parquet, for a large table that is scanned often.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, columnar: bool = False):
         self.keys = list(keys)
-        self._numbered = store_table(_number(rows), "lookup")
+        self._numbered = store_table(_number(rows), "lookup") if columnar else cut_lineage(_number(rows))
         self.rows = self._numbered.drop(_ROW_ID)
         self._bytes = measure_bytes(self.rows)
         self._limit = broadcast_bytes(rows.sparkSession)

@@ -10,6 +10,7 @@ from tidemill.operators.recommendations import learn_tastes
 from tidemill.plans.schedule import BATCH_SECONDS
 from tidemill.sinks.folder_table import FolderTable
 from tidemill.sinks.text_batches import TextBatches
+from tidemill.sources.live import socket_lines, wall_clock_lines
 from tidemill.sources.tables import LINES, read_table, stream_table
 from tidemill.storage import cached, new_work_folder
 from tidemill.streaming.auctions import AuctionActivity, HighBids
@@ -28,6 +29,22 @@ def auction_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.report()
 
 
+def auction_live_socket(
+    spark: SparkSession, data_dir: str, address: tuple[str, int] | None = None, time_limit: float | None = None
+) -> DataFrame:
+    """Count the bids from the socket at ``address`` in batches of wall-clock time, until stopped.
+
+    Without an address no socket is used. The same job is rehearsed on the stored lines, which arrive by
+    the clock as they are read, and it stops when they run out.
+    """
+    job = AuctionActivity(spark, new_work_folder(spark, "live-bids"))
+    if address:
+        job.run(socket_lines(spark, *address), time_limit=time_limit)
+    else:
+        job.drain(wall_clock_lines(stream_table(spark, data_dir, "auction_lines"), "line_text"))
+    return job.report()
+
+
 def auction_high_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bids and keep the leading bid of every auction."""
     job = HighBids(spark, new_work_folder(spark, "high-bids"))

@@ -45,11 +45,11 @@ def clickstream_resume_from_commits(spark: SparkSession, data_dir: str, group_id
 
 def click_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's running total over the batches, with the job stopped and restarted halfway."""
-    replay = Replay.in_halves(read_table(spark, data_dir, "click_messages").select("arrived_at", "msg_value"))
     folder = new_work_folder(spark, "running-counts")
-    while replay.deliver():
-        job = ClickCounts(spark, folder)
-        job.drain(replay.stream())
+    with Replay.in_halves(read_table(spark, data_dir, "click_messages").select("arrived_at", "msg_value")) as replay:
+        while replay.deliver():
+            job = ClickCounts(spark, folder)
+            job.drain(replay.stream())
     return job.running()
 
 

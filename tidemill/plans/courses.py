@@ -23,10 +23,10 @@ from tidemill.streaming.word_counts import PREVIEW_ROWS, FileWordCount, NewFileW
 
 def file_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the stored lines into a watched folder and count the course names of each batch."""
-    replay = TextReplay(read_table(spark, data_dir, "course_lines"), cuts=[])
-    replay.deliver()
     job = FileWordCount(spark, new_work_folder(spark, "file-word-count"))
-    job.drain(replay.stream())
+    with TextReplay(read_table(spark, data_dir, "course_lines"), cuts=[]) as replay:
+        replay.deliver()
+        job.drain(replay.stream())
     return job.counts.read()
 
 
@@ -38,12 +38,12 @@ def file_word_count_restart(
     restarted: datetime = JOBS_RESTARTED,
 ) -> DataFrame:
     """Run the folder job twice, ignoring files older than its first start, and count what each run read."""
-    replay = TextReplay(read_table(spark, data_dir, "course_lines"), cuts=[stopped])
     folder = new_work_folder(spark, "file-word-count")
-    for start in (started, restarted):
-        replay.deliver()
-        job = NewFileWordCount(spark, folder, started_at=start)
-        job.drain(replay.stream())
+    with TextReplay(read_table(spark, data_dir, "course_lines"), cuts=[stopped]) as replay:
+        for start in (started, restarted):
+            replay.deliver()
+            job = NewFileWordCount(spark, folder, started_at=start)
+            job.drain(replay.stream())
     return sum_by_key(job.counts.read().drop("batch_start"), ["run_no", "coursename"])
 
 

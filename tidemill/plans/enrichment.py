@@ -18,6 +18,7 @@ from tidemill.operators.joins import LookupTable
 from tidemill.operators.scoring import AmountModel, customer_means
 from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
 from tidemill.plans.schedule import JOBS_RESTARTED, JOBS_STOPPED
+from tidemill.sinks.base import Sink
 from tidemill.sinks.joined_table import MAX_TEXT_LENGTH, JoinedTable
 from tidemill.sinks.rejected_pairs import RejectedPairs
 from tidemill.sources.replay import Replay, halfway
@@ -91,7 +92,7 @@ def txn_index_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and pair each transaction with all stored transactions of its customer."""
-    job = HistoryJoin(spark, new_work_folder(spark, "history-join"), _snapshot(spark, data_dir))
+    job = HistoryJoin(spark, new_work_folder(spark, "history-join"), _history(spark, data_dir))
     job.drain(_stream(spark, data_dir))
     return job.pairs.read()
 
@@ -110,12 +111,12 @@ def txn_enrichment_crash_recovery(spark: SparkSession, data_dir: str) -> DataFra
     """Crash the enrichment job between its two writes, recover, and sum up both outputs by city."""
     folder, history = new_work_folder(spark, "enrichment-drill"), _snapshot(spark, data_dir)
     totals, index = totals_table(spark, f"{folder}/totals"), transaction_index(spark, f"{folder}/index")
-    crash_and_recover(
-        lambda sink: TransactionEnrichment(spark, folder, history, totals=totals, index=sink),
-        index,
-        Replay.in_halves(_messages(spark, data_dir)),
-        after_write=False,
-    )
+
+    def make_job(sink: Sink) -> TransactionEnrichment:
+        return TransactionEnrichment(spark, folder, history, totals=totals, index=sink)
+
+    with Replay.in_halves(_messages(spark, data_dir)) as replay:
+        crash_and_recover(make_job, index, replay, after_write=False)
     stored = totals.read().unionByName(index.read().select("city", "txnno"), allowMissingColumns=True)
     return stored.groupBy("city").agg(
         F.count("batch_start").alias("total_rows"),
@@ -128,9 +129,11 @@ def txn_totals_refreshed_history(spark: SparkSession, data_dir: str) -> DataFram
     """City totals against a history table that gains the appended rows while the job is running."""
     messages = _messages(spark, data_dir)
     cuts = [halfway(messages)]
-    feed = Replay(messages, cuts)
-    loads = Replay(read_table(spark, data_dir, "history_appends"), cuts, time_column="loaded_at")
-    with _in_catalog(loads.delivered().unionByName(_history(spark, data_dir), allowMissingColumns=True)) as table:
+    with (
+        Replay(messages, cuts) as feed,
+        Replay(read_table(spark, data_dir, "history_appends"), cuts, time_column="loaded_at") as loads,
+        _in_catalog(loads.delivered().unionByName(_history(spark, data_dir), allowMissingColumns=True)) as table,
+    ):
         job = RefreshedCityTotals(spark, new_work_folder(spark, "refreshed-totals"), table)
         job.trigger_seconds = 0
         query = job.start(feed.stream())

@@ -44,8 +44,8 @@ def profile_ingestion_crash_recovery(spark: SparkSession, data_dir: str) -> Data
     """Crash the profile job between an index write and its commit, recover, and show each key's version."""
     folder = new_work_folder(spark, "profile-drill")
     index = profile_index_table(spark, f"{folder}/index")
-    replay = Replay.in_halves(_messages(spark, data_dir))
-    crash_and_recover(lambda sink: ProfileIngestion(spark, folder, index=sink), index, replay, after_write=True)
+    with Replay.in_halves(_messages(spark, data_dir)) as replay:
+        crash_and_recover(lambda sink: ProfileIngestion(spark, folder, index=sink), index, replay, after_write=True)
     return index.read().select("custid", "log_position.*", "age", "email", "version").drop("second")
 
 

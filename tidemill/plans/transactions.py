@@ -80,11 +80,11 @@ def txn_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message once however often it was sent, with the job stopped and restarted halfway."""
-    replay = Replay.in_halves(read_table(spark, data_dir, "txn_messages"))
     folder = new_work_folder(spark, "retry-dedup")
-    while replay.deliver():
-        job = RetryDedup(spark, folder)
-        job.drain(replay.stream())
+    with Replay.in_halves(read_table(spark, data_dir, "txn_messages")) as replay:
+        while replay.deliver():
+            job = RetryDedup(spark, folder)
+            job.drain(replay.stream())
     job.messages.compact()
     return job.messages.read()
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tidemill.join.broadcastBytes"
@@ -13,6 +15,8 @@ BYTES_PER_TRIGGER = "spark.tidemill.stream.bytesPerTrigger"
 
 MIB = 1024 * 1024
 
+_TRIGGERS_PER_BACKLOG = 8
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +65,20 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
-def bytes_per_trigger(spark: SparkSession) -> int:
-    """How much of a backlog of files one trigger reads. By default, one full split per task."""
-    return int(spark.conf.get(BYTES_PER_TRIGGER, str(task_count(spark) * 128 * MIB)))
+def bytes_per_trigger(spark: SparkSession, backlog_bytes: int = 0) -> int:
+    """How many bytes of files one trigger reads. By default, one full split per task.
+
+    A backlog too large for that is taken in a fixed number of triggers instead, because some work is
+    repeated in each of them, such as a pass over the history that they are joined to.
+    """
+    default = max(task_count(spark) * 128 * MIB, backlog_bytes // _TRIGGERS_PER_BACKLOG)
+    return int(spark.conf.get(BYTES_PER_TRIGGER, str(default)))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time. A failure is raised once all of them have ended."""
+    # Each thread gets its own copy of the caller's job group, so stopping a stream cancels them too.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(target) for target in targets]:
+            outcome.result()

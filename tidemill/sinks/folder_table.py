@@ -51,14 +51,18 @@ class FolderTable(Sink):
         self._spark = spark
         self._folder = Location(spark, path)
         self._merge = merge
+        self._gathered_until: dict[int, int] = {}
+        self._known_complete: set[_Part] = set()
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
     def write(self, rows: DataFrame, load: int = 0) -> None:
         self._store(self._merged(rows.select(*self.schema.names)), load, load)
         for span in GATHER_SPANS:
-            if load >= span:
-                self._gather(span, before=load - load % span)
+            block_start = load - load % span
+            if block_start > self._gathered_until.get(span, 0):
+                self._gather(span, before=block_start)
+                self._gathered_until[span] = block_start
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given load."""
@@ -122,10 +126,11 @@ class FolderTable(Sink):
         for part in sorted(self._parts(before), key=lambda p: (p.first, -p.last, -p.attempt)):
             if (not current or part.first > current[-1].last) and self._is_complete(part):
                 current.append(part)
+        self._known_complete = set(current)
         return current
 
     def _is_complete(self, part: _Part) -> bool:
-        return self._folder.holds(f"{part.name}/_SUCCESS")
+        return part in self._known_complete or self._folder.holds(f"{part.name}/_SUCCESS")
 
 
 def _replaces(newer: _Part, older: _Part) -> bool:

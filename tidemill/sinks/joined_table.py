@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import enrichment
 from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS, HistorySnapshot
+from tidemill.session import side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.folder_table import FolderTable
 from tidemill.sinks.rejected_pairs import RejectedPairs
@@ -32,8 +35,9 @@ class JoinedTable(Sink):
         with cached(rows) as transactions:
             fitting = transactions.where(enrichment.overlong_reason(self._max_length).isNull())
             accepted = enrichment.index_documents(fitting, self._history)
-            self.quarantine.write(transactions, load)
-            self.rows.write(accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), load)
+            numbered = accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+            set_aside = partial(self.quarantine.write, transactions, load)
+            side_by_side(rows.sparkSession, partial(self.rows.write, numbered, load), set_aside)
 
     def has_loads(self) -> bool:
         return self.rows.has_loads()

@@ -3,65 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.sources.tables import stream_parquet
 from tidemill.sources.text_files import read_text_folder, stamped_line, watch_text_folder
-from tidemill.storage import Location, new_work_folder
+from tidemill.storage import Location, scratch_folder
 
 
 class Replay:
-    """Delivers a stored feed into a watched folder, one stretch at a time.
+    """Delivers a stored feed into a watched folder, one stretch at a time, inside a ``with`` block.
 
-    ``cuts`` are the times at which a new stretch begins. The feed is copied once, so a job that needs
-    no pauses in its input should stream the stored table directly.
+    ``cuts`` are the times at which a new stretch begins. The feed is copied for the length of the block,
+    so a job that needs no pauses in its input should stream the stored table directly.
     """
 
     def __init__(self, rows: DataFrame, cuts: Sequence[datetime], time_column: str = "arrived_at"):
         self._spark = rows.sparkSession
-        self._schema = rows.schema
-        self._pending = list(range(len(cuts) + 1))
-        folder = new_work_folder(self._spark, "replay")
-        self.inbox = f"{folder}/inbox"
-
+        self._rows = rows
         passed = (F.when(F.col(time_column) >= F.lit(cut), 1).otherwise(0) for cut in cuts)
-        self._stage(rows, sum(passed, F.lit(0)).alias("stretch"), folder)
-        self._folder = Location(self._spark, folder)
-        self._folder.make_folder("inbox")
+        self._stretch = sum(passed, F.lit(0)).alias("stretch")
+        self._pending = list(range(len(cuts) + 1))
 
     @classmethod
     def in_halves(cls, rows: DataFrame) -> Replay:
         return cls(rows, [halfway(rows)])
 
-    def _stage(self, rows: DataFrame, stretch: Column, folder: str) -> None:
-        rows.select("*", stretch).write.partitionBy("stretch").parquet(folder)
+    def __enter__(self) -> Replay:
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(scratch_folder(self._spark))
+            self._stage(f"{folder}/staged")
+            self._folder = Location(self._spark, folder)
+            self._folder.make_folder("inbox")
+            self.inbox = f"{folder}/inbox"
+            self._cleanup = cleanup.pop_all()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._cleanup.close()
+
+    def _stage(self, path: str) -> None:
+        self._rows.select("*", self._stretch).write.partitionBy("stretch").parquet(path)
 
     def stream(self) -> DataFrame:
         """A stream of what has been delivered and will be."""
-        return stream_parquet(self._spark, f"{self.inbox}/*", self._schema)
+        return stream_parquet(self._spark, self.inbox, self._rows.schema, recursiveFileLookup=True)
 
     def delivered(self) -> DataFrame:
         """What has been delivered, as a table that sees later deliveries whenever it is refreshed."""
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self.inbox)
+        return self._spark.read.schema(self._rows.schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
     def deliver(self) -> bool:
         """Let the next stretch land in the inbox, all at once. Returns False when none was left."""
         if not self._pending:
             return False
         stretch = self._pending.pop(0)
-        if self._folder.holds(f"stretch={stretch}"):
-            self._folder.move(f"stretch={stretch}", f"inbox/{stretch}")
+        if self._folder.holds(f"staged/stretch={stretch}"):
+            self._folder.move(f"staged/stretch={stretch}", f"inbox/{stretch}")
         return True
 
 
 class TextReplay(Replay):
     """Delivers stored lines as stamped text files."""
 
-    def _stage(self, rows: DataFrame, stretch: Column, folder: str) -> None:
-        rows.select(stamped_line(), stretch).write.partitionBy("stretch").text(folder)
+    def _stage(self, path: str) -> None:
+        self._rows.select(stamped_line(), self._stretch).write.partitionBy("stretch").text(path)
 
     def stream(self) -> DataFrame:
         return watch_text_folder(self._spark, self.inbox, stamped=True)

@@ -55,16 +55,17 @@ def _on_all_cores(messages: DataFrame, path: str) -> DataFrame:
     """Spread a single file that is too small for Spark to split. Larger inputs are never shuffled."""
     spark = messages.sparkSession
     cores, source = spark.sparkContext.defaultParallelism, Location(spark, path)
-    if source.is_file() and MIB < source.file_size() < cores * 2 * MIB:
+    if source.is_file() and MIB < source.size() < cores * 2 * MIB:
         return messages.repartition(cores, "msg_offset")
     return messages
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
     """Watch a Parquet file or folder, reading a bounded number of bytes in each trigger."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger(spark))
-    if Location(spark, path).is_file():
+    source = Location(spark, path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger(spark, source.size()))
+    if source.is_file():
         # A file stream refuses a single file, but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.options(**options).parquet(path)

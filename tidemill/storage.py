@@ -40,6 +40,18 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one for the length of a block, and remove it afterwards."""
+    path = new_work_folder(spark, "scratch")
+    made = Location(spark, path)
+    made._files.mkdirs(made._path)
+    try:
+        yield path
+    finally:
+        made._files.delete(made._path, True)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that every later read sees the same rows."""
     shared_folder(rows.sparkSession)
@@ -81,8 +93,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def file_size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+    def size(self) -> int:
+        """The bytes of this file or of everything in this folder."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))

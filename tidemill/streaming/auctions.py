@@ -41,8 +41,7 @@ class AuctionActivity(StreamJob):
             if span is None:
                 return
             totals = batch_totals(counts)
-            self.counts.write(counts, trigger)
-            self.totals.write(totals, trigger)
+            self.write_all(trigger, (self.counts, counts), (self.totals, totals))
             # An earlier trigger may hold part of a batch, so the text comes from the merged counts.
             recent = self.counts.read().where(span.holds("batch_start"))
             self.text.write(count_lines(recent.join(totals, "batch_start", "left_semi")), trigger)

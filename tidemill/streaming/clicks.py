@@ -67,9 +67,7 @@ class ClickstreamWordCount(ClickCounts):
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(rows) as messages:
             ranges, counts = offset_ranges(messages, self.batch_seconds), self.count(messages)
-            self.messages.write(messages, trigger)
-            self.offsets.write(ranges, trigger)
-            self.counts.write(counts, trigger)
+            self.write_all(trigger, (self.messages, messages), (self.offsets, ranges), (self.counts, counts))
             if self.preview:
                 Console("Messages").write(messages.select("msg_value"), trigger)
                 Console("Offsets", order=[F.desc("batch_start"), *PARTITION]).write(ranges, trigger)

@@ -13,6 +13,7 @@ from tidemill.operators.joins import LookupTable
 from tidemill.operators.logs import offset_ranges
 from tidemill.operators.merging import sum_by_key
 from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
+from tidemill.session import side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.console import Console
 from tidemill.sinks.folder_table import FolderTable
@@ -66,8 +67,11 @@ class TransactionIndexer(TransactionJob):
         self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
 
     def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
+        set_aside = partial(self.rejects.write, transactions, trigger)
+        side_by_side(self.spark, partial(self.store, transactions, trigger), set_aside)
+
+    def store(self, transactions: DataFrame, trigger: int) -> None:
         self.index.write(enrichment.index_documents(transactions, self.history), trigger)
-        self.rejects.write(transactions, trigger)
 
 
 class TransactionEnrichment(TransactionIndexer):
@@ -97,25 +101,26 @@ class TransactionEnrichment(TransactionIndexer):
         self.totals = totals or totals_table(spark, f"{folder}/totals")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        self.offsets.write(offset_ranges(rows, self.batch_seconds), trigger)
-        super().process(rows, trigger)
+        record_offsets = partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)
+        side_by_side(self.spark, partial(super().process, rows, trigger), record_offsets)
 
-    def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
+    def store(self, transactions: DataFrame, trigger: int) -> None:
         if self.preview:
             Console("Transactions").write(transactions.select(*CORE_FIELDS), trigger)
-            Console("With history").write(enrichment.pairs(transactions, self.history, self.batch_seconds), trigger)
+            pairs = enrichment.pairs(transactions, self.history.by_customer, self.batch_seconds)
+            Console("With history").write(pairs, trigger)
         weights = self.history.weights
         totals = enrichment.city_totals(transactions, weights, self.batch_seconds, count_once=self.count_once)
         self.totals.write(totals, trigger)
-        super().process_transactions(transactions, trigger)
+        super().store(transactions, trigger)
 
 
 class HistoryJoin(StreamJob):
     """Appends every transaction beside every history row of its customer to ``pairs``."""
 
-    def __init__(self, spark: SparkSession, folder: str, history: HistorySnapshot, batch_seconds: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, batch_seconds: int = 1):
         super().__init__(spark, folder, batch_seconds)
-        self.history = history
+        self.history = enrichment.history_by_customer(history)
         self.batch_seconds = batch_seconds
         self.pairs = self.table("pairs", f"batch_start timestamp, {enrichment.PAIRS}")
 

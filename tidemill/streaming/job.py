@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidemill.operators.logs import OFFSET_RANGES, merge_offset_ranges
 from tidemill.operators.merging import sum_by_key
+from tidemill.session import side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.folder_table import FolderTable, Merge
 from tidemill.storage import Location
@@ -75,6 +76,10 @@ class StreamJob(ABC):
         """Process everything that is available now, then stop."""
         return self.run(stream, drain=True)
 
+    def write_all(self, trigger: int, *writes: tuple[Sink, DataFrame]) -> None:
+        """Write to several outputs whose order does not matter, all at the same time."""
+        side_by_side(self.spark, *(partial(sink.write, rows, trigger) for sink, rows in writes))
+
     def table(self, name: str, schema: str, merge: Merge | None = None) -> FolderTable:
         """A table inside the job's folder."""
         return FolderTable(self.spark, f"{self.folder}/{name}", schema, merge)

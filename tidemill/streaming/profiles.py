@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tidemill.operators.logs import LOG_POSITION, offset_ranges
 from tidemill.operators.merging import latest_by_key
 from tidemill.operators.payloads import infer_schemas
 from tidemill.operators.profiles import CURATED, CURATED_COLUMNS, curate, decode_profiles, indexable, raw_profiles
+from tidemill.session import side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.console import Console
 from tidemill.sinks.folder_table import FolderTable
@@ -56,7 +58,10 @@ class ProfileIngestion(StreamJob):
         return stream.withColumn("clock", F.lit(self.clock) if self.clock else F.current_timestamp())
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        self.offsets.write(offset_ranges(rows, self.batch_seconds), trigger)
+        record_offsets = partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)
+        side_by_side(self.spark, partial(self._upsert, rows, trigger), record_offsets)
+
+    def _upsert(self, rows: DataFrame, trigger: int) -> None:
         curated = curate(indexable(decode_profiles(rows)), F.col("clock"))
         writes = curated.select(*CURATED_COLUMNS, "log_position", F.lit(1).alias("version"))
         with cached(merge_documents(writes)) as documents:

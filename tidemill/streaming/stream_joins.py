@@ -78,14 +78,18 @@ class LateHistoryMatch(StreamJob):
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(self.customers.join(rows, "left_anti")) as newcomers:
-            self.first_loads.write(newcomers.dropna(subset="loaded_at"), trigger)
-            known_before = self.first_loads.read(before=trigger).select("custid", F.lit(True).alias("was_known"))
-            known = LookupTable(self.first_loads.read().join(known_before, "custid", "left"), "custid")
-
-            arrivals = known.join(newcomers.where(F.col("loaded_at").isNull()).drop("loaded_at"), "left")
-            freed = known.join(self.held.read(before=trigger)).where(F.col("was_known").isNull())
-            self.released.write(arrivals.dropna(subset="loaded_at").unionByName(freed), trigger)
-            self.held.write(arrivals.where(F.col("loaded_at").isNull()), trigger)
+            loads, is_loaded = newcomers.dropna(subset="loaded_at"), F.col("loaded_at").isNotNull()
+            has_loads = loads.count() > 0
+            if has_loads:
+                self.first_loads.write(loads, trigger)
+            known = LookupTable(self.first_loads.read(), "custid")
+            arrivals = known.join(newcomers.where(~is_loaded).drop("loaded_at"), "left")
+
+            released = arrivals.where(is_loaded)
+            if has_loads and self.held.has_loads():
+                just_known = known.rows.join(self.first_loads.read(before=trigger), "custid", "left_anti")
+                released = released.unionByName(LookupTable(just_known, "custid").join(self.held.read(before=trigger)))
+            self.write_all(trigger, (self.released, released), (self.held, arrivals.where(~is_loaded)))
 
     def report(self) -> DataFrame:
         """Every such transaction with its ``status`` and the time it could first be matched.

@@ -72,5 +72,6 @@ class EventTimeTotals(StreamJob):
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(with_event_time(decode_transactions(rows, (*CORE_FIELDS, "updts")))) as transactions:
-            self.totals.write(event_time_totals(transactions, self.allowed_seconds), trigger)
-            self.late.write(transactions.where(is_late(self.allowed_seconds)), trigger)
+            totals = event_time_totals(transactions, self.allowed_seconds)
+            late = transactions.where(is_late(self.allowed_seconds))
+            self.write_all(trigger, (self.totals, totals), (self.late, late))
