@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from tidemill.operators.merging import sum_by_key
 from tidemill.session import rows_per_task
 from tidemill.storage import cut_lineage, store_table
 
-_STEPS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,30 +62,31 @@ def page_rank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Repeated moves count each time. In each iteration, whatever does not travel along a link, through
     damping or at a dead end, is dealt out equally to all nodes, so the scores add up to 1.
 
-    A final score is thus the sum, over the iterations, of an equal deal and where the links have taken it
-    since. One unit per node is followed along the links, and the size of each deal is applied at the end.
-    The result is that of the usual loop, but no iteration has to wait for a sum over all nodes.
+    That part waits in a *pool*, an extra node named null, which passes it on just as the average node
+    would. The result is that of the usual loop, but an iteration is one join and one sum, and never has
+    to wait for a total over all nodes.
     """
-    counted = cut_lineage(moves.groupBy("source", "target").agg(F.count("*").alias("moves")))
+    counted = cut_lineage(moves.dropna().groupBy("source", "target").agg(F.count("*").alias("moves")))
     nodes = LookupTable(_nodes_with_exits(counted), "node")
-    links = store_table(_sliced_links(counted, nodes, damping), "links")
+    node_count = max(nodes.rows.count(), 1)
+    pool_slices = node_count // rows_per_task(moves.sparkSession) + 1
+    links = store_table(_links(counted, nodes, node_count, pool_slices, damping), "links")
     if fits_broadcast(links):
         links = F.broadcast(links)
 
-    walk = nodes.rows.selectExpr("node", "slices", "1D AS mass", "0 AS step")
-    stored, pending = [], [walk]
-    for step in range(1, iterations + 1):
-        copies = walk.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", "mass")
-        arrived = copies.join(links, ["node", "slice"]).selectExpr("target AS node", "slices", "mass * share AS mass")
-        walk = sum_by_key(arrived, ["node", "slices"]).withColumn("step", F.lit(step))
-        pending.append(walk)
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
-            stored.append(cut_lineage(reduce(DataFrame.union, pending)))
-            walk, pending = stored[-1].where(F.col("step") == step), []
+    pool = F.lit(None).cast(counted.schema["source"].dataType)
+    masses = moves.sparkSession.range(1).select(
+        pool.alias("node"), F.lit(pool_slices).alias("slices"), F.lit(1.0).alias("mass")
+    )
+    for iteration in range(1, iterations + 1):
+        copies = masses.selectExpr("node", "explode(sequence(0, slices - 1)) AS copy", "mass")
+        passed = copies.join(links, F.expr("node <=> source AND copy = slice"))
+        masses = sum_by_key(passed.selectExpr("target AS node", "slices", "mass * share AS mass"), ["node", "slices"])
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            masses = cut_lineage(masses)
 
-    walks = reduce(DataFrame.union, stored + pending)
-    deals = _equal_deals(dict(walks.groupBy("step").sum("mass").collect()), iterations)
-    return walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(deals[::-1]), "step")).alias("score"))
+    dealt = masses.where(F.col("node").isNull()).agg(F.sum("mass")).scalar() / node_count
+    return nodes.rows.join(masses, "node", "left").select("node", (F.zeroifnull("mass") + dealt).alias("score"))
 
 
 def _nodes_with_exits(counted: DataFrame) -> DataFrame:
@@ -96,21 +96,19 @@ def _nodes_with_exits(counted: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("moves").alias("exits"), slices.alias("slices"))
 
 
-def _sliced_links(counted: DataFrame, nodes: LookupTable, damping: float) -> DataFrame:
-    """Each link's ``share`` of its source. A hub's links are dealt into slices that go to different tasks."""
-    links = nodes.join(counted.withColumnRenamed("source", "node")).select(
-        F.col("node").alias("source"),
-        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
-        F.col("target").alias("node"),
-        (damping * F.col("moves") / F.col("exits")).alias("share"),
-    )
-    return nodes.join(links).selectExpr("source AS node", "slice", "node AS target", "slices", "share")
+def _links(counted: DataFrame, nodes: LookupTable, node_count: int, pool_slices: int, damping: float) -> DataFrame:
+    """The ``share`` of its mass that each ``source`` gives each ``target``, the pool included.
 
+    The links of a hub are dealt into slices that go to different tasks. ``slice`` is the link's own, and
+    ``slices`` is how many its target has, and so how many copies of the target's mass are needed next.
+    """
+    followed = nodes.join(counted.withColumnRenamed("source", "node")).select(
+        "node", "slices", "target", (damping * F.col("moves") / F.col("exits")).alias("share")
+    )
+    pooled = F.when(F.col("exits").isNull(), 1.0).otherwise(1 - damping)
+    of_nodes = followed.union(nodes.rows.select("node", "slices", F.lit(None), pooled))
+    averages = of_nodes.groupBy("target").agg((F.sum("share") / node_count).alias("share"))
+    of_all = of_nodes.union(averages.select(F.lit(None), F.lit(pool_slices), "target", "share"))
 
-def _equal_deals(left_after: dict[int, float], iterations: int) -> list[float]:
-    """What each node is dealt at the start and in each iteration, given the mass left after each step."""
-    deals: list[float] = []
-    for _ in range(iterations + 1):
-        travelling = sum(deal * left_after.get(age, 0.0) for age, deal in enumerate(reversed(deals), start=1))
-        deals.append((1 - travelling) / left_after.get(0, 1.0))
-    return deals
+    sliced = of_all.selectExpr("node AS source", "pmod(xxhash64(target), slices) AS slice", "target AS node", "share")
+    return nodes.join(sliced, "left").fillna(pool_slices, "slices").withColumnRenamed("node", "target").drop("exits")
