@@ -27,9 +27,14 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Half an hour off UTC, so that any use of the session's zone shows in the results.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # Without Hadoop's native library, every checksum file and link lookup starts a process.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+            f"-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
         ),
     }
     session = build_session("tidemill-tests", "local[*]", settings)

@@ -76,7 +76,7 @@ def test_heavy_tokens_survive_a_flood_of_rare_ones_and_a_restart(spark, tmp_path
         feed.add(message(trigger, " ".join(words)))
         job = HeavyTokens(spark, str(tmp_path / "job"))
         job.drain(feed.stream())
-        assert job.summary.read_newest().count() <= 2001
+        assert job.latest_summary().count() <= 2001
     reported = tuples(job.heavy_tokens())
     assert {token for token, _, _ in reported} == {"early", "steady", "late"}
     assert_heavy_token_bounds(reported, counts)

@@ -35,7 +35,8 @@ def test_loads_merge_and_a_replayed_load_counts_once(spark, counts):
         counts.write(frame(spark, [("a", 10), ("b", 5)], COUNTS), 1)
     assert dict(tuples(counts.read())) == {"a": 13, "b": 5, None: None}
     assert dict(tuples(counts.read(before=1))) == {"a": 3, None: None}
-    assert dict(tuples(counts.read_newest())) == {"a": 10, "b": 5}
+    assert dict(tuples(counts.read(since=1))) == {"a": 10, "b": 5}
+    assert (counts.last_load(), counts.last_load(before=1), counts.last_load(before=0)) == (1, 0, None)
 
 
 def test_an_upsert_replaces_the_whole_row_but_never_by_an_older_one(spark, tmp_path):

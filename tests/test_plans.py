@@ -21,7 +21,7 @@ def each_of(plans):
 def running_ahead(request, spark, data_dir):
     """Start the selected plans of a test class side by side, since small jobs leave most cores idle."""
     plans = [item.callspec.params["plan"] for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {plan: pool.submit(lambda plan: plan(spark, str(data_dir)).toArrow(), plan) for plan in plans}
     finally:

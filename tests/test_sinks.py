@@ -31,8 +31,24 @@ def test_rewriting_a_text_batch_replaces_that_batch_only(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob(f"batch={at(10).timestamp():.0f}/*")] == ["(a,9)\n"]
 
 
-def test_a_database_table_holds_a_half_written_load_once_after_its_replay(spark):
-    table = JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "city_totals", CITY_TOTALS)
+@pytest.fixture
+def table(spark):
+    return JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "city_totals", CITY_TOTALS)
+
+
+def test_a_database_write_starts_over_if_a_retried_task_doubled_its_rows(spark, table, monkeypatch):
+    append = table._append
+
+    def doubled_once(rows, load):
+        monkeypatch.undo()
+        append(rows.union(rows), load)
+
+    monkeypatch.setattr(table, "_append", doubled_once)
+    table.write(frame(spark, [(at(0), "Ashby", 1.0)], CITY_TOTALS), 0)
+    assert tuples(table.read()) == [(0, "Ashby", 1.0)]
+
+
+def test_a_database_table_holds_a_half_written_load_once_after_its_replay(spark, table):
     assert not table.has_loads()
     second_load = [(at(1), "Ashby", 2.0), (at(1), None, None)]
     table.write(frame(spark, [(at(0), "Ashby", 1.0)], CITY_TOTALS), 0)

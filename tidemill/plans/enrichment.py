@@ -135,8 +135,7 @@ def txn_totals_refreshed_history(spark: SparkSession, data_dir: str) -> DataFram
         _in_catalog(loads.delivered().unionByName(_history(spark, data_dir), allowMissingColumns=True)) as table,
     ):
         job = RefreshedCityTotals(spark, new_work_folder(spark, "refreshed-totals"), table)
-        job.trigger_seconds = 0
-        query = job.start(feed.stream())
+        query = job.start(feed.stream(), paced=False)
         try:
             while loads.deliver() and feed.deliver():
                 query.processAllAvailable()

@@ -21,6 +21,8 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A trigger can need more generated classes than Spark keeps by default, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down each trigger's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

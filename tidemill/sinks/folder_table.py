@@ -64,18 +64,19 @@ class FolderTable(Sink):
                 self._gather(span, before=block_start)
                 self._gathered_until[span] = block_start
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given load."""
-        return self._read(self._current_parts(before))
+    def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a load.
 
-    def read_newest(self, before: int | None = None) -> DataFrame:
-        """Only the newest load, for a table in which each load replaces the one before."""
-        loads = [part for part in self._parts(before) if part.first == part.last]
-        newest = next((part for part in sorted(loads, reverse=True) if self._is_complete(part)), None)
-        return self._read([newest] if newest else [])
+        ``since`` skips the folders that hold only earlier loads.
+        """
+        return self._read([part for part in self._current_parts(before) if part.last >= since])
+
+    def last_load(self, before: int | None = None) -> int | None:
+        parts = self._current_parts(before)
+        return parts[-1].last if parts else None
 
     def has_loads(self) -> bool:
-        return bool(self._current_parts())
+        return self.last_load() is not None
 
     def compact(self, thin_out: Merge | None = None) -> None:
         """Rewrite the table as one merged folder, keeping only what ``thin_out`` returns, if given."""

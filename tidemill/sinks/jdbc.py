@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.sinks.base import Sink
+from tidemill.storage import cached
 
 LOAD_COLUMN = "load_no"
 
+_ATTEMPTS = 3
+
 
 class JdbcTable(Sink):
     """An append-only database table whose rows carry their load number. It is created if missing.
 
-    Spark commits each task's rows separately, so a crash can leave part of a load behind. A write
-    therefore first clears its own load number; index that column once the table grows. ``properties``
-    are Spark's JDBC options, such as ``user`` and ``password``.
+    Spark commits each task's rows separately. A crash can thus leave part of a load behind, and a task
+    whose executor is lost just after its commit adds its rows twice. So a write first clears its own load
+    number, and starts over if the count is wrong afterwards; index that column once the table grows.
+    ``properties`` are Spark's JDBC options, such as ``user`` and ``password``.
     """
 
     def __init__(
@@ -34,8 +38,14 @@ class JdbcTable(Sink):
         self._append(spark.range(0).select(*columns), None)
 
     def write(self, rows: DataFrame, load: int) -> None:
-        self._clear(load)
-        self._append(rows.to(self.schema), load)
+        with cached(rows.to(self.schema)) as loaded:
+            expected = loaded.count()
+            for _ in range(_ATTEMPTS):
+                self._clear(load)
+                self._append(loaded, load)
+                if self._stored().where(F.col(LOAD_COLUMN) == load).count() == expected:
+                    return
+        raise RuntimeError(f"{self.table} does not hold the {expected} rows of load {load} after {_ATTEMPTS} attempts")
 
     def read(self) -> DataFrame:
         return self._stored().select(*self.schema.names)

@@ -69,6 +69,9 @@ def store_table(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block that reads them several times. Lost partitions are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     # Compressing a cache that lives this briefly costs more than the reads it serves.
     with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
         rows.persist()

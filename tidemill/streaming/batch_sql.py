@@ -32,7 +32,7 @@ class BatchSql(StreamJob):
         self.view = view
         self.batch_seconds = batch_seconds
         self.rows = self.table("rows", f"_batch bigint, _trigger bigint, {schema.toDDL()}")
-        layout = self._run_on(self.rows.read_newest()).schema
+        layout = self._run_on(self.rows.read(before=0)).schema
         self.results = self.table("results", f"_batch bigint, _trigger bigint, {layout.toDDL()}")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
@@ -42,7 +42,7 @@ class BatchSql(StreamJob):
         self.rows.write(labelled.sortWithinPartitions("_batch"), trigger)
 
         stored = self.rows.read()
-        touched = (row._batch for row in self.rows.read_newest().select("_batch").distinct().toLocalIterator())
+        touched = (row._batch for row in self.rows.read(since=trigger).select("_batch").distinct().toLocalIterator())
         answers = (
             self._run_on(stored.where(F.col("_batch") == second)).withColumn("_batch", F.lit(second))
             for second in touched

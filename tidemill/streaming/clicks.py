@@ -123,10 +123,13 @@ class HeavyTokens(StreamJob):
         return stream.select("msg_value")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        before = self.summary.read_newest(before=trigger).drop("trigger")
         counts = count_tokens(rows, words(F.col("msg_value")))
-        updated = sketches.update_frequent_tokens(before, counts, capacity=2 * self.one_in)
+        updated = sketches.update_frequent_tokens(self.latest_summary(trigger), counts, capacity=2 * self.one_in)
         self.summary.write(updated.withColumn("trigger", F.lit(trigger)), trigger)
 
+    def latest_summary(self, before: int | None = None) -> DataFrame:
+        last = self.summary.last_load(before) or 0
+        return self.summary.read(since=last, before=before).where(F.col("trigger") == last).drop("trigger")
+
     def heavy_tokens(self) -> DataFrame:
-        return sketches.heavy_tokens(self.summary.read_newest(), self.one_in)
+        return sketches.heavy_tokens(self.latest_summary(), self.one_in)

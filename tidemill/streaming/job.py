@@ -46,15 +46,19 @@ class StreamJob(ABC):
     def outputs(self) -> list[Sink]:
         return [value for value in vars(self).values() if isinstance(value, Sink)]
 
-    def start(self, stream: DataFrame, *, drain: bool = False) -> StreamingQuery:
-        """Start in the background, from the stored progress if there is any."""
+    def start(self, stream: DataFrame, *, drain: bool = False, paced: bool = True) -> StreamingQuery:
+        """Start in the background, from the stored progress if there is any.
+
+        Unless ``paced``, a trigger starts as soon as there is input and not on the job's own beat.
+        """
         checkpoint = f"{self.folder}/checkpoint"
         if not Location(self.spark, checkpoint).exists() and any(sink.has_loads() for sink in self.outputs()):
             raise ValueError(
                 f"there is no progress in {checkpoint}, but an output already holds loads; "
                 "starting from trigger 0 would replace them"
             )
-        pace = {"availableNow": True} if drain else {"processingTime": f"{self.trigger_seconds} seconds"}
+        beat = f"{self.trigger_seconds if paced else 0} seconds"
+        pace = {"availableNow": True} if drain else {"processingTime": beat}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_trigger)
         return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
 

@@ -36,7 +36,7 @@ class LastClickAttribution(StreamJob):
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         self.timeline.write(rows, trigger)
-        new = self.timeline.read_newest()
+        new = self.timeline.read(since=trigger)
         # A new click can change the credit of purchases after it; a new purchase needs the clicks before.
         changeable = TimeSpan.of(new, "arrived_at").widened(seconds_after=self.within_seconds)
         needed = changeable.widened(seconds_before=self.within_seconds)

@@ -62,18 +62,20 @@ class NewFileWordCount(FileWordCount):
     ):
         super().__init__(spark, folder, batch_seconds, preview=preview)
         self.runs = self.table("runs", "run_no int, started_at timestamp")
-        this_start = F.lit(started_at or datetime.now(UTC))
-        earlier, first_start = self.runs.read().selectExpr("count(*)", "unix_micros(min_by(started_at, run_no))").head()
-        self.run_no = earlier + 1
-        self._cutoff = F.timestamp_micros(F.lit(first_start)) if earlier else this_start
-        this_run = spark.range(0, 1, 1, 1).select(F.lit(self.run_no).alias("run_no"), this_start.alias("started_at"))
-        self.runs.write(this_run, self.run_no)
+        self.started_at = started_at
+        self.run_no = 0
 
     def outputs(self) -> list[Sink]:
         return [self.counts]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("arrived_at") >= self._cutoff)
+        """Record this start, and leave out what arrived before the first one."""
+        self.run_no = (self.runs.last_load() or 0) + 1
+        started_at = F.lit(self.started_at or datetime.now(UTC))
+        this_run = {"run_no": F.lit(self.run_no), "started_at": started_at}
+        self.runs.write(self.spark.range(0, 1, 1, 1).withColumns(this_run), self.run_no)
+        (first_start,) = self.runs.read().where("run_no = 1").select(F.unix_micros("started_at")).first()
+        return stream.where(F.unix_micros("arrived_at") >= first_start)
 
     def count(self, lines: DataFrame) -> DataFrame:
         return super().count(lines).withColumn("run_no", F.lit(self.run_no))
