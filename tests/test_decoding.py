@@ -73,9 +73,9 @@ def test_the_raw_view_of_the_recorded_log_equals_a_plain_parse(spark, stored_tab
 
 
 def test_inferred_types_widen_and_reach_any_depth(spark):
-    deep = '{"d":' * 12 + "[true]" + "}" * 12
+    deep = '{"d":' * 12 + "[1, 2.0]" + "}" * 12
     sent = messages(spark, {"a": 1, "b": 1, "c": 1, "n": None, "e": {}}, [{"a": None, "b": 1.0}, {"c": "1"}], deep, [1])
-    expected = {"a": "bigint", "b": "double", "c": "string", "n": "string", ".".join("d" * 12) + "[]": "boolean"}
+    expected = {"a": "bigint", "b": "double", "c": "string", "n": "string", ".".join("d" * 12) + "[]": "double"}
     assert dict(tuples(infer_schemas(sent, by=[]))) == expected
 
 

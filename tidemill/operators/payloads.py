@@ -37,12 +37,13 @@ def infer_schemas(messages: DataFrame, by: Sequence[str]) -> DataFrame:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _unfold(nodes, by)
         kinds = nodes.withColumn("kind", json_kind(F.col("node")))
-        rest = F.when(F.col("kind").isin(*_CONTAINERS), F.to_json("node")).alias("rest")
-        seen = cut_lineage(kinds.select(*by, "path", "kind", rest).distinct())
-        leaves.append(seen.where(F.col("rest").isNull()))
-        nodes = seen.where(~F.col("rest").isin("{}", "[]")).select(*by, "path", F.parse_json("rest").alias("node"))
-        if nodes.isEmpty():
+        is_container = F.col("kind").isin(*_CONTAINERS)
+        goes_deeper = is_container & ~F.to_json("node").isin("{}", "[]")
+        seen = cut_lineage(kinds.select(*by, "path", "kind", goes_deeper.alias("goes_deeper")).distinct())
+        leaves.append(seen.where(~is_container))
+        if seen.where("goes_deeper").isEmpty():
             break
+        nodes = cut_lineage(kinds.where(goes_deeper).drop("kind"))
 
     def only(*kinds: str):
         return F.bool_and(F.when(F.col("kind") != "null", F.col("kind").isin(*kinds)))
