@@ -75,6 +75,7 @@ PLAN_SQL = {
     profiles.profile_ingestion_crash_recovery: profiles_sql.VERSIONED_INDEX,
     profiles.profile_paged_backfill: profiles_sql.CURATED_PAGED_PROFILES,
     profiles.profile_index_compaction: profiles_sql.COMPACTED_VERSIONS,
+    profiles.profile_index_as_of: profiles_sql.EARLIER_INDEX,
     profiles.profile_first_result: profiles_sql.FIRST_USERNAMES,
     profiles.profile_ingestion_funnel: profiles_sql.INGESTION_FUNNEL,
     profiles.profile_change_log: profiles_sql.CHANGE_FEED,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.rows import answer, at, bag, frame, message, profile, tuples
 from tidemill.operators import profiles
 from tidemill.operators.merging import latest_by_key, sum_by_key
+from tidemill.plans.profiles import profile_paged_backfill
 from tidemill.sinks import folder_table
 from tidemill.sinks.folder_table import FolderTable
 from tidemill.sources.tables import MESSAGES
@@ -85,6 +86,12 @@ def test_a_long_run_gathers_its_loads_into_few_folders(spark, counts, monkeypatc
     assert len({Path(file).parent for file in counts.read().inputFiles()}) == 3
 
 
+def test_a_backfill_that_runs_again_leaves_one_copy(spark, stored_tables, tmp_path):
+    first, second = (bag(profile_paged_backfill(spark, stored_tables / "sf0.001", str(tmp_path))) for _ in range(2))
+    assert first == second
+    assert set(second.values()) == {1}
+
+
 def test_dropping_old_versions_leaves_later_reads_alone_and_can_be_repeated(spark, tmp_path):
     writes = [("a", 0), ("a", 5), ("a", 10), ("a", 20), ("b", 1), ("b", 2), ("c", 30)]
     log = [message(n, answer(profile(name, age=30 + n)), second) for n, (name, second) in enumerate(writes)]

@@ -9,7 +9,8 @@ from tidemill.operators.itemsets import frequent_sets
 
 
 @pytest.mark.parametrize("max_size", [2, 4])
-def test_frequent_sets_equal_a_count_of_all_combinations(spark, max_size):
+def test_frequent_sets_equal_a_count_of_all_combinations(spark, monkeypatch, max_size):
+    monkeypatch.setattr("tidemill.operators.itemsets._LONG_BASKET", 4)
     rng = random.Random(2)
     baskets = [rng.choices("aaabbcdefghij", k=rng.randint(0, 7)) for _ in range(120)]
     baskets += [None, list("abcdefghijklmnopqrstuvwxyz")]

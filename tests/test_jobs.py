@@ -93,6 +93,15 @@ def test_a_live_run_uses_the_wall_clock_and_stops_at_its_time_limit(spark, folde
     assert row.batch_start.timestamp() == pytest.approx(time.time(), abs=60)
 
 
+def test_a_job_stopped_in_the_middle_of_a_backlog_loses_and_doubles_nothing(spark, folder, log):
+    for offset in range(6):
+        log.add(message(offset, "word"))
+    assert not ClickstreamWordCount(spark, folder).run(log.stream(), drain=True, time_limit=0.5).isActive
+    job = ClickstreamWordCount(spark, folder)
+    job.drain(log.stream())
+    assert tuples(job.counts.read()) == [(0, "word", 6)]
+
+
 def test_rehearsing_the_live_bid_count_finds_every_stored_bid_in_a_current_batch(spark, stored_tables):
     data_dir, started = str(stored_tables / "sf0.001"), time.time()
     rows = auction_live_socket(spark, data_dir).collect()

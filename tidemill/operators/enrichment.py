@@ -145,7 +145,10 @@ def city_totals_as_loaded(transactions: DataFrame, history: DataFrame, batch_sec
 def snapshot_drift(
     messages: DataFrame, snapshot: DataFrame, appends: DataFrame, batch_seconds: int = SECOND
 ) -> DataFrame:
-    """For each batch with a message, the rows of the snapshot beside those the table had by then."""
+    """For each batch with a message, the rows of the snapshot beside those the table had by then.
+
+    The running count is taken hour by hour, and only one row per hour passes through a single task.
+    """
     batches = messages.select(batch_start(batch_seconds), F.lit(False).alias("is_load"))
     events = batches.union(appends.select(_visible_from(batch_seconds), F.lit(True)))
     steps = events.groupBy("batch_start").agg(

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import LookupTable
+from tidemill.session import task_count
 from tidemill.storage import cut_lineage
 
+_LONG_BASKET = 256
+
 
 def frequent_sets(
     rows: DataFrame,
@@ -40,7 +43,7 @@ def frequent_sets(
         return counted.where(F.col("baskets") >= threshold)
 
     names = [f"item_{place}" for place in range(max_size)]
-    candidates = _take_next(_without_rare_items(baskets, basket_id, items, threshold), names[0])
+    candidates = _take_first(_without_rare_items(baskets, basket_id, items, threshold), names[0])
     pairs = cut_lineage(frequent(candidates, names[:2]))
     found = [pairs.select(F.array(*names[:2]).alias("items"), "baskets")]
 
@@ -66,6 +69,13 @@ def _without_rare_items(baskets: DataFrame, basket_id: Sequence[str], items: str
     return cut_lineage(trimmed.where(F.array_size("rest") > 1).groupBy("rest").agg(F.count("*").alias("copies")))
 
 
+def _take_first(baskets: DataFrame, member: str) -> DataFrame:
+    """Start the search in each basket. That of a long basket is dealt over many tasks, by first member."""
+    is_long = F.array_size("rest") > _LONG_BASKET
+    dealt = _take_next(baskets.where(is_long), member).repartition(task_count(baskets.sparkSession), member, "rest")
+    return _take_next(baskets.where(~is_long), member).union(dealt)
+
+
 def _take_next(candidates: DataFrame, member: str) -> DataFrame:
     """Make each item of ``rest`` a member in turn, leaving the items after it in ``rest``."""
     taken = candidates.select("*", F.posexplode("rest").alias("place", member))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,11 @@ def profile_index_compaction(spark: SparkSession, data_dir: str, cutoff: datetim
     return store.read()
 
 
+def profile_index_as_of(spark: SparkSession, data_dir: str, time: datetime = JOBS_RESTARTED) -> DataFrame:
+    """The index as it stood after the batch at ``time``, read from a store compacted an hour before."""
+    return profiles.index_as_of(profile_index_compaction(spark, data_dir, time - timedelta(hours=1)), time)
+
+
 def profile_raw_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile before any filter or cleaning, whole and with its main fields flat."""
     return profiles.raw_profiles(_messages(spark, data_dir))

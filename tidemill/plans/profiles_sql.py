@@ -34,6 +34,13 @@ QUALIFY row_number() OVER (
     ORDER BY {LAST_IN_LOG}) = 1
 """
 
+EARLIER_INDEX = f"""
+WITH {PROFILES}
+SELECT custid, second AS batch_start, age, email, cell, uscity FROM kept
+WHERE second <= TIMESTAMP '2024-01-31 22:00:00'
+QUALIFY row_number() OVER (PARTITION BY custid ORDER BY {LAST_IN_LOG}) = 1
+"""
+
 FIRST_USERNAMES = f"""
 WITH {PROFILES}
 SELECT topic, partition_no, msg_offset, found[1].res ->> '$.login.username' AS username,

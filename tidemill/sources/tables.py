@@ -29,6 +29,9 @@ SCHEMAS = {
     "offset_commits": COMMITS,
 }
 
+# By default Spark cuts no file into splits below this size.
+_SMALLEST_SPLIT = 4 * MIB
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -55,7 +58,7 @@ def _on_all_cores(messages: DataFrame, path: str) -> DataFrame:
     """Spread a single file that is too small for Spark to split. Larger inputs are never shuffled."""
     spark = messages.sparkSession
     cores, source = spark.sparkContext.defaultParallelism, Location(spark, path)
-    if source.is_file() and MIB < source.size() < cores * 2 * MIB:
+    if source.is_file() and MIB < source.size() < cores * _SMALLEST_SPLIT:
         return messages.repartition(cores, "msg_offset")
     return messages
 

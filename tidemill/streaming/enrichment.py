@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,48 +33,11 @@ def transaction_index(spark: SparkSession, path: str) -> FolderTable:
     return FolderTable(spark, path, DOCUMENTS, enrichment.merge_documents)
 
 
-class TransactionJob(StreamJob):
-    """Decodes each trigger once, and goes on only if it holds a transaction."""
+class TransactionEnrichment(StreamJob):
+    """Appends each trigger's city ``totals``, and then upserts its enriched transactions into ``index``.
 
-    fields: tuple[str, ...] = CORE_FIELDS
-
-    def process(self, rows: DataFrame, trigger: int) -> None:
-        with cached(decode_transactions(rows, self.fields)) as transactions:
-            if transactions.count():
-                self.process_transactions(transactions, trigger)
-
-    @abstractmethod
-    def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
-        """Write the outputs for one trigger's transactions, which are cached."""
-
-
-class TransactionIndexer(TransactionJob):
-    """Upserts enriched transactions into ``index`` by ``txnno``. Pairs without one go to ``rejects``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        history: HistorySnapshot,
-        trigger_seconds: int = 1,
-        *,
-        index: Sink | None = None,
-    ):
-        super().__init__(spark, folder, trigger_seconds)
-        self.history = history
-        self.index = index or transaction_index(spark, f"{folder}/index")
-        self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
-
-    def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
-        set_aside = partial(self.rejects.write, transactions, trigger)
-        side_by_side(self.spark, partial(self.store, transactions, trigger), set_aside)
-
-    def store(self, transactions: DataFrame, trigger: int) -> None:
-        self.index.write(enrichment.index_documents(transactions, self.history), trigger)
-
-
-class TransactionEnrichment(TransactionIndexer):
-    """Records each trigger's ``offsets``, appends its city ``totals``, and then upserts the ``index``.
+    Meanwhile the trigger's offset ranges go to ``offsets``, and pairs without a ``txnno`` to ``rejects``.
+    A trigger without a transaction leaves nothing but its offsets.
 
     The totals follow the join, so an amount counts once for each history row of its customer. With
     ``count_once`` it counts once if the customer has any.
@@ -93,26 +55,56 @@ class TransactionEnrichment(TransactionIndexer):
         count_once: bool = False,
         preview: bool = False,
     ):
-        super().__init__(spark, folder, history, batch_seconds, index=index)
+        super().__init__(spark, folder, batch_seconds)
+        self.history = history
         self.batch_seconds = batch_seconds
         self.count_once = count_once
         self.preview = preview
         self.offsets = self.offsets_table()
         self.totals = totals or totals_table(spark, f"{folder}/totals")
+        self.index = index or transaction_index(spark, f"{folder}/index")
+        self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        record_offsets = partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)
-        side_by_side(self.spark, partial(super().process, rows, trigger), record_offsets)
+        steps = [partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)]
+        with cached(decode_transactions(rows)) as transactions:
+            if transactions.count():
+                steps.append(partial(self._write_totals_then_index, transactions, trigger))
+                steps.append(partial(self.rejects.write, transactions, trigger))
+            side_by_side(self.spark, *steps)
 
-    def store(self, transactions: DataFrame, trigger: int) -> None:
+    def _write_totals_then_index(self, transactions: DataFrame, trigger: int) -> None:
+        history, seconds = self.history, self.batch_seconds
         if self.preview:
             Console("Transactions").write(transactions.select(*CORE_FIELDS), trigger)
-            pairs = enrichment.pairs(transactions, self.history.by_customer, self.batch_seconds)
-            Console("With history").write(pairs, trigger)
-        weights = self.history.weights
-        totals = enrichment.city_totals(transactions, weights, self.batch_seconds, count_once=self.count_once)
+            Console("With history").write(enrichment.pairs(transactions, history.by_customer, seconds), trigger)
+        totals = enrichment.city_totals(transactions, history.weights, seconds, count_once=self.count_once)
         self.totals.write(totals, trigger)
-        super().store(transactions, trigger)
+        self.index.write(enrichment.index_documents(transactions, history), trigger)
+
+
+class TransactionIndexer(StreamJob):
+    """Keeps only the ``index`` of enriched transactions by ``txnno``. Pairs without one go to ``rejects``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: HistorySnapshot,
+        trigger_seconds: int = 1,
+        *,
+        index: Sink | None = None,
+    ):
+        super().__init__(spark, folder, trigger_seconds)
+        self.history = history
+        self.index = index or transaction_index(spark, f"{folder}/index")
+        self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
+
+    def process(self, rows: DataFrame, trigger: int) -> None:
+        with cached(decode_transactions(rows)) as transactions:
+            if transactions.count():
+                documents = enrichment.index_documents(transactions, self.history)
+                self.write_all(trigger, (self.index, documents), (self.rejects, transactions))
 
 
 class HistoryJoin(StreamJob):
@@ -150,15 +142,13 @@ class CityTotals(StreamJob):
         self.totals.write(enrichment.city_totals(transactions, self.weights, self.batch_seconds), trigger)
 
 
-class RefreshedCityTotals(TransactionJob):
+class RefreshedCityTotals(StreamJob):
     """Appends city totals against a catalog table that grows while the job runs.
 
     The table is listed again for every trigger. Its ``loaded_at`` column decides which rows a batch
     sees, so a backlog or a replay gives the totals that the live batch would have given.
     """
 
-    fields = SPEND_FIELDS
-
     def __init__(
         self,
         spark: SparkSession,
@@ -173,9 +163,10 @@ class RefreshedCityTotals(TransactionJob):
         self.batch_seconds = batch_seconds
         self.totals = totals or totals_table(spark, f"{folder}/totals")
 
-    def process_transactions(self, transactions: DataFrame, trigger: int) -> None:
+    def process(self, rows: DataFrame, trigger: int) -> None:
         # A table that is named by its path has no entry to refresh, and is listed anew anyway.
         if self.spark.catalog.tableExists(self.history_table):
             self.spark.catalog.refreshTable(self.history_table)
         history = self.spark.table(self.history_table)
-        self.totals.write(enrichment.city_totals_as_loaded(transactions, history, self.batch_seconds), trigger)
+        with cached(decode_transactions(rows, SPEND_FIELDS)) as transactions:
+            self.totals.write(enrichment.city_totals_as_loaded(transactions, history, self.batch_seconds), trigger)

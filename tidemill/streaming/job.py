@@ -63,17 +63,18 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
 
     def run(self, stream: DataFrame, *, drain: bool = False, time_limit: float | None = None) -> StreamingQuery:
-        """Run until stopped, until ``time_limit`` seconds have passed or, with ``drain``, until the rows
-        that were there at the start are done. A failure of the job is raised here.
+        """Run until stopped or for ``time_limit`` seconds. A failure of the job is raised here.
+
+        With ``drain`` the job also ends once the rows that were there at its start are done.
         """
         query = self.start(stream, drain=drain)
         try:
             query.awaitTermination(time_limit)
             _finish_trigger(query)
+            if failure := query.exception():
+                raise failure
         finally:
             query.stop()
-        if failure := query.exception():
-            raise failure
         return query
 
     def drain(self, stream: DataFrame) -> StreamingQuery:
