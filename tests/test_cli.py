@@ -65,7 +65,7 @@ def test_count_clicks_from_commits(spark, run, drain, tmp_path):
     log = Feed(spark, tmp_path / "log").add(message(0, "old"), message(1, "new", 65), message(0, "other", topic="u"))
     add_file(tmp_path / "commits", [("g", "t", 0, 1, at(0))], COMMITS)
     options = ("--topic", "t", "--batch-seconds", 60, "--commits", "g", tmp_path / "commits", "--preview")
-    assert "until_offset" in run("count-clicks", log.folder, *options, *drain)
+    assert "until_offset" in run("count-clicks", log.folder, "--partitions", "t=1", *options, *drain)
     assert tuples(ClickstreamWordCount(spark, str(tmp_path / "job")).counts.read()) == [(60, "new", 1)]
 
 

@@ -17,7 +17,7 @@ from tidemill.sources.tables import COMMITS, HISTORY_APPENDS, LINES, MESSAGES
 from tidemill.sources.text_files import watch_text_folder
 from tidemill.streaming.auctions import AuctionActivity, HighBids
 from tidemill.streaming.batch_sql import BatchSql
-from tidemill.streaming.clicks import ClickSessions, ClickstreamWordCount
+from tidemill.streaming.clicks import ClickSessions, ClickstreamWordCount, RunningCounts
 from tidemill.streaming.drills import CrashingSink, crash_and_recover
 from tidemill.streaming.enrichment import RefreshedCityTotals, TransactionEnrichment
 from tidemill.streaming.profiles import ProfileIngestion, profile_index_table
@@ -157,6 +157,15 @@ def test_positions_are_not_committed_before_the_outputs_are_written(spark, folde
     assert not resumed.commits.has_loads()
 
 
+def test_running_totals_survive_a_crash_and_take_in_late_messages(spark, folder, log):
+    RunningCounts(spark, folder).drain(log.add(message(0, "a a", 20)).stream())
+    crash(RunningCounts(spark, folder), "totals", log.add(message(1, "a", 0)).stream(), after_write=True)
+    job = RunningCounts(spark, folder)
+    job.drain(log.stream())
+    assert tuples(job.totals.read()) == [("a", 3)]
+    assert sorted(tuples(job.by_batch())) == [(0, "a", 1, 1), (20, "a", 2, 3)]
+
+
 def test_a_late_click_joins_two_sessions(spark, folder, log):
     job = ClickSessions(spark, folder)
     job.drain(log.add(message(0, "a", 0, key="v"), message(1, "a", 3600, key="v")).stream())

@@ -1,3 +1,4 @@
+import json
 import os
 import time
 from types import SimpleNamespace
@@ -34,6 +35,11 @@ def test_kafka_options():
         live.kafka_options("a:9092", [])
 
 
+def test_kafka_starts_at_the_commits_and_else_at_the_earliest_offset():
+    start = live.kafka_start_offsets({("t", 1): 2**40, ("gone", 0): 5}, {"t": 2})
+    assert json.loads(start) == {"t": {"0": -2, "1": 2**40}}
+
+
 def test_kafka_records_become_messages(spark):
     sent = [(b"k", "caf\u00e9".encode(), "t", 2, 2**40, at(5)), (None, None, "t", 0, 0, at(6))]
     records = frame(spark, sent, KAFKA_RECORDS)

@@ -20,12 +20,12 @@ from tidemill.sinks.base import Sink
 from tidemill.sinks.connectors import elasticsearch_index, phoenix_table
 from tidemill.sinks.folder_table import FolderTable
 from tidemill.sinks.jdbc import JdbcTable
-from tidemill.sources.live import open_lines, open_messages
+from tidemill.sources.live import kafka_start_offsets, open_lines, open_messages
 from tidemill.sources.tables import COMMITS
 from tidemill.sources.text_files import watch_text_folder
 from tidemill.streaming.auctions import AuctionActivity, HighBids
 from tidemill.streaming.batch_sql import BatchSql
-from tidemill.streaming.clicks import ClickReach, ClickSessions, ClickstreamWordCount, HeavyTokens
+from tidemill.streaming.clicks import ClickReach, ClickSessions, ClickstreamWordCount, HeavyTokens, RunningCounts
 from tidemill.streaming.enrichment import RefreshedCityTotals, TransactionEnrichment, totals_table, transaction_index
 from tidemill.streaming.job import StreamJob
 from tidemill.streaming.profiles import ProfileIngestion, profile_index_table
@@ -39,6 +39,7 @@ OpenTable = Callable[[SparkSession, str], FolderTable]
 # The jobs that need nothing but a source and a folder, and how each one's source is opened.
 TRACKERS = {
     "high-bids": (HighBids, open_lines),
+    "word-totals": (RunningCounts, open_messages),
     "sessions": (ClickSessions, open_messages),
     "reach": (ClickReach, open_messages),
     "heavy-words": (HeavyTokens, open_messages),
@@ -149,10 +150,8 @@ def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _open(open_source: Callable[..., DataFrame], spark: SparkSession, args: Namespace) -> DataFrame:
-    # With commits, they decide where reading starts, so the source must offer everything.
-    start = "earliest" if getattr(args, "commits", None) else args.start
     options = dict(args.kafka_option)
-    return open_source(spark, args.source, args.topic, start=start, broker_time=args.broker_time, options=options)
+    return open_source(spark, args.source, args.topic, start=args.start, broker_time=args.broker_time, options=options)
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
@@ -165,9 +164,18 @@ def _run_on_messages(job: StreamJob, args: Namespace) -> None:
         group, path = args.commits
         commits = job.spark.read.schema(COMMITS).option("recursiveFileLookup", True).parquet(path)
         job = ResumedFromCommits(job, group, commits, since=args.since)
+        args.start = _start_at_commits(job, {topic: int(count) for topic, count in args.partitions})
     _run(job, _open(open_messages, job.spark, args), args)
 
 
+def _start_at_commits(job: ResumedFromCommits, partitions: dict[str, int]) -> str:
+    """Seek to the commits if the partitions are known. Otherwise fetch everything and let the job skip."""
+    if not partitions:
+        return "earliest"
+    positions = job.start_positions.rows.where(F.col("topic").isin(*partitions)).collect()
+    return kafka_start_offsets({(row.topic, row.partition_no): row.committed_offset for row in positions}, partitions)
+
+
 def _totals(spark: SparkSession, args: Namespace) -> Sink | None:
     if args.totals and args.totals.startswith("jdbc:"):
         return JdbcTable(spark, args.totals, args.totals_table, CITY_TOTALS, args.credentials)
@@ -226,6 +234,9 @@ def _add_source_options(parser: ArgumentParser, start: str, *, resumable: bool =
     parser.add_argument("--kafka-option", action="append", default=[], type=_setting, metavar="NAME=VALUE")
     if resumable:
         parser.add_argument("--commits", nargs=2, metavar=("GROUP", "PATH"), help="start from a group's commits")
+        parser.add_argument(
+            "--partitions", action="append", default=[], type=_setting, metavar="TOPIC=N", help="to seek to them"
+        )
         parser.add_argument("--since", type=_time, help="where a partition has no commit, skip what came earlier")
 
 

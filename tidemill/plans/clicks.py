@@ -11,7 +11,14 @@ from tidemill.operators.logs import PARTITION
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import read_table, stream_table
 from tidemill.storage import new_work_folder
-from tidemill.streaming.clicks import ClickCounts, ClickReach, ClickSessions, ClickstreamWordCount, HeavyTokens
+from tidemill.streaming.clicks import (
+    ClickCounts,
+    ClickReach,
+    ClickSessions,
+    ClickstreamWordCount,
+    HeavyTokens,
+    RunningCounts,
+)
 from tidemill.streaming.resume import ResumedFromCommits
 
 
@@ -48,9 +55,9 @@ def click_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "running-counts")
     with Replay.in_halves(read_table(spark, data_dir, "click_messages").select("arrived_at", "msg_value")) as replay:
         while replay.deliver():
-            job = ClickCounts(spark, folder)
+            job = RunningCounts(spark, folder)
             job.drain(replay.stream())
-    return job.running()
+    return job.by_batch()
 
 
 def click_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ any other path              a stored feed as Parquet, which may keep growing
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tidemill.sources.tables import LINES, MESSAGES, stream_parquet
 from tidemill.sources.text_files import watch_text_folder
 
+_EARLIEST = -2
+
 
 def kafka_options(
     brokers: str, topics: Sequence[str], start: str = "earliest", extra: Mapping[str, str] | None = None
@@ -36,6 +39,18 @@ def kafka_options(
     }
 
 
+def kafka_start_offsets(committed: Mapping[tuple[str, int], int], partitions: Mapping[str, int]) -> str:
+    """A ``start`` at the committed offset of each topic and partition, else at its earliest.
+
+    Spark wants every partition named, so ``partitions`` gives the number that each topic has.
+    """
+    offsets = {
+        topic: {number: committed.get((topic, number), _EARLIEST) for number in range(count)}
+        for topic, count in partitions.items()
+    }
+    return json.dumps(offsets)
+
+
 def kafka_messages(records: DataFrame, *, broker_time: bool = False) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of a message log.
 

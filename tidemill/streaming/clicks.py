@@ -21,7 +21,7 @@ from tidemill.streaming.job import StreamJob
 class ClickCounts(StreamJob):
     """Counts the tokens of each batch of messages into ``counts``.
 
-    Running, sliding and trending figures are views of that one table. A late message changes one stored
+    Sliding and trending figures are views of that one table. A late message changes one stored
     count, and every view that depends on it is right at its next read.
     """
 
@@ -42,9 +42,6 @@ class ClickCounts(StreamJob):
     def process(self, rows: DataFrame, trigger: int) -> None:
         self.counts.write(self.count(rows), trigger)
 
-    def running(self) -> DataFrame:
-        return running_counts(self.counts.read())
-
     def sliding(self, window_seconds: int = MINUTE) -> DataFrame:
         return sliding_counts(self.counts.read(), window_seconds, self.batch_seconds)
 
@@ -52,6 +49,22 @@ class ClickCounts(StreamJob):
         return rising_tokens(self.counts.read(), self.batch_seconds, count)
 
 
+class RunningCounts(ClickCounts):
+    """Also keeps each token's total so far in ``totals``, which a restart carries on from."""
+
+    def __init__(self, spark: SparkSession, folder: str, batch_seconds: int = 10):
+        super().__init__(spark, folder, batch_seconds)
+        self.totals = self.summed_table("totals", "token string", "n bigint")
+
+    def process(self, rows: DataFrame, trigger: int) -> None:
+        self.counts.write(self.count(rows), trigger)
+        self.totals.write(self.counts.read(since=trigger), trigger)
+
+    def by_batch(self) -> DataFrame:
+        """The total as it stood after each batch. A late message corrects its own batch and all later ones."""
+        return running_counts(self.counts.read())
+
+
 class ClickstreamWordCount(ClickCounts):
     """Also keeps every raw message in ``messages`` and each batch's offset ranges in ``offsets``."""
 
