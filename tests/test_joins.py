@@ -34,10 +34,11 @@ def test_a_hot_key_is_spread_over_the_tasks_even_if_its_rows_are_copies(spark, a
     assert max(per_task.values()) < 0.4 * per_task.total()
 
 
-def test_the_size_check_counts_the_length_of_text(spark):
+def test_the_size_check_counts_the_length_of_text_and_arrays(spark):
     with session_settings(spark, {BROADCAST_BYTES: 1000}):
         assert fits_broadcast(frame(spark, [("x" * 100,), (None,)], "text string"))
         assert not fits_broadcast(frame(spark, [("x" * 1000,)], "text string"))
+        assert not fits_broadcast(frame(spark, [([0.0] * 125,), (None,)], "numbers array<double>"))
 
 
 def test_joins_that_keep_unmatched_stored_rows_are_refused(spark):

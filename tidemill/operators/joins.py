@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, TimestampType
 
 from tidemill.session import broadcast_bytes, rows_per_task
 from tidemill.storage import cut_lineage, store_table
@@ -69,8 +69,12 @@ def measure_bytes(rows: DataFrame) -> int:
     """The size of the rows in memory, from a full pass and not from the optimizer's estimate."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        content = field.dataType
+        if isinstance(content, ArrayType):
+            row_bytes += 8 * F.zeroifnull(F.array_size(field.name).cast("bigint"))
+            content = content.elementType
+        if not isinstance(content, _FIXED_WIDTH):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

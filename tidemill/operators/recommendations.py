@@ -20,28 +20,29 @@ from tidemill.storage import cut_lineage
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``interests`` has ``bidder, item, weight``. In ``items``, ``mass`` splits an item's weight by taste."""
+    """``interests`` has ``bidder, item, weight``, and ``items`` an array ``log_mass`` with one entry per taste.
+
+    The chance that a taste gives an item is the item's mass divided by that taste's entry in ``totals``.
+    """
 
     interests: DataFrame
     items: LookupTable
     totals: list[float]
-    smoothing: float
 
     def affinities(self) -> DataFrame:
         """Each bidder's number of items, and in ``fit`` the log likelihood of their bids under each taste."""
-        fits = ", ".join(
-            f"ln({total + 1}D) + sum(weight * ln({chance}))"
-            for total, chance in zip(self.totals, self._chances(), strict=True)
-        )
+        evidence = _sums_by_taste("weight * log_mass[{}]", len(self.totals)).alias("evidence")
         bidders = self.items.join(self.interests).groupBy("bidder")
-        return bidders.agg(F.count("*").alias("items"), F.expr(f"array({fits})").alias("fit"))
+        summed = bidders.agg(F.count("*").alias("items"), F.sum("weight").alias("weight"), evidence)
+        # The total normalizes each bid's mass, and is also how common the taste is to begin with.
+        fit = F.zip_with("evidence", F.lit(self.totals), lambda bids, total: bids + (1 - F.col("weight")) * F.ln(total))
+        return summed.select("bidder", "items", fit.alias("fit"))
 
     def recommend(self, count: int = 5) -> DataFrame:
         """For each bidder, the likeliest items of their taste that they have not bid on."""
-        scores = self.items.rows.selectExpr("item", f"posexplode(array({', '.join(self._chances())}))")
-        costs = scores.selectExpr("pos AS taste", "item", "col AS score", "-col AS cost")
+        costs = self.items.rows.select("item", F.posexplode("log_mass")).selectExpr("pos taste", "-col cost", "item")
         ranked = OrderedRows.in_ranges(costs, ["taste"], ["cost", "item"]).scan(running={"rank": F.lit(1)})
-        rankings = LookupTable(ranked.rows.drop("cost"), "taste", "rank")
+        rankings = LookupTable(ranked.rows, "taste", "rank")
 
         # Each item already bid on can push the answer down the ranking by one place at most.
         wanted = self.affinities().select(
@@ -50,12 +51,8 @@ class TasteModel:
             F.explode(F.sequence(F.lit(1), F.col("items") + count)).alias("rank"),
         )
         unseen = rankings.join(wanted).join(self.interests, ["bidder", "item"], "left_anti")
-        return top_by_key(unseen, ["bidder"], ["rank"], count).select("bidder", "place", "item", "score")
-
-    def _chances(self) -> list[str]:
-        """For each taste, the SQL for the chance that it gives an item."""
-        prior = f"overall * {self.smoothing / (sum(self.totals) or 1)}D"
-        return [f"(mass[{taste}] + {prior}) / {total + self.smoothing}D" for taste, total in enumerate(self.totals)]
+        score = F.exp(-F.col("cost")) / F.get(F.lit(self.totals), "taste")
+        return top_by_key(unseen, ["bidder"], ["rank"], count).select("bidder", "place", "item", score.alias("score"))
 
 
 def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothing: float = 20.0) -> TasteModel:
@@ -66,15 +63,13 @@ def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothi
     """
     pairs = bids.where((F.col("bidder") != "") & (F.col("item") != "")).groupBy("bidder", "item")
     interests = cut_lineage(pairs.agg(F.log1p(F.count("*")).alias("weight")))
-
-    def sums(term: str) -> Column:
-        return F.expr(f"array({', '.join(f'sum({term}[{taste}])' for taste in range(tastes))})")
+    base_share = smoothing / (interests.agg(F.sum("weight")).first()[0] or 1.0)
 
     def fit_items(members: DataFrame) -> TasteModel:
-        masses = members.groupBy("item").agg(sums("weight * share").alias("mass"), F.sum("weight").alias("overall"))
-        items = LookupTable(masses, "item")
-        totals = items.rows.agg(sums("mass")).first()[0]
-        return TasteModel(interests, items, [total or 0.0 for total in totals], smoothing)
+        masses = _sums_by_taste(f"weight * (share[{{}}] + {base_share}D)", tastes)
+        items = LookupTable(members.groupBy("item").agg(F.transform(masses, F.ln).alias("log_mass")), "item")
+        totals = items.rows.agg(_sums_by_taste("exp(log_mass[{}])", tastes)).first()[0]
+        return TasteModel(interests, items, [total or smoothing for total in totals])
 
     dealt = f"transform(sequence(0, {tastes - 1}), taste -> double(taste = pmod(xxhash64(bidder), {tastes})))"
     model = fit_items(interests.withColumn("share", F.expr(dealt)))
@@ -83,6 +78,11 @@ def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothi
     return model
 
 
+def _sums_by_taste(term: str, tastes: int) -> Column:
+    """An array with the sum of ``term`` for each taste, whose number goes in place of ``{}``."""
+    return F.expr(f"array({', '.join(f'sum({term.format(taste)})' for taste in range(tastes))})")
+
+
 def _taste_shares(affinities: DataFrame) -> LookupTable:
     """How likely each bidder is to have each taste, as the array ``share``."""
     odds = affinities.selectExpr("bidder", "transform(fit, x -> exp(x - array_max(fit))) AS odds")
