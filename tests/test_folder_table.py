@@ -2,6 +2,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.rows import answer, at, bag, frame, message, profile, tuples
@@ -30,6 +31,11 @@ def test_a_table_that_was_never_written_is_empty(counts):
     assert counts.read().isEmpty()
 
 
+def test_a_load_that_lacks_a_column_is_refused(spark, counts):
+    with pytest.raises(AnalysisException):
+        counts.write(frame(spark, [("a",)], "key string"))
+
+
 def test_loads_merge_and_a_replayed_load_counts_once(spark, counts):
     counts.write(frame(spark, [("a", 1), ("a", 2), (None, None)], COUNTS), 0)
     for _ in range(2):

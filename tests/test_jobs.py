@@ -258,12 +258,13 @@ def test_late_transactions_go_to_a_side_output(spark, folder, log):
     assert tuples(job.late.read(), "msg_offset") == [(1,)]
 
 
-def test_a_statement_sees_whole_batches_and_its_old_result_can_vanish(spark, folder, lines):
-    statement = "WITH n AS (SELECT count(*) AS n FROM batch) SELECT n, '{x}' AS text FROM n WHERE n < 2 -- few\n;"
-    lines.add((at(0), "a"), (at(10), "b")).add((at(9), "c"), (at(20), "d"))
+def test_a_statement_sees_whole_batches_and_its_old_result_can_vanish(spark, folder, lines, monkeypatch):
+    monkeypatch.setattr("tidemill.streaming.batch_sql._BATCHES_AT_ONCE", 2)
+    statement = "WITH n AS (SELECT count(*) AS n FROM batch) SELECT n, '{x}' AS `a.b` FROM n WHERE n < 2 -- few\n;"
+    lines.add((at(0), "a"), (at(10), "b")).add((at(9), "c"), (at(20), "d"), (at(30), "e"))
     job = BatchSql(spark, folder, lines.stream().schema, statement, "batch", 10)
     job.drain(lines.stream())
-    assert sorted(tuples(job.report())) == [(10, 1, "{x}"), (20, 1, "{x}")]
+    assert sorted(tuples(job.report())) == [(10, 1, "{x}"), (20, 1, "{x}"), (30, 1, "{x}")]
     assert not spark.catalog.tableExists("batch")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,13 @@ def earliest_by_key(
     return _one_by_key(rows, keys, order, summed, F.min_by)
 
 
-def _one_by_key(rows, keys, order, summed, pick) -> DataFrame:
+def _one_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    summed: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+) -> DataFrame:
     # An aggregate and not a window: each task reduces a hot key to one row before the shuffle.
     carried = [name for name in rows.columns if name not in (*keys, *summed)]
     chosen = pick(F.struct(*carried), F.struct(*order)).alias("_chosen")

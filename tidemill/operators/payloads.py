@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.documents import ANY_DOCUMENT, json_documents, json_kind, malformed_reason
@@ -45,7 +45,7 @@ def infer_schemas(messages: DataFrame, by: Sequence[str]) -> DataFrame:
             break
         nodes = cut_lineage(kinds.where(goes_deeper).drop("kind"))
 
-    def only(*kinds: str):
+    def only(*kinds: str) -> Column:
         return F.bool_and(F.when(F.col("kind") != "null", F.col("kind").isin(*kinds)))
 
     data_type = (
@@ -91,5 +91,5 @@ def schema_drift(messages: DataFrame, declared: Mapping[str, Sequence[str]]) ->
     )
 
 
-def _fields_of_documents():
+def _fields_of_documents() -> Column:
     return F.explode(json_documents(F.col("msg_value"), "map<string, variant>"))

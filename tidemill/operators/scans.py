@@ -7,10 +7,10 @@ out what the piece inherits from the others.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemill.storage import cached, cut_lineage
@@ -93,7 +93,7 @@ class OrderedRows:
         scanned = self._pieces.withColumns(within).join(carried, piece, "left").withColumns(combined)
         return replace(self, _pieces=scanned.select(*self._pieces.columns, *combined))
 
-    def _windows(self, direction):
+    def _windows(self, direction: Callable[[str], Column]) -> tuple[WindowSpec, WindowSpec]:
         in_piece = Window.partitionBy(*self.keys, _PIECE).orderBy(*map(direction, self.order))
         across = Window.partitionBy(*self.keys).orderBy(direction(_PIECE)).rowsBetween(_START, -1)
         return in_piece, across

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.contacts import degrees, email_key, phone_key
@@ -104,7 +104,7 @@ def map_cells(located: DataFrame, cell_sizes: Sequence[int] = (1, 10)) -> DataFr
     """The visitors in each square map cell, and their mean place, for each cell size in degrees."""
     zoomed = located.withColumn("cell_degrees", F.explode(F.lit(list(cell_sizes))))
 
-    def edge(axis: str):
+    def edge(axis: str) -> Column:
         whole = F.floor(axis)
         return (whole - F.pmod(whole, "cell_degrees")).cast("int")
 

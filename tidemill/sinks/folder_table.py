@@ -57,7 +57,8 @@ class FolderTable(Sink):
         self.schema = StructType.fromDDL(schema)
 
     def write(self, rows: DataFrame, load: int = 0) -> None:
-        self._store(self._merged(rows.select(*self.schema.names)), load, load)
+        """Store the columns of ``rows`` that the schema names. A load written again replaces itself."""
+        self._store(self._merged(self._columns_of(rows)), load, load)
         for span in GATHER_SPANS:
             block_start = load - load % span
             if block_start > self._gathered_until.get(span, 0):
@@ -83,7 +84,7 @@ class FolderTable(Sink):
         parts = self._current_parts()
         if len(parts) > 1 or (parts and thin_out):
             rows = self._read(parts)
-            self._store(thin_out(rows) if thin_out else rows, parts[0].first, parts[-1].last)
+            self._store(self._columns_of(thin_out(rows)) if thin_out else rows, parts[0].first, parts[-1].last)
 
     def superseded(self) -> list[str]:
         """Folders that no new read uses. A retention job may remove them while no compaction runs."""
@@ -101,8 +102,11 @@ class FolderTable(Sink):
             if len(parts) > 1:
                 self._store(self._read(parts), parts[0].first, parts[-1].last)
 
+    def _columns_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(f"`{name.replace('`', '``')}`" for name in self.schema.names))
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows).select(*self.schema.names) if self._merge else rows
+        return self._columns_of(self._merge(rows)) if self._merge else rows
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
         attempts = [part.attempt for part in self._parts() if (part.first, part.last) == (first, last)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from functools import partial
@@ -19,6 +20,8 @@ from tidemill.storage import Location
 
 STOP_GRACE_SECONDS = 30
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """Hands each non-empty trigger of a stream to ``process``.
@@ -100,8 +103,12 @@ class StreamJob(ABC):
         # The stream has a session of its own. This encoding lets time filters skip whole files.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Peeking into a stateful stream would run part of its state update twice.
-        if self.output_mode != "append" or not rows.isEmpty():
-            self.process(rows, trigger)
+        if self.output_mode == "append" and rows.isEmpty():
+            _log.info("%s: trigger %d was empty", type(self).__name__, trigger)
+            return
+        started = time.monotonic()
+        self.process(rows, trigger)
+        _log.info("%s: trigger %d took %.2f s", type(self).__name__, trigger, time.monotonic() - started)
 
 
 def _finish_trigger(query: StreamingQuery) -> None:
