@@ -41,6 +41,7 @@ PLAN_SQL = {
     logs.offset_gaps: logs_sql.OFFSET_GAPS,
     logs.partition_skew: logs_sql.PARTITION_LOAD,
     logs.consumer_lag: logs_sql.CONSUMER_LAG,
+    logs.consumer_lag_timeline: logs_sql.LAG_BY_MINUTE,
     logs.commit_rewinds: logs_sql.COMMIT_REWINDS,
     logs.keys_across_partitions: logs_sql.SCATTERED_KEYS,
     logs.batch_activity: logs_sql.BATCH_ACTIVITY,

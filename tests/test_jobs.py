@@ -197,7 +197,7 @@ def test_enrichment_recovers_wherever_it_crashes(spark, folder, log, history, ou
 
 
 def test_a_trigger_without_records_leaves_only_its_offsets(spark, tmp_path, log, history):
-    # Broken on purpose.
+    # Made up for the test, and broken on purpose.
     log.add(message(0, '{"custid": 1'), message(1, None))
     for job in (TransactionEnrichment(spark, f"{tmp_path}/a", history), ProfileIngestion(spark, f"{tmp_path}/b")):
         job.drain(log.stream())

@@ -177,6 +177,30 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return lagging.select(*positions.columns, "end_offset", "pending", "oldest_pending")
 
 
+def lag_timeline(messages: DataFrame, commits: DataFrame, step_seconds: int) -> DataFrame:
+    """Each group's ``lag`` in offsets at the end of every step in which a partition grew or was committed.
+
+    A group appears from its first commit on. Its window holds one row per step, whatever the traffic.
+    """
+    reader = ["group_id", *PARTITION]
+    ends = messages.groupBy(*PARTITION, floor_time("arrived_at", step_seconds).alias("step_start")).agg(
+        (F.max("msg_offset") + 1).alias("end_offset")
+    )
+    positions = commits.groupBy(*reader, floor_time("committed_at", step_seconds).alias("step_start")).agg(
+        F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("committed_offset")
+    )
+    followed = ends.join(commits.select(*reader).distinct(), PARTITION)
+    so_far = Window.partitionBy(*reader).orderBy("step_start")
+    steps = positions.join(followed, [*reader, "step_start"], "full").withColumns(
+        {
+            "committed_offset": F.last("committed_offset", ignorenulls=True).over(so_far),
+            "end_offset": F.max("end_offset").over(so_far),
+        }
+    )
+    lag = F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))
+    return steps.dropna(subset="committed_offset").withColumn("lag", lag)
+
+
 def collapse_retries(messages: DataFrame) -> DataFrame:
     """Of messages with the same topic, key and value keep the first, and add up their ``copies``."""
     first = ["arrived_at", "partition_no", "msg_offset"]

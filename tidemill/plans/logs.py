@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.functions.documents import ANY_DOCUMENT
-from tidemill.functions.times import SECOND, batch_start
+from tidemill.functions.times import MINUTE, SECOND, batch_start
 from tidemill.operators import logs, payloads
 from tidemill.operators.logs import union_feeds
 from tidemill.operators.profiles import ANSWER
@@ -44,6 +44,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.consumer_lag(_all_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
+def consumer_lag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reader group's lag on each partition minute by minute, to see whether it is catching up."""
+    return logs.lag_timeline(_all_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"), MINUTE)
+
+
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that moved a reader group backward, so that it would read messages a second time."""
     return logs.commit_rewinds(read_table(spark, data_dir, "offset_commits"))

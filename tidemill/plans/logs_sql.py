@@ -51,6 +51,27 @@ SELECT group_id, topic, partition_no, committed_offset, max(msg_offset) + 1 AS e
 FROM positions LEFT JOIN messages USING (topic, partition_no) GROUP BY ALL
 """
 
+LAG_BY_MINUTE = f"""
+WITH {_MESSAGES},
+arrivals AS (SELECT *, {floor_time("arrived_at", 60)} AS step_start FROM messages),
+commits AS (SELECT *, {floor_time("committed_at", 60)} AS step_start FROM offset_commits),
+steps AS (
+    SELECT group_id, topic, partition_no, step_start FROM commits
+    UNION
+    SELECT group_id, topic, partition_no, step_start
+    FROM arrivals JOIN (SELECT DISTINCT group_id, topic, partition_no FROM commits) USING (topic, partition_no)),
+offsets AS (
+    SELECT *,
+           (SELECT first(next_offset ORDER BY committed_at DESC, next_offset DESC) FROM commits c
+            WHERE c.group_id = s.group_id AND c.topic = s.topic AND c.partition_no = s.partition_no
+              AND c.step_start <= s.step_start) AS committed_offset,
+           (SELECT max(msg_offset) + 1 FROM arrivals a
+            WHERE a.topic = s.topic AND a.partition_no = s.partition_no
+              AND a.step_start <= s.step_start) AS end_offset
+    FROM steps s)
+SELECT *, greatest(end_offset - committed_offset, 0) AS lag FROM offsets WHERE committed_offset IS NOT NULL
+"""
+
 COMMIT_REWINDS = f"""
 SELECT group_id, topic, partition_no, {utc("committed_at")} AS committed_at, next_offset,
        lag(next_offset) OVER (PARTITION BY group_id, topic, partition_no ORDER BY committed_at) AS previous_offset,
