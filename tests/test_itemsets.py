@@ -18,8 +18,8 @@ def test_frequent_sets_equal_a_count_of_all_combinations(spark, monkeypatch, max
     counts = Counter(s for basket in filled for size in range(2, max_size + 1) for s in combinations(basket, size))
     expected = {items: (n, n / len(filled)) for items, n in counts.items() if n * 25 >= len(filled)}
 
-    rows = frame(spark, list(enumerate(baskets)), "id int, items array<string>")
-    found = tuples(frequent_sets(rows, ["id"], "items", max_size=max_size, one_in=25))
+    rows = frame(spark, [(basket,) for basket in baskets], "items array<string>")
+    found = tuples(frequent_sets(rows, rows["items"], max_size=max_size, one_in=25))
     assert {tuple(items): (n, support) for items, n, support in found} == expected
     assert len(found) == len(expected)
     assert max(map(len, expected)) == max_size

@@ -45,7 +45,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
+    # The first pass goes by the nodes' own order, which folds a star about its least node at once.
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    ranked = (F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items())
     offers = edges.select(F.explode(F.array("a", "b")).alias("_from"), F.least(*ranked).alias("offer"))
     merges = offers.groupBy("_from").agg(F.min("offer")["node"].alias("_to"))
     return merges.where(F.col("_from") != F.col("_to"))

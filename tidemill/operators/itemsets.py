@@ -2,39 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import LookupTable
+from tidemill.operators.merging import sum_by_key
 from tidemill.session import task_count
 from tidemill.storage import cut_lineage
 
-_LONG_BASKET = 256
+_LONG_BASKET = 128
 
 
 def frequent_sets(
-    rows: DataFrame,
-    basket_id: Sequence[str],
-    items: str,
-    *,
-    max_size: int = 3,
-    min_baskets: int = 3,
-    one_in: int = 500,
+    rows: DataFrame, items: Column, *, max_size: int = 3, min_baskets: int = 3, one_in: int = 500
 ) -> DataFrame:
     """Sets of 2 to ``max_size`` items found in ``min_baskets`` baskets and in one of every ``one_in``.
 
     Each row with a non-empty array ``items`` is a basket. The result has the sorted ``items`` of a set,
     the number of ``baskets`` that contain it, and their share of all baskets as ``support``.
 
-    No set is more frequent than its parts. So baskets first lose their rare items, and a set only grows
-    by items that form a frequent pair with each of its members. Candidates are counted in the task that
-    finds them; only counts are shuffled.
+    Equal rows are searched once. No set is more frequent than its parts, so baskets first lose their rare
+    items, and a set only grows by items that form a frequent pair with each of its members. Candidates
+    are counted in the task that finds them; only counts are shuffled.
     """
-    baskets = rows.where(F.array_size(items) > 0)
-    total = baskets.count()
+    collapsed = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    distinct = collapsed.select(F.array_distinct(items).alias("items"), "copies")
+    baskets = cut_lineage(distinct.withColumn("basket", F.monotonically_increasing_id())).where("size(items) > 0")
+    total = baskets.agg(F.sum("copies")).first()[0] or 0
     threshold = max(min_baskets, -(-total // one_in))
 
     def frequent(candidates: DataFrame, members: list[str]) -> DataFrame:
@@ -43,7 +39,7 @@ def frequent_sets(
         return counted.where(F.col("baskets") >= threshold)
 
     names = [f"item_{place}" for place in range(max_size)]
-    candidates = _take_first(_without_rare_items(baskets, basket_id, items, threshold), names[0])
+    candidates = _take_first(_without_rare_items(baskets, threshold), names[0])
     pairs = cut_lineage(frequent(candidates, names[:2]))
     found = [pairs.select(F.array(*names[:2]).alias("items"), "baskets")]
 
@@ -60,13 +56,13 @@ def frequent_sets(
     return reduce(DataFrame.union, found).withColumn("support", F.col("baskets") / max(total, 1))
 
 
-def _without_rare_items(baskets: DataFrame, basket_id: Sequence[str], items: str, threshold: int) -> DataFrame:
+def _without_rare_items(baskets: DataFrame, threshold: int) -> DataFrame:
     """Each distinct basket of frequent items, sorted, as ``rest``, with its number of ``copies``."""
-    entries = baskets.select(*basket_id, F.explode(F.array_distinct(items)).alias("item"))
-    common = entries.groupBy("item").count().where(F.col("count") >= threshold).select("item")
+    entries = baskets.select("basket", "copies", F.explode("items").alias("item"))
+    common = sum_by_key(entries.drop("basket"), ["item"]).where(F.col("copies") >= threshold).select("item")
     kept = LookupTable(common, "item").join(entries, "left_semi")
-    trimmed = kept.groupBy(*basket_id).agg(F.sort_array(F.collect_list("item")).alias("rest"))
-    return cut_lineage(trimmed.where(F.array_size("rest") > 1).groupBy("rest").agg(F.count("*").alias("copies")))
+    trimmed = kept.groupBy("basket", "copies").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    return cut_lineage(sum_by_key(trimmed.drop("basket").where(F.array_size("rest") > 1), ["rest"]))
 
 
 def _take_first(baskets: DataFrame, member: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tidemill.functions.text import tokens, words
 from tidemill.functions.times import batch_start
 from tidemill.operators.itemsets import frequent_sets
 from tidemill.operators.merging import sum_by_key
-from tidemill.operators.records import with_computed_once
 from tidemill.operators.tokens import count_tokens, most_frequent
 from tidemill.plans.schedule import BATCH_SECONDS, JOBS_RESTARTED, JOBS_STARTED, JOBS_STOPPED
 from tidemill.sources.replay import TextReplay
@@ -69,8 +68,7 @@ def token_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and triples of course names that are often on the same line."""
-    lines = read_table(spark, data_dir, "course_lines")
-    baskets = with_computed_once(lines, "names", words(F.col("line_text")))
-    return frequent_sets(baskets, ["file_id", "line_no"], "names").select(
+    lines = read_table(spark, data_dir, "course_lines").select("line_text")
+    return frequent_sets(lines, words(F.col("line_text"))).select(
         F.array_join("items", " ").alias("courses"), F.array_size("items").alias("set_size"), "baskets", "support"
     )
