@@ -41,4 +41,4 @@ def test_no_task_gets_a_whole_key(spark, as_if_large):
     numbered = OrderedRows.in_ranges(rows, ["key"], ["id"], ranges=40).scan(running={"n": F.lit(1)}).rows
     assert numbered.where("n <> id + 1").isEmpty()
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"))
-    assert per_task.agg(F.max("rows")).first()[0] < 2000
+    assert per_task.agg(F.max("rows")).first()[0] < 400

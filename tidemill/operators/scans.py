@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemill.session import task_count
 from tidemill.storage import cached, cut_lineage
 
 _PIECE = "_piece"
@@ -37,14 +38,16 @@ class OrderedRows:
     def in_ranges(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None
     ) -> OrderedRows:
-        """Cut into ranges of about equal size, whatever the data; by default one per shuffle partition."""
-        layout = ([ranges] if ranges else []) + [*keys, *order]
+        """Cut into ranges of about equal size, whatever the data; by default one for each task."""
+        ranges = ranges or task_count(rows.sparkSession)
         with cached(rows):
             # The borders come from a sample, so they are frozen before anything depends on them.
-            pieces = cut_lineage(rows.repartitionByRange(*layout).withColumn(_PIECE, F.spark_partition_id()))
+            ranged = rows.repartitionByRange(ranges, *keys, *order)
+            pieces = cut_lineage(ranged.withColumn(_PIECE, F.spark_partition_id()))
         # Only the last key of a range can go on in the next one: at most one key per range.
         cut_keys = pieces.groupBy(_PIECE).agg(F.max(F.struct(*keys)).alias("key")).select("key.*")
-        return cls(pieces, keys, order, cut_keys)
+        # Placed by number, since hashing would give some task several ranges of a hot key.
+        return cls(pieces.repartitionById(ranges, _PIECE), keys, order, cut_keys)
 
     @property
     def rows(self) -> DataFrame:

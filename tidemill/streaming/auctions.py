@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.auctions import batch_totals, count_lines, high_bids, item_counts, valid_bids
+from tidemill.operators.joins import LookupTable
 from tidemill.operators.merging import latest_by_key
 from tidemill.sinks.console import Console
 from tidemill.sinks.text_batches import TextBatches
@@ -51,7 +52,7 @@ class AuctionActivity(StreamJob):
 
     def report(self) -> DataFrame:
         """Each batch's item counts beside the batch's total."""
-        return self.counts.read().join(self.totals.read(), "batch_start")
+        return LookupTable(self.totals.read(), "batch_start").join(self.counts.read())
 
 
 class HighBids(StreamJob):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.functions.times import floor_time
+from tidemill.operators.joins import LookupTable
 from tidemill.storage import cut_lineage
 from tidemill.streaming.job import StreamJob
 
@@ -56,7 +57,7 @@ class BatchSql(StreamJob):
     def report(self) -> DataFrame:
         """The latest result of every batch, after its ``batch_start``."""
         latest = self.rows.read().groupBy("_batch").agg(F.max("_trigger").alias("_trigger"))
-        current = self.results.read().join(latest, ["_batch", "_trigger"], "left_semi")
+        current = LookupTable(latest, "_batch", "_trigger").join(self.results.read(), "left_semi")
         return current.select(F.timestamp_seconds("_batch").alias("batch_start"), "*").drop("_batch", "_trigger")
 
     def _run_on(self, rows: DataFrame) -> DataFrame:
