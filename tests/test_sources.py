@@ -101,3 +101,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert os.path.isdir(shared_folder(SimpleNamespace(sparkContext=context, conf={})).removeprefix("file://"))

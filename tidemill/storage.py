@@ -14,6 +14,13 @@ from tidemill.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CACHE_SETTINGS = {
+    # Compressing a cache that lives this briefly costs more than the reads it serves.
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+    # Otherwise a small cached result keeps every shuffle partition, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -72,8 +79,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    # Compressing a cache that lives this briefly costs more than the reads it serves.
-    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
         try:
             yield rows
