@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -14,6 +14,8 @@ from tidemill.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _CACHE_SETTINGS = {
     # Compressing a cache that lives this briefly costs more than the reads it serves.
     "spark.sql.inMemoryColumnarStorage.compressed": False,
@@ -67,10 +69,19 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def store_table(rows: DataFrame, label: str) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet: better for rows that are scanned often or only in part."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark, label)
+    return _written(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a block a function that stores rows like ``store_table``. Those tables end with the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -121,6 +132,13 @@ class Location:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
+    def write(self, content: bytes) -> None:
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self._path.toString()}")
