@@ -7,21 +7,79 @@ document, with digests in place of bulky outputs so that two runs are easy to co
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.llm import bpe
 from tidemill.llm.chats import format_chats
 from tidemill.llm.decontamination import contamination
 from tidemill.llm.exact_dedup import exact_duplicates
+from tidemill.llm.language_id import LanguageIdentifier
+from tidemill.llm.licenses import LicenseScanner
 from tidemill.llm.line_dedup import delete_repeated_runs
+from tidemill.llm.quality import MIN_QUALITY, QualityClassifier
 from tidemill.llm.simhash import near_duplicates
+from tidemill.llm.toxicity import ToxicityClassifier
+from tidemill.llm.vocabulary import Vocabulary
 from tidemill.sources.tables import table_path
 
+TOXIC_FROM = 0.7
+
+# The documents that each model is not shown, so that it can be judged on them.
+_HELD_OUT_FOR_QUALITY = "crc32(CAST(doc_id AS string)) % 5 <=> 0"
+_HELD_OUT_FOR_LANGUAGE = _HELD_OUT_FOR_TOXICITY = "crc32(CAST(doc_id AS string)) % 3 <=> 1"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The 50,000 ranks for many languages, from ``folder`` or else from the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_multi_50k.tiktoken")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    labels = _training_labels(spark, data_dir, "quality", _HELD_OUT_FOR_QUALITY)
+    return QualityClassifier.fit(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    vocabulary = multilingual_vocabulary()
+    return bpe.encode(corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _list_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's quality score, and whether it passes. A fifth of the labels are held out."""
+    score = quality_classifier(spark, data_dir).score(F.col("text"))
+    return _verdicts(corpus_table(spark, data_dir, "documents"), _HELD_OUT_FOR_QUALITY, score, MIN_QUALITY)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language, as learned from two thirds of the documents."""
+    docs = corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", F.expr(_HELD_OUT_FOR_LANGUAGE).alias("held_out")
+    )
+    guessed = docs.withColumn("guess", LanguageIdentifier.fit(docs.where("NOT held_out")).identify(F.col("text")))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's toxicity score, and whether it is flagged. A third of the labels are held out."""
+    docs = corpus_table(spark, data_dir, "documents")
+    classifier = ToxicityClassifier.fit(docs, _training_labels(spark, data_dir, "toxic", _HELD_OUT_FOR_TOXICITY))
+    return _verdicts(docs, _HELD_OUT_FOR_TOXICITY, classifier.score(F.col("text")), TOXIC_FROM)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of lines, of 50 characters or more, that came earlier in the corpus."""
     return delete_repeated_runs(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -53,10 +111,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licences that each text mentions, and where."""
+    return LicenseScanner().scan(corpus_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the newest, with the largest id, stays."""
     return exact_duplicates(corpus_table(spark, data_dir, "documents"), keep="largest")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").where(~F.expr(held_out)).select("doc_id", F.col(name).alias("label"))
+
+
+def _verdicts(docs: DataFrame, held_out: str, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", F.expr(held_out).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)

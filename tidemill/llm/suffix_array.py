@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.llm.workers import ship_package
+from tidemill.llm.workers import prepare_workers
 from tidemill.storage import Store
 
 # ``monotonically_increasing_id`` numbers a partition's rows in this many low bits.
@@ -96,7 +96,7 @@ def earlier_matches(prefixes: DataFrame, suffix_count: int, store: Store, block_
     hold a third of all suffixes, so the array is read in blocks. A block settles all suffixes but the
     earliest of each interval that is open at its edges, and hands those on to a block of blocks.
     """
-    ship_package()
+    prepare_workers()
     pending = prefixes.withColumn("length", F.lit(0).cast("bigint"))
     settled, span = [], block_size
     while True:

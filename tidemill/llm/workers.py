@@ -20,6 +20,8 @@ from tidemill.storage import Location, new_work_folder
 # Small enough for the arrays made from a block to stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(
     text: Column, work: Callable[[list[str]], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
@@ -29,7 +31,7 @@ def map_texts(
     A list holds about ``block_bytes``, plus its last text. Null arrives as the empty text, and bytes that
     are not UTF-8 as U+FFFD.
     """
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
@@ -52,9 +54,15 @@ def list_array(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def ship_package() -> None:
-    """Make the library importable on the executors, also where it is not installed."""
-    _ship_once(SparkSession.active().sparkContext.applicationId)
+def prepare_workers() -> None:
+    """Make the library importable on the executors, and bound what they hand to Python at once.
+
+    Spark counts a batch in rows, which says little about texts. A limit that the session names is kept.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    _ship_once(spark.sparkContext.applicationId)
 
 
 @cache
