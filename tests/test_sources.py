@@ -3,9 +3,10 @@ import os
 import time
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import Feed, at, frame, message, tuples
+from tests.rows import Feed, arrow_table, at, frame, message, tuples
 from tidemill.session import session_settings
 from tidemill.sources import live
 from tidemill.sources.replay import Replay
@@ -75,6 +76,20 @@ def test_lines_arrive_with_their_file_unless_they_are_stamped(spark, tmp_path, k
     assert drained(live.open_lines(spark, f"{kind}:{file.parent}"), tmp_path) == [first, (7, "no\tstamp"), (7, "12")]
 
 
+@pytest.mark.parametrize("kind", ["text:", ""], ids=["text", "parquet"])
+def test_a_file_dated_a_month_before_the_newest_is_still_read(spark, tmp_path, kind):
+    folder, seen = tmp_path / "files", []
+    folder.mkdir()
+    for name, days_back in [("fresh", 0), ("old", 30)]:
+        if kind:
+            (folder / name).write_text(name)
+        else:
+            pq.write_table(arrow_table([(at(0), name)], LINES), folder / name)
+        os.utime(folder / name, (time.time() - days_back * 86_400,) * 2)
+        seen += drained(live.open_lines(spark, f"{kind}{folder}"), tmp_path)
+    assert [text for _, text in seen] == ["fresh", "old"]
+
+
 def test_plain_text_files_give_back_every_line_unchanged(spark, tmp_path):
     texts = ["\ufeffmarked", "\ufeffmarked", "", "  ", "a\u2028b\x85", "\x00"]
     write_text_folder(frame(spark, [(at(0), text) for text in texts], LINES).coalesce(1), str(tmp_path / "files"))

@@ -67,7 +67,7 @@ def batch_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of each batch of the JSON logs, inferred from its messages alone."""
-    messages = union_feeds({feed: read_table(spark, data_dir, feed, to_parse=True) for feed in JSON_LAYOUTS})
+    messages = union_feeds({feed: read_table(spark, data_dir, feed) for feed in JSON_LAYOUTS})
     return payloads.infer_schemas(messages.select("*", batch_start(SECOND)), by=["feed", "batch_start"])
 
 
@@ -76,7 +76,7 @@ def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     schema = "feed string, topic string, partition_no bigint, msg_offset bigint, reason string, msg_value string"
     quarantine = FolderTable(spark, new_work_folder(spark, "quarantine"), schema)
     dropped = {
-        feed: payloads.malformed_messages(read_table(spark, data_dir, feed, to_parse=True), layout)
+        feed: payloads.malformed_messages(read_table(spark, data_dir, feed), layout)
         for feed, layout in JSON_LAYOUTS.items()
     }
     quarantine.write(union_feeds(dropped))

@@ -15,7 +15,8 @@ BYTES_PER_TRIGGER = "spark.tidemill.stream.bytesPerTrigger"
 
 MIB = 1024 * 1024
 
-_TRIGGERS_PER_BACKLOG = 8
+# Up to this many keys are looked up by naming them in a filter.
+MOST_LISTED_KEYS = 1000
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,8 @@ _SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A longer list of keys than this would skip Parquet pages only by its least and greatest key.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_LISTED_KEYS),
     # A trigger can need more generated classes than Spark keeps by default, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down each trigger's planning.
@@ -72,14 +75,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
-def bytes_per_trigger(spark: SparkSession, backlog_bytes: int = 0) -> int:
-    """How many bytes of files one trigger reads. By default, one full split per task.
-
-    A backlog too large for that is taken in a fixed number of triggers instead, because some work is
-    repeated in each of them, such as a pass over the history that they are joined to.
-    """
-    default = max(task_count(spark) * 128 * MIB, backlog_bytes // _TRIGGERS_PER_BACKLOG)
-    return int(spark.conf.get(BYTES_PER_TRIGGER, str(default)))
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """How every watched folder is read: 128 MiB for each task in a trigger, and files of any age."""
+    return {
+        "maxBytesPerTrigger": spark.conf.get(BYTES_PER_TRIGGER, str(task_count(spark) * 128 * MIB)),
+        # By default Spark silently ignores a file that is dated a week before the newest one.
+        "maxFileAge": "365000d",
+    }
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemill.session import MIB, bytes_per_trigger
+from tidemill.session import file_stream_options
 from tidemill.storage import Location
 
 LINES = "arrived_at timestamp, line_text string"
@@ -29,46 +29,25 @@ SCHEMAS = {
     "offset_commits": COMMITS,
 }
 
-# By default Spark cuts no file into splits below this size.
-_SMALLEST_SPLIT = 4 * MIB
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, to_parse: bool = False) -> DataFrame:
-    """The table ``name`` of a data folder, which may be one Parquet file or a folder of them.
-
-    Pass ``to_parse`` for a message log whose values will be decoded, which costs far more than the read.
-    """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _on_all_cores(rows, path) if to_parse else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder, which may be one Parquet file or a folder of them."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, to_parse: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream over its own files. Nothing is copied."""
-    path = table_path(data_dir, name)
-    rows = stream_parquet(spark, path, SCHEMAS[name])
-    return _on_all_cores(rows, path) if to_parse else rows
-
-
-def _on_all_cores(messages: DataFrame, path: str) -> DataFrame:
-    """Spread a single file that is too small for Spark to split. Larger inputs are never shuffled."""
-    spark = messages.sparkSession
-    cores, source = spark.sparkContext.defaultParallelism, Location(spark, path)
-    if source.is_file() and MIB < source.size() < cores * _SMALLEST_SPLIT:
-        return messages.repartition(cores, "msg_offset")
-    return messages
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
     """Watch a Parquet file or folder, reading a bounded number of bytes in each trigger."""
-    source = Location(spark, path)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger(spark, source.size()))
-    if source.is_file():
+    if Location(spark, path).is_file():
         # A file stream refuses a single file, but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**file_stream_options(spark), **options).parquet(path)

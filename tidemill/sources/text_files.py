@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.session import bytes_per_trigger
+from tidemill.session import file_stream_options
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -21,7 +21,7 @@ def read_text_folder(spark: SparkSession, folder: str, *, stamped: bool = False)
 
 def watch_text_folder(spark: SparkSession, folder: str, *, stamped: bool = False) -> DataFrame:
     """A stream of the lines that are in the folder now and of those that land there later."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_trigger(spark))
+    reader = spark.readStream.options(recursiveFileLookup=True, **file_stream_options(spark))
     return _as_lines(reader.text(folder), stamped)
 
 
