@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.rows import answer, at, frame, messages, profile, transaction, tuples
-from tidemill.operators import profiles, weblog
+from tidemill.functions.documents import json_shape
+from tidemill.operators import profiles, visitors, weblog
+from tidemill.operators.clustering import assign_regions
 from tidemill.operators.payloads import infer_schemas
 from tidemill.operators.transactions import decode_transactions
 from tidemill.plans.profiles import profile_raw_view
@@ -47,6 +49,28 @@ def test_curated_fields(spark):
     ]
 
 
+def test_unquoted_numbers_in_text_fields_keep_their_digits(spark):
+    cities = ["100000000.0", "1E+2", "-0", "12"]
+    sent = messages(spark, *(f'{{"city" : {city}, "transactamt": 1.50}}' for city in cities), '[{"city":2.50}]')
+    assert tuples(decode_transactions(sent), "city", "transactamt") == [*((city, 1.5) for city in cities), ("2.50", None)]
+
+    quoting = profile("ada", place=("LAT", "LON"), email='{"cell": 1.50}')
+    text = json.dumps(answer(quoting)).replace('"LAT"', "0.0005").replace('"LON"', "23.3510")
+    decoded = profiles.decode_profiles(messages(spark, text))
+    curated = profiles.curate(decoded, F.lit(at(0)))
+    assert tuples(curated, "coordinates", "email") == [("0.0005,23.3510", '{"cell": 1.50}')]
+    places = visitors.places(profiles.profile_index(decoded, ["latitude", "longitude"]))
+    assert visitors.map_cells(places).count() == 2
+    assert tuples(assign_regions(places, regions=8), "latitude", "longitude") == [(0.0005, 23.351)]
+
+
+def test_a_shape_keeps_names_kinds_and_faults(spark):
+    faulty = ['{"a":1-2}', '{"a":01}', '{"a":1.}', '{"a":"\\x"}', '{"a":"\n"}', '{"a":"cut', '{"a":1e5}', f"[{2**63}]"]
+    sent = messages(spark, '{"k9: 1,": "x\\"y", "n": [-5, 0.25 ,true, null, ""]}', *faulty)
+    shapes = [shape for (shape,) in tuples(sent.select(json_shape(F.col("msg_value"))))]
+    assert shapes == ['{"k9: 1,": "11", "n": [11, 1.1 ,true, null, "11"]}', *faulty]
+
+
 def test_the_raw_view_keeps_every_profile_unfiltered(spark):
     sent = messages(spark, answer(profile("a", age=20, gender="x"), {}), "broken", answer(profile("b", age=1.5)))
     raw = profiles.raw_profiles(sent)

@@ -6,6 +6,8 @@ message is *malformed*.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ _STRICT_JSON = {
 }
 
 
+_SPACE = r"[ \t\r\n]*+"
+
+# The JSON numbers that the parser would write differently: with a fraction or an exponent, and minus zero.
+_INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)|-0"
+
+_STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NEXT_SCALAR = (
+    rf'\G((?:[^"\d-]++|"{_STRING_BODY}"{_SPACE}:)*+)'
+    rf'(?:("){_STRING_BODY}"|-?(?:0|[1-9]\d{{0,17}})(?:(\.)\d++)?(?={_SPACE}[,}}\]]))'
+)
+
+
 def parse_object(message: Column, fields: str) -> Column:
     """The fast way for a message that is a bare object: a struct of ``fields``; null for other messages.
 
@@ -28,7 +42,8 @@ def parse_object(message: Column, fields: str) -> Column:
     wrong type, the extra field ``rejected`` is set.
     """
     is_bare_object = message.startswith("{") & message.endswith("}")
-    return F.when(is_bare_object, F.from_json(message, f"{fields}, rejected string", _STRICT_JSON))
+    exact = _with_numbers_quoted(message, fields)
+    return F.when(is_bare_object, F.from_json(exact, f"{fields}, rejected string", _STRICT_JSON))
 
 
 def parse_listed(message: Column, layout: str) -> Column:
@@ -37,7 +52,27 @@ def parse_listed(message: Column, layout: str) -> Column:
     wrapped = F.when(opens_object, F.concat(F.lit('{"documents":['), message, F.lit("]}"))).when(
         message.rlike(r"^[ \t\r\n]*\["), F.concat(F.lit('{"documents":'), message, F.lit("}"))
     )
-    return F.from_json(wrapped, f"documents array<{layout}>, rejected string", _STRICT_JSON)
+    exact = _with_numbers_quoted(wrapped, layout)
+    return F.from_json(exact, f"documents array<{layout}>, rejected string", _STRICT_JSON)
+
+
+def _with_numbers_quoted(message: Column, layout: str) -> Column:
+    """Quote the numbers in a layout's text fields. The parser would turn ``0.0005`` into ``5.0E-4``."""
+    fields = re.findall(r"(\w+) (\w+)", layout)
+    names = {name for name, kind in fields if kind == "string"} - {name for name, kind in fields if kind != "string"}
+    if not names:
+        return message
+    number = rf'("(?:{"|".join(sorted(names))})"{_SPACE}:{_SPACE})({_INEXACT_NUMBER})(?={_SPACE}[,}}])'
+    return F.regexp_replace(message, number, '$1"$2"')
+
+
+def json_shape(message: Column) -> Column:
+    """The message with strings, integers and fractions replaced by ``"11"``, ``11`` and ``1.1``.
+
+    Names, nesting and the kinds of values stay, and so does any fault: replacing stops at the first thing
+    that is not plainly one of these.
+    """
+    return F.regexp_replace(message, _NEXT_SCALAR, r"$1$2\1$3\1$2")
 
 
 def is_accepted(parsed: Column) -> Column:

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.documents import ANY_DOCUMENT, json_documents, json_kind, malformed_reason
+from tidemill.functions.documents import ANY_DOCUMENT, json_documents, json_kind, json_shape, malformed_reason
 from tidemill.functions.times import hour_start
+from tidemill.operators.joins import LookupTable
 from tidemill.operators.logs import MESSAGE_ID
 from tidemill.storage import cut_lineage
 
@@ -28,22 +29,12 @@ def infer_schemas(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group, the ``data_type`` of every ``path`` at which a document holds a scalar or null.
 
     A path reads like ``results[].dob.age``. The type is the narrowest of bigint, double, boolean and
-    string that fits all values. Documents of any depth are unfolded, a few levels in each pass.
+    string that fits all values. Most messages differ in their values alone, so only one of each shape is
+    parsed and unfolded.
     """
-    documents = messages.select(*by, _fields_of_documents().alias("fields"))
-    nodes = documents.select(*by, F.explode("fields").alias("path", "node"))
-    leaves = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _unfold(nodes, by)
-        kinds = nodes.withColumn("kind", json_kind(F.col("node")))
-        is_container = F.col("kind").isin(*_CONTAINERS)
-        goes_deeper = is_container & ~F.to_json("node").isin("{}", "[]")
-        seen = cut_lineage(kinds.select(*by, "path", "kind", goes_deeper.alias("goes_deeper")).distinct())
-        leaves.append(seen.where(~is_container))
-        if seen.where("goes_deeper").isEmpty():
-            break
-        nodes = cut_lineage(kinds.where(goes_deeper).drop("kind"))
+    shaped = messages.select(*by, json_shape(F.col("msg_value")).alias("msg_value")).distinct()
+    shaped = cut_lineage(shaped.withColumn("shape", F.unhex(F.md5("msg_value"))))
+    leaves = LookupTable(_leaves(shaped.select("shape", "msg_value").distinct()), "shape")
 
     def only(*kinds: str) -> Column:
         return F.bool_and(F.when(F.col("kind") != "null", F.col("kind").isin(*kinds)))
@@ -54,14 +45,32 @@ def infer_schemas(messages: DataFrame, by: Sequence[str]) -> DataFrame:
         .when(only("boolean"), "boolean")
         .otherwise("string")
     )
-    return reduce(DataFrame.union, leaves).groupBy(*by, "path").agg(data_type.alias("data_type"))
+    return leaves.join(shaped.drop("msg_value")).groupBy(*by, "path").agg(data_type.alias("data_type"))
+
+
+def _leaves(shapes: DataFrame) -> DataFrame:
+    """Each ``shape, path, kind`` of a scalar or null. Any depth is unfolded, a few levels in each pass."""
+    documents = shapes.select("shape", _fields_of_documents().alias("fields"))
+    nodes = documents.select("shape", F.explode("fields").alias("path", "node"))
+    is_container = F.col("kind").isin(*_CONTAINERS)
+    goes_deeper = is_container & ~F.to_json("node").isin("{}", "[]")
+    leaves = []
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _unfold(nodes)
+        kinds = nodes.withColumn("kind", json_kind(F.col("node"))).withColumn("goes_deeper", goes_deeper)
+        seen = cut_lineage(kinds.drop("node").distinct())
+        leaves.append(seen.where(~is_container).drop("goes_deeper"))
+        if seen.where("goes_deeper").isEmpty():
+            return reduce(DataFrame.union, leaves)
+        nodes = cut_lineage(kinds.where("goes_deeper").select(nodes.columns))
 
 
-def _unfold(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+def _unfold(nodes: DataFrame) -> DataFrame:
     """Replace each object or list by its members. Scalars and empty containers stay as they are."""
     members = nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer()))
     step = F.coalesce(F.concat(F.lit("."), "key"), F.when(F.col("pos").isNotNull(), "[]"), F.lit(""))
-    return members.select(*by, F.concat("path", step).alias("path"), F.coalesce("value", "node").alias("node"))
+    return members.select("shape", F.concat("path", step).alias("path"), F.coalesce("value", "node").alias("node"))
 
 
 def schema_drift(messages: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:

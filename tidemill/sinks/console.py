@@ -10,9 +10,9 @@ from tidemill.sinks.base import Sink
 
 
 class Console(Sink):
-    """Prints the first rows of each load, untruncated. With an ``order`` the preview is repeatable."""
+    """Prints the first ``limit`` rows of each load, or all, untruncated. With an ``order`` that is repeatable."""
 
-    def __init__(self, title: str, limit: int = 20, order: Sequence[Column | str] = (), *, schema: bool = False):
+    def __init__(self, title: str, limit: int | None = 20, order: Sequence[Column | str] = (), *, schema: bool = False):
         self._title = title
         self._limit = limit
         self._order = order
@@ -22,4 +22,5 @@ class Console(Sink):
         print(f"{self._title}, trigger {load}")
         if self._schema:
             rows.printSchema()
-        (rows.orderBy(*self._order) if self._order else rows).show(self._limit, truncate=False)
+        limit = rows.count() if self._limit is None else self._limit
+        (rows.orderBy(*self._order) if self._order else rows).show(limit, truncate=False)

@@ -66,7 +66,7 @@ class ProfileIngestion(StreamJob):
         writes = curated.select(*CURATED_COLUMNS, "log_position", F.lit(1).alias("version"))
         with cached(merge_documents(writes)) as documents:
             if self.preview:
-                Console("Inferred schema", 200, ["path"]).write(infer_schemas(rows, by=()), trigger)
+                Console("Inferred schema", None, ["path"]).write(infer_schemas(rows, by=()), trigger)
                 Console("Raw profiles", 10, schema=True).write(raw_profiles(rows), trigger)
                 Console("Curated profiles", 5, schema=True).write(documents.select(*CURATED_COLUMNS), trigger)
             if documents.count():
