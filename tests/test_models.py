@@ -85,7 +85,7 @@ def test_recommendations_when_little_is_left_to_suggest(spark):
     catalogue = [f"item{n}" for n in range(9)]
     bids = [("all", item) for item in catalogue] + [("most", item) for item in catalogue[2:]] + [("one", "item0")] * 9
     unusable = [("", "item1"), ("one", ""), (None, "item1"), ("one", None)]
-    suggested = suggestions(learn_tastes(frame(spark, bids + unusable, BIDS), tastes=2, iterations=1))
+    suggested = suggestions(learn_tastes(frame(spark, bids + unusable, BIDS), tastes=2))
     assert {bidder: len(items) for bidder, items in suggested.items()} == {"most": 2, "one": 5}
     assert set(suggested["most"]) == {"item0", "item1"}
     assert set(suggested["one"]) <= set(catalogue[1:])

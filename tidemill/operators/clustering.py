@@ -23,12 +23,13 @@ def assign_regions(
     center is the mean of its members, and at most the share ``unsettled`` of rows has a nearer center.
     """
     places = cut_lineage(places)
-    if places.isEmpty():
+    centers = sorted(map(tuple, places.select(*_AXES).distinct().take(regions + 1)))
+    if not centers:
         return _with_regions(places, [(0.0, 0.0)], [(0.0, 0.0)])
-
-    points = places.select(array_to_vector(F.array(*_AXES)).alias("features"))
-    model = KMeans(k=max(regions, 2), seed=seed, maxIter=50, tol=1e-6).fit(points)
-    centers = [(float(latitude), float(longitude)) for latitude, longitude in model.clusterCenters()][:regions]
+    if len(centers) > regions:
+        points = places.select(array_to_vector(F.array(*_AXES)).alias("features"))
+        model = KMeans(k=max(regions, 2), seed=seed, maxIter=50, tol=1e-6).fit(points)
+        centers = [(float(latitude), float(longitude)) for latitude, longitude in model.clusterCenters()][:regions]
 
     # MLlib may stop early or leave a center without members, so its answer is checked and finished.
     for _ in range(max_steps):

@@ -7,6 +7,7 @@ pairs that occur: bidders are never compared with each other, nor scored against
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,15 +56,17 @@ class TasteModel:
         return top_by_key(unseen, ["bidder"], ["rank"], count).select("bidder", "place", "item", score.alias("score"))
 
 
-def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothing: float = 20.0) -> TasteModel:
+def learn_tastes(bids: DataFrame, tastes: int = 16, tolerance: float = 0.01, smoothing: float = 20.0) -> TasteModel:
     """Fit a model to ``bidder, item`` rows. Further bids on the same item count less and less.
 
     ``smoothing`` is the weight of overall popularity that each taste starts out with, so a taste with few
-    bidders falls back on it.
+    bidders falls back on it. Learning ends with the first round that raises the log likelihood of the
+    average bid by less than ``tolerance``; as that is bounded, some round will.
     """
     pairs = bids.where((F.col("bidder") != "") & (F.col("item") != "")).groupBy("bidder", "item")
     interests = cut_lineage(pairs.agg(F.log1p(F.count("*")).alias("weight")))
-    base_share = smoothing / (interests.agg(F.sum("weight")).first()[0] or 1.0)
+    total_weight = interests.agg(F.sum("weight")).first()[0] or 1.0
+    base_share = smoothing / total_weight
 
     def fit_items(members: DataFrame) -> TasteModel:
         masses = _sums_by_taste(f"weight * (share[{{}}] + {base_share}D)", tastes)
@@ -73,9 +76,13 @@ def learn_tastes(bids: DataFrame, tastes: int = 16, iterations: int = 5, smoothi
 
     dealt = f"transform(sequence(0, {tastes - 1}), taste -> double(taste = pmod(xxhash64(bidder), {tastes})))"
     model = fit_items(interests.withColumn("share", F.expr(dealt)))
-    for _ in range(iterations):
-        model = fit_items(_taste_shares(model.affinities()).join(interests))
-    return model
+    likelihood = -math.inf
+    while True:
+        shares, before = _taste_shares(model.affinities()), likelihood
+        likelihood = (shares.rows.agg(F.sum("likelihood")).first()[0] or 0.0) / total_weight
+        if likelihood - before < tolerance:
+            return model
+        model = fit_items(shares.join(interests))
 
 
 def _sums_by_taste(term: str, tastes: int) -> Column:
@@ -84,7 +91,8 @@ def _sums_by_taste(term: str, tastes: int) -> Column:
 
 
 def _taste_shares(affinities: DataFrame) -> LookupTable:
-    """How likely each bidder is to have each taste, as the array ``share``."""
-    odds = affinities.selectExpr("bidder", "transform(fit, x -> exp(x - array_max(fit))) AS odds")
-    share = "aggregate(odds, 0D, (total, x) -> total + x, total -> transform(odds, x -> x / total)) AS share"
-    return LookupTable(odds.selectExpr("bidder", share), "bidder")
+    """Each bidder's chance to have each taste, as the array ``share``, and the log ``likelihood`` of their bids."""
+    best = affinities.withColumn("best", F.array_max("fit"))
+    summed = best.selectExpr("*", "best + ln(aggregate(fit, 0D, (total, x) -> total + exp(x - best))) AS likelihood")
+    shares = summed.selectExpr("bidder", "likelihood", "transform(fit, x -> exp(x - likelihood)) AS share")
+    return LookupTable(shares, "bidder")
