@@ -57,13 +57,14 @@ class OrderedRows:
         self,
         *,
         running: Mapping[str, Column] | None = None,
+        greatest: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
     ) -> OrderedRows:
         """Add named columns that depend on the other rows of the key.
 
-        ``running`` sums a non-null value up to and including the row. ``previous`` and ``following`` give
-        the nearest non-null value before and after the row, or null if there is none.
+        ``running`` sums a non-null value up to and including the row, and ``greatest`` is its maximum so far.
+        ``previous`` and ``following`` give the nearest non-null value before and after the row, if any.
         """
         piece = [*self.keys, _PIECE]
         position = F.struct(*self.order)
@@ -76,6 +77,13 @@ class OrderedRows:
             inherited[name] = F.sum(name).over(across)
             combined[name] = F.col(name) + F.coalesce(f"_from_{name}", F.lit(0))
 
+        for name, value in (greatest or {}).items():
+            in_piece, across = self._windows(F.asc)
+            within[name] = F.max(value).over(in_piece.rowsBetween(_START, 0))
+            summary[name] = F.max(value)
+            inherited[name] = F.max(name).over(across)
+            combined[name] = F.greatest(name, f"_from_{name}")
+
         for values, direction, nearest in ((previous, F.asc, F.max_by), (following, F.desc, F.min_by)):
             for name, value in (values or {}).items():
                 in_piece, across = self._windows(direction)

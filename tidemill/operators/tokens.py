@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import add_seconds
+from tidemill.functions.times import DAY, add_seconds, floor_time
 from tidemill.operators.merging import sum_by_key, top_by_key
+from tidemill.operators.scans import OrderedRows
 
 
 def count_tokens(
@@ -28,10 +29,10 @@ def most_frequent(counts: DataFrame, count: int, name: str = "token") -> DataFra
 def running_counts(counts: DataFrame) -> DataFrame:
     """Add ``running_n``, a token's count in this and all earlier batches.
 
-    However frequent a token is, its window holds one row per batch.
+    However frequent a token is, a task holds one row for each of its batches in one day.
     """
-    so_far = Window.partitionBy("token").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("running_n", F.sum("n").over(so_far))
+    timelines = OrderedRows.in_blocks(counts, ["token"], ["batch_start"], floor_time("batch_start", DAY))
+    return timelines.scan(running={"running_n": F.col("n")}).rows
 
 
 def sliding_counts(counts: DataFrame, window_seconds: int, batch_seconds: int) -> DataFrame:
