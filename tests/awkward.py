@@ -26,6 +26,7 @@ CUSTOMERS = [-3, 0, *range(1, 25), 2**63 - 1]
 # The last two sort one way by code point and the other way by UTF-16 unit.
 WORDS = ["sql", "SQL", "spark", "ml,", "caf\u00e9", "cafe\u0301", "a\tb", "a\u00a0b", "\uff5e", "\U0001f600"]
 ODD_TEXTS = ["", " ", "   ", " sql", "sql  spark", "sql spark  ", "\ufeffsql", "sql \u2028", "12\tsql", "x" * 5000]
+ACTIONS = ["view a", " view", "View", "cart b", "cart", "buy  c", "a buy", "", None]
 CITIES = ["Ashby", "Ashby", "ashby", "Ashby ", "", None, "c" * 100, "c" * 101, "\U0001f600" * 100, 12, True, [1]]
 
 NOT_DOCUMENTS = [None, "", " \t\r\n", "null", "42", '"ping"', "true", "timed out", "[1]", "[null]", "[{},2]", "[[]]"]
@@ -46,6 +47,9 @@ def write_awkward_tables(folder: Path, files: int = 3, seed: int = 5) -> None:
         "history_appends": _with_copies(rng, [(*_history_row(rng, CUSTOMERS[10:22]), _moment(rng)) for _ in range(40)]),
         "offset_commits": _with_copies(rng, [_commit(rng) for _ in range(60)]),
     }
+    tables["click_messages"] += _log(rng, "visits", 150, lambda rng: rng.choice(ACTIONS), shared="walks")
+    tables["txn_repairs"] = _with_copies(rng, [_repair(rng, tables["txn_messages"]) for _ in range(500)])
+    tables["offset_commits"] += [("profile_loader", topic, 0, 30, at(60)) for topic in ("profiles", "shared")]
     for name, rows in tables.items():
         rng.shuffle(rows)
         for number in range(files):
@@ -100,10 +104,10 @@ def _request(rng):
     return _usually(rng, line, "", line + ",", line.partition(",")[2], chance=0.9)
 
 
-def _log(rng, topic, size, make_value):
+def _log(rng, topic, size, make_value, shared="shared"):
     offsets, rows = {}, []
     for _ in range(size):
-        place = _usually(rng, topic, "shared"), _usually(rng, 0, 1, 2, 3, chance=0.4)
+        place = _usually(rng, topic, shared), _usually(rng, 0, 1, 2, 3, chance=0.4)
         offsets[place] = offsets.get(place, 2**32 * (place[1] == 1) - 9) + _usually(rng, 1, 2, 5, 2**18, chance=0.95)
         key = _usually(rng, str(_customer(rng)), None, "", "07", "+7", " 7", "7.0", "crawler")
         sent = rng.choice(rows)[-2:] if rows and rng.random() < 0.15 else (key, make_value(rng))
@@ -172,6 +176,11 @@ def _answer(rng):
     return _without_some(rng, document | _usually(rng, {}, *mistyped, chance=0.92))
 
 
+def _repair(rng, log):
+    message = _usually(rng, rng.choice(log)[:3], ("gone", 0, 1), chance=0.95)
+    return *message, at(rng.choice([0, 60])), _json_value(rng, _transaction)
+
+
 def _commit(rng):
     group, topic = rng.choice([("click_counter", "clicks"), ("txn_loader", "txns"), ("mirror", "txns")])
     partition = rng.randint(0, 2)

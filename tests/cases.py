@@ -37,6 +37,7 @@ PLAN_SQL = {
     clicks.click_sliding_counts: clicks_sql.SLIDING_TOKEN_COUNTS,
     clicks.click_trending_tokens: clicks_sql.RISING_WORDS,
     clicks.click_sessions: clicks_sql.SESSIONS,
+    clicks.click_purchase_funnel: clicks_sql.PURCHASE_FUNNEL,
     logs.offset_ranges: logs_sql.OFFSET_RANGES,
     logs.offset_gaps: logs_sql.OFFSET_GAPS,
     logs.partition_skew: logs_sql.PARTITION_LOAD,
@@ -62,9 +63,11 @@ PLAN_SQL = {
     enrichment.txn_resume_from_commits: enrichment_sql.CITY_TOTALS_SINCE_COMMITS,
     enrichment.txn_enrichment_crash_recovery: enrichment_sql.OUTPUTS_BY_CITY,
     enrichment.txn_totals_refreshed_history: enrichment_sql.CITY_TOTALS_AS_LOADED,
+    enrichment.txn_enrichment_refresh_job: enrichment_sql.OUTPUTS_AS_LOADED,
     enrichment.txn_late_history_match: enrichment_sql.LATE_HISTORY_MATCHES,
     enrichment.txn_joined_table_merge: enrichment_sql.MERGED_JOINED_TABLE,
     enrichment.txn_rejected_by_reason: enrichment_sql.REJECTS_BY_REASON,
+    enrichment.quarantine_replay: enrichment_sql.REPAIRED_TOTALS,
     enrichment.txn_anomaly_scores: enrichment_sql.ANOMALY_ALERTS,
     enrichment.txn_amount_model: enrichment_sql.PREDICTED_AMOUNTS,
     enrichment.txn_city_totals_once: enrichment_sql.CITY_TOTALS_COUNTED_ONCE,
@@ -72,8 +75,10 @@ PLAN_SQL = {
     enrichment.city_totals_rollup: enrichment_sql.CITY_TOTALS_ROLLUP,
     enrichment.customer_spend_vs_history: enrichment_sql.SPEND_BESIDE_HISTORY,
     enrichment.history_snapshot_drift: enrichment_sql.SNAPSHOT_DRIFT,
+    enrichment.txn_history_rollover: enrichment_sql.CLOSED_HISTORY,
     profiles.profile_ingestion_job: profiles_sql.CURATED_INDEX,
     profiles.profile_ingestion_crash_recovery: profiles_sql.VERSIONED_INDEX,
+    profiles.profile_resume_from_commits: profiles_sql.RESUMED_INDEX,
     profiles.profile_paged_backfill: profiles_sql.CURATED_PAGED_PROFILES,
     profiles.profile_index_compaction: profiles_sql.COMPACTED_VERSIONS,
     profiles.profile_index_as_of: profiles_sql.EARLIER_INDEX,

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tidemill.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, session_settings
+from tidemill.session import BROADCAST_BYTES, ROWS_PER_BUCKET, ROWS_PER_TASK, build_session, session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -13,6 +13,7 @@ pytest.register_assert_rewrite("tests.compare")
 AS_IF_LARGE = {
     BROADCAST_BYTES: 0,
     ROWS_PER_TASK: 20,
+    ROWS_PER_BUCKET: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
@@ -46,6 +47,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def stored_tables() -> Path:
     """The folder that holds the recorded feeds at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,8 +1,10 @@
 """The commands, end to end, on files."""
 
+import json
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.rows import Feed, add_file, answer, at, message, profile, transaction, tuples
 from tidemill import cli
@@ -42,6 +44,58 @@ def history_table(spark, tmp_path):
     return f"parquet.`{tmp_path / 'history'}`"
 
 
+@pytest.fixture
+def opened(spark, monkeypatch):
+    """The format and options of the live source that a command opens. It is never connected to."""
+    settings = {}
+
+    class Reader:
+        def format(self, name):
+            return self.options(format=name)
+
+        def options(self, **options):
+            settings.update(options)
+            return self
+
+        def load(self):
+            columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+            return spark.createDataFrame([], columns)
+
+    monkeypatch.setattr(SparkSession, "readStream", Reader())
+    monkeypatch.setattr(StreamJob, "run", lambda *arguments, **options: None)
+    return settings
+
+
+@pytest.fixture
+def from_commits(tmp_path, drain):
+    add_file(tmp_path / "commits", [("g", "t", 1, 42, at(0))], COMMITS)
+    return "kafka://a.example:9092,b.example:9092", "--topic", "t", "--commits", "g", tmp_path / "commits", *drain
+
+
+def test_a_socket_is_opened_at_the_host_and_port_given(run, drain, opened):
+    run("count-bids", "socket://bids.example:7000", *drain)
+    assert opened == {"format": "socket", "host": "bids.example", "port": 7000}
+
+
+@pytest.mark.parametrize(
+    ("command", "uncommitted"), [("count-clicks", -2), ("ingest-profiles", -1), ("enrich-transactions", -1)]
+)
+def test_kafka_starts_at_the_commits_and_else_where_the_job_would(
+    run, opened, from_commits, history_table, command, uncommitted
+):
+    history = ("--history-table", history_table) if command == "enrich-transactions" else ()
+    run(command, *from_commits, "--partitions", "t=2", *history)
+    assert json.loads(opened["startingOffsets"]) == {"t": {"0": uncommitted, "1": 42}}
+    wanted = {"format": "kafka", "kafka.bootstrap.servers": "a.example:9092,b.example:9092", "subscribe": "t"}
+    assert opened.items() >= wanted.items()
+
+
+@pytest.mark.parametrize(("options", "needed"), [((), "--partitions"), (("--since", "2024-01-31"), "--broker-time")])
+def test_a_kafka_start_that_cannot_be_kept_is_refused(run, opened, from_commits, options, needed):
+    with pytest.raises(ValueError, match=needed):
+        run("ingest-profiles", *from_commits, *options)
+
+
 def test_count_files_and_count_folder(run, drain, files):
     assert "|sql|2|" in run("count-files", files, "--preview", *drain).replace(" ", "")
     assert "|sql|2|" in run("count-folder", files).replace(" ", "")
@@ -90,6 +144,14 @@ def test_refreshed_totals(spark, run, drain, tmp_path, history_table):
     assert tuples(totals_table(spark, str(tmp_path / "totals")).read()) == [(0, "Ashby", 8.0)]
 
 
+def test_enrich_transactions_can_refresh_and_record_both_counts(spark, run, drain, tmp_path, history_table):
+    log = Feed(spark, tmp_path / "log").add(message(0, transaction(1, amount=4)))
+    run("enrich-transactions", log.folder, "--history-table", history_table, "--refresh", *drain)
+    assert tuples(totals_table(spark, f"{tmp_path}/job/totals").read()) == [(0, "Ashby", 8.0)]
+    counts = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/job/history_counts")
+    assert tuples(counts, "snapshot_rows", "table_rows") == [(2, 2)]
+
+
 def test_ingest_profiles_with_a_clock_and_previews(spark, run, drain, tmp_path):
     log = Feed(spark, tmp_path / "log").add(*(message(n, answer(profile(f"user{n}"))) for n in range(12)))
     options = ("--index", tmp_path / "index", "--clock", "2024-02-01", "--preview")

@@ -52,7 +52,8 @@ def test_curated_fields(spark):
 def test_unquoted_numbers_in_text_fields_keep_their_digits(spark):
     cities = ["100000000.0", "1E+2", "-0", "12"]
     sent = messages(spark, *(f'{{"city" : {city}, "transactamt": 1.50}}' for city in cities), '[{"city":2.50}]')
-    assert tuples(decode_transactions(sent), "city", "transactamt") == [*((city, 1.5) for city in cities), ("2.50", None)]
+    expected = [*((city, 1.5) for city in cities), ("2.50", None)]
+    assert tuples(decode_transactions(sent), "city", "transactamt") == expected
 
     quoting = profile("ada", place=("LAT", "LON"), email='{"cell": 1.50}')
     text = json.dumps(answer(quoting)).replace('"LAT"', "0.0005").replace('"LON"', "23.3510")

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tidemill.operators.enrichment import PAIR_COLUMNS, HistorySnapshot
+from tidemill.operators.enrichment import PAIR_COLUMNS
+from tidemill.operators.history import HistorySnapshot
 from tidemill.operators.scans import OrderedRows
 from tidemill.plans.enrichment_sql import TRANSACTION_INDEX
 from tidemill.sources.tables import read_table, stream_table

@@ -9,8 +9,10 @@ from tests.rows import answer, at, bag, frame, message, profile, tuples
 from tidemill.operators import profiles
 from tidemill.operators.merging import latest_by_key, sum_by_key
 from tidemill.plans.profiles import profile_paged_backfill
+from tidemill.session import RETENTION_SECONDS, session_settings
 from tidemill.sinks import folder_table
 from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.load_folders import LoadFolders
 from tidemill.sources.tables import MESSAGES
 
 COUNTS = "key string, n bigint"
@@ -82,8 +84,9 @@ def test_compaction_keeps_the_rows_and_open_readers(spark, counts):
     assert len(counts.superseded()) == 3
 
 
-def test_a_long_run_gathers_its_loads_into_few_folders(spark, counts, monkeypatch):
+def test_a_long_run_gathers_its_loads_into_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder_table, "GATHER_SPANS", (3, 9))
+    counts = FolderTable(spark, str(tmp_path), COUNTS, partial(sum_by_key, keys=["key"]))
     loads = [0, 1, 2, 4, 5, 7, 8, 10, 11, 13]
     for load in loads:
         counts.write(frame(spark, [("a", 1), (str(load), load)], COUNTS), load)
@@ -92,6 +95,57 @@ def test_a_long_run_gathers_its_loads_into_few_folders(spark, counts, monkeypatc
     assert len({Path(file).parent for file in counts.read().inputFiles()}) == 3
 
 
+def test_a_writer_retires_the_folders_it_replaced_but_none_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "GATHER_SPANS", (2, 4))
+    with session_settings(spark, {RETENTION_SECONDS: 0}):
+        for loads in ([0], range(1, 7)):
+            table = FolderTable(spark, str(tmp_path), COUNTS)
+            for load in loads:
+                table.write(frame(spark, [("a", load)], COUNTS), load)
+    assert sorted(tuples(table.read(), "n")) == [(load,) for load in range(7)]
+    assert table.superseded() == [f"{tmp_path}/loads-000000000-000000000-try1"]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 7 + 1
+    assert all(any(block.iterdir()) for block in tmp_path.rglob("block-*"))
+
+
+def test_a_write_lists_no_more_after_thousands_of_loads_than_after_a_hundred(tmp_path, monkeypatch):
+    listed = []
+
+    class CountingLocation:
+        def __init__(self, spark, path):
+            self.path = Path(path)
+
+        def holds(self, name):
+            return (self.path / name).exists()
+
+        def names(self):
+            names = [entry.name for entry in self.path.glob("*")]
+            listed[-1] += len(names)
+            return names
+
+    def store(part):
+        (tmp_path / part.name / "_SUCCESS").mkdir(parents=True)
+        folders.completed(part)
+
+    monkeypatch.setattr("tidemill.sinks.load_folders.Location", CountingLocation)
+    folders = LoadFolders(None, str(tmp_path), folder_table.GATHER_SPANS)
+    for load in range(4200):
+        listed.append(0)
+        store(folders.new_part(load, load))
+        for _, gathered in folders.due_for_gathering(load):
+            store(gathered)
+    assert listed[4097:4128] == listed[97:128]
+    assert max(listed) < 400
+    assert [load for part in folders.current() for load in range(part.first, part.last + 1)] == list(range(4200))
+
+
+def test_one_pass_deals_rows_to_their_sides(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), COUNTS, sides=F.when(F.col("n") > 0, "good").otherwise("bad"))
+    table.write(frame(spark, [("a", 1), ("b", None)], COUNTS))
+    assert sorted(tuples(table.read())) == [("a", 1), ("b", None)]
+    assert tuples(spark.read.parquet(str(next(tmp_path.glob("*/side=bad"))))) == [("b", None)]
+
+
 def test_a_backfill_that_runs_again_leaves_one_copy(spark, stored_tables, tmp_path):
     first, second = (bag(profile_paged_backfill(spark, stored_tables / "sf0.001", str(tmp_path))) for _ in range(2))
     assert first == second

@@ -2,13 +2,14 @@
 
 import os
 import time
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import connect
 from tests.rows import Feed, answer, at, bag, frame, message, profile, transaction, tuples
-from tidemill.operators.enrichment import HistorySnapshot
+from tidemill.operators.history import GrowingHistory, HistorySnapshot, customer_weights
 from tidemill.plans.auctions import auction_live_socket
 from tidemill.plans.auctions_sql import ITEM_SUMMARY
 from tidemill.sources.live import wall_clock_lines
@@ -93,6 +94,18 @@ def test_a_live_run_uses_the_wall_clock_and_stops_at_its_time_limit(spark, folde
     assert row.batch_start.timestamp() == pytest.approx(time.time(), abs=60)
 
 
+def test_lines_that_come_at_different_moments_fall_into_different_wall_clock_batches(spark, folder, lines):
+    job = AuctionActivity(spark, folder, batch_seconds=1)
+    query = job.start(wall_clock_lines(lines.stream(), "line_text"))
+    try:
+        for bids in ([bid(0), bid(0)], [bid(0)]):
+            lines.add(*bids)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [row[1:] for row in sorted(tuples(job.report()))] == [("lamp", 2, 2), ("lamp", 1, 1)]
+
+
 def test_a_job_stopped_in_the_middle_of_a_backlog_loses_and_doubles_nothing(spark, folder, log):
     for offset in range(6):
         log.add(message(offset, "word"))
@@ -208,7 +221,8 @@ def test_a_snapshot_ignores_new_history_and_a_refreshed_job_sees_it(spark, tmp_p
     schema = f"{HISTORY}, loaded_at timestamp"
     frame(spark, [(10, 1, 5.0, None)], schema).write.option("path", f"{tmp_path}/table").saveAsTable("growing")
     frozen = TransactionEnrichment(spark, f"{tmp_path}/frozen", HistorySnapshot.of_table(spark, "growing"))
-    refreshed = RefreshedCityTotals(spark, f"{tmp_path}/refreshed", "growing")
+    weights = GrowingHistory(spark, "growing", 1, weights_only=True)
+    refreshed = RefreshedCityTotals(spark, f"{tmp_path}/refreshed", weights)
     query = refreshed.start(log.add(message(0, transaction(1), 0)).stream())
     try:
         query.processAllAvailable()
@@ -268,6 +282,35 @@ def test_a_statement_sees_whole_batches_and_its_old_result_can_vanish(spark, fol
     assert not spark.catalog.tableExists("batch")
 
 
+@pytest.mark.parametrize(
+    ("statement", "in_one_query"),
+    [
+        ("SELECT max(n) AS most FROM (SELECT count(*) AS n FROM batch GROUP BY line_text)", True),
+        ("SELECT count(*) AS n FROM batch WHERE line_text = 'b'", True),
+        ("SELECT DISTINCT line_text FROM batch ORDER BY line_text DESC LIMIT 1", True),
+        ("SELECT line_text, rank() OVER (ORDER BY arrived_at) AS place FROM batch", True),
+        ("SELECT count(*) AS n FROM batch a JOIN batch b USING (line_text)", True),
+        ("SELECT count(*) AS n FROM batch WHERE line_text = 'b' UNION ALL SELECT 7", None),
+        ("SELECT line_text FROM batch WHERE arrived_at = (SELECT max(arrived_at) FROM batch)", None),
+        ("SELECT count(*) AS n FROM (SELECT max(line_text) FROM batch WHERE line_text = 'b')", None),
+        ("SELECT line_text, count(*) AS n FROM batch GROUP BY ROLLUP (line_text)", False),
+    ],
+)
+def test_a_backlog_gives_what_each_batch_would_give_alone(spark, folder, monkeypatch, statement, in_one_query):
+    batches = {0: "aab", 10: "c", 20: "bcbb"}
+    rows = {start: [(at(start + n), text) for n, text in enumerate(texts)] for start, texts in batches.items()}
+    backlog = frame(spark, sum(rows.values(), []), LINES)
+    job = BatchSql(spark, folder, backlog.schema, statement, "batch", 10)
+    if in_one_query:
+        monkeypatch.delattr(BatchSql, "_run_on_each")
+    job.process(backlog, 0)
+
+    def alone(start):
+        return tuples(spark.sql(statement.replace(" batch", " {batch}"), batch=frame(spark, rows[start], LINES)))
+
+    assert bag(job.report()) == Counter((start, *row) for start in batches for row in alone(start))
+
+
 def test_a_late_click_takes_over_the_credit_and_an_older_one_does_not(spark, folder, tmp_path, log):
     clicks, job = Feed(spark, tmp_path / "clicks"), LastClickAttribution(spark, folder)
     log.add(message(0, transaction(1), 2000))
@@ -277,11 +320,12 @@ def test_a_late_click_takes_over_the_credit_and_an_older_one_does_not(spark, fol
         assert tuples(job.report(), "click_text") == [(credited,)]
 
 
-def test_held_transactions_are_released_once(spark, folder, tmp_path, log, history):
+def test_held_transactions_are_released_once(spark, folder, tmp_path, log):
     loads = Feed(spark, tmp_path / "loads", HISTORY_APPENDS)
+    customers = customer_weights(frame(spark, [(10, 1, 5.0)], HISTORY))
 
     def run():
-        job = LateHistoryMatch(spark, folder, history.weights)
+        job = LateHistoryMatch(spark, folder, customers)
         job.drain(job.combine(log.stream(), loads.stream()))
         return sorted(tuples(job.report(), "msg_offset", "status", "matched_at")), job.released.read().count()
 
@@ -292,3 +336,6 @@ def test_held_transactions_are_released_once(spark, folder, tmp_path, log, histo
     loads.add((None, 8, None, None, None, at(40)))
     log.add(message(3, transaction(8), 40))
     assert run() == ([(0, "released", 40), (1, "waiting", None), (3, "on_arrival", 40)], 2)
+    held = LateHistoryMatch(spark, folder, customers).held
+    held.compact()
+    assert tuples(spark.read.parquet(*held.read().inputFiles()), "msg_offset") == [(1,)]

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tests.rows import at
 from tidemill.operators.transactions import decode_transactions
 from tidemill.plans import auctions, courses, logs, profiles
-from tidemill.sources.tables import read_table
+from tidemill.session import session_settings
+from tidemill.sources.tables import read_table, stream_table
+from tidemill.streaming.clicks import ClickCounts
+from tidemill.streaming.resume import ResumedFromCommits
 
 
 @pytest.fixture
@@ -49,6 +52,14 @@ def test_profile_reports_parse_each_message_once(spark, data_dir, explained, rep
     assert explained(report(spark, data_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize(("log", "group"), [("click_messages", "click_counter"), ("txn_messages", "txn_loader")])
+def test_a_resumed_job_pushes_its_offsets_into_the_scan(spark, data_dir, tmp_path, capsys, log, group):
+    job = ResumedFromCommits(ClickCounts(spark, str(tmp_path)), group, read_table(spark, data_dir, "offset_commits"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        job.drain(stream_table(spark, data_dir, log)).explain()
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset", capsys.readouterr().out)
+
+
 def test_an_index_reduces_each_key_before_the_shuffle(spark, data_dir, explained):
     steps = operators(explained(profiles.profile_age_audit(spark, data_dir)))
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")

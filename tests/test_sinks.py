@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, bag, frame, message, transaction, tuples
-from tidemill.operators.enrichment import CITY_TOTALS, HistorySnapshot
+from tidemill.operators.enrichment import CITY_TOTALS, rejected_sides
+from tidemill.operators.history import HistorySnapshot
 from tidemill.operators.transactions import decode_transactions
 from tidemill.sinks.connectors import ConnectorIndex, elasticsearch_index, phoenix_table
 from tidemill.sinks.console import Console
@@ -58,6 +59,12 @@ def test_a_database_table_holds_a_half_written_load_once_after_its_replay(spark,
     assert bag(table.read()) == {(0, "Ashby", 1.0): 1, (1, "Ashby", 2.0): 1, (1, None, None): 1}
 
 
+def test_a_database_load_replaces_the_batches_that_it_holds(spark, table):
+    table.write(frame(spark, [(at(0), "Ashby", 9.0), (at(1), "Ashby", 1.0)], CITY_TOTALS), 0)
+    table.write(frame(spark, [(at(0), "Ashby", 11.0), (at(0), "Bray", 2.0)], CITY_TOTALS), 1)
+    assert sorted(tuples(table.read())) == [(0, "Ashby", 11.0), (0, "Bray", 2.0), (1, "Ashby", 1.0)]
+
+
 def test_a_connector_gets_the_documents_without_bookkeeping(spark, tmp_path):
     sink = ConnectorIndex("json", {"path": str(tmp_path)})
     sink.write(frame(spark, [("ada", 1, 2)], "custid string, log_position int, version int"), 0)
@@ -98,7 +105,7 @@ def test_merging_a_load_twice_changes_nothing_and_misfits_are_quarantined(spark,
 
 @pytest.mark.usefixtures("as_if_large")
 def test_rejected_pairs_take_the_room_of_their_two_sides(spark, tmp_path):
-    rejects = RejectedPairs(spark, str(tmp_path), HistorySnapshot(frame(spark, [(None, 1, 5.0)] * 30, HISTORY)))
-    rejects.write(transactions(spark, *[transaction(1)] * 40), 0)
+    rejects, sent = RejectedPairs(spark, str(tmp_path)), transactions(spark, *[transaction(1)] * 40)
+    rejects.write(rejected_sides(sent, HistorySnapshot(frame(spark, [(None, 1, 5.0)] * 30, HISTORY)).matching(sent)), 0)
     assert rejects.read().count() == 30 * 40
     assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 30 + 40

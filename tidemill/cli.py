@@ -6,20 +6,22 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.enrichment import CITY_TOTALS, HistorySnapshot
+from tidemill.operators.enrichment import CITY_TOTALS
+from tidemill.operators.history import GrowingHistory, HistorySnapshot
 from tidemill.operators.profiles import decode_profiles
 from tidemill.operators.transactions import FIELD_TYPES, decode_transactions
 from tidemill.plans import auctions, clicks, courses, enrichment, logs, profiles, transactions, weblog
 from tidemill.session import build_session
 from tidemill.sinks.base import Sink
 from tidemill.sinks.connectors import elasticsearch_index, phoenix_table
-from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.folder_table import FolderTable, LaterLoads
 from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sources.live import kafka_start_offsets, open_lines, open_messages
 from tidemill.sources.tables import COMMITS
@@ -27,7 +29,13 @@ from tidemill.sources.text_files import watch_text_folder
 from tidemill.streaming.auctions import AuctionActivity, HighBids
 from tidemill.streaming.batch_sql import BatchSql
 from tidemill.streaming.clicks import ClickReach, ClickSessions, ClickstreamWordCount, HeavyTokens, RunningCounts
-from tidemill.streaming.enrichment import RefreshedCityTotals, TransactionEnrichment, totals_table, transaction_index
+from tidemill.streaming.enrichment import (
+    RefreshedCityTotals,
+    RefreshedEnrichment,
+    TransactionEnrichment,
+    totals_table,
+    transaction_index,
+)
 from tidemill.streaming.job import StreamJob
 from tidemill.streaming.profiles import ProfileIngestion, profile_index_table
 from tidemill.streaming.resume import ResumedFromCommits
@@ -82,23 +90,21 @@ def count_clicks(spark: SparkSession, args: Namespace) -> None:
 
 def enrich_transactions(spark: SparkSession, args: Namespace) -> None:
     """Join transactions to a snapshot of history, append city totals, and upsert the joined rows."""
-    job = TransactionEnrichment(
-        spark,
-        args.folder,
-        HistorySnapshot.of_table(spark, args.history_table),
-        args.batch_seconds,
-        totals=_totals(spark, args),
-        index=_index(spark, args, "txnno", transaction_index),
-        count_once=args.count_once,
-        preview=args.preview,
-    )
-    _run_on_messages(job, args)
+    targets = {"totals": _totals(spark, args), "index": _index(spark, args, "txnno", transaction_index)}
+    if args.refresh:
+        job_class, history = RefreshedEnrichment, GrowingHistory(spark, args.history_table, args.batch_seconds)
+    else:
+        job_class, history = TransactionEnrichment, HistorySnapshot.of_table(spark, args.history_table)
+    with closing(history):
+        options = {"count_once": args.count_once, "preview": args.preview}
+        _run_on_messages(job_class(spark, args.folder, history, args.batch_seconds, **targets, **options), args)
 
 
 def refreshed_totals(spark: SparkSession, args: Namespace) -> None:
-    """Append city totals against a history table that grows, and has a loaded_at column."""
-    job = RefreshedCityTotals(spark, args.folder, args.history_table, args.batch_seconds, totals=_totals(spark, args))
-    _run_on_messages(job, args)
+    """Append city totals alone against a history table that grows."""
+    with closing(GrowingHistory(spark, args.history_table, args.batch_seconds, weights_only=True)) as history:
+        job = RefreshedCityTotals(spark, args.folder, history, args.batch_seconds, totals=_totals(spark, args))
+        _run_on_messages(job, args)
 
 
 def ingest_profiles(spark: SparkSession, args: Namespace) -> None:
@@ -165,22 +171,31 @@ def _run_on_messages(job: StreamJob, args: Namespace) -> None:
         group, path = args.commits
         commits = job.spark.read.schema(COMMITS).option("recursiveFileLookup", True).parquet(path)
         job = ResumedFromCommits(job, group, commits, since=args.since)
-        args.start = _start_at_commits(job, {topic: int(count) for topic, count in args.partitions})
+        if args.source.startswith("kafka:"):
+            args.start = _kafka_start(job.positions, args)
+    elif args.since:
+        raise ValueError("--since applies to partitions without a commit, and so needs --commits")
     _run(job, _open(open_messages, job.spark, args), args)
 
 
-def _start_at_commits(job: ResumedFromCommits, partitions: dict[str, int]) -> str:
-    """Seek to the commits if the partitions are known. Otherwise fetch everything and let the job skip."""
-    if not partitions:
-        return "earliest"
-    positions = job.start_positions.rows.where(F.col("topic").isin(*partitions)).collect()
-    return kafka_start_offsets({(row.topic, row.partition_no): row.committed_offset for row in positions}, partitions)
+def _kafka_start(positions: dict[tuple[str, int], int], args: Namespace) -> str:
+    """Start at the commits, and a partition without one at ``--start``, or early enough for ``--since``."""
+    if args.since and not args.broker_time:
+        raise ValueError("--since needs --broker-time on Kafka, where a message otherwise arrives when it is read")
+    otherwise = "earliest" if args.since else args.start
+    partitions = {topic: int(count) for topic, count in args.partitions if topic in args.topic}
+    if partitions.keys() == set(args.topic):
+        return kafka_start_offsets(positions, partitions, otherwise)
+    if otherwise != "earliest":
+        raise ValueError("to start at the commits and else at the latest offsets, give --partitions for each topic")
+    # Everything is fetched, and the job skips what is committed.
+    return otherwise
 
 
 def _totals(spark: SparkSession, args: Namespace) -> Sink | None:
     if args.totals and args.totals.startswith("jdbc:"):
         return JdbcTable(spark, args.totals, args.totals_table, CITY_TOTALS, args.credentials)
-    return args.totals and totals_table(spark, args.totals)
+    return args.totals and LaterLoads(totals_table(spark, args.totals), args.first_load)
 
 
 def _index(spark: SparkSession, args: Namespace, key: str, open_table: OpenTable) -> Sink | None:
@@ -190,7 +205,7 @@ def _index(spark: SparkSession, args: Namespace, key: str, open_table: OpenTable
         return elasticsearch_index(hosts, name, key, args.index_options)
     if scheme == "phoenix":
         return phoenix_table(hosts, name, args.index_options)
-    return args.index and open_table(spark, args.index)
+    return args.index and LaterLoads(open_table(spark, args.index), args.first_load)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -239,6 +254,7 @@ def _add_source_options(parser: ArgumentParser, start: str, *, resumable: bool =
             "--partitions", action="append", default=[], type=_setting, metavar="TOPIC=N", help="to seek to them"
         )
         parser.add_argument("--since", type=_time, help="where a partition has no commit, skip what came earlier")
+        parser.add_argument("--first-load", type=int, default=0, help="to carry on folders that another job began")
 
 
 def _add_totals_options(parser: ArgumentParser) -> None:
@@ -294,6 +310,7 @@ def build_parser() -> ArgumentParser:
     _add_totals_options(parser)
     _add_index_options(parser)
     parser.add_argument("--count-once", action="store_true", help="count an amount once, not once per history row")
+    parser.add_argument("--refresh", action="store_true", help="follow the history table, and record both row counts")
 
     parser = add(refreshed_totals)
     _add_source_options(parser, "latest", resumable=True)

@@ -7,15 +7,17 @@ history rows, and indexes join just the customer's latest transaction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import HOUR, SECOND, add_seconds, batch_start, floor_time
+from tidemill.functions.times import HOUR, SECOND, batch_start, floor_time
+from tidemill.operators.history import History
 from tidemill.operators.joins import LookupTable
+from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.logs import LOG_POSITION, RECORD_ID, log_position
 from tidemill.operators.merging import latest_by_key
-from tidemill.operators.scans import OrderedRows
 from tidemill.operators.transactions import CORE_FIELDS
+from tidemill.session import task_count
 
 PAIR_COLUMNS = ["txnno", "custid", "city", "firstname", "amount", "transactamt"]
 PAIRS = "txnno bigint, custid bigint, city string, firstname string, amount double, transactamt double"
@@ -25,48 +27,32 @@ CITY_TOTALS = "batch_start timestamp, city string, transactsum double"
 # The last write in log order wins. Where history repeats a txnno, the greatest amount does.
 DOCUMENT_ORDER = ["log_position", "amount"]
 
+NO_KEY = "no_txnno"
 
-def history_rows(history: DataFrame) -> DataFrame:
-    """The columns that are joined, of the history rows that can match."""
-    return history.dropna(subset="custno").select(F.col("custno").alias("custid"), "txnno", "amount")
+Weights = LookupTable | KeyedTable
 
 
-def customer_weights(rows: DataFrame) -> LookupTable:
-    """How many ``history_rows`` each customer has (``weight``), and how many lack a txnno (``keyless``)."""
-    counts = (F.count("*").alias("weight"), F.count_if(F.col("txnno").isNull()).alias("keyless"))
-    return LookupTable(rows.groupBy("custid").agg(*counts), "custid")
+def is_visible() -> Column:
+    """Whether a pair's history row had been loaded when its transaction's batch began."""
+    return F.col("log_position.second") >= F.col("visible_from")
 
 
-def history_by_customer(history: DataFrame) -> LookupTable:
-    return LookupTable(history_rows(history), "custid", columnar=True)
-
-
-class HistorySnapshot:
-    """The history as it stood when the snapshot was taken. Later changes to the table are not seen."""
-
-    def __init__(self, history: DataFrame):
-        self.by_customer = history_by_customer(history)
-        self.weights = customer_weights(self.by_customer.rows)
-
-    @classmethod
-    def of_table(cls, spark: SparkSession, name: str) -> HistorySnapshot:
-        return cls(spark.table(name))
-
-
-def pairs(transactions: DataFrame, by_customer: LookupTable, batch_seconds: int) -> DataFrame:
+def pairs(transactions: DataFrame, history: History, batch_seconds: int) -> DataFrame:
     """Every transaction beside every history row of its customer."""
-    batched = transactions.select(batch_start(batch_seconds), *CORE_FIELDS)
-    return by_customer.join(batched).select("batch_start", *PAIR_COLUMNS)
+    batched = transactions.select(batch_start(batch_seconds), *CORE_FIELDS, log_position())
+    # The pairs far outnumber the transactions, so those are dealt out evenly before they multiply.
+    joined = history.by_customer.join(batched.repartition(task_count(batched.sparkSession), "log_position"))
+    return joined.where(is_visible()).select("batch_start", *PAIR_COLUMNS)
 
 
-def unmatched(transactions: DataFrame, weights: LookupTable) -> DataFrame:
+def unmatched(transactions: DataFrame, weights: Weights) -> DataFrame:
     """The transactions that are in no pair, with the ``reason``."""
     dropped = weights.join(transactions, "left_anti")
     reason = F.when(F.col("custid").isNull(), "no_custid").otherwise("no_history")
     return dropped.select(*RECORD_ID, "custid", "city", "transactamt", reason.alias("reason"))
 
 
-def compare_city_totals(transactions: DataFrame, weights: LookupTable, batch_seconds: int) -> DataFrame:
+def compare_city_totals(transactions: DataFrame, weights: Weights, batch_seconds: int) -> DataFrame:
     """Each batch's and city's total over the pairs, beside that with each transaction counted once."""
     spend = transactions.select(batch_start(batch_seconds), "city", "custid", "transactamt")
     return (
@@ -82,7 +68,7 @@ def compare_city_totals(transactions: DataFrame, weights: LookupTable, batch_sec
 
 
 def city_totals(
-    transactions: DataFrame, weights: LookupTable, batch_seconds: int, *, count_once: bool = False
+    transactions: DataFrame, weights: Weights, batch_seconds: int, *, count_once: bool = False
 ) -> DataFrame:
     """Each batch's and city's ``transactsum`` over the pairs, or over the matched transactions."""
     total = F.col("once_sum" if count_once else "joined_sum").alias("transactsum")
@@ -101,10 +87,10 @@ def roll_up(totals: DataFrame) -> DataFrame:
     return levels.select(grain.alias("grain"), "hour_start", "city", "transactsum", "batches")
 
 
-def index_documents(transactions: DataFrame, history: HistorySnapshot) -> DataFrame:
+def index_documents(transactions: DataFrame, history: History) -> DataFrame:
     """The pair that an index keyed by ``txnno`` ends up with, for each key that the transactions touch."""
     latest = latest_by_key(transactions.select(*CORE_FIELDS, log_position()), ["custid"], ["log_position"])
-    keyed = history.by_customer.join(latest).dropna(subset="txnno")
+    keyed = history.by_customer.join(latest).dropna(subset="txnno").where(is_visible())
     return merge_documents(keyed.select(*PAIR_COLUMNS, "log_position"))
 
 
@@ -117,48 +103,23 @@ def overlong_reason(max_length: int) -> Column:
     return F.coalesce(*(F.when(F.length(name) > max_length, f"{name}_too_long") for name in ("city", "firstname")))
 
 
-def _visible_from(batch_seconds: int) -> Column:
-    """The start of the first batch that sees a history row; null if the row was always there."""
-    start = floor_time("loaded_at", batch_seconds)
-    return F.when(start == F.col("loaded_at"), start).otherwise(add_seconds(start, batch_seconds))
-
-
-def city_totals_as_loaded(transactions: DataFrame, history: DataFrame, batch_seconds: int) -> DataFrame:
-    """City totals in which a batch pairs only with the history rows loaded by its start.
-
-    A null ``loaded_at`` marks a row that was there from the outset. A customer's weight is a running
-    count over at most one row per batch, however many transactions and history rows they have.
-    """
-    spend = transactions.groupBy("custid", batch_start(batch_seconds), "city").agg(F.sum("transactamt").alias("spent"))
-    active = LookupTable(transactions.select("custid").distinct(), "custid")
-    loads = history.select(F.col("custno").alias("custid"), _visible_from(batch_seconds).alias("batch_start"))
-    arrivals = active.prune(loads).withColumn("added", F.lit(1))
-
-    moments = arrivals.unionByName(spend.select("custid", "batch_start", F.lit(0).alias("added")))
-    steps = moments.dropna(subset="custid").groupBy("custid", "batch_start").agg(F.sum("added").alias("added"))
-    weights = steps.withColumn("weight", F.sum("added").over(Window.partitionBy("custid").orderBy("batch_start")))
-
-    weighted = spend.join(weights.where("weight > 0"), ["custid", "batch_start"])
-    return weighted.groupBy("batch_start", "city").agg(F.sum(F.col("spent") * F.col("weight")).alias("transactsum"))
-
-
-def snapshot_drift(
-    messages: DataFrame, snapshot: DataFrame, appends: DataFrame, batch_seconds: int = SECOND
+def rejected_sides(
+    transactions: DataFrame, history: History, batch_seconds: int = SECOND, max_length: int | None = None
 ) -> DataFrame:
-    """For each batch with a message, the rows of the snapshot beside those the table had by then.
+    """The pairs that have no ``txnno``, or text over ``max_length``, by their two sides and with the ``reason``.
 
-    The running count is taken hour by hour, and only one row per hour passes through a single task.
+    A customer who is busy both now and in history can have more such pairs than there are rows in all
+    tables together. So this gives each refused transaction, with its number of ``pairs``, and each history
+    row that they pair with, only once.
     """
-    batches = messages.select(batch_start(batch_seconds), F.lit(False).alias("is_load"))
-    events = batches.union(appends.select(_visible_from(batch_seconds), F.lit(True)))
-    steps = events.groupBy("batch_start").agg(
-        F.count_if("is_load").alias("added"), F.bool_or(~F.col("is_load")).alias("has_messages")
-    )
-    timeline = OrderedRows.in_blocks(steps, [], ["batch_start"], floor_time("batch_start", HOUR))
-    grown = timeline.scan(running={"appended": F.col("added")}).rows.where("has_messages")
-    return grown.withColumn("snapshot_rows", snapshot.agg(F.count("*")).scalar()).select(
-        "batch_start",
-        "snapshot_rows",
-        (F.col("snapshot_rows") + F.col("appended")).alias("table_rows"),
-        (F.col("appended") > 0).alias("is_stale"),
-    )
+    verdicts = [F.struct(F.lit(NO_KEY).alias("reason"), F.col("keyless").alias("pairs"))]
+    if max_length is not None:
+        keyed = F.col("weight") - F.col("keyless")
+        verdicts.append(F.struct(overlong_reason(max_length).alias("reason"), keyed.alias("pairs")))
+    weighted = history.weights.join(transactions.select(*CORE_FIELDS, batch_start(batch_seconds), log_position()))
+    judged = weighted.select(*CORE_FIELDS, "log_position", F.inline(F.array(*verdicts)))
+    refused = judged.where(F.col("reason").isNotNull() & (F.col("pairs") > 0))
+
+    partners = history.by_customer.join(refused.select("custid", "reason").distinct())
+    partners = partners.where(F.col("txnno").isNull() == (F.col("reason") == NO_KEY))
+    return refused.unionByName(partners, allowMissingColumns=True)

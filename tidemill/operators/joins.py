@@ -3,70 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, TimestampType
 
 from tidemill.session import broadcast_bytes, rows_per_task
-from tidemill.storage import cut_lineage, store_table
+from tidemill.storage import Store, cut_lineage
 
 _ROW_ID = "_row_id"
 _CELL = "_cell"
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# Facts are few if their keys are this many times smaller than the table that they are joined to.
-_FEW_FACTS = 16
-
-# Bounds the broadcast list of split keys. Any other key gives less than one in this many joined rows.
-_MOST_SPLIT_KEYS = 50_000
+# Only keys with more than this share of the joined rows are split, which bounds the broadcast list of them.
+_SPLIT_SHARE = 1 / 50_000
 
 
 class LookupTable:
     """A frozen copy of some rows, measured once, that any number of other tables can be joined to.
 
     The copy lies in the shared folder: unlike a cache, it does not change when an executor is lost and
-    the source has moved on. ``columnar`` stores it as Parquet, for a large table that is scanned often.
+    the source has moved on. A caller who knows the most ``facts_per_key`` that will be joined can spare
+    each join the search for hot keys.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, columnar: bool = False):
+    def __init__(self, rows: DataFrame, *keys: str, store: Store = cut_lineage, facts_per_key: int | None = None):
         self.keys = list(keys)
-        self._numbered = store_table(_number(rows), "lookup") if columnar else cut_lineage(_number(rows))
-        self.rows = self._numbered.drop(_ROW_ID)
-        self._bytes = measure_bytes(self.rows)
-        self._limit = broadcast_bytes(rows.sparkSession)
-        self._is_small = self._bytes <= self._limit
+        self._facts_per_key = facts_per_key
+        self._numbered = store(_number(rows))
+        self.count, self.bytes = _measure(self.rows)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows of ``facts.join(self.rows, self.keys, how)``.
+    @property
+    def rows(self) -> DataFrame:
+        return self._numbered.drop(_ROW_ID)
+
+    @property
+    def is_small(self) -> bool:
+        return self.bytes <= broadcast_bytes(self._numbered.sparkSession)
 
-        A small table is broadcast. A large one is only scanned, not shuffled, if the facts are few,
-        as in one trigger of a live stream. Whatever must be shuffled has its hot keys split.
-        """
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows of ``facts.join(self.rows, self.keys, how)``: by a broadcast, or else with hot keys split."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"the join type must be one of {_JOIN_TYPES}, not {how!r}")
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if self._has_no_hot_key():
+            return facts.join(self.rows.coalesce(1), self.keys, how)
         facts, stored = cut_lineage(_number(facts)), self._numbered
-        wanted = facts.select(*self.keys)
-        if measure_bytes(wanted) <= min(self._limit, self._bytes // _FEW_FACTS):
-            stored = cut_lineage(stored.join(F.broadcast(wanted.distinct()), self.keys, "left_semi"))
         if how in ("left_semi", "left_anti"):
-            stored = stored.select(*self.keys, _ROW_ID).dropDuplicates(self.keys)
+            stored = stored.groupBy(*self.keys).agg(F.min(_ROW_ID).alias(_ROW_ID))
         return _salted_join(facts, stored, self.keys, how)
 
-    def prune(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows that match no key, if that takes no shuffle. A shortcut ahead of a real join."""
-        return self.join(rows, "left_semi") if self._is_small else rows
+    def part(self, condition: str, *columns: str) -> LookupTable:
+        """The keys and ``columns`` of some of the rows, without a further copy."""
+        part = copy(self)
+        part._numbered = self._numbered.where(condition).select(*self.keys, *columns, _ROW_ID)
+        if not (self.is_small or self._has_no_hot_key()):
+            part.count, part.bytes = _measure(part.rows)
+        return part
+
+    def _has_no_hot_key(self) -> bool:
+        limit = rows_per_task(self._numbered.sparkSession)
+        return self._facts_per_key is not None and self._facts_per_key * max(self.count, 1) <= limit
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return measure_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+    return _measure(rows)[1] <= broadcast_bytes(rows.sparkSession)
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """The size of the rows in memory, from a full pass and not from the optimizer's estimate."""
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and their size in memory, from a full pass and not from the optimizer's estimate."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
         content = field.dataType
@@ -75,7 +83,8 @@ def measure_bytes(rows: DataFrame) -> int:
             content = content.elementType
         if not isinstance(content, _FIXED_WIDTH):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    count, total = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count, total or 0
 
 
 def _number(rows: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def _number(rows: DataFrame) -> DataFrame:
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join each hot key as a grid: a left row goes to one grid row, a right row to one grid column."""
-    grids = cut_lineage(_hot_key_grids(left, right, keys, how))
+    grids = _hot_key_grids(left, right, keys, how)
     if grids.isEmpty():
         return left.drop(_ROW_ID).join(right.drop(_ROW_ID), keys, how)
 
@@ -114,5 +123,6 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     # Only an inner join may copy left rows. Square cells make the fewest copies.
     balanced = F.least(cells, F.ceil(F.sqrt(cells * left_rows / right_rows)))
     height = balanced if how == "inner" else cells
-    hottest = counted.where(cells > 1).orderBy(cells.desc()).limit(_MOST_SPLIT_KEYS)
+    large = cut_lineage(counted.where(cells > 1))
+    hottest = large.where(cells > _SPLIT_SHARE * large.agg(F.sum(cells)).scalar())
     return hottest.select(*keys, height.alias("_height"), F.ceil(cells / height).alias("_width"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import HOUR, batch_start, floor_time
+from tidemill.functions.times import DAY, HOUR, batch_start, floor_time
 from tidemill.operators.joins import LookupTable
 from tidemill.operators.merging import earliest_by_key, latest_by_key
 from tidemill.operators.scans import OrderedRows
@@ -139,13 +141,27 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
     return steps.withColumn("rewound", F.col("previous_offset") - F.col("next_offset")).where("rewound > 0")
 
 
-def is_unread(since: datetime | None = None) -> Column:
-    """Whether a message lies at or past its partition's ``committed_offset``.
+def is_uncommitted(positions: Mapping[tuple[str, int], int], since: datetime | None = None) -> Column:
+    """Whether a message lies at or past the position of its topic and partition.
 
-    Without a commit every message is unread or, given ``since``, only those that arrived from then on.
+    Without a position every message does or, given ``since``, only those that arrived from then on. This is
+    a binary search spelled out in comparisons with constants, which Spark hands down to the Parquet reader.
     """
-    without_commit = F.col("arrived_at") >= F.lit(since) if since else F.lit(True)
-    return F.coalesce(F.col("msg_offset") >= F.col("committed_offset"), without_commit)
+    otherwise = f"arrived_at >= TIMESTAMP '{since.astimezone(UTC).isoformat()}'" if since else "true"
+
+    def search(known: list[tuple[int, int]]) -> str:
+        half = len(known) // 2
+        number, offset = known[half]
+        if not half:
+            return f"(partition_no = {number} AND msg_offset >= {offset} OR partition_no != {number} AND {otherwise})"
+        lower, upper = search(known[:half]), search(known[half:])
+        return f"(partition_no < {number} AND {lower} OR partition_no >= {number} AND {upper})"
+
+    by_topic = defaultdict(list)
+    for (topic, number), offset in sorted(positions.items()):
+        by_topic[topic].append((number, offset))
+    listed = ((F.col("topic") == topic) & F.expr(search(known)) for topic, known in by_topic.items())
+    return reduce(or_, listed, ~F.col("topic").isin(*by_topic) & F.expr(otherwise))
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -180,7 +196,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def lag_timeline(messages: DataFrame, commits: DataFrame, step_seconds: int) -> DataFrame:
     """Each group's ``lag`` in offsets at the end of every step in which a partition grew or was committed.
 
-    A group appears from its first commit on. Its window holds one row per step, whatever the traffic.
+    A group appears from its first commit on. A task holds one row per step of one day, whatever the traffic.
     """
     reader = ["group_id", *PARTITION]
     ends = messages.groupBy(*PARTITION, floor_time("arrived_at", step_seconds).alias("step_start")).agg(
@@ -190,13 +206,11 @@ def lag_timeline(messages: DataFrame, commits: DataFrame, step_seconds: int) ->
         F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("committed_offset")
     )
     followed = ends.join(commits.select(*reader).distinct(), PARTITION)
-    so_far = Window.partitionBy(*reader).orderBy("step_start")
-    steps = positions.join(followed, [*reader, "step_start"], "full").withColumns(
-        {
-            "committed_offset": F.last("committed_offset", ignorenulls=True).over(so_far),
-            "end_offset": F.max("end_offset").over(so_far),
-        }
-    )
+    changes = positions.join(followed, [*reader, "step_start"], "full")
+    timelines = OrderedRows.in_blocks(changes, reader, ["step_start"], floor_time("step_start", DAY))
+    carried = timelines.scan(previous={"before": F.col("committed_offset")}, greatest={"end": F.col("end_offset")}).rows
+    committed = F.coalesce("committed_offset", "before").alias("committed_offset")
+    steps = carried.select(*reader, "step_start", committed, F.col("end").alias("end_offset"))
     lag = F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))
     return steps.dropna(subset="committed_offset").withColumn("lag", lag)
 

@@ -13,6 +13,11 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def net_count(rows: DataFrame, count: str = "held") -> DataFrame:
+    """Add up the ``count`` of equal rows and drop those at zero. Writing a row with -1 thus takes it out."""
+    return sum_by_key(rows, [name for name in rows.columns if name != count]).where(F.col(count) != 0)
+
+
 def latest_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], summed: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.enrichment import history_rows
-from tidemill.operators.joins import LookupTable
+from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.logs import RECORD_ID, RECORD_ID_COLUMNS
 
 ALERTS = f"{RECORD_ID_COLUMNS}, custid bigint, transactamt double, usual double, spread double, score double"
@@ -20,20 +19,21 @@ _NOISE = 1e-13
 
 def _finite_amounts(history: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity, so this drops both, and nulls.
-    return history_rows(history).where(F.abs("amount") < float("inf"))
+    finite = history.dropna(subset="custno").where(F.abs("amount") < float("inf"))
+    return finite.select(F.col("custno").alias("custid"), "amount")
 
 
-def customer_baselines(history: DataFrame, min_amounts: int = 5) -> LookupTable:
+def customer_baselines(history: DataFrame, min_amounts: int = 5) -> KeyedTable:
     """The mean (``usual``) and deviation (``spread``) of customers with enough amounts, not all equal."""
     customers = _finite_amounts(history).groupBy("custid").agg(
         F.avg("amount").alias("usual"),
         F.stddev_samp("amount").alias("spread"),
         ((F.count("*") >= min_amounts) & (F.min("amount") < F.max("amount"))).alias("is_usable"),
     )
-    return LookupTable(customers.where("is_usable").drop("is_usable"), "custid")
+    return KeyedTable(customers.where("is_usable").drop("is_usable"), "custid")
 
 
-def anomalies(transactions: DataFrame, baselines: LookupTable, threshold: float = 3.0) -> DataFrame:
+def anomalies(transactions: DataFrame, baselines: KeyedTable, threshold: float = 3.0) -> DataFrame:
     """The transactions more than ``threshold`` deviations away from their customer's usual amount."""
     compared = baselines.join(transactions.select(*RECORD_ID, "custid", "transactamt"))
     score = F.try_divide(F.col("transactamt") - F.col("usual"), F.col("spread"))
@@ -41,10 +41,10 @@ def anomalies(transactions: DataFrame, baselines: LookupTable, threshold: float
     return scored.where(F.abs("score") > threshold)
 
 
-def customer_means(history: DataFrame) -> LookupTable:
+def customer_means(history: DataFrame) -> KeyedTable:
     """The mean of each customer's finite amounts, as ``history_mean``."""
     means = _finite_amounts(history).groupBy("custid").agg(F.avg("amount").alias("history_mean"))
-    return LookupTable(means, "custid")
+    return KeyedTable(means, "custid")
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class AmountModel:
     slope: float
 
     @classmethod
-    def fit(cls, transactions: DataFrame, means: LookupTable) -> AmountModel:
+    def fit(cls, transactions: DataFrame, means: KeyedTable) -> AmountModel:
         samples = means.join(transactions.select("custid", "transactamt").dropna())
         x, y = F.col("history_mean"), F.col("transactamt")
         varies = F.max(x) - F.min(x) > _NOISE * F.max(F.abs(x))
@@ -71,7 +71,7 @@ class AmountModel:
         terms = (F.lit(value).cast("double").alias(name) for name, value in vars(self).items())
         spark.range(0, 1, 1, 1).select(*terms).write.parquet(path)
 
-    def predict(self, transactions: DataFrame, means: LookupTable) -> DataFrame:
+    def predict(self, transactions: DataFrame, means: KeyedTable) -> DataFrame:
         """The ``predicted`` amount of each transaction whose customer has a mean."""
         known = means.join(transactions.select(*RECORD_ID, "custid", "transactamt"))
         return known.select(*RECORD_ID, "history_mean", "transactamt", self._line().alias("predicted"))

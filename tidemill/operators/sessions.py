@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import add_seconds, floor_time
+from tidemill.functions.text import words
+from tidemill.functions.times import HOUR, add_seconds, floor_time
+from tidemill.operators.joins import LookupTable
 
 BURSTS = "visitor string, slot timestamp, session_start timestamp, last_click timestamp, messages bigint"
 
@@ -36,8 +38,43 @@ def merge_bursts(bursts: DataFrame, within: str = "slot") -> DataFrame:
 
 def sessions(bursts: DataFrame, gap_seconds: int) -> DataFrame:
     """Join up a visitor's bursts, except where more than ``gap_seconds`` lie between two."""
+    return merge_bursts(_with_session(bursts, gap_seconds), within="session").drop("session")
+
+
+def purchase_funnel(messages: DataFrame, gap_seconds: int) -> DataFrame:
+    """By the hour in which they began, the sessions with a view, a cart after that, and a buy after such a cart.
+
+    A session's first view and last buy follow from its bursts. All that is left to ask of each cart is
+    whether it came after the one and before the other, so no task ever sorts a visitor's clicks.
+    """
+    time, action = F.col("arrived_at"), F.get(words(F.col("msg_value")), 0)
+    clicks = messages.dropna(subset="msg_key").select(
+        F.col("msg_key").alias("visitor"), floor_time(time, gap_seconds).alias("slot"), time, action.alias("action")
+    )
+    bursts = clicks.groupBy("visitor", "slot").agg(
+        F.min(time).alias("session_start"),
+        F.max(time).alias("last_click"),
+        F.min(F.when(F.col("action") == "view", time)).alias("first_view"),
+        F.max(F.when(F.col("action") == "buy", time)).alias("last_buy"),
+    )
+    whole = Window.partitionBy("visitor", "session")
+    ends = {"session_start": F.min, "first_view": F.min, "last_buy": F.max}
+    spread = _with_session(bursts, gap_seconds).withColumns({name: end(name).over(whole) for name, end in ends.items()})
+    slots = LookupTable(spread.select("visitor", "slot", *ends), "visitor", "slot")
+
+    carts = slots.join(clicks.where(F.col("action") == "cart")).where(time > F.col("first_view"))
+    visits = slots.rows.unionByName(carts, allowMissingColumns=True).groupBy("visitor", *ends)
+    reached = visits.agg(F.min(time).alias("first_cart"))
+    return reached.groupBy(floor_time("session_start", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("sessions"),
+        F.count("first_view").alias("viewed"),
+        F.count("first_cart").alias("carted"),
+        F.count_if(F.col("last_buy") > F.col("first_cart")).alias("bought"),
+    )
+
+
+def _with_session(bursts: DataFrame, gap_seconds: int) -> DataFrame:
     by_time = Window.partitionBy("visitor").orderBy("slot")
     expiry = add_seconds(F.lag("last_click").over(by_time), gap_seconds)
     marked = bursts.withColumn("follows_silence", F.col("session_start") > expiry)
-    numbered = marked.withColumn("session", F.count_if("follows_silence").over(by_time))
-    return merge_bursts(numbered, within="session").drop("session")
+    return marked.withColumn("session", F.count_if("follows_silence").over(by_time))

@@ -13,17 +13,17 @@ FIELDS = (
     "username ip dt day month time1 yr hr mt sec tz verb page index fullpage referrer referrer2 statuscd"
 ).split()
 
-REQUESTS = ", ".join(["arrived_at timestamp", *(f"{name} string" for name in FIELDS)])
-REFUSED_LINES = "arrived_at timestamp, line_text string, reason string"
+CHECKED_LINES = ", ".join(["arrived_at timestamp", *(f"{name} string" for name in ("line_text", "reason", *FIELDS))])
 
 
 def check_requests(lines: DataFrame) -> DataFrame:
-    """Every line with its fields, empty ones as null, and the ``reason`` to refuse it, if there is one."""
+    """Every line with its fields, empty ones as null. One with a ``reason`` to refuse it also keeps its text."""
     layout = {name: position for position, name in enumerate(FIELDS)}
     records = name_fields(lines, F.split("line_text", ","), layout)
     reason = F.when(~F.col("field_count").eqNullSafe(len(FIELDS)), "wrong_width").when(F.col("ip") == "", "no_ip")
     fields = (F.expr(f"nullif({name}, '') AS {name}") for name in FIELDS)
-    return records.select("arrived_at", "line_text", reason.alias("reason"), *fields)
+    raw = F.when(reason.isNotNull(), F.col("line_text"))
+    return records.select("arrived_at", raw.alias("line_text"), reason.alias("reason"), *fields)
 
 
 def valid_requests(lines: DataFrame) -> DataFrame:

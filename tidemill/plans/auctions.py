@@ -53,15 +53,12 @@ def auction_high_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auction_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store valid bid lines as records and short ones in quarantine, and return both together."""
-    folder = new_work_folder(spark, "bid-lines")
-    verdict = f"{LINES}, field_count int, is_valid boolean"
-    records = FolderTable(spark, f"{folder}/records", f"{verdict}, auction_id string, item string")
-    quarantine = FolderTable(spark, f"{folder}/quarantine", verdict)
-    checked = auctions.check_lines(read_table(spark, data_dir, "auction_lines"))
-    records.write(checked.where("is_valid"))
-    quarantine.write(checked.where("NOT is_valid"))
-    return records.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    """In one pass, store valid bid lines as records and short ones in quarantine, and return both together."""
+    schema = f"{LINES}, field_count int, is_valid boolean, auction_id string, item string"
+    sides = F.when(F.col("is_valid"), "records").otherwise("quarantine")
+    table = FolderTable(spark, new_work_folder(spark, "bid-lines"), schema, sides=sides)
+    table.write(auctions.check_lines(read_table(spark, data_dir, "auction_lines")))
+    return table.read()
 
 
 def auction_count_files(spark: SparkSession, data_dir: str) -> DataFrame:

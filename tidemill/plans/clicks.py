@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import tokens, words
 from tidemill.functions.times import MINUTE
 from tidemill.operators.logs import PARTITION
+from tidemill.operators.sessions import purchase_funnel
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import read_table, stream_table
 from tidemill.storage import new_work_folder
@@ -45,8 +46,8 @@ def clickstream_resume_from_commits(spark: SparkSession, data_dir: str, group_id
         F.count("*").alias("messages"),
         F.sum(F.array_size(tokens(F.col("msg_value")))).alias("tokens"),
     )
-    starts = resumed.start_positions.rows.select(*PARTITION, "committed_offset")
-    partitions = resumed.commits.read().select(*PARTITION)
+    starts = resumed.start_commits.select(*PARTITION, "committed_offset")
+    partitions = read_table(spark, data_dir, "click_messages").select(*PARTITION).distinct()
     return partitions.join(starts, PARTITION, "left").join(read, PARTITION, "left").fillna(0, ["messages", "tokens"])
 
 
@@ -81,6 +82,11 @@ def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.sessions()
 
 
+def click_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By hour, how many sessions there were, and how many got to a view, then a cart, then a purchase."""
+    return purchase_funnel(read_table(spark, data_dir, "click_messages"), 30 * MINUTE)
+
+
 def click_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors and words for each hour and, from the hours' sketches, overall."""
     job = ClickReach(spark, new_work_folder(spark, "reach"))

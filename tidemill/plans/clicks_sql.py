@@ -52,6 +52,23 @@ SELECT visitor, min(clicked_at) AS session_start, max(clicked_at) AS last_click,
 FROM numbered GROUP BY visitor, session_no
 """
 
+PURCHASE_FUNNEL = f"""
+WITH actions AS (
+    SELECT visitor, session_start, {utc("arrived_at")} AS clicked_at, {words("msg_value")}[1] AS action
+    FROM click_messages JOIN ({SESSIONS})
+      ON visitor = msg_key AND {utc("arrived_at")} BETWEEN session_start AND last_click),
+viewed AS (
+    SELECT *, min(clicked_at) FILTER (action = 'view') OVER (PARTITION BY visitor, session_start) AS viewed_at
+    FROM actions),
+visits AS (
+    SELECT session_start, viewed_at, min(clicked_at) FILTER (action = 'cart' AND clicked_at > viewed_at) AS carted_at,
+           max(clicked_at) FILTER (action = 'buy') AS bought_at
+    FROM viewed GROUP BY visitor, session_start, viewed_at)
+SELECT {floor_time("session_start", 3600)} AS hour_start, count(*) AS sessions, count(viewed_at) AS viewed,
+       count(carted_at) AS carted, count(*) FILTER (bought_at > carted_at) AS bought
+FROM visits GROUP BY ALL
+"""
+
 READ_SINCE_COMMITS = f"""
 WITH {POSITIONS},
 marked AS (

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import SECOND
 from tidemill.operators import enrichment
 from tidemill.operators.customers import spend_beside_history
-from tidemill.operators.enrichment import PAIR_COLUMNS, HistorySnapshot
-from tidemill.operators.joins import LookupTable
+from tidemill.operators.enrichment import PAIR_COLUMNS
+from tidemill.operators.history import GrowingHistory, HistorySnapshot, customer_weights, snapshot_drift
+from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.scoring import AmountModel, customer_means
 from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
 from tidemill.plans.schedule import JOBS_RESTARTED, JOBS_STOPPED
 from tidemill.sinks.base import Sink
+from tidemill.sinks.history_ledger import HistoryLedger
 from tidemill.sinks.joined_table import MAX_TEXT_LENGTH, JoinedTable
 from tidemill.sinks.rejected_pairs import RejectedPairs
+from tidemill.sinks.repairs import RepairableOutputs
 from tidemill.sources.replay import Replay, halfway
 from tidemill.sources.tables import read_table, stream_table
 from tidemill.storage import cached, new_work_folder
@@ -30,11 +33,13 @@ from tidemill.streaming.enrichment import (
     CityTotals,
     HistoryJoin,
     RefreshedCityTotals,
+    RefreshedEnrichment,
     TransactionEnrichment,
     TransactionIndexer,
     totals_table,
     transaction_index,
 )
+from tidemill.streaming.job import StreamJob
 from tidemill.streaming.resume import ResumedFromCommits
 from tidemill.streaming.scoring import AMOUNT_FIELDS, AmountPredictions, AnomalyAlerts
 from tidemill.streaming.stream_joins import LateHistoryMatch
@@ -56,8 +61,8 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_history")
 
 
-def _weights(spark: SparkSession, data_dir: str) -> LookupTable:
-    return enrichment.customer_weights(enrichment.history_rows(_history(spark, data_dir)))
+def _weights(spark: SparkSession, data_dir: str) -> KeyedTable:
+    return customer_weights(_history(spark, data_dir))
 
 
 @contextmanager
@@ -71,29 +76,58 @@ def _in_catalog(rows: DataFrame) -> Iterator[str]:
         rows.sparkSession.catalog.dropTempView(name)
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> HistorySnapshot:
+def _snapshot(spark: SparkSession, data_dir: str) -> closing[HistorySnapshot]:
     with _in_catalog(_history(spark, data_dir)) as table:
-        return HistorySnapshot.of_table(spark, table)
+        return closing(HistorySnapshot.of_table(spark, table))
+
+
+def _run_while_history_grows(
+    spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], *, weights_only: bool
+) -> StreamJob:
+    """Run a job without a stop, while the appended rows land in its history table along with the messages."""
+    messages = _messages(spark, data_dir)
+    cuts = [halfway(messages)]
+    with (
+        Replay(messages, cuts) as feed,
+        Replay(read_table(spark, data_dir, "history_appends"), cuts, time_column="loaded_at") as loads,
+        _in_catalog(loads.delivered().unionByName(_history(spark, data_dir), allowMissingColumns=True)) as table,
+        closing(GrowingHistory(spark, table, SECOND, weights_only=weights_only)) as history,
+    ):
+        job = make_job(spark, new_work_folder(spark, "growing-history"), history)
+        query = job.start(feed.stream(), paced=False)
+        try:
+            while loads.deliver() and feed.deliver():
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return job
+
+
+def _documents_by_batch(index: DataFrame) -> DataFrame:
+    return index.select(F.timestamp_seconds("log_position.second").alias("batch_start"), "city", "txnno")
 
 
 def txn_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into city totals and an index of enriched transactions, and return the totals."""
-    job = TransactionEnrichment(spark, new_work_folder(spark, "enrichment"), _snapshot(spark, data_dir))
-    job.drain(_stream(spark, data_dir))
+    with _snapshot(spark, data_dir) as history:
+        job = TransactionEnrichment(spark, new_work_folder(spark, "enrichment"), history)
+        job.drain(_stream(spark, data_dir))
     return job.totals.read()
 
 
 def txn_index_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into an index with one enriched document per transaction number."""
-    job = TransactionIndexer(spark, new_work_folder(spark, "txn-index"), _snapshot(spark, data_dir))
-    job.drain(_stream(spark, data_dir))
+    with _snapshot(spark, data_dir) as history:
+        job = TransactionIndexer(spark, new_work_folder(spark, "txn-index"), history)
+        job.drain(_stream(spark, data_dir))
     return job.index.read().select(*PAIR_COLUMNS)
 
 
 def txn_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and pair each transaction with all stored transactions of its customer."""
-    job = HistoryJoin(spark, new_work_folder(spark, "history-join"), _history(spark, data_dir))
-    job.drain(_stream(spark, data_dir))
+    with _snapshot(spark, data_dir) as history:
+        job = HistoryJoin(spark, new_work_folder(spark, "history-join"), history)
+        job.drain(_stream(spark, data_dir))
     return job.pairs.read()
 
 
@@ -109,13 +143,13 @@ def txn_resume_from_commits(
 
 def txn_enrichment_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the enrichment job between its two writes, recover, and sum up both outputs by city."""
-    folder, history = new_work_folder(spark, "enrichment-drill"), _snapshot(spark, data_dir)
+    folder = new_work_folder(spark, "enrichment-drill")
     totals, index = totals_table(spark, f"{folder}/totals"), transaction_index(spark, f"{folder}/index")
 
     def make_job(sink: Sink) -> TransactionEnrichment:
         return TransactionEnrichment(spark, folder, history, totals=totals, index=sink)
 
-    with Replay.in_halves(_messages(spark, data_dir)) as replay:
+    with _snapshot(spark, data_dir) as history, Replay.in_halves(_messages(spark, data_dir)) as replay:
         crash_and_recover(make_job, index, replay, after_write=False)
     stored = totals.read().unionByName(index.read().select("city", "txnno"), allowMissingColumns=True)
     return stored.groupBy("city").agg(
@@ -127,21 +161,42 @@ def txn_enrichment_crash_recovery(spark: SparkSession, data_dir: str) -> DataFra
 
 def txn_totals_refreshed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """City totals against a history table that gains the appended rows while the job is running."""
-    messages = _messages(spark, data_dir)
-    cuts = [halfway(messages)]
-    with (
-        Replay(messages, cuts) as feed,
-        Replay(read_table(spark, data_dir, "history_appends"), cuts, time_column="loaded_at") as loads,
-        _in_catalog(loads.delivered().unionByName(_history(spark, data_dir), allowMissingColumns=True)) as table,
-    ):
-        job = RefreshedCityTotals(spark, new_work_folder(spark, "refreshed-totals"), table)
-        query = job.start(feed.stream(), paced=False)
-        try:
-            while loads.deliver() and feed.deliver():
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    return job.totals.read()
+    return _run_while_history_grows(spark, data_dir, RefreshedCityTotals, weights_only=True).totals.read()
+
+
+def txn_enrichment_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole enrichment job on a growing history, and sum up its counts, totals and index by batch."""
+    job = _run_while_history_grows(spark, data_dir, RefreshedEnrichment, weights_only=False)
+    totals = job.totals.read().groupBy("batch_start").agg(
+        F.count("*").alias("total_rows"), F.sum("transactsum").alias("transactsum")
+    )
+    documents = _documents_by_batch(job.index.read()).groupBy("batch_start").agg(F.count("*").alias("documents"))
+    batches = job.history_counts.read().join(totals, "batch_start", "left").join(documents, "batch_start", "left")
+    return batches.fillna(0, ["total_rows", "documents"])
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log's totals, index and quarantine, replay the repairs twice, and sum up by batch and city."""
+    with _snapshot(spark, data_dir) as history:
+        outputs = RepairableOutputs(spark, new_work_folder(spark, "repairs"), history)
+        outputs.load(_messages(spark, data_dir))
+        for _ in range(2):
+            outputs.replay(read_table(spark, data_dir, "txn_repairs"))
+    stored = outputs.totals.read().unionByName(_documents_by_batch(outputs.index.read()), allowMissingColumns=True)
+    return stored.groupBy("batch_start", "city").agg(
+        F.sum("transactsum").alias("transactsum"),
+        F.sum("repaired_pairs").alias("repaired_pairs"),
+        F.count("txnno").alias("documents"),
+    )
+
+
+def txn_history_rollover(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Close the day, twice: add the log's transactions to the history table under new numbers."""
+    ledger = HistoryLedger(spark, target or new_work_folder(spark, "history"))
+    ledger.start(_history(spark, data_dir).union(read_table(spark, data_dir, "history_appends").drop("loaded_at")))
+    for _ in range(2):
+        ledger.close_day(_messages(spark, data_dir))
+    return ledger.read().withColumn("added", F.col("log_position").isNotNull()).drop("log_position")
 
 
 def txn_late_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,19 +208,21 @@ def txn_late_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_joined_table_merge(spark: SparkSession, data_dir: str, first_load_until: datetime = JOBS_STOPPED) -> DataFrame:
     """Load the earlier pairs into a keyed table, merge the later ones in, and tell what each key saw."""
-    table = JoinedTable(spark, new_work_folder(spark, "joined-table"), _snapshot(spark, data_dir))
     transactions = _transactions(spark, data_dir, CORE_FIELDS)
     is_early = F.col("arrived_at") < F.lit(first_load_until)
-    table.write(transactions.where(is_early), load=0)
-    table.write(transactions.where(~is_early), load=1)
+    with _snapshot(spark, data_dir) as history:
+        table = JoinedTable(spark, new_work_folder(spark, "joined-table"), history)
+        table.write(transactions.where(is_early), load=0)
+        table.write(transactions.where(~is_early), load=1)
     return table.outcomes(load=1)
 
 
 def txn_rejected_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """By reason, how many pairs a keyed table with 100-character texts refuses, and whom they belong to."""
-    rejects = RejectedPairs(spark, new_work_folder(spark, "rejects"), _snapshot(spark, data_dir), MAX_TEXT_LENGTH)
-    with cached(_transactions(spark, data_dir, CORE_FIELDS)) as transactions:
-        rejects.write(transactions, load=0)
+    rejects = RejectedPairs(spark, new_work_folder(spark, "rejects"))
+    with _snapshot(spark, data_dir) as snapshot, cached(_transactions(spark, data_dir, CORE_FIELDS)) as transactions:
+        history = snapshot.matching(transactions)
+        rejects.write(enrichment.rejected_sides(transactions, history, max_length=MAX_TEXT_LENGTH), load=0)
     return rejects.transactions().groupBy("reason").agg(
         F.sum("pairs").alias("pairs"),
         F.count("*").alias("transactions"),
@@ -214,4 +271,4 @@ def customer_spend_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch, how far the history snapshot has fallen behind the growing table."""
     messages, appends = (read_table(spark, data_dir, name) for name in ("txn_messages", "history_appends"))
-    return enrichment.snapshot_drift(messages, _history(spark, data_dir), appends)
+    return snapshot_drift(messages, _history(spark, data_dir), appends, SECOND)

@@ -1,6 +1,15 @@
 """The results of ``plans.enrichment`` in DuckDB SQL."""
 
-from tidemill.plans.shared_sql import LAST_IN_LOG, PAIRS, POSITIONS, TRANSACTIONS, floor_time, utc
+from tidemill.plans.shared_sql import (
+    LAST_IN_LOG,
+    LOG_ORDER,
+    PAIRS,
+    POSITIONS,
+    TRANSACTIONS,
+    floor_time,
+    utc,
+    with_documents,
+)
 
 _LAST_WRITE = f"row_number() OVER (PARTITION BY txnno ORDER BY {LAST_IN_LOG}, amount DESC NULLS LAST) = 1"
 _PAIR_COLUMNS = "txnno, custid, city, firstname, amount, transactamt"
@@ -136,3 +145,50 @@ FROM (SELECT batch_start, (SELECT count(*) FROM txn_history)
              + (SELECT count(*) FROM history_appends WHERE {utc("loaded_at")} <= batch_start) AS table_rows
       FROM (SELECT DISTINCT {floor_time("arrived_at", 1)} AS batch_start FROM txn_messages))
 """
+
+OUTPUTS_AS_LOADED = f"""
+WITH {TRANSACTIONS},
+history AS (
+    SELECT txnno, custno, NULL AS loaded_at FROM txn_history
+    UNION ALL
+    SELECT txnno, custno, {utc("loaded_at")} FROM history_appends),
+pairs AS (SELECT * FROM transactions JOIN history ON custno = custid WHERE loaded_at IS NULL OR loaded_at <= second),
+totals AS (
+    SELECT second AS batch_start, count(DISTINCT [city]) AS total_rows, sum(transactamt) AS transactsum
+    FROM pairs GROUP BY ALL),
+documents AS (
+    SELECT batch_start, count(*) AS documents
+    FROM (SELECT max(second) AS batch_start FROM pairs WHERE txnno IS NOT NULL GROUP BY txnno) GROUP BY ALL)
+SELECT batch_start, coalesce(lag(table_rows) OVER (ORDER BY batch_start), snapshot_rows) AS snapshot_rows, table_rows,
+       coalesce(total_rows, 0) AS total_rows, transactsum, coalesce(documents, 0) AS documents
+FROM ({SNAPSHOT_DRIFT}) LEFT JOIN totals USING (batch_start) LEFT JOIN documents USING (batch_start)
+"""
+
+REPAIRED_TOTALS = f"""
+WITH repairs AS (
+    SELECT topic, partition_no, msg_offset, msg_value AS repair
+    FROM {with_documents("(SELECT *, repaired_value AS msg_value FROM txn_repairs)")} WHERE documents IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_no, msg_offset ORDER BY repaired_at, msg_value) = 1),
+mended AS (
+    SELECT topic, partition_no, msg_offset, arrived_at, documents IS NULL AS is_repaired,
+           if(documents IS NULL, repair, msg_value) AS msg_value
+    FROM {with_documents("txn_messages")} LEFT JOIN repairs USING (topic, partition_no, msg_offset)),
+{PAIRS.replace("txn_messages", "mended")}
+SELECT second AS batch_start, city, sum(transactamt) AS transactsum,
+       count(*) FILTER (is_repaired) AS repaired_pairs, count(txnno) FILTER (is_last) AS documents
+FROM (SELECT *, {_LAST_WRITE} AS is_last FROM pairs) JOIN mended USING (topic, partition_no, msg_offset)
+GROUP BY ALL
+"""
+
+CLOSED_HISTORY = f"""
+WITH {TRANSACTIONS},
+history AS (
+    SELECT txnno, custno, amount, txndate, category FROM txn_history
+    UNION ALL
+    SELECT txnno, custno, amount, txndate, category FROM history_appends)
+SELECT *, false AS added FROM history
+UNION ALL
+SELECT (SELECT coalesce(max(txnno), 0) FROM history) + row_number() OVER (ORDER BY {LOG_ORDER}),
+       custid, transactamt, CAST(arrived_at AS DATE), NULL, true
+FROM transactions WHERE custid IS NOT NULL
+"""

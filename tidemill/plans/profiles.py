@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import SECOND
 from tidemill.operators import profiles, visitors
 from tidemill.operators.clustering import assign_regions
-from tidemill.operators.logs import RECORD_ID_COLUMNS
+from tidemill.operators.logs import RECORD_ID, RECORD_ID_COLUMNS, is_uncommitted
 from tidemill.plans.schedule import FEEDS_ENDED, JOBS_RESTARTED
-from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.folder_table import FolderTable, LaterLoads
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import read_table, stream_table
 from tidemill.storage import new_work_folder
 from tidemill.streaming.drills import crash_and_recover
-from tidemill.streaming.profiles import ProfileIngestion, profile_index_table
+from tidemill.streaming.profiles import ProfileIngestion, profile_documents, profile_index_table
+from tidemill.streaming.resume import ResumedFromCommits
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,21 @@ def profile_ingestion_crash_recovery(spark: SparkSession, data_dir: str) -> Data
     return index.read().select("custid", "log_position.*", "age", "email", "version").drop("second")
 
 
+def profile_resume_from_commits(
+    spark: SparkSession, data_dir: str, group_id: str = "profile_loader", restarted: datetime = JOBS_RESTARTED
+) -> DataFrame:
+    """Index what a group had committed, resume the job on that index, and tell which documents it brought."""
+    folder = new_work_folder(spark, "profile-resume")
+    index = profile_index_table(spark, f"{folder}/index")
+    job = ProfileIngestion(spark, folder, index=LaterLoads(index, first_load=1), clock=restarted)
+    resumed = ResumedFromCommits(job, group_id, read_table(spark, data_dir, "offset_commits"), since=restarted)
+    is_new = is_uncommitted(resumed.positions)
+    index.write(profile_documents(_messages(spark, data_dir).where(~is_new), F.lit(restarted)))
+    resumed.drain(stream_table(spark, data_dir, "profile_messages"))
+    documents = index.read().select("custid", "log_position.*", "age", "email")
+    return documents.select("custid", *RECORD_ID, "age", "email", is_new.alias("resumed"))
+
+
 def profile_paged_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild every curated profile that has a page, as of its arrival. A rerun replaces the table's rows."""
     schema = f"{RECORD_ID_COLUMNS}, {profiles.CURATED}"

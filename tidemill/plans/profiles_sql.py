@@ -1,6 +1,6 @@
 """The results of ``plans.profiles`` in DuckDB SQL."""
 
-from tidemill.plans.shared_sql import LAST_IN_LOG, LOG_ORDER, PROFILES, floor_time
+from tidemill.plans.shared_sql import LAST_IN_LOG, LOG_ORDER, POSITIONS, PROFILES, floor_time
 
 
 def _curated(clock: str) -> str:
@@ -26,6 +26,15 @@ SELECT custid, topic, partition_no, msg_offset, pos, age, email, version
 FROM indexed JOIN (SELECT custid, count(*) AS version FROM kept GROUP BY custid) USING (custid)
 """
 
+RESUMED_INDEX = f"""
+WITH {PROFILES}, {POSITIONS}
+SELECT custid, topic, partition_no, msg_offset, pos, age, email,
+       coalesce(msg_offset >= committed_offset, true) AS resumed
+FROM kept LEFT JOIN (SELECT * FROM positions WHERE group_id = 'profile_loader') USING (topic, partition_no)
+WHERE committed_offset IS NOT NULL OR arrived_at >= TIMESTAMP '2024-01-31 22:00:00'
+QUALIFY row_number() OVER (PARTITION BY custid ORDER BY {LAST_IN_LOG}) = 1
+"""
+
 COMPACTED_VERSIONS = f"""
 WITH {PROFILES}
 SELECT custid, second AS batch_start, age, email, cell, uscity FROM kept

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.operators import weblog
 from tidemill.operators.graphs import page_rank
@@ -17,13 +18,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weblog_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load valid request lines into the table ``requests`` and the others into ``quarantine``."""
-    folder = target or new_work_folder(spark, "weblog")
-    lines = read_table(spark, data_dir, "weblog_lines")
-    requests = FolderTable(spark, f"{folder}/requests", weblog.REQUESTS)
-    requests.write(weblog.valid_requests(lines))
-    FolderTable(spark, f"{folder}/quarantine", weblog.REFUSED_LINES).write(weblog.refused_lines(lines))
-    return requests.read()
+    """Load the lines in one pass: valid ones into a table's ``requests`` and the others into its ``quarantine``."""
+    is_valid = F.col("reason").isNull()
+    sides = F.when(is_valid, "requests").otherwise("quarantine")
+    table = FolderTable(spark, target or new_work_folder(spark, "weblog"), weblog.CHECKED_LINES, sides=sides)
+    table.write(weblog.check_requests(read_table(spark, data_dir, "weblog_lines")))
+    return table.read().where(is_valid).drop("line_text", "reason")
 
 
 def weblog_visits_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

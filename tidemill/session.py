@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tidemill.join.broadcastBytes"
 ROWS_PER_TASK = "spark.tidemill.join.rowsPerTask"
+ROWS_PER_BUCKET = "spark.tidemill.lookup.rowsPerBucket"
+RETENTION_SECONDS = "spark.tidemill.table.retentionSeconds"
 BYTES_PER_TRIGGER = "spark.tidemill.stream.bytesPerTrigger"
 
 MIB = 1024 * 1024
@@ -75,6 +77,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def rows_per_bucket(spark: SparkSession) -> int:
+    """How many rows of a table that is looked up by key share a folder."""
+    return int(spark.conf.get(ROWS_PER_BUCKET, "4000000"))
+
+
+def retention_seconds(spark: SparkSession) -> float:
+    """How long a folder that has been replaced is kept for the queries that may still be reading it."""
+    return float(spark.conf.get(RETENTION_SECONDS, "600"))
+
+
 def file_stream_options(spark: SparkSession) -> dict[str, str]:
     """How every watched folder is read: 128 MiB for each task in a trigger, and files of any age."""
     return {

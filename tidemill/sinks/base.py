@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 class Sink(ABC):
     """An output that takes rows in numbered loads. A stream job uses its trigger ids as the numbers."""
 
+    # Whether rows of one key from different loads are merged here. If not, a job sends them merged.
+    merges_loads = False
+
     @abstractmethod
     def write(self, rows: DataFrame, load: int) -> None:
         """Store a load. Writing the same load again, as after a crash, must leave one copy."""

@@ -17,8 +17,8 @@ _MERGE_COLUMNS = ("log_position", "version")
 class ConnectorIndex(Sink):
     """A store that replaces documents by key, which makes writing a load again harmless.
 
-    Jobs hand an index one row per key in each load. The store itself lets the last write win, so
-    triggers must come in log order, as they do from a live topic.
+    The store lets the last write win. So jobs write through a ``Mirror``, which sends each key's last
+    document in log order, in whatever order the triggers brought them.
     """
 
     format: str

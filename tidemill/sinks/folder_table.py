@@ -2,36 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
-from itertools import groupby
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemill.sinks.base import Sink
-from tidemill.storage import Location
+from tidemill.sinks.load_folders import LoadFolders, Part
 
 Merge = Callable[[DataFrame], DataFrame]
 
 # Once a block of this many loads is over, its folders are gathered into one.
-GATHER_SPANS = (32, 1024)
-
-
-class _Part(NamedTuple):
-    """One attempt at a folder that holds the loads from ``first`` to ``last``."""
-
-    first: int
-    last: int
-    attempt: int
-
-    @property
-    def name(self) -> str:
-        return f"loads-{self.first:09d}-{self.last:09d}-try{self.attempt}"
-
-
-_PART_NAME = re.compile(r"loads-(\d+)-(\d+)-try(\d+)")
+GATHER_SPANS = (32, 1024, 32_768)
 
 
 class FolderTable(Sink):
@@ -40,67 +22,60 @@ class FolderTable(Sink):
     Without ``merge`` the table is the union of its loads. With it, the table is ``merge`` of that union:
     sums per key for a table of counts, the latest row per key for an index. ``merge`` is also applied to
     each load alone, so merging merged rows must give what merging all rows at once gives. A write then
-    costs the size of the load, however large the table is.
+    costs the size of the load, however large the table is. With ``sides``, one pass deals a load into a
+    subfolder for each value of that expression, as for accepted and refused rows.
 
-    Every write goes to a new folder and counts only once Spark has marked it complete. Nothing is
-    changed in place or deleted, so a crash at any point leaves the table readable, also for a reader
-    that is in the middle of a query.
+    Every write goes to a new folder and counts only once Spark has marked it complete. Nothing is changed
+    in place, so a crash at any point leaves the table readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
+    merges_loads = True
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None, *, sides: Column | None = None
+    ):
         self._spark = spark
-        self._folder = Location(spark, path)
+        self._folders = LoadFolders(spark, path, GATHER_SPANS)
         self._merge = merge
-        self._gathered_until: dict[int, int] = {}
-        self._known_complete: set[_Part] = set()
+        self._sides = sides
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
     def write(self, rows: DataFrame, load: int = 0) -> None:
         """Store the columns of ``rows`` that the schema names. A load written again replaces itself."""
-        self._store(self._merged(self._columns_of(rows)), load, load)
-        for span in GATHER_SPANS:
-            block_start = load - load % span
-            if block_start > self._gathered_until.get(span, 0):
-                self._gather(span, before=block_start)
-                self._gathered_until[span] = block_start
+        self._store(self._merged(self._columns_of(rows)), self._folders.new_part(load, load))
+        for parts, gathered in self._folders.due_for_gathering(load):
+            self._store(self._read(parts), gathered)
+        self._folders.retire()
 
-    def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a load.
+    def read(self, *, since: int = 0, before: int | None = None, only: Merge | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` the latest load or a future one.
 
-        ``since`` skips the folders that hold only earlier loads.
+        ``since`` skips the folders that hold only earlier loads, and ``only`` picks rows ahead of the merge.
         """
-        return self._read([part for part in self._current_parts(before) if part.last >= since])
+        return self._read([part for part in self._folders.current(before) if part.last >= since], only)
 
     def last_load(self, before: int | None = None) -> int | None:
-        parts = self._current_parts(before)
+        parts = self._folders.current(before)
         return parts[-1].last if parts else None
 
+    def next_load(self) -> int:
+        last = self.last_load()
+        return 0 if last is None else last + 1
+
     def has_loads(self) -> bool:
         return self.last_load() is not None
 
     def compact(self, thin_out: Merge | None = None) -> None:
         """Rewrite the table as one merged folder, keeping only what ``thin_out`` returns, if given."""
-        parts = self._current_parts()
+        parts = self._folders.current()
         if len(parts) > 1 or (parts and thin_out):
-            rows = self._read(parts)
-            self._store(self._columns_of(thin_out(rows)) if thin_out else rows, parts[0].first, parts[-1].last)
+            rows = self._columns_of(thin_out(self._read(parts))) if thin_out else self._read(parts)
+            self._store(rows, self._folders.new_part(parts[0].first, parts[-1].last))
 
     def superseded(self) -> list[str]:
         """Folders that no new read uses. A retention job may remove them while no compaction runs."""
-        current = self._current_parts()
-        return [
-            f"{self.path}/{part.name}"
-            for part in sorted(self._parts())
-            if any(_replaces(newer, part) for newer in current)
-        ]
-
-    def _gather(self, span: int, before: int) -> None:
-        within_a_block = (p for p in self._current_parts(before) if p.first // span == p.last // span)
-        for _, block in groupby(within_a_block, key=lambda part: part.first // span):
-            parts = list(block)
-            if len(parts) > 1:
-                self._store(self._read(parts), parts[0].first, parts[-1].last)
+        return [f"{self.path}/{part.name}" for part in self._folders.superseded()]
 
     def _columns_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(f"`{name.replace('`', '``')}`" for name in self.schema.names))
@@ -108,37 +83,32 @@ class FolderTable(Sink):
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._columns_of(self._merge(rows)) if self._merge else rows
 
-    def _store(self, rows: DataFrame, first: int, last: int) -> None:
-        attempts = [part.attempt for part in self._parts() if (part.first, part.last) == (first, last)]
-        part = _Part(first, last, max(attempts, default=0) + 1)
-        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{part.name}")
+    def _store(self, rows: DataFrame, part: Part) -> None:
+        rows = rows.to(self.schema)
+        writer = rows.write if self._sides is None else rows.withColumn("side", self._sides).write.partitionBy("side")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{part.name}")
+        self._folders.completed(part)
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._spark.read.schema(self.schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
+    def _read(self, parts: Sequence[Part], only: Merge | None = None) -> DataFrame:
+        reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
         if not parts:
             return rows.limit(0)
+        rows = self._columns_of(only(rows)) if only else rows
         return self._merged(rows) if len(parts) > 1 else rows
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        found = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        parts = [_Part(*map(int, match.groups())) for match in found]
-        return [part for part in parts if before is None or part.last < before]
 
-    def _current_parts(self, before: int | None = None) -> list[_Part]:
-        """The complete folders that hold each load once: the widest, and of those the latest attempt."""
-        current: list[_Part] = []
-        for part in sorted(self._parts(before), key=lambda p: (p.first, -p.last, -p.attempt)):
-            if (not current or part.first > current[-1].last) and self._is_complete(part):
-                current.append(part)
-        self._known_complete = set(current)
-        return current
+class LaterLoads(Sink):
+    """Lets a new job, which counts its triggers from 0, carry on a table from ``first_load``."""
 
-    def _is_complete(self, part: _Part) -> bool:
-        return part in self._known_complete or self._folder.holds(f"{part.name}/_SUCCESS")
+    merges_loads = True
 
+    def __init__(self, table: FolderTable, first_load: int):
+        self._table = table
+        self._first_load = first_load
 
-def _replaces(newer: _Part, older: _Part) -> bool:
-    if (newer.first, newer.last) == (older.first, older.last):
-        return newer.attempt > older.attempt
-    return newer.first <= older.first and older.last <= newer.last
+    def write(self, rows: DataFrame, load: int) -> None:
+        self._table.write(rows, self._first_load + load)
+
+    def has_loads(self) -> bool:
+        return self._table.next_load() > self._first_load

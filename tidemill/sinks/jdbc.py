@@ -1,8 +1,8 @@
-"""Appending to a database table without doubling rows on a replay."""
+"""Writing batches to a database table without doubling rows on a replay."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ _ATTEMPTS = 3
 
 
 class JdbcTable(Sink):
-    """An append-only database table whose rows carry their load number. It is created if missing.
+    """A database table whose rows carry their load number. It is created if missing.
+
+    A load replaces all stored rows of each ``batch_start`` that it has, so it must hold those batches whole.
 
     Spark commits each task's rows separately. A crash can thus leave part of a load behind, and a task
-    whose executor is lost just after its commit adds its rows twice. So a write first clears its own load
-    number, and starts over if the count is wrong afterwards; index that column once the table grows.
+    whose executor is lost just after its commit adds its rows twice. So a write also clears its own load
+    number, and starts over if the count is wrong afterwards. Index both columns once the table grows.
     ``properties`` are Spark's JDBC options, such as ``user`` and ``password``.
     """
 
@@ -40,8 +42,11 @@ class JdbcTable(Sink):
     def write(self, rows: DataFrame, load: int) -> None:
         with cached(rows.to(self.schema)) as loaded:
             expected = loaded.count()
+            batches = loaded.select(F.unix_millis("batch_start")).distinct().toLocalIterator()
+            timestamp = getattr(self._spark._jvm, "java.sql.Timestamp")
+            self._delete("batch_start", (timestamp(millis) for (millis,) in batches))
             for _ in range(_ATTEMPTS):
-                self._clear(load)
+                self._delete(LOAD_COLUMN, [load])
                 self._append(loaded, load)
                 if self._stored().where(F.col(LOAD_COLUMN) == load).count() == expected:
                     return
@@ -60,9 +65,9 @@ class JdbcTable(Sink):
         numbered = rows.withColumn(LOAD_COLUMN, F.lit(load).cast("bigint"))
         numbered.write.jdbc(self._url, self.table, mode="append", properties=self._properties)
 
-    def _clear(self, load: int) -> None:
+    def _delete(self, name: str, values: Iterable[object]) -> None:
         jvm = self._spark._jvm
-        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier(LOAD_COLUMN)
+        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier(name)
         properties = jvm.java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
@@ -70,5 +75,7 @@ class JdbcTable(Sink):
             closing(jvm.java.sql.DriverManager.getConnection(self._url, properties)) as connection,
             closing(connection.prepareStatement(f"DELETE FROM {self.table} WHERE {column} = ?")) as statement,
         ):
-            statement.setLong(1, load)
-            statement.executeUpdate()
+            for value in values:
+                statement.setObject(1, value)
+                statement.addBatch()
+            statement.executeBatch()

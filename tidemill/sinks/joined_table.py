@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import enrichment
-from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS, HistorySnapshot
+from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS
+from tidemill.operators.history import HistorySnapshot
 from tidemill.session import side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.folder_table import FolderTable
@@ -29,14 +30,16 @@ class JoinedTable(Sink):
         self._history = history
         self._max_length = max_length
         self.rows = FolderTable(spark, f"{folder}/rows", f"{DOCUMENTS}, first_load bigint, last_load bigint", _merge)
-        self.quarantine = RejectedPairs(spark, f"{folder}/quarantine", history, max_length)
+        self.quarantine = RejectedPairs(spark, f"{folder}/quarantine")
 
     def write(self, rows: DataFrame, load: int) -> None:
         with cached(rows) as transactions:
+            history = self._history.matching(transactions)
+            refused = enrichment.rejected_sides(transactions, history, max_length=self._max_length)
             fitting = transactions.where(enrichment.overlong_reason(self._max_length).isNull())
-            accepted = enrichment.index_documents(fitting, self._history)
+            accepted = enrichment.index_documents(fitting, history)
             numbered = accepted.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-            set_aside = partial(self.quarantine.write, transactions, load)
+            set_aside = partial(self.quarantine.write, refused, load)
             side_by_side(rows.sparkSession, partial(self.rows.write, numbered, load), set_aside)
 
     def has_loads(self) -> bool:

@@ -5,54 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS, HistorySnapshot, overlong_reason
+from tidemill.operators.enrichment import DOCUMENTS, PAIR_COLUMNS, is_visible
 from tidemill.operators.joins import LookupTable
-from tidemill.operators.logs import log_position
-from tidemill.operators.transactions import CORE_FIELDS
 from tidemill.sinks.base import Sink
 from tidemill.sinks.folder_table import FolderTable
 
-NO_KEY = "no_txnno"
-
 _MATCH = ["load", "custid", "reason"]
 
 
 class RejectedPairs(Sink):
-    """Takes transactions, and sets aside their pairs that have no ``txnno`` or text over ``max_length``.
-
-    A customer who is busy both now and in history can have more such pairs than there are rows in all
-    tables together. So a load stores the refused transactions and the history rows they pair with, each
-    once, and ``read`` pairs them up.
-    """
+    """Stores the rows of ``enrichment.rejected_sides``, and pairs them up when they are read."""
 
-    def __init__(self, spark: SparkSession, path: str, history: HistorySnapshot, max_length: int | None = None):
-        self._history = history
-        self._max_length = max_length
-        self._sides = FolderTable(spark, path, f"{DOCUMENTS}, reason string, pairs bigint, load bigint")
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{DOCUMENTS}, visible_from bigint, reason string, pairs bigint, load bigint"
+        self._sides = FolderTable(spark, path, schema)
 
     def write(self, rows: DataFrame, load: int) -> None:
-        verdicts = [F.struct(F.lit(NO_KEY).alias("reason"), F.col("keyless").alias("pairs"))]
-        if self._max_length is not None:
-            keyed = F.col("weight") - F.col("keyless")
-            verdicts.append(F.struct(overlong_reason(self._max_length).alias("reason"), keyed.alias("pairs")))
-        weighted = self._history.weights.join(rows.select(*CORE_FIELDS, log_position()))
-        judged = weighted.select(*CORE_FIELDS, "log_position", F.inline(F.array(*verdicts)))
-        refused = judged.where(F.col("reason").isNotNull() & (F.col("pairs") > 0))
-
-        partners = self._history.by_customer.join(refused.select("custid", "reason").distinct())
-        partners = partners.where(F.col("txnno").isNull() == (F.col("reason") == NO_KEY))
-        sides = refused.unionByName(partners, allowMissingColumns=True)
-        self._sides.write(sides.withColumn("load", F.lit(load)), load)
+        self._sides.write(rows.withColumn("load", F.lit(load)), load)
 
     def has_loads(self) -> bool:
         return self._sides.has_loads()
 
     def transactions(self) -> DataFrame:
         """Each refused transaction with its ``reason`` and the number of ``pairs`` that this cost."""
-        return self._sides.read().dropna(subset="pairs").drop("txnno", "amount")
+        return self._sides.read().dropna(subset="pairs").drop("txnno", "amount", "visible_from")
 
     def read(self) -> DataFrame:
         """Every refused pair with its ``reason``."""
-        partners = self._sides.read().where(F.col("pairs").isNull()).select(*_MATCH, "txnno", "amount")
-        pairs = LookupTable(partners, *_MATCH).join(self.transactions())
+        partners = self._sides.read().where(F.col("pairs").isNull()).select(*_MATCH, "txnno", "amount", "visible_from")
+        pairs = LookupTable(partners, *_MATCH).join(self.transactions()).where(is_visible())
         return pairs.select(*PAIR_COLUMNS, "log_position", "reason")

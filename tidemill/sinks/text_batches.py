@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.session import session_settings, task_count
 from tidemill.sinks.base import Sink
-from tidemill.storage import Location
+from tidemill.storage import Location, cached
 
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
@@ -26,19 +26,36 @@ class TextBatches(Sink):
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._newest: int | None = None
         self.path = path
 
     def write(self, rows: DataFrame, load: int = 0) -> None:
-        lines = rows.select(F.unix_seconds("batch_start").alias("batch"), "out_line")
-        # Ranges give a small batch one file and spread a large one over many tasks.
-        ranged = lines.repartitionByRange(task_count(self._spark), "batch", "out_line")
-        ranged.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy("batch").text(self.path)
+        with cached(rows.select(F.unix_seconds("batch_start").alias("batch"), "out_line")) as lines:
+            first, last = lines.agg(F.min("batch"), F.max("batch")).first()
+            if first is None:
+                return
+            stored = max(self._stored_batches(), default=first - 1) if self._newest is None else self._newest
+            self._newest = max(stored, last)
+            # To overwrite, Spark stages every folder and then moves them one by one. New ones can skip that.
+            if first <= stored:
+                self._save(lines.where(F.col("batch") <= stored), "overwrite")
+            if last > stored:
+                self._save(lines.where(F.col("batch") > stored), "append")
 
     def read(self) -> DataFrame:
-        if not any(name.startswith("batch=") for name in Location(self._spark, self.path).names()):
+        if not self._stored_batches():
             return self._spark.range(0).selectExpr("timestamp(NULL) AS batch_start", "'' AS out_line")
         # Left alone, Spark starts a task for every batch folder only to list it.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self._spark)}
         with session_settings(self._spark, listing):
             files = self._spark.read.schema("value string, batch bigint").text(self.path)
         return files.select(F.timestamp_seconds("batch").alias("batch_start"), F.col("value").alias("out_line"))
+
+    def _save(self, lines: DataFrame, mode: str) -> None:
+        # Ranges give a small batch one file and spread a large one over many tasks.
+        ranged = lines.repartitionByRange(task_count(self._spark), "batch", "out_line")
+        ranged.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy("batch").text(self.path)
+
+    def _stored_batches(self) -> list[int]:
+        names = Location(self._spark, self.path).names()
+        return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]

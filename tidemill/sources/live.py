@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tidemill.sources.tables import LINES, MESSAGES, stream_parquet
 from tidemill.sources.text_files import watch_text_folder
 
-_EARLIEST = -2
+# How Kafka's start offsets name the two ends of a partition.
+_LOG_ENDS = {"earliest": -2, "latest": -1}
 
 
 def kafka_options(
@@ -39,13 +40,17 @@ def kafka_options(
     }
 
 
-def kafka_start_offsets(committed: Mapping[tuple[str, int], int], partitions: Mapping[str, int]) -> str:
-    """A ``start`` at the committed offset of each topic and partition, else at its earliest.
+def kafka_start_offsets(
+    committed: Mapping[tuple[str, int], int], partitions: Mapping[str, int], otherwise: str = "earliest"
+) -> str:
+    """A ``start`` at the committed offset of each topic and partition, ``otherwise`` its earliest or latest.
 
     Spark wants every partition named, so ``partitions`` gives the number that each topic has.
     """
+    if otherwise not in _LOG_ENDS:
+        raise ValueError(f"a partition without a commit starts at one of {list(_LOG_ENDS)}, not {otherwise!r}")
     offsets = {
-        topic: {number: committed.get((topic, number), _EARLIEST) for number in range(count)}
+        topic: {number: committed.get((topic, number), _LOG_ENDS[otherwise]) for number in range(count)}
         for topic, count in partitions.items()
     }
     return json.dumps(offsets)

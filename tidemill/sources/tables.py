@@ -16,6 +16,7 @@ MESSAGES = (
 HISTORY = "txnno bigint, custno bigint, amount double, txndate date, category string"
 HISTORY_APPENDS = f"{HISTORY}, loaded_at timestamp"
 COMMITS = "group_id string, topic string, partition_no bigint, next_offset bigint, committed_at timestamp"
+REPAIRS = "topic string, partition_no bigint, msg_offset bigint, repaired_at timestamp, repaired_value string"
 
 SCHEMAS = {
     "course_lines": f"file_id bigint, line_no bigint, {LINES}",
@@ -27,6 +28,7 @@ SCHEMAS = {
     "txn_history": HISTORY,
     "history_appends": HISTORY_APPENDS,
     "offset_commits": COMMITS,
+    "txn_repairs": REPAIRS,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,16 +49,27 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class WorkFolder:
+    """A new folder inside the shared one, which its maker removes when it is done with it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        parent, _, self._name = new_work_folder(spark, label).rpartition("/")
+        self._parent = Location(spark, parent)
+        self._parent.make_folder(self._name)
+        self.path = f"{parent}/{self._name}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, f"{self.path}/{uuid.uuid4().hex}")
+
+    def close(self) -> None:
+        self._parent.remove(self._name)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder inside the shared one for the length of a block, and remove it afterwards."""
-    path = new_work_folder(spark, "scratch")
-    made = Location(spark, path)
-    made._files.mkdirs(made._path)
-    try:
-        yield path
-    finally:
-        made._files.delete(made._path, True)
+    with closing(WorkFolder(spark, "scratch")) as folder:
+        yield folder.path
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -75,8 +86,8 @@ def store_table(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a block a function that stores rows like ``store_table``. Those tables end with the block."""
-    with scratch_folder(spark) as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    with closing(WorkFolder(spark, "scratch")) as folder:
+        yield folder.store
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -113,10 +124,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of this file or of everything in this folder."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -132,6 +139,10 @@ class Location:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a child with all that it holds. Only for what the caller itself has made in this run."""
+        self._files.delete(self._child(name), True)
+
     def write(self, content: bytes) -> None:
         stream = self._files.create(self._path, False)
         try:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.auctions import batch_totals, count_lines, high_bids, item_counts, valid_bids
 from tidemill.operators.joins import LookupTable
-from tidemill.operators.merging import latest_by_key
+from tidemill.operators.merging import latest_by_key, sum_by_key
 from tidemill.sinks.console import Console
 from tidemill.sinks.text_batches import TextBatches
 from tidemill.storage import cached
@@ -42,10 +42,10 @@ class AuctionActivity(StreamJob):
             if span is None:
                 return
             totals = batch_totals(counts)
-            self.write_all(trigger, (self.counts, counts), (self.totals, totals))
-            # An earlier trigger may hold part of a batch, so the text comes from the merged counts.
-            recent = self.counts.read().where(span.holds("batch_start"))
-            self.text.write(count_lines(recent.join(totals, "batch_start", "left_semi")), trigger)
+            # An earlier trigger may hold part of a batch, and the text must count that too.
+            recent = self.counts.read(before=trigger).where(span.holds("batch_start"))
+            whole = sum_by_key(counts.union(recent.join(totals, "batch_start", "left_semi")), ["batch_start", "item"])
+            self.write_all(trigger, (self.counts, counts), (self.totals, totals), (self.text, count_lines(whole)))
             if self.preview:
                 Console("Bids per item", order=[F.desc("batch_start"), F.desc("n"), "item"]).write(counts, trigger)
                 Console("Bids in all", order=[F.desc("batch_start")]).write(totals, trigger)

@@ -5,21 +5,28 @@ from __future__ import annotations
 from functools import reduce
 from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.functions.times import floor_time
 from tidemill.operators.joins import LookupTable
-from tidemill.storage import cut_lineage
+from tidemill.storage import cut_lineage, scratch_folder
 from tidemill.streaming.job import StreamJob
 
-# The statements of a backlog run side by side, this many in one Spark job.
+# Statements that have to be planned batch by batch run side by side, this many in one Spark job.
 _BATCHES_AT_ONCE = 32
 
 
 class BatchSql(StreamJob):
-    """Runs ``statement`` once per batch, with that batch's rows alone under the name ``view``.
+    """Gives the result of ``statement`` for each batch, with that batch's rows alone under the name ``view``.
+
+    The statement becomes a lateral subquery of the list of batches. Spark's optimizer turns that into one
+    query that carries the batch through every grouping, join and limit, so a backlog of any number of
+    batches takes one pass. Statements that Spark cannot rewrite so, as with grouping sets or a subquery
+    inside an expression, are planned for each batch, over a folder that holds only its rows.
 
     ``schema`` is that of the stream, which needs an ``arrived_at``. Results of arbitrary SQL cannot be
     merged. So the rows are kept, and a batch that gains rows in a later trigger is computed again in full.
@@ -32,36 +39,62 @@ class BatchSql(StreamJob):
         self.statement = statement
         self.view = view
         self.batch_seconds = batch_seconds
-        self.rows = self.table("rows", f"_batch bigint, _trigger bigint, {schema.toDDL()}")
+        self.batches = self.table("batches", "_batch bigint, _trigger bigint")
+        self.rows = self.table("rows", f"_batch bigint, {schema.toDDL()}")
         layout = self._run_on(self.rows.read(before=0)).schema
         self.results = self.table("results", f"_batch bigint, _trigger bigint, {layout.toDDL()}")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         batch = F.unix_seconds(floor_time("arrived_at", self.batch_seconds))
-        labelled = rows.withColumns({"_batch": batch, "_trigger": F.lit(trigger)})
-        # Sorted, so that each statement reads only the pages of its own batch.
-        self.rows.write(labelled.sortWithinPartitions("_batch"), trigger)
-
-        stored = self.rows.read()
-        touched = (row._batch for row in self.rows.read(since=trigger).select("_batch").distinct().toLocalIterator())
-        answers = (
-            self._run_on(stored.where(F.col("_batch") == second)).withColumn("_batch", F.lit(second))
-            for second in touched
+        self.rows.write(rows.withColumn("_batch", batch), trigger)
+        new = self.rows.read(since=trigger)
+        self.batches.write(new.select("_batch").distinct().withColumn("_trigger", F.lit(trigger)), trigger)
+        touched = self.batches.read(since=trigger).select("_batch")
+        # Only the loads that hold part of these batches are opened: in a live run, this one and the last.
+        oldest, first, last = (
+            self.batches.read().join(touched, "_batch").agg(F.min("_trigger"), F.min("_batch"), F.max("_batch")).first()
         )
-        groups = []
-        while group := list(islice(answers, _BATCHES_AT_ONCE)):
-            together = reduce(DataFrame.union, group)
-            groups.append(cut_lineage(together) if len(group) == _BATCHES_AT_ONCE else together)
-        self.results.write(reduce(DataFrame.union, groups).withColumn("_trigger", F.lit(trigger)), trigger)
+        stored = self.rows.read(since=oldest).where(F.col("_batch").between(first, last))
+        if first == last:
+            answers = self._run_on(stored).withColumn("_batch", F.lit(first))
+        elif (answers := self._run_on_all(stored, touched)) is None:
+            answers = self._run_on_each(LookupTable(touched, "_batch").join(stored, "left_semi"), touched)
+        self.results.write(answers.withColumn("_trigger", F.lit(trigger)), trigger)
 
     def report(self) -> DataFrame:
         """The latest result of every batch, after its ``batch_start``."""
-        latest = self.rows.read().groupBy("_batch").agg(F.max("_trigger").alias("_trigger"))
+        latest = self.batches.read().groupBy("_batch").agg(F.max("_trigger").alias("_trigger"))
         current = LookupTable(latest, "_batch", "_trigger").join(self.results.read(), "left_semi")
         return current.select(F.timestamp_seconds("_batch").alias("batch_start"), "*").drop("_batch", "_trigger")
 
+    def _run_on_all(self, rows: DataFrame, batches: DataFrame) -> DataFrame | None:
+        """One query for all the batches, or nothing if the optimizer cannot free it from the outer reference."""
+        own = self._scoped("{rows} AS _stored WHERE _stored._batch = _batches._own")
+        query = f"SELECT _batches._own AS _batch, _answer.* FROM {{batches}} AS _batches, LATERAL ({own}) AS _answer"
+        try:
+            answers = self.spark.sql(query, rows=rows, batches=batches.toDF("_own"))
+            plan = answers._jdf.queryExecution().optimizedPlan().toString()
+        except (PySparkException, Py4JJavaError):
+            return None
+        return None if "outer(_own#" in plan else answers
+
+    def _run_on_each(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        with scratch_folder(self.spark) as folder:
+            rows.write.partitionBy("_batch").parquet(f"{folder}/rows")
+            reader = self.spark.read.schema(rows.schema)
+            answers = (
+                self._run_on(reader.parquet(f"{folder}/rows/_batch={second}")).withColumn("_batch", F.lit(second))
+                for (second,) in batches.toLocalIterator()
+            )
+            groups = []
+            while group := list(islice(answers, _BATCHES_AT_ONCE)):
+                groups.append(cut_lineage(reduce(DataFrame.union, group)))
+            return reduce(DataFrame.union, groups)
+
     def _run_on(self, rows: DataFrame) -> DataFrame:
-        """The statement over ``rows``. The view lives in this query only, not in the session."""
+        return self.spark.sql(self._scoped("{rows}"), rows=rows)
+
+    def _scoped(self, source: str) -> str:
+        """The statement over ``source``. The view lives in this query only, not in the session."""
         statement = self.statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        scoped = f"WITH {self.view} AS (SELECT * FROM {{rows}})\nSELECT * FROM (\n{statement}\n)"
-        return self.spark.sql(scoped, rows=rows.drop("_batch", "_trigger"))
+        return f"WITH {self.view} AS (SELECT * EXCEPT (_batch) FROM {source})\nSELECT * FROM (\n{statement}\n)"

@@ -22,6 +22,7 @@ class CrashingSink(Sink):
     def __init__(self, sink: Sink, *, after_write: bool):
         self._sink = sink
         self._after_write = after_write
+        self.merges_loads = sink.merges_loads
         self.has_crashed = False
 
     def write(self, rows: DataFrame, load: int) -> None:

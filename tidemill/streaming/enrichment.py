@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.operators import enrichment
-from tidemill.operators.enrichment import CITY_TOTALS, DOCUMENTS, HistorySnapshot
-from tidemill.operators.joins import LookupTable
+from tidemill.operators.enrichment import CITY_TOTALS, DOCUMENTS
+from tidemill.operators.history import HISTORY_COUNTS, GrowingHistory, History, HistorySnapshot, merge_history_counts
+from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.logs import offset_ranges
 from tidemill.operators.merging import sum_by_key
 from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
-from tidemill.session import side_by_side
+from tidemill.session import MOST_LISTED_KEYS, side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.console import Console
 from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.mirrors import merged_output
 from tidemill.sinks.rejected_pairs import RejectedPairs
 from tidemill.storage import cached
 from tidemill.streaming.job import StreamJob
 
 SPEND_FIELDS = ("custid", "city", "transactamt")
 
+_log = logging.getLogger(__name__)
+
 
 def totals_table(spark: SparkSession, path: str) -> FolderTable:
     """City totals in a folder. A batch that two triggers share reads as one row per city."""
@@ -33,11 +39,19 @@ def transaction_index(spark: SparkSession, path: str) -> FolderTable:
     return FolderTable(spark, path, DOCUMENTS, enrichment.merge_documents)
 
 
+def _totals(job: StreamJob, target: Sink | None) -> Sink:
+    return merged_output(totals_table(job.spark, f"{job.folder}/totals"), target, "batch_start", "batch_start")
+
+
+def _index(job: StreamJob, target: Sink | None) -> Sink:
+    return merged_output(transaction_index(job.spark, f"{job.folder}/index"), target, "txnno", "log_position.second")
+
+
 class TransactionEnrichment(StreamJob):
     """Appends each trigger's city ``totals``, and then upserts its enriched transactions into ``index``.
 
     Meanwhile the trigger's offset ranges go to ``offsets``, and pairs without a ``txnno`` to ``rejects``.
-    A trigger without a transaction leaves nothing but its offsets.
+    History is looked up once for all of them. A trigger without a transaction leaves nothing but its offsets.
 
     The totals follow the join, so an amount counts once for each history row of its customer. With
     ``count_once`` it counts once if the customer has any.
@@ -47,7 +61,7 @@ class TransactionEnrichment(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        history: HistorySnapshot,
+        history: HistorySnapshot | GrowingHistory,
         batch_seconds: int = 1,
         *,
         totals: Sink | None = None,
@@ -61,28 +75,55 @@ class TransactionEnrichment(StreamJob):
         self.count_once = count_once
         self.preview = preview
         self.offsets = self.offsets_table()
-        self.totals = totals or totals_table(spark, f"{folder}/totals")
-        self.index = index or transaction_index(spark, f"{folder}/index")
-        self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
+        self.totals = _totals(self, totals)
+        self.index = _index(self, index)
+        self.rejects = RejectedPairs(spark, f"{folder}/rejects")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        steps = [partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)]
-        with cached(decode_transactions(rows)) as transactions:
-            if transactions.count():
-                steps.append(partial(self._write_totals_then_index, transactions, trigger))
-                steps.append(partial(self.rejects.write, transactions, trigger))
-            side_by_side(self.spark, *steps)
-
-    def _write_totals_then_index(self, transactions: DataFrame, trigger: int) -> None:
-        history, seconds = self.history, self.batch_seconds
+        record_offsets = partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)
+        side_by_side(self.spark, record_offsets, partial(self._enrich, rows, trigger))
+
+    def _enrich(self, messages: DataFrame, trigger: int) -> None:
+        with cached(decode_transactions(messages)) as decoded:
+            if count := decoded.count():
+                # One task finishes the few rows of a live trigger sooner than a single shuffle of them would.
+                transactions = decoded.coalesce(1) if count <= MOST_LISTED_KEYS else decoded
+                history = self.history.matching(transactions)
+                refused = enrichment.rejected_sides(transactions, history, self.batch_seconds)
+                write_accepted = partial(self._write_totals_then_index, transactions, history, trigger)
+                side_by_side(self.spark, write_accepted, partial(self.rejects.write, refused, trigger))
+
+    def _write_totals_then_index(self, transactions: DataFrame, history: History, trigger: int) -> None:
+        seconds = self.batch_seconds
         if self.preview:
             Console("Transactions").write(transactions.select(*CORE_FIELDS), trigger)
-            Console("With history").write(enrichment.pairs(transactions, history.by_customer, seconds), trigger)
+            Console("With history").write(enrichment.pairs(transactions, history, seconds), trigger)
         totals = enrichment.city_totals(transactions, history.weights, seconds, count_once=self.count_once)
         self.totals.write(totals, trigger)
         self.index.write(enrichment.index_documents(transactions, history), trigger)
 
 
+class RefreshedEnrichment(TransactionEnrichment):
+    """The same job on a ``GrowingHistory``, which it refreshes ahead of every trigger.
+
+    ``history_counts`` has, for each batch, the rows of the snapshot that it found beside those of the table
+    that it refreshed to.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, history: GrowingHistory, batch_seconds: int = 1, **options):
+        super().__init__(spark, folder, history, batch_seconds, **options)
+        self.history_counts = self.table("history_counts", HISTORY_COUNTS, merge_history_counts)
+        self._rows_at_start = history.row_count
+
+    def process(self, rows: DataFrame, trigger: int) -> None:
+        held = self.history.row_count
+        self.history.refresh()
+        _log.info("trigger %d: the snapshot had %d rows, and the table has %d", trigger, held, self.history.row_count)
+        counts = self.history.table_sizes(rows).withColumn("snapshot_rows", F.lit(self._rows_at_start))
+        record_counts = partial(self.history_counts.write, counts, trigger)
+        side_by_side(self.spark, record_counts, partial(super().process, rows, trigger))
+
+
 class TransactionIndexer(StreamJob):
     """Keeps only the ``index`` of enriched transactions by ``txnno``. Pairs without one go to ``rejects``."""
 
@@ -97,27 +138,31 @@ class TransactionIndexer(StreamJob):
     ):
         super().__init__(spark, folder, trigger_seconds)
         self.history = history
-        self.index = index or transaction_index(spark, f"{folder}/index")
-        self.rejects = RejectedPairs(spark, f"{folder}/rejects", history)
+        self.index = _index(self, index)
+        self.rejects = RejectedPairs(spark, f"{folder}/rejects")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(decode_transactions(rows)) as transactions:
             if transactions.count():
-                documents = enrichment.index_documents(transactions, self.history)
-                self.write_all(trigger, (self.index, documents), (self.rejects, transactions))
+                history = self.history.matching(transactions)
+                documents = enrichment.index_documents(transactions, history)
+                refused = enrichment.rejected_sides(transactions, history)
+                self.write_all(trigger, (self.index, documents), (self.rejects, refused))
 
 
 class HistoryJoin(StreamJob):
     """Appends every transaction beside every history row of its customer to ``pairs``."""
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, batch_seconds: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, history: HistorySnapshot, batch_seconds: int = 1):
         super().__init__(spark, folder, batch_seconds)
-        self.history = enrichment.history_by_customer(history)
+        self.history = history
         self.batch_seconds = batch_seconds
         self.pairs = self.table("pairs", f"batch_start timestamp, {enrichment.PAIRS}")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        self.pairs.write(enrichment.pairs(decode_transactions(rows), self.history, self.batch_seconds), trigger)
+        with cached(decode_transactions(rows)) as transactions:
+            history = self.history.matching(transactions)
+            self.pairs.write(enrichment.pairs(transactions, history, self.batch_seconds), trigger)
 
 
 class CityTotals(StreamJob):
@@ -127,7 +172,7 @@ class CityTotals(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        weights: LookupTable,
+        weights: KeyedTable,
         batch_seconds: int = 1,
         *,
         totals: Sink | None = None,
@@ -135,7 +180,7 @@ class CityTotals(StreamJob):
         super().__init__(spark, folder, batch_seconds)
         self.weights = weights
         self.batch_seconds = batch_seconds
-        self.totals = totals or totals_table(spark, f"{folder}/totals")
+        self.totals = _totals(self, totals)
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         transactions = decode_transactions(rows, SPEND_FIELDS)
@@ -143,30 +188,24 @@ class CityTotals(StreamJob):
 
 
 class RefreshedCityTotals(StreamJob):
-    """Appends city totals against a catalog table that grows while the job runs.
-
-    The table is listed again for every trigger. Its ``loaded_at`` column decides which rows a batch
-    sees, so a backlog or a replay gives the totals that the live batch would have given.
-    """
+    """Appends city totals alone against a ``GrowingHistory``, which then needs ``weights_only``."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        history_table: str,
+        history: GrowingHistory,
         batch_seconds: int = 1,
         *,
         totals: Sink | None = None,
     ):
         super().__init__(spark, folder, batch_seconds)
-        self.history_table = history_table
+        self.history = history
         self.batch_seconds = batch_seconds
-        self.totals = totals or totals_table(spark, f"{folder}/totals")
+        self.totals = _totals(self, totals)
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        # A table that is named by its path has no entry to refresh, and is listed anew anyway.
-        if self.spark.catalog.tableExists(self.history_table):
-            self.spark.catalog.refreshTable(self.history_table)
-        history = self.spark.table(self.history_table)
+        self.history.refresh()
         with cached(decode_transactions(rows, SPEND_FIELDS)) as transactions:
-            self.totals.write(enrichment.city_totals_as_loaded(transactions, history, self.batch_seconds), trigger)
+            weights = self.history.matching(transactions).weights
+            self.totals.write(enrichment.city_totals(transactions, weights, self.batch_seconds), trigger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.logs import LOG_POSITION, offset_ranges
@@ -16,10 +16,17 @@ from tidemill.session import side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.console import Console
 from tidemill.sinks.folder_table import FolderTable
+from tidemill.sinks.mirrors import merged_output
 from tidemill.storage import cached
 from tidemill.streaming.job import StreamJob
 
 
+def profile_documents(messages: DataFrame, clock: Column) -> DataFrame:
+    """Each indexable profile as a write to the index, with its age checked against ``clock``."""
+    curated = curate(indexable(decode_profiles(messages)), clock)
+    return curated.select(*CURATED_COLUMNS, "log_position", F.lit(1).alias("version"))
+
+
 def merge_documents(documents: DataFrame) -> DataFrame:
     """Each username's last document in log order, with ``version`` counting the profiles behind it."""
     return latest_by_key(documents, ["custid"], ["log_position"], summed=["version"])
@@ -52,7 +59,8 @@ class ProfileIngestion(StreamJob):
         self.clock = clock
         self.preview = preview
         self.offsets = self.offsets_table()
-        self.index = index or profile_index_table(spark, f"{folder}/index")
+        own_index = profile_index_table(spark, f"{folder}/index")
+        self.index = merged_output(own_index, index, "custid", "log_position.second")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("clock", F.lit(self.clock) if self.clock else F.current_timestamp())
@@ -62,9 +70,7 @@ class ProfileIngestion(StreamJob):
         side_by_side(self.spark, partial(self._upsert, rows, trigger), record_offsets)
 
     def _upsert(self, rows: DataFrame, trigger: int) -> None:
-        curated = curate(indexable(decode_profiles(rows)), F.col("clock"))
-        writes = curated.select(*CURATED_COLUMNS, "log_position", F.lit(1).alias("version"))
-        with cached(merge_documents(writes)) as documents:
+        with cached(merge_documents(profile_documents(rows, F.col("clock")))) as documents:
             if self.preview:
                 Console("Inferred schema", None, ["path"]).write(infer_schemas(rows, by=()), trigger)
                 Console("Raw profiles", 10, schema=True).write(raw_profiles(rows), trigger)

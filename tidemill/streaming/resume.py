@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.joins import LookupTable
-from tidemill.operators.logs import PARTITION, is_unread, latest_commits
+from tidemill.operators.logs import PARTITION, is_uncommitted, latest_commits
 from tidemill.sinks.base import Sink
 from tidemill.sources.tables import COMMITS
+from tidemill.storage import cut_lineage
 from tidemill.streaming.job import StreamJob
 
 
@@ -18,8 +18,9 @@ class ResumedFromCommits(StreamJob):
     """Gives a stateless job only the messages that its reader group has not read yet.
 
     This is how a job takes over from a reader that kept its place in commits and not in this job's
-    checkpoint. A partition without a commit is read from its earliest message or, given ``since``, from
-    the messages that arrived from then on.
+    checkpoint. The ``positions``, one number per partition, become a filter on the source, so committed
+    stretches of a stored log are skipped unread. A partition without a commit is read from wherever the
+    source starts or, given ``since``, from the messages that arrived from then on.
 
     Once a trigger's outputs are written, the group's new positions are stored in ``commits``, in the
     layout of the commits that were given. A job that starts from those reads nothing a second time.
@@ -30,26 +31,29 @@ class ResumedFromCommits(StreamJob):
         self.job = job
         self.group_id = group_id
         self.since = since
-        latest = latest_commits(commits.where(F.col("group_id") == group_id))
-        self.start_positions = LookupTable(latest.drop("group_id"), *PARTITION)
+        self.start_commits = cut_lineage(latest_commits(commits.where(F.col("group_id") == group_id)))
+        self.positions = {(row.topic, row.partition_no): row.committed_offset for row in self.start_commits.collect()}
         self.commits = self.table("commits", COMMITS, _furthest)
 
     def outputs(self) -> list[Sink]:
         return [*self.job.outputs(), self.commits]
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_uncommitted(self.positions))
+
     def process(self, rows: DataFrame, trigger: int) -> None:
-        placed = self.start_positions.join(rows, "left")
-        unread = placed.where(is_unread(self.since)).select(*rows.columns)
-        if not unread.isEmpty():
+        unread = rows.where(is_uncommitted(self.positions, self.since)) if self.since else rows
+        if not self.since or not unread.isEmpty():
             self.job.process(self.job.prepare(unread), trigger)
         # Past every message of the trigger, read or skipped, and never behind the commit it started from.
-        passed = placed.select(
+        passed = rows.select(
             F.lit(self.group_id).alias("group_id"),
             *PARTITION,
-            F.greatest(F.col("msg_offset") + 1, "committed_offset").alias("next_offset"),
-            F.greatest(F.current_timestamp(), "committed_at").alias("committed_at"),
+            (F.col("msg_offset") + 1).alias("next_offset"),
+            F.current_timestamp().alias("committed_at"),
         )
-        self.commits.write(passed, trigger)
+        started = self.start_commits.withColumnRenamed("committed_offset", "next_offset")
+        self.commits.write(passed.unionByName(started), trigger)
 
 
 def _furthest(commits: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.operators.joins import LookupTable
+from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.scoring import ALERTS, PREDICTIONS, AmountModel, anomalies, customer_baselines
 from tidemill.operators.transactions import decode_transactions
 from tidemill.streaming.job import StreamJob
@@ -31,7 +31,7 @@ class AnomalyAlerts(StreamJob):
 class AmountPredictions(StreamJob):
     """Loads a stored ``AmountModel`` and appends its estimate for each transaction to ``predictions``."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, means: LookupTable, trigger_seconds: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, means: KeyedTable, trigger_seconds: int = 1):
         super().__init__(spark, folder, trigger_seconds)
         self.model = AmountModel.load(spark, model_path)
         self.means = means

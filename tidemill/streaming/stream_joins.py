@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import MINUTE
 from tidemill.operators.customers import CREDITS, TOUCHES, credit_last_clicks, merge_credits, touches
 from tidemill.operators.joins import LookupTable
+from tidemill.operators.keyed import KeyedTable, WantedKeys
 from tidemill.operators.logs import RECORD_ID, RECORD_ID_COLUMNS
+from tidemill.operators.merging import net_count
 from tidemill.operators.transactions import decode_transactions
 from tidemill.storage import cached
 from tidemill.streaming.job import StreamJob
@@ -45,7 +47,7 @@ class LastClickAttribution(StreamJob):
         )
         if not nearby.isEmpty():
             active = LookupTable(new.select("custid").distinct(), "custid")
-            new = new.unionByName(active.prune(nearby))
+            new = new.unionByName(active.join(nearby, "left_semi"))
         self.credits.write(credit_last_clicks(new, self.within_seconds), trigger)
 
     def report(self) -> DataFrame:
@@ -57,17 +59,18 @@ class LastClickAttribution(StreamJob):
 class LateHistoryMatch(StreamJob):
     """Holds transactions of unknown customers until their first history row is loaded. Run it on ``combine``.
 
-    A customer becomes known in exactly one trigger. That trigger releases all their ``held`` transactions
-    and later ones are never held, so each transaction enters ``released`` at most once.
+    A customer becomes known in exactly one trigger. That trigger moves all their transactions out of
+    ``held``, and later ones are never held, so each enters ``released`` at most once. A trigger reads the
+    stored rows of its own customers only.
     """
 
     _TRANSACTIONS = f"{RECORD_ID_COLUMNS}, custid bigint, arrived_at timestamp"
 
-    def __init__(self, spark: SparkSession, folder: str, customers: LookupTable, trigger_seconds: int = MINUTE):
+    def __init__(self, spark: SparkSession, folder: str, customers: KeyedTable, trigger_seconds: int = MINUTE):
         super().__init__(spark, folder, trigger_seconds)
         self.customers = customers
         self.first_loads = self.table("first_loads", "custid bigint, loaded_at timestamp", _earliest_loads)
-        self.held = self.table("held", self._TRANSACTIONS)
+        self.held = self.table("held", f"{self._TRANSACTIONS}, held bigint", net_count)
         self.released = self.table("released", self._TRANSACTIONS)
 
     @staticmethod
@@ -78,18 +81,18 @@ class LateHistoryMatch(StreamJob):
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(self.customers.join(rows, "left_anti")) as newcomers:
-            loads, is_loaded = newcomers.dropna(subset="loaded_at"), F.col("loaded_at").isNotNull()
-            has_loads = loads.count() > 0
+            keys, is_loaded = WantedKeys(newcomers, "custid"), F.col("loaded_at").isNotNull()
+            has_loads = not newcomers.where(is_loaded).isEmpty()
             if has_loads:
-                self.first_loads.write(loads, trigger)
-            known = LookupTable(self.first_loads.read(), "custid")
-            arrivals = known.join(newcomers.where(~is_loaded).drop("loaded_at"), "left")
+                self.first_loads.write(newcomers.where(is_loaded), trigger)
+            known = LookupTable(self.first_loads.read(only=keys.keep), "custid")
+            arrivals = known.join(newcomers.where(~is_loaded).drop("loaded_at"), "left").withColumn("held", F.lit(1))
 
-            released = arrivals.where(is_loaded)
+            released, held = arrivals.where(is_loaded), arrivals.where(~is_loaded)
             if has_loads and self.held.has_loads():
-                just_known = known.rows.join(self.first_loads.read(before=trigger), "custid", "left_anti")
-                released = released.unionByName(LookupTable(just_known, "custid").join(self.held.read(before=trigger)))
-            self.write_all(trigger, (self.released, released), (self.held, arrivals.where(~is_loaded)))
+                freed = known.join(self.held.read(before=trigger, only=keys.keep))
+                released, held = released.unionByName(freed), held.unionByName(freed.withColumn("held", F.lit(-1)))
+            self.write_all(trigger, (self.released, released), (self.held, held))
 
     def report(self) -> DataFrame:
         """Every such transaction with its ``status`` and the time it could first be matched.
@@ -101,8 +104,7 @@ class LateHistoryMatch(StreamJob):
         matched = first_loads.join(self.released.read()).select(
             *RECORD_ID, "custid", status.alias("status"), F.greatest("loaded_at", "arrived_at").alias("matched_at")
         )
-        waiting = first_loads.join(self.held.read(), "left_anti")
-        return matched.union(waiting.select(*RECORD_ID, "custid", F.lit("waiting"), F.lit(None)))
+        return matched.union(self.held.read().select(*RECORD_ID, "custid", F.lit("waiting"), F.lit(None)))
 
 
 def _earliest_loads(loads: DataFrame) -> DataFrame:
