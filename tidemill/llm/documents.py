@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import fits_broadcast
-from tidemill.storage import store_table
 
 IDENTITY = ("doc_id", "text_key")
 
@@ -41,7 +40,7 @@ def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """A stored table of at most ``size`` rows of ``text, label``, chosen by hash and so the same in every run.
+    """At most ``size`` rows of ``text, label``, chosen by hash and so the same in every run.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids and labels other than 0 and 1 are ignored, and so are
     further columns on either side. An id gives one example: its greatest text with its greatest label.
@@ -50,4 +49,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     by_id = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = by_id.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return store_table(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id"), "examples")
+    return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id")

@@ -62,7 +62,7 @@ class ToxicityClassifier:
         turns it off. Without examples of both labels every text gets the smoothed share of toxic ones.
         """
         with scratch_tables(docs.sparkSession) as store:
-            sample = labelled_sample(docs, labels, max_examples)
+            sample = store(labelled_sample(docs, labels, max_examples))
             cues = _telling_cues(sample, max_cues, store)
             held = partial(map_texts, work=partial(_held_lists, cues), result_type="array<int>")
             examples = sample.select(held(F.col("text")).alias("cues"), "label", F.xxhash64("text").alias("order"))
