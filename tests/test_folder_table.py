@@ -95,6 +95,16 @@ def test_a_long_run_gathers_its_loads_into_few_folders(spark, tmp_path, monkeypa
     assert len({Path(file).parent for file in counts.read().inputFiles()}) == 3
 
 
+def test_a_compaction_from_outside_between_two_writes_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "GATHER_SPANS", (4,))
+    table = FolderTable(spark, str(tmp_path), COUNTS)
+    for load in range(3, 9):
+        table.write(frame(spark, [("a", load)], COUNTS), load)
+        if load == 5:
+            FolderTable(spark, str(tmp_path), COUNTS).compact()
+    assert sorted(tuples(table.read(), "n")) == [(load,) for load in range(3, 9)]
+
+
 def test_a_writer_retires_the_folders_it_replaced_but_none_of_an_earlier_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder_table, "GATHER_SPANS", (2, 4))
     with session_settings(spark, {RETENTION_SECONDS: 0}):
@@ -135,7 +145,8 @@ def test_a_write_lists_no_more_after_thousands_of_loads_than_after_a_hundred(tmp
         for _, gathered in folders.due_for_gathering(load):
             store(gathered)
     assert listed[4097:4128] == listed[97:128]
-    assert max(listed) < 400
+    # A write that closes a block also lists the few folders above it.
+    assert max(listed[3073:]) <= max(listed[2049:3073]) + 10
     assert [load for part in folders.current() for load in range(part.first, part.last + 1)] == list(range(4200))
 
 

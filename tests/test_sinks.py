@@ -32,6 +32,15 @@ def test_rewriting_a_text_batch_replaces_that_batch_only(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob(f"batch={at(10).timestamp():.0f}/*")] == ["(a,9)\n"]
 
 
+def test_the_leftovers_of_a_killed_text_write_are_never_published(spark, tmp_path):
+    left = tmp_path / "_temporary/0/task_1_0001_m_000000" / f"batch={at(0).timestamp():.0f}"
+    left.mkdir(parents=True)
+    (left / "part-0.txt").write_text("(a,1)\n")
+    files = TextBatches(spark, str(tmp_path))
+    files.write(frame(spark, [(at(0), "(a,1)")], "batch_start timestamp, out_line string"))
+    assert tuples(files.read()) == [(0, "(a,1)")]
+
+
 @pytest.fixture
 def table(spark):
     return JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "city_totals", CITY_TOTALS)

@@ -181,6 +181,7 @@ def _rows(history: DataFrame, visible_from: Column) -> DataFrame:
 
 
 def _weights(rows: DataFrame) -> DataFrame:
+    """One row for each customer and load. It has the columns of a history row too, so both can share a table."""
     counts = (F.count("*").alias("weight"), F.count_if(F.col("txnno").isNull()).alias("keyless"))
     return rows.limit(0).unionByName(rows.groupBy("custid", "visible_from").agg(*counts), allowMissingColumns=True)
 

@@ -53,7 +53,7 @@ class FolderTable(Sink):
 
         ``since`` skips the folders that hold only earlier loads, and ``only`` picks rows ahead of the merge.
         """
-        return self._read([part for part in self._folders.current(before) if part.last >= since], only)
+        return self._read(self._folders.current(before, since), only)
 
     def last_load(self, before: int | None = None) -> int | None:
         parts = self._folders.current(before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import time
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -48,14 +48,19 @@ class LoadFolders:
         self._root = Location(spark, path)
         self._gathered_until = dict.fromkeys(spans, 0)
         self._known_complete: set[Part] = set()
-        self._counting: list[Part] | None = None
         self._own_parts: list[Part] = []
         self._own_blocks: set[str] = set()
         self._replaced: deque[tuple[float, Part]] = deque()
 
-    def current(self, before: int | None = None) -> list[Part]:
+    def current(self, before: int | None = None, since: int = 0) -> list[Part]:
         """The complete folders that hold each load once: the widest, and of those the latest attempt."""
-        return _widest(self._usable("", before))
+        chosen: list[Part] = []
+        for part in sorted(self._usable("", before, since), key=lambda p: (p.first, -p.last, -p.attempt)):
+            if not chosen or part.first > chosen[-1].last:
+                chosen.append(part)
+            elif part.last > chosen[-1].last:
+                raise RuntimeError(f"{self._path} was compacted while its job gathered it; remove {chosen[-1].name}")
+        return chosen
 
     def superseded(self) -> list[Part]:
         current = self.current()
@@ -76,18 +81,13 @@ class LoadFolders:
     def completed(self, part: Part) -> None:
         self._replaced.extend((time.monotonic(), own) for own in self._own_parts if part.replaces(own))
         self._own_parts = [*(own for own in self._own_parts if not part.replaces(own)), part]
-        if self._counting is not None:
-            self._counting = _widest([*self._counting, part])
 
     def due_for_gathering(self, load: int) -> Iterator[tuple[list[Part], Part]]:
-        """The folders of each block that ended before ``load``, and the one to gather them in.
-
-        The table is listed for this only once. After that, its one writer knows what it holds.
-        """
+        """The folders of each block that ended before ``load``, and the one to gather them in."""
         for span in self._spans:
             if (start := load - load % span) > self._gathered_until[span]:
-                self._counting = self._counting or self.current()
-                inside = [p for p in self._counting if p.last < start and p.first // span == p.last // span]
+                recent = self.current(start, since=self._gathered_until[span])
+                inside = (part for part in recent if part.first // span == part.last // span)
                 for _, block in groupby(inside, key=lambda part, span=span: part.first // span):
                     if len(parts := list(block)) > 1:
                         yield parts, self.new_part(parts[0].first, parts[-1].last, gathers=span)
@@ -105,13 +105,14 @@ class LoadFolders:
                 self._own_blocks.remove(home)
                 home = home[: home.rfind("/", 0, -1) + 1]
 
-    def _usable(self, home: str, before: int | None) -> Iterator[Part]:
+    def _usable(self, home: str, before: int | None, since: int) -> Iterator[Part]:
         parts, blocks = self._list(home)
-        parts = [part for part in parts if (before is None or part.last < before) and self._is_complete(part)]
+        parts = [p for p in parts if since <= p.last and (before is None or p.last < before) and self._is_complete(p)]
         yield from parts
         for block, (first, last) in blocks.items():
-            if not any(first <= p.first <= p.last <= last or p.first <= first <= last <= p.last for p in parts):
-                yield from self._usable(block, before)
+            is_replaced = any(first <= p.first <= p.last <= last or p.first <= first <= last <= p.last for p in parts)
+            if since <= last and not is_replaced:
+                yield from self._usable(block, before, since)
 
     def _everything(self, home: str) -> Iterator[Part]:
         parts, blocks = self._list(home)
@@ -129,11 +130,3 @@ class LoadFolders:
         if part not in self._known_complete and self._root.holds(f"{part.name}/_SUCCESS"):
             self._known_complete.add(part)
         return part in self._known_complete
-
-
-def _widest(parts: Iterable[Part]) -> list[Part]:
-    chosen: list[Part] = []
-    for part in sorted(parts, key=lambda p: (p.first, -p.last, -p.attempt)):
-        if not chosen or part.first > chosen[-1].last:
-            chosen.append(part)
-    return chosen

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ class TextBatches(Sink):
             first, last = lines.agg(F.min("batch"), F.max("batch")).first()
             if first is None:
                 return
-            stored = max(self._stored_batches(), default=first - 1) if self._newest is None else self._newest
+            stored = self._newest_stored(default=first - 1) if self._newest is None else self._newest
             self._newest = max(stored, last)
             # To overwrite, Spark stages every folder and then moves them one by one. New ones can skip that.
             if first <= stored:
@@ -56,6 +58,12 @@ class TextBatches(Sink):
         ranged = lines.repartitionByRange(task_count(self._spark), "batch", "out_line")
         ranged.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy("batch").text(self.path)
 
+    def _newest_stored(self, default: int) -> int:
+        # An append would also publish what one that was cut short has left here, so then nothing counts as new.
+        if Location(self._spark, self.path).holds("_temporary"):
+            return sys.maxsize
+        return max(self._stored_batches(), default=default)
+
     def _stored_batches(self) -> list[int]:
         names = Location(self._spark, self.path).names()
         return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
