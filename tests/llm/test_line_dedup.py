@@ -69,5 +69,11 @@ def test_runs_are_maximal_and_long_enough(spark):
     assert bag(runs.drop("text_key"), "*") == bag([(3, 1, 3, 3), (3, 3, 2, 2)])
 
 
+def test_a_text_with_very_many_cuts_keeps_the_lines_between_them(spark):
+    banner, numbers = prose(0, 20), list(map(str, range(40_000)))
+    (row,) = delete_repeated_runs(documents(spark, [(1, f"\n{banner}\n".join(numbers))])).collect()
+    assert (row.text.split("\n"), row.lines_deleted) == (["0", banner, *numbers[1:]], 39_998)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert delete_repeated_runs(documents(spark, [])).count() == 0

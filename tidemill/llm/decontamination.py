@@ -56,8 +56,8 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Each distinct window once, with the items that hold it."""
     items = benchmark.select("item_id", index_terms(whole_text()).alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    cut = F.transform(firsts, lambda first: F.slice("words", first, width))
-    windows = items.select("item_id", F.explode(cut).alias("terms"))
+    started = items.select("item_id", "words", F.explode(firsts).alias("first"))
+    windows = started.select("item_id", F.slice("words", F.col("first"), width).alias("terms"))
     shared = windows.groupBy("terms").agg(F.collect_set("item_id").alias("item_ids"))
     return shared.withColumn("phrase", F.monotonically_increasing_id())
 

@@ -76,7 +76,9 @@ def _between_cuts(cuts: Column) -> Column:
     firsts, limits = F.array_prepend(cuts["ends"], 0), F.array_append(cuts["starts"], F.array_size(lines))
 
     def gap(first: Column, limit: Column) -> Column:
-        return F.slice(lines, first + 1, F.greatest(limit - first, F.lit(0)))
+        # Inside a lambda, ``slice`` would copy all the lines for every gap.
+        numbers = F.when(first < limit, F.sequence(first, limit - 1)).otherwise(F.array())
+        return F.transform(numbers, lambda number: lines[number])
 
     return F.flatten(F.zip_with(firsts, limits, gap))
 
