@@ -20,6 +20,9 @@ from tidemill.llm.workers import map_texts, prepare_workers
 # The end of a chunk can cut a piece short, and make the one before it match differently.
 _UNSURE_PIECES = 2
 
+# The larger a block, the smaller the share of its pieces that are distinct and have to be merged.
+_BLOCK_BYTES = 1 << 21
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
     """``doc_id, ids`` for each row: the ids that encoding the text in one go gives, without special tokens.
@@ -39,7 +42,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") >= chunk_chars + overlap
-    single = texts.where(~is_long).select("doc_id", map_texts(F.col("text"), encode_whole, "array<int>").alias("ids"))
+    ids = map_texts(F.col("text"), encode_whole, "array<int>", _BLOCK_BYTES)
+    single = texts.where(~is_long).select("doc_id", ids.alias("ids"))
     chunks = _cut(texts.where(is_long), chunk_chars, overlap)
     return single.union(_stitch(_encode_chunks(chunks, vocabulary, chunk_chars, overlap), vocabulary))
 

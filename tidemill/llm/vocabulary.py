@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-from array import array
 from base64 import b64decode
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -15,13 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tidemill.llm.text_block import HashSet, mix
 from tidemill.llm.workers import list_array
 
 # The pre-tokeniser of GPT-2: contractions, then runs of letters, of digits, of other signs and of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 18
-_LONGEST_REMEMBERED = 64
+_SHORT_PIECE = 128
+_EMPTY = -1
+_NO_MERGE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -43,42 +44,82 @@ class Vocabulary:
         return _codec_of(self)
 
 
-class Codec(dict[str, bytes]):
-    """Maps a piece to its ids, packed as 32-bit numbers, and remembers a bounded number of short pieces."""
+class Codec:
+    """Splits, encodes and decodes the texts of one block.
+
+    A piece that is a token is that token. Any other starts as its bytes, and the neighbours that form the
+    token of least rank are joined, leftmost first, until none form one.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         fields = vocabulary.rank_lines.split()
-        self._ranks = dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
-        if any(bytes([byte]) not in self._ranks for byte in range(256)):
+        ranks = self._ranks = dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
+        if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        by_rank = {rank: token for token, rank in self._ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self.split = regex.compile(vocabulary.pattern).findall
 
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        merges = [(ranks[left], ranks[right], rank) for left, right, rank in halves if left in ranks and right in ranks]
+        lefts, rights, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._pairs = HashSet(_pair_keys(lefts, rights))
+        self._merged = merged[np.argsort(_pair_keys(lefts, rights))]
+
     def encode(self, texts: Iterable[list[str]]) -> pa.Array:
-        """The ids of each text, which is given as its pieces."""
-        packed = [b"".join(map(self.__getitem__, pieces)) for pieces in texts]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        """The ids of each text, which is given as its pieces. Each distinct piece is worked out once."""
+        pieces = pa.array(texts, pa.list_(pa.string()))
+        coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
+        ids = self._encode_pieces(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         starts = pc.subtract(ids.offsets, ids.offsets[0])
         tokens = pa.ListArray.from_arrays(starts, self._tokens.take(ids.flatten()), mask=ids.is_null())
         return pc.binary_join(tokens, b"")
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._merge(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
-
-    def _merge(self, piece: bytes) -> list[int]:
-        """Join the neighbours of least rank, leftmost first, until none form a token. O(n log n) in the length."""
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.Array:
+        """Each byte has a slot for an id. A joined token takes the first slot of its bytes and empties the rest."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(pieces)), lengths)
+        ids = self._byte_ids[np.frombuffer(pieces.buffers()[2], np.uint8, len(owners))]
+        whole = pc.index_in(pieces, self._tokens).fill_null(_EMPTY).to_numpy()
+        is_short = ((whole == _EMPTY) & (lengths <= _SHORT_PIECE))[owners]
+
+        ids[~is_short] = _EMPTY
+        ids[starts[whole != _EMPTY]] = whole[whole != _EMPTY]
+        self._merge_side_by_side(ids, np.flatnonzero(is_short), owners[is_short])
+        for long in np.flatnonzero((whole == _EMPTY) & (lengths > _SHORT_PIECE)):
+            merged = self._merge_by_heap(pieces[long].as_py())
+            ids[starts[long] : starts[long] + len(merged)] = merged
+        filled = np.flatnonzero(ids != _EMPTY)
+        return list_array(ids[filled].astype(np.int32), np.bincount(owners[filled], minlength=len(pieces)))
+
+    def _merge_side_by_side(self, ids: np.ndarray, slots: np.ndarray, owners: np.ndarray) -> None:
+        """Make one merge in every unfinished piece per round, in place."""
+        offers, changed = np.empty(len(slots), np.int64), np.arange(len(slots))
+        while slots.size:
+            is_last = np.append(owners[1:] != owners[:-1], True)
+            offers[changed], changed = _NO_MERGE, changed[~is_last[changed]]
+            known, places = self._pairs.find(_pair_keys(ids[slots[changed]], ids[slots[changed + 1]]))
+            offers[changed[known]] = self._merged[places]
+
+            firsts = np.flatnonzero(np.roll(is_last, 1))
+            best = np.minimum.reduceat((offers << 32) | np.arange(len(slots)), firsts)
+            goes_on = (best >> 32) < _NO_MERGE
+            at = best[goes_on] & 0xFFFFFFFF
+            ids[slots[at]], ids[slots[at + 1]] = offers[at], _EMPTY
+            offers[at] = offers[at - 1] = _EMPTY
+
+            stays = np.repeat(goes_on, np.diff(firsts, append=len(slots)))
+            stays[at + 1] = False
+            slots, owners, offers = (values[np.flatnonzero(stays)] for values in (slots, owners, offers))
+            changed = np.flatnonzero(offers == _EMPTY)
+
+    def _merge_by_heap(self, piece: bytes) -> list[int]:
+        """The same merges for one long piece, in O(n log n) where rounds would take O(n^2)."""
         rank_of, size = self._ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
         # ``ends`` is indexed by where a part starts, and ``starts`` by where one ends. A swallowed part ends at 0.
         ends, starts = list(range(1, size + 2)), list(range(-1, size))
         offers = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
@@ -95,6 +136,10 @@ class Codec(dict[str, bytes]):
         return [rank_of(piece[start:end]) for start, end in enumerate(ends[:size]) if end]
 
 
+def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    return mix(((lefts << 32) | rights).view(np.uint64))
+
+
 @lru_cache(maxsize=2)
 def _codec_of(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
