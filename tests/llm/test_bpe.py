@@ -41,8 +41,7 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, vocabulary, expec
     chance = random.Random(overlap)
     rows = [(number, "".join(chance.choices(TRICKY, k=number))) for number in range(150)]
     rows += [*ODD_ROWS, (200, "a" + " " * 300 + "b <|endoftext|>"), *[(None, "one two " * 5000)] * 2]
-    encoded = bpe.encode(documents(spark, rows), vocabulary, chunk_chars, overlap)
-    both = encoded.withColumn("raw", bpe.decode(F.col("ids"), vocabulary))
+    both = bpe.encode(documents(spark, rows), vocabulary, chunk_chars, overlap, round_trip=True)
     assert bag(both, "*") == bag((doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows)
 
 

@@ -7,8 +7,10 @@ there on. Neighbours are stitched at such a boundary inside their overlap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +25,17 @@ _UNSURE_PIECES = 2
 # The larger a block, the smaller the share of its pieces that are distinct and have to be merged.
 _BLOCK_BYTES = 1 << 21
 
+_RESULT = "ids array<int>, decoded binary"
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256, *, round_trip: bool = False
+) -> DataFrame:
     """``doc_id, ids`` for each row: the ids that encoding the text in one go gives, without special tokens.
 
     A chunk starts every ``chunk_chars`` characters and runs ``overlap`` into the next. A text of one chunk
-    has nothing to stitch and is encoded where it lies, without a shuffle.
+    has nothing to stitch and is encoded where it lies, without a shuffle. ``round_trip`` adds the bytes
+    ``decoded`` from the ids, in the same worker; a ``decode`` afterwards would need a second one in each task.
 
     Null and empty texts have no ids. Every row gets a result, also if it is repeated or its id is null.
     Other columns are ignored, and an empty table gives no rows.
@@ -36,16 +43,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     if not 0 < overlap <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
 
+    def finish(ids: pa.Array) -> pa.Array:
+        decoded = vocabulary.codec().decode(ids) if round_trip else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
     def encode_whole(texts: list[str]) -> pa.Array:
         codec = vocabulary.codec()
-        return codec.encode(map(codec.split, texts))
+        return finish(codec.encode(map(codec.split, texts)))
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") >= chunk_chars + overlap
-    ids = map_texts(F.col("text"), encode_whole, "array<int>", _BLOCK_BYTES)
-    single = texts.where(~is_long).select("doc_id", ids.alias("ids"))
-    chunks = _cut(texts.where(is_long), chunk_chars, overlap)
-    return single.union(_stitch(_encode_chunks(chunks, vocabulary, chunk_chars, overlap), vocabulary))
+    whole = map_texts(F.col("text"), encode_whole, _RESULT, _BLOCK_BYTES)
+    single = texts.where(~is_long).select("doc_id", whole.alias("result"))
+    chunks = _encode_chunks(_cut(texts.where(is_long), chunk_chars, overlap), vocabulary, chunk_chars, overlap)
+    results = single.union(_stitch(chunks, vocabulary, finish)).select("doc_id", "result.*")
+    return results if round_trip else results.drop("decoded")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -105,22 +117,24 @@ def _own_pieces(codec: Codec, chunk: str, chunk_no: int, step: int, overlap: int
     return codec.split(chunk[start:end]), False
 
 
-def _stitch(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _stitch(chunks: DataFrame, vocabulary: Vocabulary, finish: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Join the ids of each text's chunks.
 
     Where one piece spans a whole overlap, the scans cannot agree. The text from the first such chunk on is
     then recovered from its provisional ids and encoded in one go.
     """
 
-    @F.arrow_udf("array<int>")
-    def encoded_again(ids: pa.Array) -> pa.Array:
+    @F.arrow_udf(_RESULT)
+    def joined(sure: pa.Array, provisional: pa.Array) -> pa.Array:
         codec = vocabulary.codec()
-        return codec.encode(codec.split(raw.decode()) for raw in codec.decode(ids).to_pylist())
+        again = codec.encode(codec.split(raw.decode()) for raw in codec.decode(provisional).to_pylist())
+        ids = [np.concatenate([head.values, tail.values]) for head, tail in zip(sure, again, strict=True)]
+        return finish(pa.array(ids, pa.list_(pa.int32())))
 
     gathered = chunks.groupBy(*IDENTITY, "copies").agg(
         F.sort_array(F.collect_list(F.struct("chunk_no", "own.ids")))["ids"].alias("parts"),
         F.coalesce(F.min(F.when(~F.col("own.in_step"), F.col("chunk_no"))), F.max("chunk_no") + 1).alias("sure"),
     )
     sure, rest = F.slice("parts", 1, F.col("sure")), F.slice("parts", F.col("sure") + 1, F.size("parts"))
-    whole = gathered.withColumn("ids", F.concat(F.flatten(sure), encoded_again(F.flatten(rest))))
-    return whole.select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"), "ids")
+    whole = gathered.withColumn("result", joined(F.flatten(sure), F.flatten(rest)))
+    return whole.select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"), "result")

@@ -49,12 +49,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.encode(corpus_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.encode(corpus_table(spark, data_dir, "documents"), multilingual_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
