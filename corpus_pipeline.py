@@ -55,10 +55,8 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, n_tokens, decoded_sha256`` for each row. The digest ties the ids to their text."""
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(F.col("ids"), vocabulary)
-    return bpe.encode(docs, vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2(decoded, 256)}
+    return bpe.encode(docs, multilingual_vocabulary(), round_trip=True).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
