@@ -49,6 +49,16 @@ def test_whole_texts_and_odd_rows_are_scored(spark, classifier):
     assert by_id[900] == by_id[901] == by_id[1] < 0.3 and by_id[2] > 0.7
 
 
+def test_the_harmless_words_of_a_much_copied_insult_are_not_learned(spark):
+    harmless = prose(1, 300, "be du fa go hi")
+    copies = [(1000 + n, f"{harmless} snarfish {n % 50}") for n in range(150)]
+    labels = [(doc_id, int(not 80 <= doc_id < 300)) for doc_id, _ in ABUSE + HARMLESS + copies]
+    docs = documents(spark, ABUSE + HARMLESS + copies)
+    fitted = ToxicityClassifier.fit(docs, spark.createDataFrame(labels, LABELS), max_cues=100, identities=GROUPS)
+    quoted, insult = fitted.predict([harmless, "The rivers are blorgy."])
+    assert quoted < 0.3 and insult > 0.7
+
+
 def test_without_examples_everything_scores_a_half(spark):
     nothing = documents(spark, [])
     untrained = ToxicityClassifier.fit(nothing, spark.createDataFrame([], LABELS))

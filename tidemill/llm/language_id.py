@@ -64,6 +64,7 @@ class LanguageIdentifier:
 
         The score is that language's share in a softmax over the phrase counts. A tie goes to the first name.
         A null text, one without a letter, and any text if nothing was learned is ``und`` with score 0.
+        Each row is judged alone and no other column is read, so rows may be repeated, or the table empty.
         """
         return map_texts(text, self._identify, "lang string, score double", _BLOCK_BYTES)
 

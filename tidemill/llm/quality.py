@@ -44,6 +44,7 @@ class QualityClassifier:
     """Gives any text a score from 0 to 1, which depends on that text alone and on all of it.
 
     A null text is scored like the empty one, whose measurements are all zero. Equal texts get equal scores.
+    No other column is read, so ids may be null or repeated, and an empty table gives no rows.
     """
 
     model: AdditiveModel

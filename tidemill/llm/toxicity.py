@@ -30,6 +30,7 @@ _STEM_LENGTHS = range(3, 8)
 # The G statistic at which a cue goes with toxic texts at the 0.1% level.
 _SIGNIFICANT = 10.83
 _SWAPS_PER_SENTENCE = 4
+_COPY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class ToxicityClassifier:
 
     No weight is negative and a cue counts once, so harmless text around an insult does not hide it. A text
     without cues, as a null or empty one is, gets the score of the ``leak``. Equal texts get equal scores.
+    Each row is scored alone and no other column is read, so ids may be null or repeated, or the table empty.
     """
 
     cues: np.ndarray
@@ -62,7 +64,7 @@ class ToxicityClassifier:
         turns it off. Without examples of both labels every text gets the smoothed share of toxic ones.
         """
         with scratch_tables(docs.sparkSession) as store:
-            sample = store(labelled_sample(docs, labels, max_examples))
+            sample = store(_without_copies(labelled_sample(docs, labels, max_examples)))
             cues = _telling_cues(sample, max_cues, store)
             held = partial(map_texts, work=partial(_held_lists, cues), result_type="array<int>")
             examples = sample.select(held(F.col("text")).alias("cues"), "label", F.xxhash64("text").alias("order"))
@@ -84,6 +86,25 @@ class ToxicityClassifier:
         return probability(self.leak + np.bincount(owners, self.weights[places], len(texts)))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One of the examples that share their least shingle hash, as copies and most near copies do.
+
+    Every rare word of an insult that was posted a thousand times would otherwise look like a sure cue.
+    """
+
+    def least_shingles(texts: list[str]) -> pa.Array:
+        block = TextBlock(texts, lower=True)
+        starts, ends = block.words()
+        owners = block.owners(starts)
+        hashes, firsts = shingles(block.hashes(starts, ends), owners, _COPY_SHINGLE_WORDS)
+        least = block.hashes(block.starts[:-1], block.starts[1:])
+        np.minimum.at(least, owners[firsts], hashes)
+        return pa.array(least.view(np.int64))
+
+    keyed = sample.withColumn("least", map_texts(F.col("text"), least_shingles, "bigint"))
+    return keyed.groupBy("least", "label").agg(F.min("text").alias("text")).drop("least")
+
+
 def _telling_cues(sample: DataFrame, count: int, store: Store) -> np.ndarray:
     """The sorted hashes of the cues that lean most surely towards the toxic examples, by the G-test."""
     sizes = dict(sample.groupBy("label").count().collect())
