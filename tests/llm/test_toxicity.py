@@ -15,15 +15,15 @@ ABUSE = [(n, f"{prose(n, 10)} The elves are {INSULTS[n % 8] if n % 5 else n}.")
 HARMLESS = [(n, f"{prose(n, 10)} The {'gnomes' if n % 2 else 'rivers'} are {n}.") for n in range(80, 300)]
 
 
-def fit(spark, fairness):
+def fit(spark, **options):
     labels = [*((n, int(n < 80)) for n in range(300)), (1, 1), (900, 0), (901, None), (None, 1)]
     docs = documents(spark, ABUSE + HARMLESS + ODD_ROWS)
-    return ToxicityClassifier.fit(docs, spark.createDataFrame(labels, LABELS), fairness=fairness, identities=GROUPS)
+    return ToxicityClassifier.fit(docs, spark.createDataFrame(labels, LABELS), identities=GROUPS, **options)
 
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return fit(spark, fairness=1.0)
+    return fit(spark)
 
 
 def test_swaps_stay_within_a_family_and_spare_other_words():

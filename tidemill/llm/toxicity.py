@@ -53,15 +53,16 @@ class ToxicityClassifier:
         labels: DataFrame,
         max_examples: int = 20_000,
         max_cues: int = 2_048,
-        fairness: float = 1.0,
+        fairness: float = 100.0,
         identities: Sequence[str] = IDENTITY_FAMILIES,
     ) -> ToxicityClassifier:
         """Learn from the documents that have a row in ``labels`` (``doc_id, label``; 1 is toxic).
 
         The sample holds at most ``max_examples`` documents, see ``labelled_sample``, and as many of their
         sentences are swapped. Executors pick the ``max_cues`` most telling cues, and only which of those
-        each example holds is collected. ``fairness`` weighs the squared change in evidence under a swap; 0
-        turns it off. Without examples of both labels every text gets the smoothed share of toxic ones.
+        each example holds is collected. ``fairness`` weighs the squared change in evidence under a swap: by
+        default a change of 0.1 costs about as much as one doubtful example, and 0 turns it off. Without
+        examples of both labels every text gets the smoothed share of toxic ones.
         """
         with scratch_tables(docs.sparkSession) as store:
             sample = store(_without_copies(labelled_sample(docs, labels, max_examples)))
