@@ -50,7 +50,7 @@ def test_curated_fields(spark):
 
 
 def test_unquoted_numbers_in_text_fields_keep_their_digits(spark):
-    cities = ["100000000.0", "1E+2", "-0", "12"]
+    cities = ["100000000.0", "1E+2", "-0", "12", "1e999"]
     sent = messages(spark, *(f'{{"city" : {city}, "transactamt": 1.50}}' for city in cities), '[{"city":2.50}]')
     expected = [*((city, 1.5) for city in cities), ("2.50", None)]
     assert tuples(decode_transactions(sent), "city", "transactamt") == expected

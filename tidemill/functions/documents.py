@@ -42,18 +42,25 @@ def parse_object(message: Column, fields: str) -> Column:
     wrong type, the extra field ``rejected`` is set.
     """
     is_bare_object = message.startswith("{") & message.endswith("}")
-    exact = _with_numbers_quoted(message, fields)
-    return F.when(is_bare_object, F.from_json(exact, f"{fields}, rejected string", _STRICT_JSON))
+    return F.when(is_bare_object, F.from_json(message, f"{fields}, rejected string", _STRICT_JSON))
+
+
+def may_be_rewritten(text: Column) -> Column:
+    """Whether a field from ``parse_object`` reads like a number that the parser wrote in its own way."""
+    return text.isNotNull() & (text < ":") & text.rlike(r'^(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z')
 
 
 def parse_listed(message: Column, layout: str) -> Column:
-    """Like ``parse_object`` for any message: a struct of its ``documents``, each a ``layout``, and ``rejected``."""
+    """Like ``parse_object`` for any message: a struct of its ``documents``, each a ``layout``, and ``rejected``.
+
+    Here a number in a text field keeps its digits as written.
+    """
+    exact = _with_numbers_quoted(message, layout)
     opens_object = message.startswith("{") | message.rlike(r"^[ \t\r\n]*\{")
-    wrapped = F.when(opens_object, F.concat(F.lit('{"documents":['), message, F.lit("]}"))).when(
-        message.rlike(r"^[ \t\r\n]*\["), F.concat(F.lit('{"documents":'), message, F.lit("}"))
+    wrapped = F.when(opens_object, F.concat(F.lit('{"documents":['), exact, F.lit("]}"))).when(
+        message.rlike(r"^[ \t\r\n]*\["), F.concat(F.lit('{"documents":'), exact, F.lit("}"))
     )
-    exact = _with_numbers_quoted(wrapped, layout)
-    return F.from_json(exact, f"documents array<{layout}>, rejected string", _STRICT_JSON)
+    return F.from_json(wrapped, f"documents array<{layout}>, rejected string", _STRICT_JSON)
 
 
 def _with_numbers_quoted(message: Column, layout: str) -> Column:
@@ -62,8 +69,9 @@ def _with_numbers_quoted(message: Column, layout: str) -> Column:
     names = {name for name, kind in fields if kind == "string"} - {name for name, kind in fields if kind != "string"}
     if not names:
         return message
-    number = rf'("(?:{"|".join(sorted(names))})"{_SPACE}:{_SPACE})({_INEXACT_NUMBER})(?={_SPACE}[,}}])'
-    return F.regexp_replace(message, number, '$1"$2"')
+    name, number = rf'("(?:{"|".join(sorted(names))})"{_SPACE})', rf":{_SPACE}({_INEXACT_NUMBER})(?={_SPACE}[,}}])"
+    # Looking for such a number after a colon takes a fraction of the time that looking for the names does.
+    return F.when(message.rlike(number), F.regexp_replace(message, name + number, '$1:"$2"')).otherwise(message)
 
 
 def json_shape(message: Column) -> Column:

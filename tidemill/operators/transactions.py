@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tidemill.functions.documents import (
     is_accepted,
     json_integer,
     json_number,
+    may_be_rewritten,
     parse_listed,
     parse_object,
 )
@@ -44,25 +46,26 @@ def decode_transactions(
     A missing field, or a number of the wrong JSON type, is null while the other fields stay. A malformed
     message gives no row or, with ``keep_malformed``, one row of nulls that is flagged ``malformed``.
     """
-    usual, unusual, documents, values = _decoding(tuple(fields))
+    quick, usual, unusual, documents, values = _decoding(tuple(fields))
     if keep_malformed:
         documents = F.coalesce(documents, F.array(F.lit(None)))
-        values += ((~is_accepted(F.col("usual")) & F.col("document").isNull()).alias("malformed"),)
-    parsed = messages.withColumn("usual", usual).withColumn("unusual", unusual)
+        values += ((F.col("usual").isNull() & F.col("document").isNull()).alias("malformed"),)
+    parsed = messages.withColumn("quick", quick).withColumn("usual", usual).withColumn("unusual", unusual)
     exploded = parsed.select(*MESSAGE_ID, "arrived_at", "usual", F.posexplode(documents).alias("pos", "document"))
     return exploded.select(*RECORD_ID, "arrived_at", *values)
 
 
 @cache
-def _decoding(fields: tuple[str, ...]) -> tuple[Column, Column, Column, tuple[Column, ...]]:
+def _decoding(fields: tuple[str, ...]) -> tuple[Column, Column, Column, Column, tuple[Column, ...]]:
     """The expressions of ``decode_transactions``, built once since a stream needs them in every trigger.
 
     The *usual* message, one object with the declared types, takes a single fast parse. Only an *unusual*
     one is parsed as a list whose numbers are checked one by one. No step uses a lambda function, which
     would take the unnesting out of generated code.
     """
-    message, usual, document = F.col("msg_value"), F.col("usual"), F.col("document")
-    is_usual = is_accepted(usual)
+    message, quick, usual, document = map(F.col, ("msg_value", "quick", "usual", "document"))
+    as_written = (~may_be_rewritten(quick[name]) for name in fields if FIELD_TYPES[name] == "string")
+    is_usual = usual.isNotNull()
     readers = {name: _FROM_VARIANT[FIELD_TYPES[name]] for name in fields if FIELD_TYPES[name] in _FROM_VARIANT}
     strict = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields)
     lenient = ", ".join(f"{name} {'variant' if name in readers else FIELD_TYPES[name]}" for name in fields)
@@ -73,6 +76,7 @@ def _decoding(fields: tuple[str, ...]) -> tuple[Column, Column, Column, tuple[Co
 
     return (
         parse_object(message, strict),
+        F.when(reduce(and_, as_written, is_accepted(quick)), quick),
         F.when(~is_usual, parse_listed(message, f"struct<{lenient}>")),
         F.when(is_usual, F.array(F.lit(None))).otherwise(accepted_documents(F.col("unusual"))),
         tuple(map(value, fields)),
