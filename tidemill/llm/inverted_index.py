@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,9 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The term of the posting that closes each document. Its position is the number of words.
 _END = ""
 
+# How far apart ``monotonically_increasing_id`` puts the first numbers of two partitions.
+_DOCS_PER_SHARD = 2**33
+
 
 def index_terms(text: Column) -> Column:
     """The words of a text as the index holds them: cut at ASCII punctuation and space, with A-Z in lower case."""
@@ -64,18 +68,28 @@ class PositionalIndex:
         ends = self.postings.where(F.col("term") == _END)
         return ends.select("doc", "owner.*", F.col("position").cast("bigint").alias("n_words"))
 
-    def find(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    def find(self, phrases: DataFrame, slop: int = 0, shards_at_once: int = 4096) -> DataFrame:
         """Every occurrence ``phrase, doc, start, length`` of ``phrases``: a unique ``phrase`` and its ``terms``.
 
         The first term stands at ``start``, and each other at most ``slop`` places from where the phrase has
         it: 0 finds exact phrases, and more finds them with words put in, or swapped. The list of a phrase's
         rarest term, shifted by its offset, proposes starts. They are intersected with the next rarest
         list, and only the few that are left with the lists of frequent terms.
+
+        A sieve keeps the lists of documents without a start out of the shuffle. A huge index is searched
+        ``shards_at_once`` at a time, so that this sieve never fills up.
         """
         if slop < 0:
             raise ValueError("slop cannot be negative")
         with scratch_tables(phrases.sparkSession) as store:
             terms = store(self._by_rarity(phrases).withColumn("slack", F.when(F.col("offset") > 0, slop).otherwise(0)))
+            (last_doc,), step = self.documents.agg(F.max("doc")).first(), shards_at_once * _DOCS_PER_SHARD
+            stretches = (F.col("doc").between(first, first + step - 1) for first in range(0, (last_doc or 0) + 1, step))
+            parts = (PositionalIndex(self.postings.where(stretch)) for stretch in stretches)
+            return reduce(DataFrame.union, (part._search(terms) for part in parts))
+
+    def _search(self, terms: DataFrame) -> DataFrame:
+        with scratch_tables(terms.sparkSession) as store:
             starts = store(self._propose(terms.where(F.col("rarity") == 1)))
             rarest_two = terms.where(F.col("rarity") <= 2).withColumn("needed", F.least("length", F.lit(2)))
             starts = store(self._intersect(starts, rarest_two).drop("length"))
