@@ -135,9 +135,10 @@ def txn_resume_from_commits(
     spark: SparkSession, data_dir: str, group_id: str = "txn_loader", restarted: datetime = JOBS_RESTARTED
 ) -> DataFrame:
     """City totals after downtime: catch up from the commits, and take only new messages where none exist."""
-    job = CityTotals(spark, new_work_folder(spark, "city-totals"), _weights(spark, data_dir))
     commits = read_table(spark, data_dir, "offset_commits")
-    ResumedFromCommits(job, group_id, commits, since=restarted).drain(_stream(spark, data_dir))
+    with closing(_weights(spark, data_dir)) as weights:
+        job = CityTotals(spark, new_work_folder(spark, "city-totals"), weights)
+        ResumedFromCommits(job, group_id, commits, since=restarted).drain(_stream(spark, data_dir))
     return job.totals.read()
 
 
@@ -201,8 +202,9 @@ def txn_history_rollover(spark: SparkSession, data_dir: str, target: str | None
 
 def txn_late_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the transactions of customers without history, and release them at their first history row."""
-    job = LateHistoryMatch(spark, new_work_folder(spark, "late-history"), _weights(spark, data_dir))
-    job.drain(job.combine(_stream(spark, data_dir), stream_table(spark, data_dir, "history_appends")))
+    with closing(_weights(spark, data_dir)) as customers:
+        job = LateHistoryMatch(spark, new_work_folder(spark, "late-history"), customers)
+        job.drain(job.combine(_stream(spark, data_dir), stream_table(spark, data_dir, "history_appends")))
     return job.report()
 
 
