@@ -27,7 +27,8 @@ _SPACE = r"[ \t\r\n]*+"
 # The JSON numbers that the parser would write differently: with a fraction or an exponent, and minus zero.
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)|-0"
 
-_STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_UNESCAPED = r'[^"\\\x00-\x1F]*+'
+_STRING_BODY = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{{4}}){_UNESCAPED})*+'
 _NEXT_SCALAR = (
     rf'\G((?:[^"\d-]++|"{_STRING_BODY}"{_SPACE}:)*+)'
     rf'(?:("){_STRING_BODY}"|-?(?:0|[1-9]\d{{0,17}})(?:(\.)\d++)?(?={_SPACE}[,}}\]]))'

@@ -12,6 +12,7 @@ from tidemill.functions.documents import ANY_DOCUMENT, json_documents, json_kind
 from tidemill.functions.times import hour_start
 from tidemill.operators.joins import LookupTable
 from tidemill.operators.logs import MESSAGE_ID
+from tidemill.session import task_count
 from tidemill.storage import cut_lineage
 
 _LEVELS_PER_PASS = 4
@@ -34,7 +35,9 @@ def infer_schemas(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     shaped = messages.select(*by, json_shape(F.col("msg_value")).alias("msg_value")).distinct()
     shaped = cut_lineage(shaped.withColumn("shape", F.unhex(F.md5("msg_value"))))
-    leaves = LookupTable(_leaves(shaped.select("shape", "msg_value").distinct()), "shape")
+    # Left alone, Spark would judge the shapes by their few bytes and unfold them all in one task.
+    shapes = shaped.select("shape", "msg_value").distinct().repartition(task_count(messages.sparkSession), "shape")
+    leaves = LookupTable(_leaves(shapes), "shape")
 
     def only(*kinds: str) -> Column:
         return F.bool_and(F.when(F.col("kind") != "null", F.col("kind").isin(*kinds)))
@@ -58,12 +61,12 @@ def _leaves(shapes: DataFrame) -> DataFrame:
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _unfold(nodes)
-        kinds = nodes.withColumn("kind", json_kind(F.col("node"))).withColumn("goes_deeper", goes_deeper)
-        seen = cut_lineage(kinds.drop("node").distinct())
-        leaves.append(seen.where(~is_container).drop("goes_deeper"))
-        if seen.where("goes_deeper").isEmpty():
-            return reduce(DataFrame.union, leaves)
-        nodes = cut_lineage(kinds.where("goes_deeper").select(nodes.columns))
+        kinds = nodes.withColumn("kind", json_kind(F.col("node")))
+        seen = cut_lineage(kinds.withColumn("node", F.when(goes_deeper, F.col("node"))))
+        leaves.append(seen.where(~is_container).drop("node"))
+        nodes = seen.where(F.col("node").isNotNull()).drop("kind")
+        if nodes.isEmpty():
+            return reduce(DataFrame.union, leaves).distinct()
 
 
 def _unfold(nodes: DataFrame) -> DataFrame:
