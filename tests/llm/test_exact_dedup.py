@@ -1,3 +1,4 @@
+import re
 from hashlib import sha256
 
 import pytest
@@ -39,5 +40,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_report_matches_its_sql_without_python(spark, stored_tables):
     report = queries.exact_copies(spark, str(stored_tables / "sf0.01"))
-    assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
     assert_equals_sql(report, queries_sql.EXACT_COPIES, stored_tables / "sf0.01")
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and re.search(r"ReusedExchange .*text#", plan)

@@ -34,9 +34,8 @@ def exact_duplicates(
     """
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {list(_KEEPERS)}, not {keep!r}")
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    texts = texts.withColumns({"hash": content_hash(F.col("text")), "text_sha256": F.sha2("text", 256)})
-    hashes = store_table(texts.drop("text"), "hashes")
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("hash", content_hash(F.col("text")))
+    hashes = store_table(texts.select("doc_id", "hash", _digest()), "hashes")
     shared = store_table(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "shared-hashes")
 
     alone = sift(hashes, shared, "left_anti").select(
@@ -47,15 +46,20 @@ def exact_duplicates(
     return grouped.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("text_sha256")
+
+
 def _group_by_bytes(texts: DataFrame, keeper: Callable[[str], Column]) -> DataFrame:
     """Compare texts within salted slices of each hash group, then one text of each slice with the others."""
-    salted = texts.withColumn("salt", F.pmod(F.xxhash64("doc_id"), task_count(texts.sparkSession)))
+    # A salt that could be null would get a filter on one side of the join only, and they would not share a shuffle.
+    salted = texts.withColumn("salt", F.zeroifnull(F.pmod(F.xxhash64("doc_id"), task_count(texts.sparkSession))))
     # Different texts with one hash get different numbers, which stand for them from here on.
     numbered = salted.withColumn("variant", F.dense_rank().over(Window.partitionBy("hash", "salt").orderBy("text")))
     part = ["hash", "salt", "variant"]
     slices = numbered.groupBy(*part, "text").agg(keeper("doc_id").alias("keep_id"), F.count("*").alias("size"))
     equal = Window.partitionBy("hash", "text")
     groups = slices.select(
-        *part, keeper("keep_id").over(equal).alias("keep_id"), F.sum("size").over(equal).alias("group_size")
+        *part, keeper("keep_id").over(equal).alias("keep_id"), F.sum("size").over(equal).alias("group_size"), _digest()
     )
     return numbered.join(groups, part).select("doc_id", "keep_id", "group_size", "text_sha256")
