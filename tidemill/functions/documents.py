@@ -21,7 +21,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-
 _SPACE = r"[ \t\r\n]*+"
 
 # The JSON numbers that the parser would write differently: with a fraction or an exponent, and minus zero.
