@@ -8,6 +8,9 @@ as empty, a long one is read whole, ids may be null or repeated, and no rows in
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ from tidemill.llm.documents import unused_name
 from tidemill.llm.line_dedup import delete_repeated_runs
 from tidemill.llm.queries import corpus_table, multilingual_vocabulary, quality_classifier
 from tidemill.llm.simhash import drop_near_duplicates
-from tidemill.storage import store_table
+from tidemill.llm.stages import StageResult, files_digest, run_stages
+from tidemill.session import build_session
+from tidemill.storage import new_work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +76,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, tokens = run_in_folder(spark, sf_dir, new_work_folder(spark, "corpus"))
+    return tokens.rows
+
+
+def run_in_folder(spark: SparkSession, sf_dir: str, folder: str) -> Iterator[StageResult]:
+    """Each stage's result as it is stored in ``folder``. Stages done there before, on the same files, are skipped."""
+    docs, *others = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    return run_stages(STAGES, docs, sf_dir, folder, files_digest(docs, *others))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and turn it into token ids.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where each stage stores its result; name it again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for result in run_in_folder(spark, options.data, options.folder):
+        state = "reused" if result.reused else "stored"
+        print(f"{result.name}: {result.rows.count()} documents {state} in {result.path}", flush=True)
+
+
+if __name__ == "__main__":
+    main()

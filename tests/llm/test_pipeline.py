@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.corpus import ODD_ROWS, assert_extras_untouched, bag, documents, prose
 from tidemill.storage import store_table
 
@@ -66,6 +66,16 @@ def test_the_tokens_are_those_of_the_cleaned_texts(outputs):
     assert bag(outputs[-1], "doc_id", "decoded_sha256") == bag(digests)
 
 
+def test_the_command_reports_each_stage_and_a_second_call_reuses_them(spark, tmp_path, capsys):
+    arguments = [write_folder(tmp_path, CLEAN + JUNK + PLANTED), str(tmp_path / "run")]
+    main(arguments)
+    report = capsys.readouterr().out
+    counts = [f"{name}: {count} documents stored" for (name, _), count in zip(STAGES, [46, 45, 44, 43, 43], strict=True)]
+    assert [line.partition(" in ")[0] for line in report.splitlines()] == counts
+    main(arguments)
+    assert capsys.readouterr().out == report.replace("documents stored", "documents reused")
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     tokens = run(spark, write_folder(tmp_path, []))
     assert tokens.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and tokens.count() == 0
