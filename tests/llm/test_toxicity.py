@@ -69,6 +69,8 @@ def test_without_examples_everything_scores_a_half(spark):
 def test_held_out_documents_are_judged_as_labelled(spark, stored_tables):
     folder = str(stored_tables / "sf0.1")
     judged = queries.toxicity_scores(spark, folder).join(queries.corpus_table(spark, folder, "labels"), "doc_id")
+    held_out = judged.where("held_out").toPandas()
+    flagged = held_out.groupby("toxic").predicted.mean()
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
     # Garbled texts keep the label of what they were made from, even where none of its insults is left.
-    flagged = dict(judged.where("held_out AND (quality = 1 OR toxic = 0)").groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] > 0.9 and flagged[0] < 0.01
+    assert held_out.query("toxic == 1 and quality == 1").predicted.mean() > 0.9
