@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_equals_sql, bag, documents, prose
-from tidemill.llm import queries, queries_sql
+from tidemill.llm import exact_dedup, queries, queries_sql
 from tidemill.llm.exact_dedup import exact_duplicates, md5_bytes
+from tidemill.operators.joins import LookupTable
 
 ROWS = [
     *ODD_ROWS,
@@ -34,13 +35,26 @@ def test_groups_are_those_of_equal_bytes(spark, keep, choose, content_hash):
     assert bag(exact_duplicates(documents(spark, ROWS), keep, content_hash), "*") == bag(by_brute_force(ROWS, choose))
 
 
+def test_a_large_group_is_split_where_nothing_can_be_broadcast(spark, as_if_large):
+    assert bag(exact_duplicates(documents(spark, ROWS)), "*") == bag(by_brute_force(ROWS, min))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_report_matches_its_sql_without_python(spark, stored_tables):
+def test_the_report_matches_its_sql(spark, stored_tables):
     report = queries.exact_copies(spark, str(stored_tables / "sf0.01"))
     assert_equals_sql(report, queries_sql.EXACT_COPIES, stored_tables / "sf0.01")
-    report.collect()
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and re.search(r"ReusedExchange .*text#", plan)
+
+
+def test_texts_are_reduced_before_their_only_shuffle_and_without_python(spark, stored_tables, monkeypatch, capsys):
+    def explained(groups, *keys):
+        groups.explain()
+        return LookupTable(groups, *keys)
+
+    monkeypatch.setattr(exact_dedup, "LookupTable", explained)
+    queries.exact_copies(spark, str(stored_tables / "sf0.01")).explain()
+    plans = capsys.readouterr().out
+    (below_the_shuffle,) = re.findall(r"Exchange .*\btext#.*\n(.*)", plans)
+    assert "partial_count" in below_the_shuffle and plans.count("text:string") == 1 and "Python" not in plans

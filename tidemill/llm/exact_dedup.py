@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.documents import whole_text
+from tidemill.operators.joins import LookupTable
 from tidemill.operators.sieves import sift
-from tidemill.session import task_count
 from tidemill.storage import store_table
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
@@ -25,8 +25,9 @@ def exact_duplicates(
     """For each row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts the one with the ``smallest`` or ``largest`` id stays. Rows are grouped by a 128-bit
-    hash first. Only the texts whose hash may be shared are shuffled, and these are compared in full, so
-    a collision never merges different texts.
+    hash first. The texts whose hash may be shared are then compared in full, so a collision never merges
+    different texts. Each task compares its own copies and shuffles one of them, however large the group.
+    Rows find their group again, without their texts, by that hash and the SHA-256 together.
 
     A null text equals the empty one, and length makes no difference. A null id stays only if its group
     has no other. Repeated rows each count and each get a result; those that carry ``keep_id`` are all
@@ -36,30 +37,21 @@ def exact_duplicates(
         raise ValueError(f"keep must be one of {list(_KEEPERS)}, not {keep!r}")
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("hash", content_hash(F.col("text")))
     hashes = store_table(texts.select("doc_id", "hash", _digest()), "hashes")
-    shared = store_table(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "shared-hashes")
-
-    alone = sift(hashes, shared, "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "text_sha256"
+    shared = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+
+    same_bytes = sift(texts, shared).groupBy("hash", "text")
+    groups = same_bytes.agg(_KEEPERS[keep]("doc_id").alias("keeper"), F.count("*").alias("copies"))
+    groups = groups.where(F.col("copies") > 1).select("hash", _digest(), "keeper", "copies")
+
+    keep_id = F.coalesce("keeper", "doc_id")
+    return LookupTable(groups, "hash", "text_sha256").join(hashes, "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        "text_sha256",
     )
-    grouped = alone.unionByName(_group_by_bytes(sift(texts, shared), _KEEPERS[keep]))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return grouped.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def _digest() -> Column:
     return F.sha2("text", 256).alias("text_sha256")
-
-
-def _group_by_bytes(texts: DataFrame, keeper: Callable[[str], Column]) -> DataFrame:
-    """Compare texts within salted slices of each hash group, then one text of each slice with the others."""
-    # A salt that could be null would get a filter on one side of the join only, and they would not share a shuffle.
-    salted = texts.withColumn("salt", F.zeroifnull(F.pmod(F.xxhash64("doc_id"), task_count(texts.sparkSession))))
-    # Different texts with one hash get different numbers, which stand for them from here on.
-    numbered = salted.withColumn("variant", F.dense_rank().over(Window.partitionBy("hash", "salt").orderBy("text")))
-    part = ["hash", "salt", "variant"]
-    slices = numbered.groupBy(*part, "text").agg(keeper("doc_id").alias("keep_id"), F.count("*").alias("size"))
-    equal = Window.partitionBy("hash", "text")
-    groups = slices.select(
-        *part, keeper("keep_id").over(equal).alias("keep_id"), F.sum("size").over(equal).alias("group_size"), _digest()
-    )
-    return numbered.join(groups, part).select("doc_id", "keep_id", "group_size", "text_sha256")
