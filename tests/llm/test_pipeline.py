@@ -70,7 +70,8 @@ def test_the_command_reports_each_stage_and_a_second_call_reuses_them(spark, tmp
     arguments = [write_folder(tmp_path, CLEAN + JUNK + PLANTED), str(tmp_path / "run")]
     main(arguments)
     report = capsys.readouterr().out
-    counts = [f"{name}: {count} documents stored" for (name, _), count in zip(STAGES, [46, 45, 44, 43, 43], strict=True)]
+    kept = zip(STAGES, [46, 45, 44, 43, 43], strict=True)
+    counts = [f"{name}: {count} documents stored" for (name, _), count in kept]
     assert [line.partition(" in ")[0] for line in report.splitlines()] == counts
     main(arguments)
     assert capsys.readouterr().out == report.replace("documents stored", "documents reused")
