@@ -1,22 +1,33 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pyarrow as pa
+import pytest
 
+from corpus_pipeline import delete_repeated_lines
 from tests.llm.corpus import ODD_ROWS, assert_extras_untouched, bag, documents, prose
 from tidemill.llm.line_dedup import delete_repeated_runs, repeated_runs
+from tidemill.llm.queries import deduplicated_lines
 from tidemill.llm.suffix_array import common_prefixes, earlier_matches, suffix_array
 from tidemill.storage import scratch_tables
 
 
-def by_brute_force(rows, min_chars):
+def by_brute_force(rows, min_chars=1):
     """The cut text and the number of lines cut, for each distinct row."""
     earlier, results = [], {}
+    copies = Counter(line for _, text in set(rows) for line in (text or "").split("\n"))
+
+    def is_spared(run):
+        filled = [line for line in run if line.strip()]
+        by_chance = (len(line.split()) <= 2 and len(line) < 50 and copies[line] < 20 for line in filled)
+        return len(filled) <= 1 and all(by_chance)
+
     for doc_id, text in sorted(dict.fromkeys(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines, cut = (text or "").split("\n"), set()
         for at in range(len(lines)):
             run = max((commonprefix([lines[at:], other]) for other in earlier), key=len, default=[])
-            if sum(map(len, run)) >= min_chars:
+            if sum(map(len, run)) >= min_chars and not is_spared(run):
                 cut.update(range(at, at + len(run)))
             earlier.append(lines[at:])
         kept = "\n".join(line for at, line in enumerate(lines) if at not in cut)
@@ -43,7 +54,8 @@ def test_the_array_its_common_prefixes_and_earlier_matches_are_those_of_sorting_
         assert bag(earlier_matches(prefixes, len(order), store, block_size=7), "*") == bag(longest)
 
 
-def test_later_copies_of_runs_are_cut_as_a_direct_search_would(spark, as_if_large):
+@pytest.mark.parametrize("options", [{}, {"min_chars": 50}])
+def test_later_copies_of_runs_are_cut_as_a_direct_search_would(spark, as_if_large, options):
     chance, banner = random.Random(2), prose(0, 20)
     pool = [banner, "", "}", "return x\r", *(prose(number, 3) for number in range(1, 4))]
     rows = [
@@ -55,14 +67,33 @@ def test_later_copies_of_runs_are_cut_as_a_direct_search_would(spark, as_if_larg
         (62, f"{prose(62, 20)}\n{banner}"),
         (None, f"{prose(62, 20)}\nmine"),
     ]
-    expected = by_brute_force(rows, 50)
+    expected = by_brute_force(rows, **options)
     assert expected[61, banner] == ("", 1) and expected[rows[-1]] == ("mine", 1)
 
-    cut = delete_repeated_runs(documents(spark, rows[::-1]), count_as="cut")
+    cut = delete_repeated_runs(documents(spark, rows[::-1]), count_as="cut", **options)
     assert bag(cut, "doc_id", "text", "cut") == bag((row[0], *expected[row]) for row in rows)
     assert_extras_untouched(cut)
 
 
+def test_short_footers_of_many_documents_stay_only_in_the_first(spark, tmp_path):
+    footers = ["All rights reserved.", "Read more", "Advertisement"]
+    rows = [(n, f"{prose(n, 12)}\n{footers[n % 3]}") for n in range(60)]
+    expected = bag([*rows[:3], *((n, prose(n, 12)) for n in range(3, 60))])
+    docs = documents(spark, rows).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(deduplicated_lines(spark, str(tmp_path)), "doc_id", "text") == expected
+    assert bag(delete_repeated_lines(spark, docs, str(tmp_path)), "doc_id", "text") == expected
+
+
+def test_only_blank_runs_and_chance_repeats_are_spared(spark):
+    spared, copied = ["\n \t\n", "Yes.", "\nThank you."], ["a b c", "Home\nAbout", "x" * 50, "版权所有"]
+    rows = [(n, f"top {n}\n{run}\nend {n}") for n, run in enumerate((spared + copied) * 2)]
+    # Repeats of a whole row are one document, and make none of its lines common.
+    repeats = [rows[1]] * 20
+    expected = [*rows[:-4], *repeats, *((n, f"top {n}\nend {n}") for n, _ in rows[-4:])]
+    assert bag(delete_repeated_runs(documents(spark, rows + repeats)), "doc_id", "text") == bag(expected)
+
+
 def test_runs_are_maximal_and_long_enough(spark):
     rows = [(1, "a\nb\nc"), (2, "c\nd"), (3, "x\na\nb\nc\nd\ny\na")]
     runs = repeated_runs(documents(spark, rows), min_chars=1, min_lines=2)

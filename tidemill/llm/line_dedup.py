@@ -12,14 +12,25 @@ from tidemill.storage import scratch_tables, store_table
 
 _HASH = ("hash_a", "hash_b")
 
+# A line of one or two words can recur by chance, unless it is as long as an address or as common as a footer.
+_CHANCE_WORDS, _LONG_CHARS, _COMMON_COPIES = 2, 50, 20
+# How far a repeated line shows that its run was copied. Two weak lines in one run weigh as much as a sure one.
+_BLANK, _WEAK, _SURE = 0, 1, 2
+# In scripts that are written without spaces, each character counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+_WORD = rf"(?U)[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
-def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+
+def repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """The maximal runs of lines that occur earlier too: ``doc_id, text_key, first_line, n_lines, n_chars``.
 
     Lines end at line feeds, are numbered from 0 and are compared exactly, through a 128-bit hash. Earlier
-    means in a document with a smaller id, or further up in the same one. A run must have ``min_lines``
-    lines and ``min_chars`` characters without the line feeds, so a closing brace or a blank line counts
-    only as part of something longer. Runs may overlap, but none lies inside another.
+    means in a document with a smaller id, or further up in the same one. Runs may overlap, but none lies
+    inside another.
+
+    A run counts however short it is, except one of blank lines only and a chance repeat: a run whose only
+    text is one line of one or two words, under 50 characters, that the corpus has fewer than 20 times.
+    A caller may also ask for ``min_lines`` lines and ``min_chars`` characters without the line feeds.
 
     Null ids sort last, and ``text_key`` orders different texts with one id. Rows with the same id and text
     are one document. Null and empty texts have no runs, long ones are read whole, other columns are
@@ -35,8 +46,13 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
         # Of the matches that end on one line, the longest holds all the others.
         last = (F.col("pos") + F.col("length") - 1).alias("last")
         maximal = matches.groupBy(last).agg(F.min("pos").alias("pos"), F.max("length").alias("length"))
-        ends = lines.select(F.col("pos").alias("last"), (F.col("chars_before") + F.col("chars")).alias("chars_through"))
-        runs = maximal.join(ends, "last").join(lines, "pos").select(
+        ends = lines.select(
+            F.col("pos").alias("last"),
+            (F.col("chars_before") + F.col("chars")).alias("chars_through"),
+            (F.col("evidence_before") + F.col("evidence")).alias("evidence_through"),
+        )
+        is_copy = F.col("evidence_through") - F.col("evidence_before") >= _SURE
+        runs = maximal.join(ends, "last").join(lines, "pos").where(is_copy).select(
             *IDENTITY,
             F.col("line_no").alias("first_line"),
             F.col("length").cast("int").alias("n_lines"),
@@ -46,7 +62,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, count_as: str = "lines_deleted"
+    docs: DataFrame, min_chars: int = 1, min_lines: int = 1, count_as: str = "lines_deleted"
 ) -> DataFrame:
     """Every row with its ``repeated_runs`` cut out of ``text``, and the number of lines cut in ``count_as``.
 
@@ -87,7 +103,13 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", text_key(), "text")
     lines = keyed.select(*IDENTITY, F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
     halves = (F.xxhash64(F.lit(name), "line").alias(name) for name in _HASH)
-    return lines.select(*IDENTITY, "line_no", *halves, F.length("line").alias("chars"))
+    evidence = _evidence(F.col("line")).alias("evidence")
+    return lines.select(*IDENTITY, "line_no", *halves, F.length("line").alias("chars"), evidence)
+
+
+def _evidence(line: Column) -> Column:
+    is_sure = (F.length(line) >= _LONG_CHARS) | (F.regexp_count(line, F.lit(_WORD)) > _CHANCE_WORDS)
+    return F.when(~line.rlike(r"(?U)\S"), _BLANK).when(is_sure, _SURE).otherwise(_WEAK)
 
 
 def _sequences(lines: DataFrame) -> DataFrame:
@@ -96,8 +118,12 @@ def _sequences(lines: DataFrame) -> DataFrame:
     A line that occurs only once can be part of no repeat, so it just ends a sequence.
     """
     repeated = lines.groupBy(*_HASH).count().where(F.col("count") > 1)
-    ids = LookupTable(repeated.select(*_HASH, F.monotonically_increasing_id().alias("symbol")), *_HASH)
-    symbols = ids.join(lines).drop(*_HASH).distinct()
+    weak = lines.where(F.col("evidence") == _WEAK).distinct().groupBy(*_HASH).count()
+    common = weak.where(F.col("count") >= _COMMON_COPIES).select(*_HASH, F.lit(True).alias("is_common"))
+    marked = repeated.join(common, list(_HASH), "left")
+    ids = LookupTable(marked.select(*_HASH, "is_common", F.monotonically_increasing_id().alias("symbol")), *_HASH)
+    evidence = F.when(F.col("is_common"), _SURE).otherwise(F.col("evidence"))
+    symbols = ids.join(lines).withColumn("evidence", evidence).drop(*_HASH, "is_common").distinct()
 
     corpus_order = [F.asc_nulls_last("doc_id"), F.asc("text_key")]
     ordered = symbols.repartitionByRange(*corpus_order).sortWithinPartitions(*corpus_order, "line_no")
@@ -109,5 +135,6 @@ def _sequences(lines: DataFrame) -> DataFrame:
             "start": F.min("pos").over(whole),
             "end": F.max("pos").over(whole) + 1,
             "chars_before": F.sum("chars").over(stretch) - F.col("chars"),
+            "evidence_before": F.sum("evidence").over(stretch) - F.col("evidence"),
         }
     )

@@ -80,7 +80,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of lines, of 50 characters or more, that came earlier in the corpus."""
+    """Each text without the runs of lines that came earlier in the corpus. Blank runs and chance repeats stay."""
     return delete_repeated_runs(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
