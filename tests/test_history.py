@@ -112,15 +112,15 @@ def test_an_older_profile_never_reaches_an_external_index_last(spark, tmp_path,
     assert index.rows == [("ada", 50), ("bo", 31)]
 
 
-def test_a_refresh_stores_only_new_loads_unless_the_past_has_changed(spark, tmp_path, calls):
+def test_a_refresh_stores_only_new_loads_unless_the_past_has_changed(spark, tmp_path):
     table = Feed(spark, tmp_path / "history", f"{HISTORY}, loaded_at timestamp")
     table.add(*((n, n, 1.0, at(0)) for n in range(50)))
-    history, stored = GrowingHistory(spark, f"parquet.`{table.folder}`", 1), calls(KeyedTable, "__init__")
+    history = GrowingHistory(spark, f"parquet.`{table.folder}`", 1)
 
     def rows_stored_by_refresh():
-        stored.clear()
+        before = set(history._snapshot.inputFiles())
         history.refresh()
-        return [layer.whole.count for layer, *_ in stored]
+        return [spark.read.parquet(file).count() for file in set(history._snapshot.inputFiles()) - before]
 
     assert rows_stored_by_refresh() == []
     table.add((50, 1, 1.0, at(5)))
@@ -129,6 +129,32 @@ def test_a_refresh_stores_only_new_loads_unless_the_past_has_changed(spark, tmp_
     assert rows_stored_by_refresh() == [2 * 52] and history.row_count == 52
 
 
+def test_growing_history_is_one_table_that_is_appended_to_and_pruned_by_a_join(spark, tmp_path, calls, capsys):
+    table = Feed(spark, tmp_path / "history", f"{HISTORY}, loaded_at timestamp")
+    table.add(*((n, n, 1.0, at(0)) for n in range(50)))
+    transactions = frame(spark, [(7, at(9)), (None, at(9))], "custid int, arrived_at timestamp")
+    lookups = calls(WantedKeys, "lookup")
+
+    def look_up():
+        lookups.clear()
+        numbers = sorted(tuples(history.matching(transactions).by_customer.rows, "txnno"))
+        return numbers, {Path(file.removeprefix("file://")) for file in lookups[0][1].inputFiles()}
+
+    with session_settings(spark, {**WITHOUT_BROADCASTS, ROWS_PER_BUCKET: 20}):
+        history = GrowingHistory(spark, f"parquet.`{table.folder}`", 1)
+        first, first_files = look_up()
+        table.add(*((50 + n, n, 1.0, at(5)) for n in range(50)))
+        history.refresh()
+        second, files = look_up()
+        lookups[0][1].explain("formatted")
+    assert (first, second) == ([(7,)], [(7,), (57,)])
+    assert first_files < files and len({file.parent.parent for file in files}) == 1
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(bucket", plan) and "EqualTo(custid,7)" in plan
+    history.close()
+    assert not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("has_load_times", [True, False])
 def test_the_whole_job_follows_a_growing_table(spark, tmp_path, log, has_load_times):
     table = Feed(spark, tmp_path / "history", f"{HISTORY}, {'loaded_at' if has_load_times else 'other'} timestamp")

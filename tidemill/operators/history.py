@@ -6,7 +6,6 @@ are ``keyless``, without a ``txnno``. One lookup per trigger then serves totals,
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,8 @@ from tidemill.operators.joins import LookupTable
 from tidemill.operators.keyed import KeyedTable, WantedKeys
 from tidemill.operators.merging import sum_by_key
 from tidemill.operators.scans import OrderedRows
-from tidemill.storage import cut_lineage
+from tidemill.session import rows_per_bucket
+from tidemill.storage import WorkFolder, cut_lineage
 
 HISTORY_COUNTS = "batch_start timestamp, snapshot_rows bigint, table_rows bigint"
 
@@ -58,15 +58,18 @@ class GrowingHistory:
     """A snapshot of a catalog table that ``refresh`` brings up to date.
 
     If the table has a ``loaded_at``, a batch sees the rows loaded by its start, so a backlog or a replay
-    gives what the live batch gave. A refresh then stores only the new rows, as a layer of their own. Layers
-    of similar size are merged, which keeps them few. If there is no such column, or the table has changed
-    in another way than by later loads, the snapshot is taken anew and every batch sees all of it.
+    gives what the live batch gave. A refresh then appends only the new rows to the snapshot, one Parquet
+    table partitioned by a hash of ``custid``. If there is no such column, every batch sees the whole table.
+    The snapshot is taken anew when the table has changed in another way than by later loads, or when its
+    partitions have grown to twice their intended size.
     """
 
     def __init__(self, spark: SparkSession, table: str, batch_seconds: int, *, weights_only: bool = False):
         self._spark, self._name, self._batch_seconds = spark, table, batch_seconds
         self._stored = _weights if weights_only else _with_weights
-        self._layers: list[KeyedTable] = []
+        self._folder: WorkFolder | None = None
+        self._snapshot: DataFrame | None = None
+        self._bucket_count = self._appends = 0
         self._files: set[str] = set()
         self._last_load: int | None = None
         self.row_count = 0
@@ -82,17 +85,20 @@ class GrowingHistory:
         is_new = loaded_at.isNotNull() if seen is None else loaded_at > F.timestamp_micros(F.lit(seen))
         new_rows, last_load = table.where(is_new).agg(F.count("*"), F.unix_micros(F.max(loaded_at))).first()
         row_count = table.count()
-        if not self._layers or not self._files <= files or self.row_count + new_rows != row_count:
+        bucket_count = row_count // rows_per_bucket(self._spark) + 1
+        has_only_grown = self._files <= files and self.row_count + new_rows == row_count
+        if self._snapshot is None or not has_only_grown or bucket_count > 2 * self._bucket_count:
             self.close()
-            self._add_layer(table)
+            self._folder, self._bucket_count = WorkFolder(self._spark, "history"), bucket_count
+            self._append(table)
         elif new_rows:
-            self._add_layer(table.where(is_new))
+            self._append(table.where(is_new))
         self._files, self.row_count = files, row_count
         self._last_load = last_load if new_rows else self._last_load
 
     def matching(self, transactions: DataFrame) -> History:
         keys = WantedKeys(transactions, "custid")
-        found = keys.lookup(reduce(DataFrame.union, (layer.rows_for(keys) for layer in self._layers)))
+        found = keys.lookup(self._rows_for(transactions, keys))
         batches = transactions.dropna(subset="custid").select("custid", batch_start(self._batch_seconds))
         loads = found.rows.dropna(subset=["custid", "weight"]).select("custid", "visible_from", "weight", "keyless")
         weights = _as_loaded(batches, loads, ["custid"]).where("weight > 0")
@@ -104,8 +110,9 @@ class GrowingHistory:
         return sizes.withColumnRenamed("weight", "table_rows")
 
     def close(self) -> None:
-        while self._layers:
-            self._layers.pop().close()
+        if self._folder:
+            self._folder.close()
+        self._folder = self._snapshot = None
 
     def _open(self) -> DataFrame:
         # A table that is named by its path has no entry to refresh, and is listed anew anyway.
@@ -114,16 +121,31 @@ class GrowingHistory:
         table = self._spark.table(self._name)
         return table if "loaded_at" in table.columns else table.withColumn("loaded_at", F.lit(None).cast("timestamp"))
 
-    def _add_layer(self, history: DataFrame) -> None:
-        layer = KeyedTable(self._stored(_rows(history, _visible_from(self._batch_seconds))), "custid")
-        loads = layer.whole.rows.dropna(subset="weight").select("visible_from", "weight")
-        self._loads = cut_lineage(sum_by_key(loads.union(self._loads) if self._layers else loads, ["visible_from"]))
-        while self._layers and self._layers[-1].whole.count <= 2 * layer.whole.count:
-            older, newer = self._layers.pop(), layer
-            layer = KeyedTable(older.whole.rows.union(newer.whole.rows), "custid")
-            older.close()
-            newer.close()
-        self._layers.append(layer)
+    def _append(self, history: DataFrame) -> None:
+        # Should the write fail halfway, the next refresh finds no snapshot and starts over.
+        before, self._snapshot = self._snapshot, None
+        rows = self._with_bucket(self._stored(_rows(history, _visible_from(self._batch_seconds))))
+        self._appends += 1
+        rows = rows.withColumn("append_no", F.lit(self._appends))
+        # Rebalancing spreads the bucket of a hot customer over as many tasks and files as it needs.
+        writer = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "custid").write.partitionBy("bucket")
+        writer.mode("append").option("parquet.page.row.count.limit", 1024).parquet(self._folder.path)
+        snapshot = self._spark.read.schema(rows.schema).parquet(self._folder.path)
+        added = snapshot.where(F.col("append_no") == self._appends)
+        loads = added.dropna(subset="weight").select("visible_from", "weight")
+        self._loads = cut_lineage(sum_by_key(loads if before is None else loads.union(self._loads), ["visible_from"]))
+        self._snapshot = snapshot.drop("append_no")
+
+    def _rows_for(self, transactions: DataFrame, keys: WantedKeys) -> DataFrame:
+        # Spark prunes partitions by a join only if the other side has a comparison, so nulls are dropped by one.
+        counted = transactions.groupBy("custid").agg(F.count("custid").alias("facts")).where("facts > 0")
+        customers = self._with_bucket(counted.select("custid"))
+        customers = F.broadcast(customers) if keys.listed else customers
+        return keys.keep(self._snapshot).join(customers, ["bucket", "custid"], "left_semi").drop("bucket")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        custid = F.col("custid").cast("bigint")
+        return rows.withColumns({"custid": custid, "bucket": F.pmod(F.xxhash64(custid), self._bucket_count)})
 
 
 def customer_weights(history: DataFrame) -> KeyedTable:
