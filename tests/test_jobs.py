@@ -11,7 +11,7 @@ from tests.compare import connect
 from tests.rows import Feed, answer, at, bag, frame, message, profile, transaction, tuples
 from tidemill.operators.history import GrowingHistory, HistorySnapshot, customer_weights
 from tidemill.plans.auctions import auction_live_socket
-from tidemill.plans.auctions_sql import ITEM_SUMMARY
+from tidemill.plans.auctions_sql import ITEM_COUNTS_BY_BATCH, ITEM_SUMMARY
 from tidemill.sources.live import wall_clock_lines
 from tidemill.sources.replay import Replay
 from tidemill.sources.tables import COMMITS, HISTORY_APPENDS, LINES, MESSAGES
@@ -115,15 +115,20 @@ def test_a_job_stopped_in_the_middle_of_a_backlog_loses_and_doubles_nothing(spar
     assert tuples(job.counts.read()) == [(0, "word", 6)]
 
 
-def test_rehearsing_the_live_bid_count_finds_every_stored_bid_in_a_current_batch(spark, stored_tables):
+def test_rehearsing_the_live_bid_count_finds_every_stored_bid_in_its_own_batch_from_now_on(spark, stored_tables):
     data_dir, started = str(stored_tables / "sf0.001"), time.time()
     rows = auction_live_socket(spark, data_dir).collect()
     expected = connect(data_dir).sql(f"SELECT item, bids FROM ({ITEM_SUMMARY})").fetchall()
-    assert sorted((row.item, row.n) for row in rows) == sorted(expected)
-    (second,) = {row.batch_start.timestamp() for row in rows}
+    assert Counter(row.item for row in rows for _ in range(row.n)) == dict(expected)
+    second = min(row.batch_start.timestamp() for row in rows)
     assert second % 10 == 0
     assert started - 10 < second <= time.time()
 
+    offset = "epoch(batch_start) - min(epoch(batch_start)) OVER ()"
+    batches = connect(data_dir).sql(f"SELECT {offset}, item, n, totalitems FROM ({ITEM_COUNTS_BY_BATCH})").fetchall()
+    found = [(row.batch_start.timestamp() - second, row.item, row.n, row.totalitems) for row in rows]
+    assert Counter(found) == Counter(batches) and len({row.batch_start for row in rows}) > 300
+
 
 def test_a_batch_split_over_triggers_has_one_text_line_per_item(spark, folder, lines):
     lines.add(bid(0), bid(1, "vase"), bid(10)).add((at(2), "too~short")).add(bid(9), bid(20))

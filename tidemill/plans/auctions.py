@@ -10,7 +10,7 @@ from tidemill.operators.recommendations import learn_tastes
 from tidemill.plans.schedule import BATCH_SECONDS
 from tidemill.sinks.folder_table import FolderTable
 from tidemill.sinks.text_batches import TextBatches
-from tidemill.sources.live import socket_lines, wall_clock_lines
+from tidemill.sources.live import lines_from_now, socket_lines
 from tidemill.sources.tables import LINES, read_table, stream_table
 from tidemill.storage import cached, new_work_folder
 from tidemill.streaming.auctions import AuctionActivity, HighBids
@@ -34,14 +34,15 @@ def auction_live_socket(
 ) -> DataFrame:
     """Count the bids from the socket at ``address`` in batches of wall-clock time, until stopped.
 
-    Without an address no socket is used. The same job is rehearsed on the stored lines, which arrive by
-    the clock as they are read, and it stops when they run out.
+    Without an address no socket is used. The same job is rehearsed on the stored lines, each stamped with
+    the run's start plus its offset in the feed, and it stops when they run out.
     """
     job = AuctionActivity(spark, new_work_folder(spark, "live-bids"))
     if address:
         job.run(socket_lines(spark, *address), time_limit=time_limit)
     else:
-        job.drain(wall_clock_lines(stream_table(spark, data_dir, "auction_lines"), "line_text"))
+        stored = read_table(spark, data_dir, "auction_lines")
+        job.drain(lines_from_now(stream_table(spark, data_dir, "auction_lines"), stored, job.batch_seconds))
     return job.report()
 
 

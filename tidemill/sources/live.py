@@ -14,11 +14,13 @@ any other path              a stored feed as Parquet, which may keep growing
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.times import add_seconds, batch_start
 from tidemill.sources.tables import LINES, MESSAGES, stream_parquet
 from tidemill.sources.text_files import watch_text_folder
 
@@ -78,6 +80,18 @@ def wall_clock_lines(stream: DataFrame, column: str = "value") -> DataFrame:
     return stream.select(F.current_timestamp().alias("arrived_at"), F.col(column).alias("line_text"))
 
 
+def lines_from_now(stream: DataFrame, stored: DataFrame, batch_seconds: int) -> DataFrame:
+    """A stream of the ``stored`` lines, moved in time so that their first batch is the current one.
+
+    The lines keep their distances, so their batches do not depend on how the stream is cut into triggers.
+    Nothing waits for the clock to catch up. A line without a time arrives now.
+    """
+    now = int(time.time())
+    (first,) = stored.agg(F.unix_seconds(F.min(batch_start(batch_seconds)))).first()
+    moved = add_seconds("arrived_at", 0 if first is None else now - now % batch_seconds - first)
+    return stream.select(F.coalesce(moved, F.timestamp_seconds(F.lit(now))).alias("arrived_at"), "line_text")
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket. A socket cannot be read again, so lines in flight at a crash are lost."""
     return wall_clock_lines(spark.readStream.format("socket").options(host=host, port=port).load())
