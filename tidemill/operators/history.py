Stop repeating scans in txn_enrichment_refresh_job

Symptom: txn_enrichment_refresh_job read 14.6 million rows for 1.2 million messages and 0.68 million history rows.
Evidence: The event log shows each trigger scanning its messages four times, the input of the running history sums being scanned and shuffled twice, each history load being read back just to be counted, and a backlog shuffling the sieved snapshot for a join that can prune nothing.
Fix: Do each of these once: offsets and row counts come from the decoded trigger, the steps of the running sums are stored before their two uses, loads are counted in the pass that finds them, and a backlog is only sieved.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1282 -> 1061 s, shuffle 5.19 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 13.13 -> 12.27 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 4875 -> 3735 s, shuffle 30.71 -> 19.13 GB, spill 3.77 -> 3.51 GB, read 78.27 -> 73.14 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1312 -> 1068 s, shuffle 4.96 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 13.09 -> 12.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -36,6 +36,14 @@ class History(NamedTuple):
     weights: LookupTable
 
 
+class _Loads(NamedTuple):
+    """The ``sizes`` of a table's loads by ``visible_from``, their sum, and the last load time in microseconds."""
+
+    sizes: DataFrame
+    row_count: int
+    last: int | None
+
+
 class HistorySnapshot:
     """The history as it stood when the snapshot was taken. Later changes to the table are not seen."""
 
@@ -69,9 +77,9 @@ class GrowingHistory:
         self._stored = _weights if weights_only else _with_weights
         self._folder: WorkFolder | None = None
         self._snapshot: DataFrame | None = None
-        self._bucket_count = self._appends = 0
+        self._loads: _Loads | None = None
+        self._bucket_count = 0
         self._files: set[str] = set()
-        self._last_load: int | None = None
         self.row_count = 0
         self.refresh()
 
@@ -81,20 +89,10 @@ class GrowingHistory:
         files = set(table.inputFiles())
         if files and files == self._files:
             return
-        loaded_at, seen = F.col("loaded_at"), self._last_load
-        is_new = loaded_at.isNotNull() if seen is None else loaded_at > F.timestamp_micros(F.lit(seen))
-        new_rows, last_load = table.where(is_new).agg(F.count("*"), F.unix_micros(F.max(loaded_at))).first()
-        row_count = table.count()
-        bucket_count = row_count // rows_per_bucket(self._spark) + 1
-        has_only_grown = self._files <= files and self.row_count + new_rows == row_count
-        if self._snapshot is None or not has_only_grown or bucket_count > 2 * self._bucket_count:
-            self.close()
-            self._folder, self._bucket_count = WorkFolder(self._spark, "history"), bucket_count
-            self._append(table)
-        elif new_rows:
-            self._append(table.where(is_new))
-        self._files, self.row_count = files, row_count
-        self._last_load = last_load if new_rows else self._last_load
+        may_have_only_grown = self._snapshot is not None and self._files <= files
+        if not (may_have_only_grown and self._take_later_loads(table)):
+            self._take_anew(table)
+        self._files, self.row_count = files, self._loads.row_count
 
     def matching(self, transactions: DataFrame) -> History:
         keys = WantedKeys(transactions, "custid")
@@ -106,7 +104,7 @@ class GrowingHistory:
 
     def table_sizes(self, messages: DataFrame) -> DataFrame:
         """``batch_start, table_rows``: how many rows each batch with a message sees."""
-        sizes = _as_loaded(messages.select(batch_start(self._batch_seconds)), self._loads, [])
+        sizes = _as_loaded(messages.select(batch_start(self._batch_seconds)), self._loads.sizes.drop("loaded_at"), [])
         return sizes.withColumnRenamed("weight", "table_rows")
 
     def close(self) -> None:
@@ -121,27 +119,44 @@ class GrowingHistory:
         table = self._spark.table(self._name)
         return table if "loaded_at" in table.columns else table.withColumn("loaded_at", F.lit(None).cast("timestamp"))
 
-    def _append(self, history: DataFrame) -> None:
+    def _take_later_loads(self, table: DataFrame) -> bool:
+        """Append the rows loaded since the last refresh. Returns False if the snapshot must be taken anew instead."""
+        loaded_at, seen = F.col("loaded_at"), self._loads.last
+        later = table.where(loaded_at.isNotNull() if seen is None else loaded_at > F.timestamp_micros(F.lit(seen)))
+        loads = _count_loads(later, self._batch_seconds, earlier=self._loads)
+        if loads.row_count != table.count() or self._buckets_for(loads) > 2 * self._bucket_count:
+            return False
+        if loads.row_count > self.row_count:
+            self._append(later, loads)
+        return True
+
+    def _take_anew(self, table: DataFrame) -> None:
+        loads = _count_loads(table, self._batch_seconds)
+        self.close()
+        self._folder, self._bucket_count = WorkFolder(self._spark, "history"), self._buckets_for(loads)
+        self._append(table, loads)
+
+    def _buckets_for(self, loads: _Loads) -> int:
+        return loads.row_count // rows_per_bucket(self._spark) + 1
+
+    def _append(self, history: DataFrame, loads: _Loads) -> None:
         # Should the write fail halfway, the next refresh finds no snapshot and starts over.
-        before, self._snapshot = self._snapshot, None
+        self._snapshot = None
         rows = self._with_bucket(self._stored(_rows(history, _visible_from(self._batch_seconds))))
-        self._appends += 1
-        rows = rows.withColumn("append_no", F.lit(self._appends))
         # Rebalancing spreads the bucket of a hot customer over as many tasks and files as it needs.
         writer = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "custid").write.partitionBy("bucket")
         writer.mode("append").option("parquet.page.row.count.limit", 1024).parquet(self._folder.path)
-        snapshot = self._spark.read.schema(rows.schema).parquet(self._folder.path)
-        added = snapshot.where(F.col("append_no") == self._appends)
-        loads = added.dropna(subset="weight").select("visible_from", "weight")
-        self._loads = cut_lineage(sum_by_key(loads if before is None else loads.union(self._loads), ["visible_from"]))
-        self._snapshot = snapshot.drop("append_no")
+        self._snapshot, self._loads = self._spark.read.schema(rows.schema).parquet(self._folder.path), loads
 
     def _rows_for(self, transactions: DataFrame, keys: WantedKeys) -> DataFrame:
+        rows = keys.keep(self._snapshot)
+        if not keys.listed:
+            # A backlog has no partitions to skip, and the joins that follow drop what passes the sieve by chance.
+            return rows.drop("bucket")
         # Spark prunes partitions by a join only if the other side has a comparison, so nulls are dropped by one.
         counted = transactions.groupBy("custid").agg(F.count("custid").alias("facts")).where("facts > 0")
         customers = self._with_bucket(counted.select("custid"))
-        customers = F.broadcast(customers) if keys.listed else customers
-        return keys.keep(self._snapshot).join(customers, ["bucket", "custid"], "left_semi").drop("bucket")
+        return rows.join(F.broadcast(customers), ["bucket", "custid"], "left_semi").drop("bucket")
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         custid = F.col("custid").cast("bigint")
@@ -176,17 +191,26 @@ def merge_history_counts(counts: DataFrame) -> DataFrame:
     return linked.withColumn("snapshot_rows", F.coalesce("held", "snapshot_rows"))
 
 
+def _count_loads(history: DataFrame, batch_seconds: int, earlier: _Loads | None = None) -> _Loads:
+    """The loads of ``history`` together with the ``earlier`` ones, from one pass over its load times."""
+    rows = history.select(_visible_from(batch_seconds).alias("visible_from"), F.lit(1).alias("weight"), "loaded_at")
+    loads = (rows.unionByName(earlier.sizes) if earlier else rows).groupBy("visible_from")
+    sizes = cut_lineage(loads.agg(F.sum("weight").alias("weight"), F.max("loaded_at").alias("loaded_at")))
+    return _Loads(sizes, *sizes.agg(F.zeroifnull(F.sum("weight")), F.unix_micros(F.max("loaded_at"))).first())
+
+
 def _as_loaded(batches: DataFrame, loads: DataFrame, keys: list[str]) -> DataFrame:
     """For each of ``keys`` and ``batch_start``, the sums of the other columns of the loads visible by then.
 
-    The running sums are taken hour by hour, over at most one row per batch.
+    The running sums are taken hour by hour, over at most one row per batch. They read those rows twice, within
+    and across the hours, so the rows are stored first.
     """
     sums = [name for name in loads.columns if name not in (*keys, "visible_from")]
     asked = batches.withColumn("visible_from", F.unix_seconds("batch_start"))
     steps = asked.unionByName(loads, allowMissingColumns=True).groupBy(*keys, "visible_from").agg(
         F.max("batch_start").alias("batch_start"), *(F.zeroifnull(F.sum(name)).alias(f"new_{name}") for name in sums)
     )
-    timeline = OrderedRows.in_blocks(steps, keys, ["visible_from"], F.expr(f"visible_from div {HOUR}"))
+    timeline = OrderedRows.in_blocks(cut_lineage(steps), keys, ["visible_from"], F.expr(f"visible_from div {HOUR}"))
     summed = timeline.scan(running={name: F.col(f"new_{name}") for name in sums}).rows
     return summed.dropna(subset="batch_start").select(*keys, "batch_start", *sums)
 

@@ -39,19 +39,21 @@ _FROM_VARIANT = {"bigint": json_integer, "double": json_number}
 
 
 def decode_transactions(
-    messages: DataFrame, fields: Sequence[str] = CORE_FIELDS, *, keep_malformed: bool = False
+    messages: DataFrame, fields: Sequence[str] = CORE_FIELDS, *, keep_malformed: bool = False, keep_empty: bool = False
 ) -> DataFrame:
     """One row per transaction: its place in the log, ``arrived_at`` and the chosen ``fields``.
 
     A missing field, or a number of the wrong JSON type, is null while the other fields stay. A malformed
     message gives no row or, with ``keep_malformed``, one row of nulls that is flagged ``malformed``.
+    With ``keep_empty``, any message that would give no row gives one whose ``pos`` and ``fields`` are null.
     """
     quick, usual, unusual, documents, values = _decoding(tuple(fields))
     if keep_malformed:
         documents = F.coalesce(documents, F.array(F.lit(None)))
         values += ((F.col("usual").isNull() & F.col("document").isNull()).alias("malformed"),)
     parsed = messages.withColumn("quick", quick).withColumn("usual", usual).withColumn("unusual", unusual)
-    exploded = parsed.select(*MESSAGE_ID, "arrived_at", "usual", F.posexplode(documents).alias("pos", "document"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = parsed.select(*MESSAGE_ID, "arrived_at", "usual", explode(documents).alias("pos", "document"))
     return exploded.select(*RECORD_ID, "arrived_at", *values)
 
 

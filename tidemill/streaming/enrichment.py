@@ -51,7 +51,8 @@ class TransactionEnrichment(StreamJob):
     """Appends each trigger's city ``totals``, and then upserts its enriched transactions into ``index``.
 
     Meanwhile the trigger's offset ranges go to ``offsets``, and pairs without a ``txnno`` to ``rejects``.
-    History is looked up once for all of them. A trigger without a transaction leaves nothing but its offsets.
+    The messages are read, and history is looked up, once for all of them. A trigger without a transaction
+    leaves nothing but its offsets.
 
     The totals follow the join, so an amount counts once for each history row of its customer. With
     ``count_once`` it counts once if the customer has any.
@@ -80,18 +81,24 @@ class TransactionEnrichment(StreamJob):
         self.rejects = RejectedPairs(spark, f"{folder}/rejects")
 
     def process(self, rows: DataFrame, trigger: int) -> None:
-        record_offsets = partial(self.offsets.write, offset_ranges(rows, self.batch_seconds), trigger)
-        side_by_side(self.spark, record_offsets, partial(self._enrich, rows, trigger))
-
-    def _enrich(self, messages: DataFrame, trigger: int) -> None:
-        with cached(decode_transactions(messages)) as decoded:
-            if count := decoded.count():
-                # One task finishes the few rows of a live trigger sooner than a single shuffle of them would.
-                transactions = decoded.coalesce(1) if count <= MOST_LISTED_KEYS else decoded
-                history = self.history.matching(transactions)
-                refused = enrichment.rejected_sides(transactions, history, self.batch_seconds)
-                write_accepted = partial(self._write_totals_then_index, transactions, history, trigger)
-                side_by_side(self.spark, write_accepted, partial(self.rejects.write, refused, trigger))
+        with cached(decode_transactions(rows, keep_empty=True)) as decoded:
+            messages, transactions = decoded.where("pos IS NULL OR pos = 0"), decoded.where("pos IS NOT NULL")
+            writes = [partial(self._record_batches, messages, trigger)]
+            # Counting fills the cache, which writes that start together would each do for themselves.
+            if count := transactions.count():
+                writes.append(partial(self._enrich, transactions, count, trigger))
+            side_by_side(self.spark, *writes)
+
+    def _record_batches(self, messages: DataFrame, trigger: int) -> None:
+        self.offsets.write(offset_ranges(messages, self.batch_seconds), trigger)
+
+    def _enrich(self, decoded: DataFrame, count: int, trigger: int) -> None:
+        # One task finishes the few rows of a live trigger sooner than a single shuffle of them would.
+        transactions = decoded.coalesce(1) if count <= MOST_LISTED_KEYS else decoded
+        history = self.history.matching(transactions)
+        refused = enrichment.rejected_sides(transactions, history, self.batch_seconds)
+        write_accepted = partial(self._write_totals_then_index, transactions, history, trigger)
+        side_by_side(self.spark, write_accepted, partial(self.rejects.write, refused, trigger))
 
     def _write_totals_then_index(self, transactions: DataFrame, history: History, trigger: int) -> None:
         seconds = self.batch_seconds
@@ -119,9 +126,12 @@ class RefreshedEnrichment(TransactionEnrichment):
         held = self.history.row_count
         self.history.refresh()
         _log.info("trigger %d: the snapshot had %d rows, and the table has %d", trigger, held, self.history.row_count)
-        counts = self.history.table_sizes(rows).withColumn("snapshot_rows", F.lit(self._rows_at_start))
+        super().process(rows, trigger)
+
+    def _record_batches(self, messages: DataFrame, trigger: int) -> None:
+        counts = self.history.table_sizes(messages).withColumn("snapshot_rows", F.lit(self._rows_at_start))
         record_counts = partial(self.history_counts.write, counts, trigger)
-        side_by_side(self.spark, record_counts, partial(super().process, rows, trigger))
+        side_by_side(self.spark, record_counts, partial(super()._record_batches, messages, trigger))
 
 
 class TransactionIndexer(StreamJob):
