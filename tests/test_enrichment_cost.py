@@ -7,11 +7,14 @@ from contextlib import closing, contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import AS_IF_LARGE
 from tests.rows import Feed, at, bag, frame, message, transaction, tuples
-from tidemill.operators.history import GrowingHistory, snapshot_drift
+from tidemill.operators.enrichment import rejected_sides
+from tidemill.operators.history import GrowingHistory, HistorySnapshot, snapshot_drift
 from tidemill.operators.sieves import SIEVE_BITS
+from tidemill.operators.transactions import decode_transactions
 from tidemill.session import MOST_LISTED_KEYS, session_settings
-from tidemill.streaming.enrichment import RefreshedEnrichment
+from tidemill.streaming.enrichment import RefreshedEnrichment, TransactionEnrichment
 
 HISTORY = "txnno bigint, custno bigint, amount double, loaded_at timestamp"
 
@@ -108,3 +111,30 @@ def test_history_that_passes_a_full_sieve_by_chance_reaches_no_output(spark, tmp
         job.drain(log.stream())
     assert tuples(job.totals.read()) == [(0, "Ashby", 2.0 * customers)]
     assert bag(job.index.read(), "txnno") == bag(job.rejects.read(), "custid") == Counter(zip(range(customers)))
+
+
+def test_a_restarted_job_does_not_read_the_snapshot_again_for_its_rejects(spark, tmp_path, log, table):
+    table.add(*((n or None, n % 10, 1.0, None) for n in range(3000)))
+    rows = stored(spark, log.add(message(0, transaction(0))))
+    with closing(HistorySnapshot(stored(spark, table))) as history:
+        TransactionEnrichment(spark, f"{tmp_path}/job", history).process(rows, 0)
+        job = TransactionEnrichment(spark, f"{tmp_path}/job", history)
+        with counted_work(spark) as work:
+            job.process(rows, 0)
+    assert 3000 <= work["read"] < 2 * 3000
+    assert tuples(job.rejects.read(), "txnno", "custid") == [(None, 0)]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+@pytest.mark.parametrize(("grows", "other_customers"), [(False, 0), (False, 50), (True, 0)])
+def test_the_keyless_part_gives_the_rejects_of_the_whole_history(spark, log, table, settings, grows, other_customers):
+    table.add(*[(None, 1, 5.0, None)] * 2, (10, 1, 5.0, None), (11, 2, 5.0, None), (None, None, 5.0, None))
+    table.add((None, 3, None, at(5)), *((None, 100 + n, 1.0, None) for n in range(other_customers)))
+    sent = [transaction(custid) for custid in (1, 1, 2, 3, 4, None)] + [transaction(1, None, None)]
+    transactions = decode_transactions(stored(spark, log.add(message(0, sent, 0), message(1, sent, 9))))
+    with session_settings(spark, settings):
+        with growing(spark, table) if grows else closing(HistorySnapshot(stored(spark, table))) as history:
+            found = history.matching(transactions)
+            refused = bag(rejected_sides(transactions, history.keyless_part(found)))
+            assert refused == bag(rejected_sides(transactions, found))
+    assert refused.total() == (10 if grows else 11)

@@ -6,6 +6,7 @@ are ``keyless``, without a ``txnno``. One lookup per trigger then serves totals,
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,12 +56,23 @@ class HistorySnapshot:
         return cls(spark.table(name))
 
     def matching(self, transactions: DataFrame) -> History:
-        found = self._table.matching(transactions)
-        return History(_details(found), found.part("weight IS NOT NULL", "weight", "keyless"))
+        return _split(self._table.matching(transactions))
+
+    def keyless_part(self, found: History) -> History:
+        """What the pairs without a ``txnno`` need of the history that ``matching`` has found.
+
+        A trigger that found most of the snapshot does not search it again: those rows are set apart once for all.
+        """
+        return self._keyless if 2 * found.by_customer.count >= self._table.whole.count else _only_keyless(found)
 
     def close(self) -> None:
         self._table.close()
 
+    @cached_property
+    def _keyless(self) -> History:
+        rows = self._table.whole.rows.where("keyless > 0 OR (weight IS NULL AND txnno IS NULL)")
+        return _split(LookupTable(rows, "custid"))
+
 
 class GrowingHistory:
     """A snapshot of a catalog table that ``refresh`` brings up to date.
@@ -102,6 +114,10 @@ class GrowingHistory:
         weights = _as_loaded(batches, loads, ["custid"]).where("weight > 0")
         return History(_details(found), keys.lookup(weights, "batch_start"))
 
+    def keyless_part(self, found: History) -> History:
+        """What the pairs without a ``txnno`` need of the history that ``matching`` has found."""
+        return _only_keyless(found)
+
     def table_sizes(self, messages: DataFrame) -> DataFrame:
         """``batch_start, table_rows``: how many rows each batch with a message sees."""
         sizes = _as_loaded(messages.select(batch_start(self._batch_seconds)), self._loads.sizes.drop("loaded_at"), [])
@@ -238,3 +254,13 @@ def _with_weights(rows: DataFrame) -> DataFrame:
 
 def _details(found: LookupTable) -> LookupTable:
     return found.part("weight IS NULL", "txnno", "amount", "visible_from")
+
+
+def _split(found: LookupTable) -> History:
+    return History(_details(found), found.part("weight IS NOT NULL", "weight", "keyless"))
+
+
+def _only_keyless(history: History) -> History:
+    """The rows without a ``txnno``, and the weights of the customers who have some."""
+    rows = history.by_customer.part("txnno IS NULL", "txnno", "amount", "visible_from")
+    return History(rows, history.weights.part("keyless > 0", "weight", "keyless"))

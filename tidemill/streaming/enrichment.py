@@ -96,7 +96,7 @@ class TransactionEnrichment(StreamJob):
         # One task finishes the few rows of a live trigger sooner than a single shuffle of them would.
         transactions = decoded.coalesce(1) if count <= MOST_LISTED_KEYS else decoded
         history = self.history.matching(transactions)
-        refused = enrichment.rejected_sides(transactions, history, self.batch_seconds)
+        refused = enrichment.rejected_sides(transactions, self.history.keyless_part(history), self.batch_seconds)
         write_accepted = partial(self._write_totals_then_index, transactions, history, trigger)
         side_by_side(self.spark, write_accepted, partial(self.rejects.write, refused, trigger))
 
@@ -156,7 +156,7 @@ class TransactionIndexer(StreamJob):
             if transactions.count():
                 history = self.history.matching(transactions)
                 documents = enrichment.index_documents(transactions, history)
-                refused = enrichment.rejected_sides(transactions, history)
+                refused = enrichment.rejected_sides(transactions, self.history.keyless_part(history))
                 self.write_all(trigger, (self.index, documents), (self.rejects, refused))
 
 
