@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import AS_IF_LARGE
 from tests.rows import Feed, at, bag, frame, message, transaction, tuples
-from tidemill.operators.enrichment import rejected_sides
+from tidemill.operators.enrichment import index_documents, rejected_sides
 from tidemill.operators.history import GrowingHistory, HistorySnapshot, snapshot_drift
 from tidemill.operators.sieves import SIEVE_BITS
 from tidemill.operators.transactions import decode_transactions
-from tidemill.session import MOST_LISTED_KEYS, session_settings
-from tidemill.streaming.enrichment import RefreshedEnrichment, TransactionEnrichment
+from tidemill.session import MOST_LISTED_KEYS, ROWS_PER_TASK, session_settings
+from tidemill.streaming.enrichment import RefreshedEnrichment, TransactionEnrichment, TransactionIndexer
 
 HISTORY = "txnno bigint, custno bigint, amount double, loaded_at timestamp"
 
@@ -138,3 +138,38 @@ def test_the_keyless_part_gives_the_rejects_of_the_whole_history(spark, log, tab
             refused = bag(rejected_sides(transactions, history.keyless_part(found)))
             assert refused == bag(rejected_sides(transactions, found))
     assert refused.total() == (10 if grows else 11)
+
+
+def test_an_index_does_not_shuffle_a_customers_transaction_from_every_task(spark, tmp_path, table):
+    def shuffled_bytes(history, tasks):
+        rows = spark.range(500 * tasks, numPartitions=tasks).selectExpr(
+            "'t' AS topic",
+            "0L AS partition_no",
+            "id AS msg_offset",
+            "timestamp_seconds(id) AS arrived_at",
+            "to_json(named_struct('custid', id % 500, 'city', sha2(string(id), 512))) AS msg_value",
+        )
+        job = TransactionIndexer(spark, f"{tmp_path}/job-{tasks}", history)
+        with session_settings(spark, {ROWS_PER_TASK: 100}), counted_work(spark) as work:
+            job.process(rows, 0)
+        assert tuples(job.index.read(), "txnno", "log_position.msg_offset") == [(10, 500 * tasks - 1)]
+        return work["bytes"]
+
+    with closing(HistorySnapshot(stored(spark, table.add((10, 499, 5.0, None))))) as history:
+        assert shuffled_bytes(history, tasks=8) < 2 * shuffled_bytes(history, tasks=2)
+
+
+@pytest.mark.parametrize("bits", [26, 6], ids=["sparse sieve", "full sieve"])
+def test_a_backlog_gives_the_index_of_all_its_transactions(spark, tmp_path, log, table, bits):
+    repeated = [(7, 1, None), (7, 1, 2.0), (7, 2, 1.0), (8, 3, None), (8, 3, None), (None, 3, 1.0), (9, None, 1.0)]
+    table.add(*((*row, None) for row in repeated), *((100 + n, n, 1.0, None) for n in range(101)))
+    log.add(*(message(n, [transaction(n % 100, None, n), transaction(n % 7 or None)], n % 3) for n in range(600)))
+    untimed = [("t", 0, 600 + custid, None, None, f'{{"custid": {custid}}}') for custid in (5, 100, 100)]
+    rows = stored(spark, log.add(*untimed, message(800, None)))
+    with closing(HistorySnapshot(stored(spark, table))) as history:
+        job = TransactionIndexer(spark, f"{tmp_path}/job", history)
+        with session_settings(spark, {ROWS_PER_TASK: 100, SIEVE_BITS: bits}):
+            job.process(rows, 0)
+        transactions = decode_transactions(rows)
+        expected = bag(index_documents(transactions, history.matching(transactions)))
+    assert bag(job.index.read()) == expected and expected.total() == 102

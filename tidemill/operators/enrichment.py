@@ -16,6 +16,7 @@ from tidemill.operators.joins import LookupTable
 from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.logs import LOG_POSITION, RECORD_ID, log_position
 from tidemill.operators.merging import latest_by_key
+from tidemill.operators.sieves import sift
 from tidemill.operators.transactions import CORE_FIELDS
 from tidemill.session import task_count
 
@@ -94,6 +95,16 @@ def index_documents(transactions: DataFrame, history: History) -> DataFrame:
     return merge_documents(keyed.select(*PAIR_COLUMNS, "log_position"))
 
 
+def last_arrivals(transactions: DataFrame) -> DataFrame:
+    """The transactions of each customer's last second, and perhaps a few others: all that an index can keep.
+
+    Without this, every task that has met a customer shuffles a whole transaction of theirs, so a customer costs
+    more the longer the backlog is. Here those tasks shuffle only the second.
+    """
+    timed = transactions.withColumn("second", F.unix_seconds("arrived_at"))
+    return sift(timed, timed.groupBy("custid").agg(F.max("second").alias("second"))).drop("second")
+
+
 def merge_documents(documents: DataFrame) -> DataFrame:
     return latest_by_key(documents, ["txnno"], DOCUMENT_ORDER)
 

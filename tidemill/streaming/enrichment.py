@@ -15,7 +15,7 @@ from tidemill.operators.keyed import KeyedTable
 from tidemill.operators.logs import offset_ranges
 from tidemill.operators.merging import sum_by_key
 from tidemill.operators.transactions import CORE_FIELDS, decode_transactions
-from tidemill.session import MOST_LISTED_KEYS, side_by_side
+from tidemill.session import MOST_LISTED_KEYS, rows_per_task, side_by_side
 from tidemill.sinks.base import Sink
 from tidemill.sinks.console import Console
 from tidemill.sinks.folder_table import FolderTable
@@ -153,9 +153,11 @@ class TransactionIndexer(StreamJob):
 
     def process(self, rows: DataFrame, trigger: int) -> None:
         with cached(decode_transactions(rows)) as transactions:
-            if transactions.count():
+            if count := transactions.count():
                 history = self.history.matching(transactions)
-                documents = enrichment.index_documents(transactions, history)
+                is_backlog = count > rows_per_task(self.spark)
+                candidates = enrichment.last_arrivals(transactions) if is_backlog else transactions
+                documents = enrichment.index_documents(candidates, history)
                 refused = enrichment.rejected_sides(transactions, self.history.keyless_part(history))
                 self.write_all(trigger, (self.index, documents), (self.rejects, refused))
 
