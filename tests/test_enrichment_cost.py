@@ -1,5 +1,7 @@
 """How much the transaction jobs read and shuffle, and that odd rows come through their shortcuts."""
 
+import math
+import re
 import uuid
 from collections import Counter
 from contextlib import closing, contextmanager
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import AS_IF_LARGE
 from tests.rows import Feed, at, bag, frame, message, transaction, tuples
-from tidemill.operators.enrichment import index_documents, rejected_sides
+from tidemill.operators.enrichment import DOCUMENTS, index_documents, merge_documents, rejected_sides
 from tidemill.operators.history import GrowingHistory, HistorySnapshot, snapshot_drift
 from tidemill.operators.sieves import SIEVE_BITS
 from tidemill.operators.transactions import decode_transactions
@@ -173,3 +175,19 @@ def test_a_backlog_gives_the_index_of_all_its_transactions(spark, tmp_path, log,
         transactions = decode_transactions(rows)
         expected = bag(index_documents(transactions, history.matching(transactions)))
     assert bag(job.index.read()) == expected and expected.total() == 102
+
+
+def test_a_document_is_shuffled_without_a_second_copy_of_its_place_in_the_log(spark, capsys):
+    merge_documents(frame(spark, [(1, 1, None, None, 1.0, 1.0, (0, "t", 0, 0, 0))], DOCUMENTS)).explain("formatted")
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["2"]
+
+
+def test_documents_are_merged_by_their_place_and_then_their_amount_whatever_else_they_hold(spark):
+    def document(txnno, offset, amount, custid=None, city=None):
+        return txnno, custid, city, city, amount, None, (0, "t", 0, offset, 0)
+
+    rows = [document(1, 0, 9.0, 9, "Bray"), document(1, 1, None), document(None, 0, 1.0), document(None, 0, 1.0)]
+    rows += [document(2, 0, None), document(2, 0, -1.0), document(3, 0, math.nan), document(3, 0, math.inf)]
+    merged = merge_documents(frame(spark, rows, DOCUMENTS)).withColumn("amount", F.col("amount").cast("string"))
+    expected = [(1, None, None, None), (None, None, None, "1.0"), (2, None, None, "-1.0"), (3, None, None, "NaN")]
+    assert bag(merged, "txnno", "custid", "city", "amount") == Counter(expected)

@@ -90,7 +90,7 @@ def roll_up(totals: DataFrame) -> DataFrame:
 
 def index_documents(transactions: DataFrame, history: History) -> DataFrame:
     """The pair that an index keyed by ``txnno`` ends up with, for each key that the transactions touch."""
-    latest = latest_by_key(transactions.select(*CORE_FIELDS, log_position()), ["custid"], ["log_position"])
+    latest = _last_in_log(transactions.select(*CORE_FIELDS, log_position()), "custid", ["log_position"])
     keyed = history.by_customer.join(latest).dropna(subset="txnno").where(is_visible())
     return merge_documents(keyed.select(*PAIR_COLUMNS, "log_position"))
 
@@ -106,7 +106,12 @@ def last_arrivals(transactions: DataFrame) -> DataFrame:
 
 
 def merge_documents(documents: DataFrame) -> DataFrame:
-    return latest_by_key(documents, ["txnno"], DOCUMENT_ORDER)
+    return _last_in_log(documents, "txnno", DOCUMENT_ORDER)
+
+
+def _last_in_log(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    # Rows that tie in this order are copies, so the other columns only make each row its own sort key.
+    return latest_by_key(rows, [key], [*order, *(name for name in rows.columns if name not in (key, *order))])
 
 
 def overlong_reason(max_length: int) -> Column:

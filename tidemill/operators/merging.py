@@ -23,16 +23,17 @@ def latest_by_key(
 ) -> DataFrame:
     """For each key, the whole row that sorts last by ``order``, with nulls sorting first.
 
-    The columns in ``summed`` are added up over all rows of the key instead.
+    The columns in ``summed`` are added up over all rows of the key instead. An ``order`` that names all the
+    other columns is the cheapest: each row is then its own sort key, and none is shuffled beside it.
     """
-    return _one_by_key(rows, keys, order, summed, F.max_by)
+    return _one_by_key(rows, keys, order, summed, F.max, F.max_by)
 
 
 def earliest_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], summed: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``latest_by_key``, for the row that sorts first."""
-    return _one_by_key(rows, keys, order, summed, F.min_by)
+    return _one_by_key(rows, keys, order, summed, F.min, F.min_by)
 
 
 def _one_by_key(
@@ -40,12 +41,14 @@ def _one_by_key(
     keys: Sequence[str],
     order: Sequence[Column | str],
     summed: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
+    pick_by: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # An aggregate and not a window: each task reduces a hot key to one row before the shuffle.
     carried = [name for name in rows.columns if name not in (*keys, *summed)]
-    chosen = pick(F.struct(*carried), F.struct(*order)).alias("_chosen")
-    reduced = rows.groupBy(*keys).agg(chosen, *(F.sum(name).alias(name) for name in summed))
+    is_own_key = set(carried) <= {name for name in order if isinstance(name, str)}
+    chosen = pick(F.struct(*order)) if is_own_key else pick_by(F.struct(*carried), F.struct(*order))
+    reduced = rows.groupBy(*keys).agg(chosen.alias("_chosen"), *(F.sum(name).alias(name) for name in summed))
     return reduced.select(*(f"_chosen.{name}" if name in carried else name for name in rows.columns))
 
 
